@@ -257,7 +257,7 @@ def recluster_after_updates(
     )
     both = old.select("id", "old_label").join(new.select("id", "fitted"), "id", "full")
     numbering = steadiest_labels(cross_counts(both, "old_label", "fitted", k))
-    new_label = F.element_at(F.lit(numbering), F.col("fitted"))
+    new_label = F.get(F.lit(numbering), F.col("fitted") - 1)
 
     output_dir = output_folder(spark, output_dir, "recluster_after_updates")
     relabelled = new.withColumn(LABEL, new_label).drop("fitted")
