@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy matrices."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +53,10 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of two matrices, as one matrix product.
+def squared_distances_to(targets: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the squared distances from rows to ``targets`` in one matrix product.
 
     The error is a few roundings of the rows' squared lengths, so centre the rows first.
     """
-    left = np.column_stack([left, squared_norms(left), np.ones(len(left))])
-    right = np.column_stack([-2 * right, np.ones(len(right)), squared_norms(right)])
-    return left @ right.T
+    factor = np.vstack([-2 * targets.T, np.ones(len(targets)), squared_norms(targets)])
+    return lambda rows: np.column_stack([rows, squared_norms(rows), np.ones(len(rows))]) @ factor

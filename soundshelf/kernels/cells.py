@@ -50,12 +50,20 @@ class Cells(NamedTuple):
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
-        nodes = np.zeros(len(points), np.int32)
+        return self.locate_with_depth(points)[0]
+
+    def locate_with_depth(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's cell, and how near any point of its group from another cell can come."""
+        nodes, depth = np.zeros(len(points), np.int32), np.full(len(points), np.inf)
         rows = np.arange(len(points))
         while len(rows := rows[self.low[nodes[rows]] > 0]):
             at = nodes[rows]
-            nodes[rows] = self.low[at] + (points[rows, self.axis[at]] > self.cut[at])
-        return nodes
+            beyond = points[rows, self.axis[at]] - self.cut[at]
+            nodes[rows] = self.low[at] + (beyond > 0)
+            if self.grouped:
+                beyond[self.axis[at] == 0] = np.inf
+            depth[rows] = np.minimum(depth[rows], np.abs(beyond))
+        return nodes, depth
 
     def around(
         self, points: np.ndarray, radius: np.ndarray, reach: float = 1.0

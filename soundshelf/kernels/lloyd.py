@@ -13,27 +13,43 @@ def relative_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def first_smallest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per column, the first row that holds its minimum, and that minimum."""
-    smallest = distances.min(axis=0)
-    return (distances == smallest).argmax(axis=0), smallest
+    """Per column, the first row that holds its minimum, and that minimum.
 
+    This equals ``argmin``, which is several times slower across a short leading axis.
+    """
+    k, smallest = len(distances), distances.min(axis=0)
+    countdown = np.arange(k, 0, -1, dtype=np.min_scalar_type(k))[:, None]
+    return k - ((distances == smallest) * countdown).max(axis=0).astype(np.intp), smallest
 
-def labels_and_leads(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, and how much farther away the second nearest is."""
-    distances = relative_distances(points, centres)
+
+def tally(
+    points: np.ndarray, centres: np.ndarray, hold_back: int
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Sum up points by nearest centre, except for up to ``hold_back`` with the smallest leads.
+
+    A point's lead is how much farther away its second nearest centre is than its nearest.
+
+    Returns:
+        The :func:`cluster_totals`, the points held back, and a lead that all the others have.
+    """
+    k, distances = len(centres), relative_distances(points, centres)
     labels, nearest = first_smallest(distances)
-    distances[labels, np.arange(len(points))] = np.inf
-    both = np.sqrt((np.array([nearest, distances.min(axis=0)]) + squared_norms(points)).clip(0))
-    return labels, both[1] - both[0]
+    least_lead = 0.0
+    if hold_back:
+        distances[labels, np.arange(len(points))] = np.inf
+        squared = np.array([nearest, distances.min(axis=0)]) + squared_norms(points)
+        leads = np.diff(np.sqrt(squared.clip(0)), axis=0)[0]
+        least_lead = np.partition(leads, hold_back)[hold_back] if hold_back < len(leads) else np.inf
+        labels[leads < least_lead] = k
+    return cluster_totals(points, labels, k), points[labels == k], least_lead
 
 
 def cluster_totals(
-    points: np.ndarray, labels: np.ndarray, k: int, weights: np.ndarray | float = 1.0
+    points: np.ndarray, labels: np.ndarray, k: int, weights: np.ndarray | None = None
 ) -> np.ndarray:
-    """Per cluster: the weighted sum of its points, followed by their total weight."""
-    members = np.zeros((k, len(points)))
-    members[labels, np.arange(len(points))] = weights
-    return np.column_stack([members @ points, members.sum(axis=1)])
+    """Per label below ``k``: the weighted sum of its points, followed by their total weight."""
+    columns = points.T if weights is None else points.T * weights
+    return np.array([np.bincount(labels, column, k)[:k] for column in (*columns, weights)], float).T
 
 
 def cluster_means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -42,18 +58,35 @@ def cluster_means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.divide(totals[:, :-1], sizes, out=centres.copy(), where=sizes > 0)
 
 
+def cost(squares: float, sizes: np.ndarray, means: np.ndarray) -> float:
+    """Total squared distance to the clusters' means, given the points' total squared length."""
+    return max(0.0, float(squares - sizes @ squared_norms(means)))
+
+
+def at_rest(
+    squares: float, sizes: np.ndarray, centres: np.ndarray, means: np.ndarray, tolerance: float
+) -> bool:
+    """Whether moving the centres to their means saves at most the share ``tolerance`` of the cost.
+
+    Moves as small as the rounding of a sum taken in another order count as none.
+    """
+    saving = sizes @ squared_norms(means - centres)
+    return bool(saving <= max(tolerance * cost(squares, sizes, means), 1e-28 * squares))
+
+
 def settle(
     points: np.ndarray,
+    weights: np.ndarray,
     centres: np.ndarray,
     max_rounds: int,
     tolerance: float = 0.0,
-    weights: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run rounds on these points alone until the centres rest; return them and their weights."""
+    points, squares = np.asfortranarray(points), weights @ squared_norms(points)
     for _ in range(max_rounds):
         labels, _ = first_smallest(relative_distances(points, centres))
         totals = cluster_totals(points, labels, len(centres), weights)
         previous, centres = centres, cluster_means(totals, centres)
-        if np.square(centres - previous).sum() <= tolerance:
+        if at_rest(squares, totals[:, -1], previous, centres, tolerance):
             break
     return centres, totals[:, -1]

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from soundshelf.kernels.arrays import positions_by_value, squared_distances, squared_norms
+from soundshelf.kernels.arrays import positions_by_value, squared_distances_to, squared_norms
 from soundshelf.kernels.cells import Cells
 
 _TILE_CANDIDATES = 256
@@ -67,12 +67,12 @@ def close_pairs(
         rows = tiles[cell]
         origin = candidates[rows[0]]
         tile = candidates[rows] - origin
-        extent = squared_norms(tile).max()
+        extent, to_tile = squared_norms(tile).max(), squared_distances_to(tile)
         for start in range(0, len(visitors), _TILE_SEEDS):
             asking = visitors[start : start + _TILE_SEEDS]
             offsets = seeds[asking] - origin
             error = _PRODUCT_ERROR * (squared_norms(offsets) + extent)
-            squared = squared_distances(offsets, tile)
+            squared = to_tile(offsets)
             close = squared <= (radius[asking] ** 2 + error)[:, None]
             crowded = np.flatnonzero(np.count_nonzero(close, axis=1) > wanted)
             if len(crowded):

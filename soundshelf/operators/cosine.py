@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundshelf.functions.vectors import squared_distance, unit_vector
-from soundshelf.kernels.arrays import squared_distances, to_matrix
+from soundshelf.kernels.arrays import squared_distances_to, to_matrix
 from soundshelf.operators.ordering import running_totals
 from soundshelf.runtime import shuffle_tasks
 
@@ -40,10 +40,10 @@ def distance_summaries(blocks: DataFrame) -> DataFrame:
         # 1 - cos is half the squared distance of unit vectors, which centring keeps accurate
         # even when all vectors point almost the same way.
         units -= units.mean(axis=0)
-        size, strips = len(units), []
+        size, to_block, strips = len(units), squared_distances_to(units), []
         step = max(1, _PAIRS_AT_ONCE // size)
         for start in range(0, size, step):
-            squared = squared_distances(units[start : start + step], units)
+            squared = to_block(units[start : start + step])
             itself = np.arange(len(squared)), start + np.arange(len(squared))
             squared[itself] = 0
             total, greatest = squared.sum(axis=1), squared.max(axis=1)
@@ -64,9 +64,9 @@ def distance_summaries(blocks: DataFrame) -> DataFrame:
 
     id_type = blocks.schema["id"].dataType.simpleString()
     return (
-        blocks.select("id", "block", "vector")
-        .repartition(shuffle_tasks(blocks.sparkSession), "block")
-        .groupBy("block")
+        blocks.select("id", "block", "vector", F.col("block").cast("int").alias("turn"))
+        .repartitionById(shuffle_tasks(blocks.sparkSession), "turn")
+        .groupBy("turn")
         .applyInArrow(
             summarize,
             f"id {id_type}, block bigint, n_others bigint, mean_distance double, "

@@ -34,8 +34,6 @@ BORDERLINE_PER_RUN = 100_000
 BORDERLINE_PER_SCAN = 500_000
 # Each task of a scan sends each run one row, so this bounds the rows that a run has to add up.
 MAX_SCAN_TASKS = 20_000
-# Summing the same points in another order moves centres by less than this, squared.
-_ROUNDING_NOISE = 1e-26
 
 PLACE_TYPE = "struct<label: int, distance: double>"
 _TALLY = "run int, totals binary, borderline binary, safe_lead double"
@@ -49,8 +47,8 @@ class KMeansSettings(NamedTuple):
         starts: Random starts for each k; the one with the lowest cost on all points wins.
         max_rounds: The most rounds on all points that a start may take.
         seed: Fixes the starts, whatever the order or partitioning of the rows.
-        tolerance: A start ends when its centres' squared moves add up to no more than this.
-            At 0 it runs until no label changes.
+        tolerance: Starts are compared once a round lowers their cost by no more than this share.
+            At 0 each of them runs until no label changes.
     """
 
     starts: int = 10
@@ -120,7 +118,7 @@ class Points:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 block = to_matrix(batch["vector"])
-                row = [block.tobytes(), len(block), squared_norms(block).sum()]
+                row = [block.T.tobytes(), len(block), squared_norms(block).sum()]
                 yield pa.record_batch([[value] for value in row], ["block", "rows", "squares"])
 
         self.rows = points.select("id", "vector")
@@ -132,8 +130,12 @@ class Points:
         self.blocks = packed.select("block").coalesce(MAX_SCAN_TASKS)
 
     def best_of_starts(self, k: int, settings: KMeansSettings) -> Clustering:
-        """The best clustering into ``k`` clusters that the random starts find."""
-        return next(self.sweep([k], settings))[k]
+        """The best of the random starts for ``k`` clusters, run on until no label changes."""
+        best = next(self.sweep([k], settings))[k]
+        rounds_left = settings.max_rounds - best.rounds
+        if settings.tolerance == 0 or rounds_left == 0:
+            return best
+        return self.refine(best.centres, KMeansSettings(max_rounds=rounds_left))
 
     def sweep(self, ks: Sequence[int], settings: KMeansSettings) -> Iterator[dict[int, Clustering]]:
         """Fit every k in shared scans, yielding best clusterings by k as soon as they are known.
@@ -165,8 +167,9 @@ class Points:
             for number in (number for batch in batches for number in batch["id"].to_pylist()):
                 k, start = plan[number]
                 drawn = np.random.default_rng([settings.seed, k, start]).choice(sample, k, False)
+                # Rounds are cheap here, and going further now saves scans of all points later.
                 centres, _ = lloyd.settle(
-                    sample, drawn, settings.max_rounds, settings.tolerance, weights
+                    sample, weights, drawn, settings.max_rounds, settings.tolerance / 10
                 )
                 yield pa.record_batch({"centres": [centres.tolist()]})
 
@@ -196,14 +199,16 @@ class Points:
         runs = {number: _Run(centres, 0) for number, centres in enumerate(starts)}
         while runs:
             budget = min(BORDERLINE_PER_RUN, BORDERLINE_PER_SCAN // len(runs), self.count // 4)
-            progress = _scan(self.blocks, runs, budget // self.n_blocks, settings)
+            # Borderline points pay off in the slow last rounds, which a tolerance leaves out.
+            quota = 0 if settings.tolerance else budget // self.n_blocks
+            progress = _scan(self.blocks, self.squares, runs, quota, settings)
             ended = []
             for row in sorted(progress.collect()):
                 k = len(runs.pop(row.run).centres)
                 anchors, totals = _unpack(row.anchors, k), _unpack(row.totals, k)
                 centres, sizes = lloyd.cluster_means(totals, anchors), totals[:, -1]
                 if row.finished:
-                    cost = max(0.0, float(self.squares - sizes @ squared_norms(centres)))
+                    cost = lloyd.cost(self.squares, sizes, centres)
                     ended.append(Clustering(anchors, centres, sizes, cost, row.rounds))
                 else:
                     runs[row.run] = _Run(centres, row.rounds)
@@ -211,7 +216,7 @@ class Points:
 
 
 def _scan(
-    blocks: DataFrame, runs: dict[int, _Run], quota: int, settings: KMeansSettings
+    blocks: DataFrame, squares: float, runs: dict[int, _Run], quota: int, settings: KMeansSettings
 ) -> DataFrame:
     """One pass over the points, then one task per run that takes as many rounds as is safe."""
     width = next(iter(runs.values())).centres.shape[1]
@@ -221,14 +226,12 @@ def _scan(
         borderline = dict.fromkeys(runs, b"")
         safe_lead = dict.fromkeys(runs, np.inf)
         for block in (block for batch in batches for block in batch["block"]):
-            points = np.frombuffer(block.as_py()).reshape(-1, width)
+            points = _unpack(block.as_py(), width).T
             for number, run in runs.items():
-                labels, leads = lloyd.labels_and_leads(points, run.centres)
-                cutoff = np.partition(leads, quota)[quota] if quota < len(leads) else np.inf
-                clear = leads >= cutoff
-                totals[number] += lloyd.cluster_totals(points, labels, len(run.centres), clear)
-                borderline[number] += points[~clear].tobytes()
-                safe_lead[number] = min(safe_lead[number], cutoff)
+                summed, undecided, lead = lloyd.tally(points, run.centres, quota)
+                totals[number] += summed
+                borderline[number] += undecided.tobytes()
+                safe_lead[number] = min(safe_lead[number], lead)
         yield pa.record_batch(
             {
                 "run": pa.array(list(runs), pa.int32()),
@@ -248,8 +251,8 @@ def _scan(
             labels, _ = lloyd.first_smallest(lloyd.relative_distances(points, centres))
             totals = summed + lloyd.cluster_totals(points, labels, len(start))
             anchors, centres, rounds = centres, lloyd.cluster_means(totals, centres), rounds + 1
-            at_rest = np.square(centres - anchors).sum() <= max(settings.tolerance, _ROUNDING_NOISE)
-            finished = bool(at_rest) or rounds >= settings.max_rounds
+            at_rest = lloyd.at_rest(squares, totals[:, -1], anchors, centres, settings.tolerance)
+            finished = at_rest or rounds >= settings.max_rounds
             # A lead shrinks by at most the moves of the two centres involved.
             safe = np.sort(np.sqrt(squared_norms(centres - start)))[-2:].sum() < safe_lead
         return pa.table(

@@ -4,11 +4,12 @@ Both sides are measured first. If one is small it is broadcast, and the other is
 lies. Otherwise the space is cut into cells of similar population and searched in two shuffles:
 
 1. Every seed meets the candidates of its own cell. That bounds the distance to its last neighbour.
-2. A seed is sent on only to the other cells that come within that bound, and its lists are merged.
+2. A seed is sent on only to the other cells that come within that bound, where it meets only the
+   candidates near enough to the cell's edge. Then its lists are merged.
 
-No cell is ever compared with all others, and a large group is simply many cells. A cell with too
-many seeds is split into shards. A cell with too many candidates holds copies of one vector, of
-which only those with the smallest ids can be anyone's neighbours.
+A large group is simply many cells. A cell with too many seeds is split into shards. A cell with too
+many candidates holds copies of one vector, of which only those with the smallest ids can be
+anyone's neighbours.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,30 +18,35 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
 from soundshelf.kernels.arrays import in_chunks, positions_by_value, to_lists, to_matrix
 from soundshelf.kernels.search import Nearness, close_pairs
 from soundshelf.operators.ordering import top_n_per_group
-from soundshelf.operators.space import GROUP, SpacePartition, partition_space
+from soundshelf.operators.space import GROUP, partition_space
 from soundshelf.runtime import core_count, materialize, task_count
 from soundshelf.schema import require_columns
 
-CELL, SHARD, RADIUS, FURTHER_CELLS = "_cell", "_shard", "_radius", "_further_cells"
+CELL, DEPTH, SHARD = "_cell", "_depth", "_shard"
+RADIUS, FURTHER_CELLS = "_radius", "_further_cells"
+_SMALLEST_CELL = 1024
+_SHARDS_PER_TASK = 4
 
 
 class SearchLimits(NamedTuple):
     """Sizes that steer the plan. They never change an exact search's result.
 
     Attributes:
-        broadcast_rows: A side with more rows is never broadcast.
-        broadcast_bytes: Nor is a side with more data.
+        broadcast_seeds: More seeds than this are never broadcast.
+        broadcast_candidates: Nor are more candidates than this.
+        broadcast_bytes: Nor is a side with more data than this.
         task_rows: The seeds, and the candidates, that a task aims to hold at a time.
     """
 
-    broadcast_rows: int = 8_192
+    broadcast_seeds: int = 30_000
+    broadcast_candidates: int = 10_000
     broadcast_bytes: int = 32 * 2**20
     task_rows: int = 65_536
 
@@ -50,8 +56,17 @@ class _Extent(NamedTuple):
     width: int
     size: int
 
-    def fits(self, limits: SearchLimits) -> bool:
-        return self.rows <= limits.broadcast_rows and self.size <= limits.broadcast_bytes
+    @classmethod
+    def of(cls, df: DataFrame) -> "_Extent":
+        size = 8 * (F.size("vector") + len(df.columns))
+        for name, data_type in df.drop("vector").dtypes:
+            if data_type.startswith(("string", "binary", "array", "map", "struct")):
+                size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+        rows, width, total = df.agg(F.count("*"), F.max(F.size("vector")), F.sum(size)).first()
+        return cls(rows, width or 0, total or 0)
+
+    def within(self, rows: int, size: int) -> bool:
+        return self.rows <= rows and self.size <= size
 
 
 def nearest_neighbours(
@@ -86,12 +101,12 @@ def nearest_neighbours(
     shown = candidates.drop(GROUP, "vector", *filter(None, [within]))
     search = _Search(nearness, kept.schema, shown.schema)
 
-    stock = _measure(candidates)
-    if stock.fits(limits):
+    stock = _Extent.of(candidates)
+    if stock.within(limits.broadcast_candidates, limits.broadcast_bytes):
         return _with_broadcast_candidates(seeds, candidates, search, limits)
-    if not self_join and _measure(seeds).fits(limits):
+    if not self_join and _Extent.of(seeds).within(limits.broadcast_seeds, limits.broadcast_bytes):
         return _with_broadcast_seeds(seeds, candidates, search, limits)
-    return _cell_by_cell(seeds, candidates, search, stock, limits)
+    return _CellJoin(candidates, stock, search, limits).run(None if self_join else seeds)
 
 
 def ranked(lists: DataFrame, *seed_columns: Column | str) -> DataFrame:
@@ -103,23 +118,33 @@ def ranked(lists: DataFrame, *seed_columns: Column | str) -> DataFrame:
     return ranks.drop("pos", "col", "sort_key")
 
 
+def _with_group(df: DataFrame, within: str | None) -> DataFrame:
+    require_columns(df, ["id", "vector"] if within is None else ["id", "vector", within])
+    df = df.withColumn("vector", F.col("vector").cast("array<double>"))
+    if within is None:
+        return df.withColumn(GROUP, F.lit(0).cast("bigint"))
+    if not isinstance(df.schema[within].dataType, IntegralType):
+        raise ValueError(f"{within} must be an integer column")
+    return df.where(F.col(within).isNotNull()).withColumn(GROUP, F.col(within).cast("bigint"))
+
+
 class _Search:
-    """What a task does with a table of seeds and a table of candidates."""
+    """What a task does with a table of seeds and one of candidates, and how results combine."""
 
-    def __init__(self, nearness: Nearness, seeds: T.StructType, candidates: T.StructType):
+    def __init__(self, nearness: Nearness, seeds: StructType, candidates: StructType):
         self.nearness = nearness
         self.kept = seeds.names
         self.shown = [name for name in candidates.names if name != "id"]
-        neighbour = T.StructType(
+        neighbour = StructType(
             [
-                T.StructField("sort_key", T.DoubleType()),
+                StructField("sort_key", DoubleType()),
                 candidates["id"],
-                T.StructField("distance", T.DoubleType()),
+                StructField("distance", DoubleType()),
                 *(candidates[name] for name in self.shown),
             ]
         )
-        lists = T.StructField("neighbours", T.ArrayType(neighbour))
-        self.schema = T.StructType([*seeds, lists]).toNullable()
+        lists = StructField("neighbours", ArrayType(neighbour))
+        self.schema = StructType([*seeds, lists]).toNullable()
 
     def run(self, seeds: pa.Table, candidates: pa.Table) -> tuple[pa.Table, np.ndarray]:
         """The seeds' lists, and for each the radius in which a better neighbour must lie."""
@@ -143,6 +168,15 @@ class _Search:
         radius[seed[last]] = self.nearness.radius(distance[last])
         return seeds.select(self.kept).append_column("neighbours", lists), radius
 
+    def merge(self, partial_lists: DataFrame) -> DataFrame:
+        """Merge each seed's lists. Spark trims to the top rows before the shuffle and after."""
+        entries = partial_lists.select(*self.kept, F.explode_outer("neighbours").alias("entry"))
+        order = [F.col("entry.sort_key").asc_nulls_last(), F.col("entry.id")]
+        place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
+        best = entries.withColumn("_place", place).where(F.col("_place") <= self.nearness.top_n)
+        merged = F.sort_array(F.collect_list("entry"))
+        return best.groupBy(*self.kept).agg(merged.alias("neighbours"))
+
     def _pairs(self, seeds: pa.Table, candidates: pa.Table) -> list[np.ndarray]:
         bounded = RADIUS in seeds.column_names
         radius = seeds[RADIUS].to_numpy() if bounded else np.full(seeds.num_rows, np.inf)
@@ -161,24 +195,6 @@ class _Search:
         return [np.concatenate(part) for part in zip(*found)]
 
 
-def _with_group(df: DataFrame, within: str | None) -> DataFrame:
-    require_columns(df, ["id", "vector"] if within is None else ["id", "vector", within])
-    if within is None:
-        return df.withColumn(GROUP, F.lit(0).cast("bigint"))
-    if not isinstance(df.schema[within].dataType, T.IntegralType):
-        raise ValueError(f"{within} must be an integer column")
-    return df.where(F.col(within).isNotNull()).withColumn(GROUP, F.col(within).cast("bigint"))
-
-
-def _measure(df: DataFrame) -> _Extent:
-    size = 8 * (F.size("vector") + len(df.columns))
-    for name, data_type in df.dtypes:
-        if data_type == "string":
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    rows, width, total = df.agg(F.count("*"), F.max(F.size("vector")), F.sum(size)).first()
-    return _Extent(rows, width or 0, total or 0)
-
-
 def _with_broadcast_candidates(
     seeds: DataFrame, candidates: DataFrame, search: _Search, limits: SearchLimits
 ) -> DataFrame:
@@ -203,84 +219,106 @@ def _with_broadcast_seeds(
             radius = np.minimum(radius, reached)
             yield from lists.to_batches()
 
-    return _merge(candidates.mapInArrow(scan, search.schema), search)
-
-
-def _cell_by_cell(
-    seeds: DataFrame, candidates: DataFrame, search: _Search, stock: _Extent, limits: SearchLimits
-) -> DataFrame:
-    cores = core_count(seeds.sparkSession)
-    cell_rows = min(limits.task_rows, max(1024, stock.rows // (2 * cores)))
-    space = partition_space(candidates, stock.rows, stock.width, cell_rows)
-
-    self_join = seeds is candidates
-    candidates = materialize(candidates.withColumn(CELL, space.cell()))
-    seeds = candidates if self_join else materialize(seeds.withColumn(CELL, space.cell()))
-    supply = _rows_per_cell(candidates)
-    demand = supply if self_join else _rows_per_cell(seeds)
-    if pc.max(supply["count"]).as_py() > 3 * space.cell_rows:
-        firsts = top_n_per_group(candidates, [GROUP, "vector"], ["id"], search.nearness.top_n + 1)
-        candidates = materialize(firsts.drop("rank"))
-
-    def meet(probes: DataFrame, load: pa.Table, work: Callable, schema: T.StructType) -> DataFrame:
-        return _meet_in_cells(probes, candidates, load, space, limits).applyInArrow(work, schema)
-
-    def at_home(residents: pa.Table, offered: pa.Table) -> pa.Table:
-        lists, radius = search.run(residents, offered)
-        further = space.cells_around(residents, radius, search.nearness.reach)
-        route = [residents[GROUP], residents["vector"], pa.array(radius), further]
-        return pa.table([*lists.columns, *route], names=home_schema.names)
-
-    def further_out(visitors: pa.Table, offered: pa.Table) -> pa.Table:
-        lists = search.run(visitors, offered)[0]
-        return lists.filter(pc.greater(pc.list_value_length(lists["neighbours"]), 0))
-
-    route_schema = T.StructType.fromDDL(
-        f"{GROUP} bigint, _vector array<double>, {RADIUS} double, {FURTHER_CELLS} array<int>"
-    )
-    home_schema = T.StructType([*search.schema, *route_schema])
-    home = materialize(meet(seeds, demand, at_home, home_schema))
-    settled = home.where(F.size(FURTHER_CELLS) == 0).select(search.schema.names)
-    unsettled = home.where(F.size(FURTHER_CELLS) > 0)
-    probes = unsettled.withColumns({"vector": F.col("_vector"), CELL: F.explode(FURTHER_CELLS)})
-    probes = probes.drop("neighbours", "_vector", FURTHER_CELLS)
-    further = meet(probes, _rows_per_cell(probes), further_out, search.schema)
-    return settled.union(_merge(unsettled.select(search.schema.names).union(further), search))
-
-
-def _rows_per_cell(df: DataFrame) -> pa.Table:
-    """One row per occupied cell, so never more than ``space.MAX_CELLS``."""
-    return df.groupBy(CELL).count().toArrow()
-
-
-def _meet_in_cells(
-    probes: DataFrame,
-    candidates: DataFrame,
-    load: pa.Table,
-    space: SpacePartition,
-    limits: SearchLimits,
-):
-    """Cogroup by cell. A busy cell's probes are salted, and each shard gets its candidates."""
-    spark = probes.sparkSession
-    counts = load["count"].to_numpy()
-    n_shards = np.ceil(counts / min(limits.task_rows, 2 * space.cell_rows)).astype(np.int32)
-    shards = F.broadcast(spark.createDataFrame(pa.table({CELL: load[CELL], "_shards": n_shards})))
-    rows = int(counts.sum()) + int(n_shards.sum()) * space.cell_rows
-    tasks = task_count(spark, rows, 8 * limits.task_rows)
-
-    def grouped(df: DataFrame, shard: Column):
-        sharded = df.join(shards, CELL).withColumn(SHARD, shard).drop("_shards")
-        return sharded.repartition(tasks, CELL, SHARD).toDF(*sharded.columns).groupBy(CELL, SHARD)
-
-    one_shard = F.pmod(F.hash("id"), F.col("_shards"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    return grouped(probes, one_shard).cogroup(grouped(candidates, every_shard))
-
-
-def _merge(partial_lists: DataFrame, search: _Search) -> DataFrame:
-    """Merge each seed's lists. Spark trims to the top rows before the shuffle as well as after."""
-    entries = partial_lists.select(*search.kept, F.explode_outer("neighbours").alias("entry"))
-    order = [F.col("entry.sort_key").asc_nulls_last(), F.col("entry.id")]
-    place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-    best = entries.withColumn("_place", place).where(F.col("_place") <= search.nearness.top_n)
-    return best.groupBy(*search.kept).agg(F.sort_array(F.collect_list("entry")).alias("neighbours"))
+    # Every task shuffles a list for every seed, so few long tasks are cheaper than many short ones.
+    tasks = _SHARDS_PER_TASK * core_count(seeds.sparkSession)
+    return search.merge(candidates.coalesce(tasks).mapInArrow(scan, search.schema))
+
+
+class _CellJoin:
+    """The two-shuffle search for when neither side is small."""
+
+    def __init__(
+        self, candidates: DataFrame, stock: _Extent, search: _Search, limits: SearchLimits
+    ):
+        self.spark, self.search, self.limits = candidates.sparkSession, search, limits
+        fair_share = stock.rows // (_SHARDS_PER_TASK * core_count(self.spark))
+        cell_rows = min(limits.task_rows, max(_SMALLEST_CELL, fair_share))
+        self.space = partition_space(candidates, stock.rows, stock.width, cell_rows)
+        self.placed = self._place(candidates)
+        self.supply = _load_per_cell(self.placed)
+        self.candidates = self.placed
+        if pc.max(self.supply["rows"]).as_py() > 3 * self.space.cell_rows:
+            firsts = top_n_per_group(
+                self.placed, [GROUP, "vector"], ["id"], search.nearness.top_n + 1
+            )
+            self.candidates = materialize(firsts.drop("rank"))
+
+    def run(self, seeds: DataFrame | None) -> DataFrame:
+        """The lists of ``seeds``, or of the candidates themselves."""
+        lists = self.search.schema.names
+        home = materialize(self._search_own_cells(seeds))
+        settled = home.where(F.size(FURTHER_CELLS) == 0)
+        unsettled = home.where(F.size(FURTHER_CELLS) > 0)
+        merged = self.search.merge(unsettled.select(lists).union(self._search_further(unsettled)))
+        return settled.select(lists).union(merged)
+
+    def _search_own_cells(self, seeds: DataFrame | None) -> DataFrame:
+        """Each seed's list from its own cell, with the further cells that could improve it."""
+        search, space, self_join = self.search, self.space, seeds is None
+        route = f"{GROUP} long, _vector array<double>, {RADIUS} double, {FURTHER_CELLS} array<int>"
+        schema = StructType([*search.schema, *StructType.fromDDL(route)])
+
+        def work(residents: pa.Table, offered: pa.Table) -> pa.Table:
+            if self_join and offered.num_rows == 0:
+                offered = residents
+            lists, radius = search.run(residents, offered)
+            further = space.cells_around(residents, radius, search.nearness.reach)
+            goes_on = pc.greater(pc.list_value_length(further), 0)
+            vectors = pc.if_else(goes_on, residents["vector"], None)
+            columns = [*lists.columns, residents[GROUP], vectors, pa.array(radius), further]
+            return pa.table(columns, names=schema.names)
+
+        if self_join:
+            # A cell that is not split into shards already holds all its candidates as seeds.
+            return self._meet(self.placed, self.supply, F.col("_shards") > 1, work, schema)
+        seeds = self._place(seeds)
+        return self._meet(seeds, _load_per_cell(seeds), F.lit(True), work, schema)
+
+    def _search_further(self, unsettled: DataFrame) -> DataFrame:
+        """What each seed's further cells hold within its radius."""
+        search = self.search
+
+        def work(visitors: pa.Table, offered: pa.Table) -> pa.Table:
+            lists = search.run(visitors, offered)[0]
+            return lists.filter(pc.greater(pc.list_value_length(lists["neighbours"]), 0))
+
+        probes = unsettled.withColumns({"vector": F.col("_vector"), CELL: F.explode(FURTHER_CELLS)})
+        probes = probes.drop("neighbours", "_vector", FURTHER_CELLS)
+        load = _load_per_cell(probes, F.max(RADIUS).alias("_farthest"))
+        return self._meet(probes, load, F.col(DEPTH) <= F.col("_farthest"), work, search.schema)
+
+    def _place(self, points: DataFrame) -> DataFrame:
+        place = self.space.place()
+        return materialize(points.withColumns({CELL: place.cell, DEPTH: place.depth}))
+
+    def _meet(
+        self, probes: DataFrame, load: pa.Table, needed: Column, work: Callable, schema: StructType
+    ) -> DataFrame:
+        """Apply ``work`` to each cell's probes and its ``needed`` candidates.
+
+        A busy cell's probes are salted into shards, each with a copy of the candidates. Shards are
+        numbered by size and dealt to the tasks in turn, which balances them better than a hash.
+        """
+        counts = load["rows"].to_numpy()
+        shard_rows = min(self.limits.task_rows, 2 * self.space.cell_rows)
+        n_shards = np.maximum(np.rint(counts / shard_rows), 1).astype(np.int32)
+        rows = int(counts.sum()) + int(n_shards.sum()) * self.space.cell_rows
+        tasks = task_count(self.spark, rows, 2 * _SHARDS_PER_TASK * self.limits.task_rows)
+        layout = {name: load[name] for name in load.column_names if name != "rows"}
+        layout |= {"_shards": n_shards, "_first": n_shards.cumsum(dtype=np.int32) - n_shards}
+        cells = F.broadcast(self.spark.createDataFrame(pa.table(layout)))
+
+        def grouped(df: DataFrame, wanted: Column, salt: Column) -> GroupedData:
+            salted = df.join(cells, CELL).where(wanted).withColumn("_salt", salt)
+            shards = salted.select(*df.columns, F.expr("_first + _salt")).toDF(*df.columns, SHARD)
+            return shards.repartitionById(tasks, SHARD).groupBy(SHARD)
+
+        asking = grouped(probes, F.lit(True), F.pmod(F.hash("id"), F.col("_shards")))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        offered = grouped(self.candidates, needed, every_shard)
+        return asking.cogroup(offered).applyInArrow(work, schema)
+
+
+def _load_per_cell(df: DataFrame, *figures: Column) -> pa.Table:
+    """The ``rows`` and ``figures`` of each occupied cell, so at most ``space.MAX_CELLS`` rows."""
+    return df.groupBy(CELL).agg(F.count("*").alias("rows"), *figures).toArrow().sort_by("rows")

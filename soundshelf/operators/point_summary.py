@@ -45,7 +45,7 @@ class _Summary(NamedTuple):
         if len(points) <= size:
             return merged
         start = merged.draw(size, np.random.default_rng(size))
-        centres, weights = lloyd.settle(points, start, _ROUNDS, weights=merged.weights)
+        centres, weights = lloyd.settle(points, merged.weights, start, _ROUNDS)
         return _Summary(centres[weights > 0], weights[weights > 0])
 
 
@@ -78,7 +78,7 @@ def summary_centres(summary: DataFrame, k: int, width: int, settings: KMeansSett
     points, weights = weighted = _Summary.of(rows)
     rng = np.random.default_rng(settings.seed)
     fits = [
-        lloyd.settle(points, weighted.draw(k, rng), settings.max_rounds, weights=weights)[0]
+        lloyd.settle(points, weights, weighted.draw(k, rng), settings.max_rounds)[0]
         for _ in range(settings.starts)
     ]
     return min(fits, key=lambda fit: lloyd.relative_distances(points, fit).min(axis=0) @ weights)

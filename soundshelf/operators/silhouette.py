@@ -5,7 +5,7 @@ shortcut through sums, so each point is measured against a panel of bounded size
 sample, or a fixed number of stand-ins for each cluster of a whole catalog.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import (
     positions_by_value,
-    squared_distances,
+    squared_distances_to,
     squared_norms,
     to_matrix,
 )
@@ -24,7 +24,7 @@ from soundshelf.operators.ordering import running_totals
 from soundshelf.runtime import core_count, materialize_counted
 
 MAX_PANEL_ROWS = 1_000_000
-STAND_INS = 1024
+STAND_INS = 512
 _PAIRS_AT_ONCE = 250_000
 
 
@@ -48,8 +48,7 @@ class _Panel(NamedTuple):
         """The widths of points of the panel's clusters; NaN if there is only one cluster."""
         if len(self.labels) < 2:
             return np.full(len(points), np.nan)
-        step = max(1, _PAIRS_AT_ONCE // len(self.points))
-        means = np.vstack([self._means(points[i : i + step]) for i in range(0, len(points), step)])
+        means = np.vstack(list(self._distance_sums(points))) / self.members
         rows, own = np.arange(len(points)), np.searchsorted(self.labels, labels)
         size = self.sizes[own]
         # The mean over a point's own cluster includes the point itself, at distance 0.
@@ -60,12 +59,16 @@ class _Panel(NamedTuple):
         defined = (size > 1) & (larger > 0)
         return np.divide(outside - inside, larger, out=np.zeros(len(points)), where=defined)
 
-    def _means(self, points: np.ndarray) -> np.ndarray:
-        squared = squared_distances(points, self.points)
-        # Taking off the product's rounding error leaves equal points at exactly 0.
-        squared -= 2e-14 * squared_norms(points)[:, None]
-        distances = np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
-        return np.add.reduceat(distances, self.starts, axis=1) / self.members
+    def _distance_sums(self, points: np.ndarray) -> Iterator[np.ndarray]:
+        """Strip by strip, each point's summed distances to every cluster's members."""
+        to_panel = squared_distances_to(self.points)
+        step = max(1, _PAIRS_AT_ONCE // len(self.points))
+        for strip in np.split(points, range(step, len(points), step)):
+            squared = to_panel(strip)
+            # Taking off the product's rounding error leaves equal points at exactly 0.
+            squared -= 2e-14 * squared_norms(strip)[:, None]
+            distances = np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
+            yield np.add.reduceat(distances, self.starts, axis=1)
 
 
 def sample_widths(sample: DataFrame, label: str, by: str | None = None) -> DataFrame:

@@ -30,13 +30,14 @@ class SpacePartition(NamedTuple):
     width: int
     cell_rows: int
 
-    def cell(self) -> Column:
-        """The number of the cell that a row lies in."""
+    def place(self) -> Column:
+        """A struct of the ``cell`` that a row lies in, and its ``depth`` below the nearest cut."""
 
-        @F.arrow_udf("int")
+        @F.arrow_udf("struct<cell: int, depth: double>")
         def locate(groups: pa.Array, vectors: pa.Array) -> pa.Array:
             points = _coordinates(groups, vectors, self.width)
-            return pa.array(Cells(*self.cuts.value).locate(points))
+            placed = Cells(*self.cuts.value).locate_with_depth(points)
+            return pa.StructArray.from_arrays(placed, ["cell", "depth"])
 
         return locate(GROUP, "vector")
 
@@ -87,7 +88,7 @@ def partition_space(
         parts = (
             sample(reached)
             .distinct()
-            .withColumn("cell", space.cell())
+            .withColumn("cell", space.place().cell)
             .groupBy("cell")
             .applyInArrow(subdivide, "cell int, axis array<int>, cut array<double>, low array<int>")
             .toArrow()

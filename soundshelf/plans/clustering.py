@@ -34,8 +34,9 @@ from soundshelf.sources.tables import read_table, table_path, write_table
 log = logging.getLogger(__name__)
 
 SWEEP_KS = range(2, 21)
-# Fits that are only compared, not kept, may stop when their centres have all but come to rest.
-SWEEP_TOLERANCE = 1e-4
+# Starts are compared once a round saves under this share of their cost. A fit whose labels are
+# delivered always goes on until none of them changes.
+TOLERANCE = 1e-4
 LABEL = label_column("kmeans")
 
 
@@ -58,7 +59,10 @@ class _ReducedCatalog:
 def kmeans_fit(
     spark: SparkSession, input_dir: str, *, k: int = DEFAULT_K, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Cluster the catalog into ``k`` clusters, keeping the best of ten random starts."""
+    """Cluster the catalog into ``k`` clusters, keeping the best of ten random starts.
+
+    Every start runs until no label changes, for at most 300 rounds.
+    """
     points = _ReducedCatalog(spark, input_dir).points
     fit = points.best_of_starts(k, KMeansSettings(seed=seed))
     placed = points.rows.withColumn("place", fit.assign("vector"))
@@ -71,7 +75,7 @@ def k_sweep(
     *,
     ks: Sequence[int] = SWEEP_KS,
     seed: int = DEFAULT_SEED,
-    tolerance: float = SWEEP_TOLERANCE,
+    tolerance: float = TOLERANCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score every number of clusters in ``ks``, mark the best, and write the table ``metrics``.
@@ -131,7 +135,7 @@ def cluster_catalog(
     *,
     ks: Sequence[int] = SWEEP_KS,
     seed: int = DEFAULT_SEED,
-    tolerance: float = SWEEP_TOLERANCE,
+    tolerance: float = TOLERANCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The whole clustering job: standardize, reduce, choose k by silhouette, label and write.
@@ -148,7 +152,7 @@ def cluster_catalog(
     sweep = _Sweep(spark, input_dir, output_dir, ks, KMeansSettings(seed=seed, tolerance=tolerance))
     if sweep.pending:
         sweep.finish(catalog.points)
-    fit = catalog.points.best_of_starts(sweep.best_k(), KMeansSettings(seed=seed))
+    fit = catalog.points.best_of_starts(sweep.best_k(), sweep.settings)
     labelled = materialize(catalog.labelled(fit))
     metrics = sweep.table().select("k", "silhouette", "davies_bouldin")
     concurrently(
@@ -179,7 +183,7 @@ def cluster_and_recommend(
     finished = f"CLUSTERED_{files.fingerprint(spark, table_path(input_dir, 'songs'), k, seed)}"
     if not files.is_marked(spark, folders.path, finished):
         catalog = _ReducedCatalog(spark, input_dir, *read_table(spark, input_dir, "songs").columns)
-        fit = catalog.points.best_of_starts(k, KMeansSettings(seed=seed))
+        fit = catalog.points.best_of_starts(k, KMeansSettings(seed=seed, tolerance=TOLERANCE))
         # The folders go first, because replacing them is what clears an earlier run's mark.
         folders.write(catalog.labelled(fit))
         write_table(folders.read(), output_dir, "labelled_songs")
@@ -216,9 +220,8 @@ def cluster_stability(
 ) -> DataFrame:
     """Fit with ``seed`` and with the next seed, and measure how far the two labellings agree."""
     points = _ReducedCatalog(spark, input_dir).points
-    first, second = concurrently(
-        spark, *(partial(points.best_of_starts, k, KMeansSettings(seed=seed + i)) for i in (0, 1))
-    )
+    both = (KMeansSettings(seed=seed + step, tolerance=TOLERANCE) for step in (0, 1))
+    first, second = concurrently(spark, *(partial(points.best_of_starts, k, s) for s in both))
     labels = materialize(
         points.rows.select(
             "id",
@@ -246,7 +249,8 @@ def recluster_after_updates(
     def cluster(songs: DataFrame, label: str) -> DataFrame:
         songs = materialize(songs)
         vector = Standardizer.fit(songs, MODEL_FEATURES).vector()
-        fit = fit_kmeans(as_points(songs, vector=vector), k, KMeansSettings(seed=seed))
+        settings = KMeansSettings(seed=seed, tolerance=TOLERANCE)
+        fit = fit_kmeans(as_points(songs, vector=vector), k, settings)
         return materialize(songs.withColumn(label, fit.assign(vector).label))
 
     before, after = read_table(spark, input_dir, "songs"), updated_songs(spark, input_dir)

@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundshelf.functions.numeric import within_band
 from soundshelf.functions.vectors import feature_vector
 from soundshelf.kernels.search import Nearness
 from soundshelf.operators import precision, recommend
@@ -114,20 +115,22 @@ def precision_grid(
     """
 
     def cell(top_n: int, percent: int) -> Column:
-        others = F.slice("others", 1, top_n)
-        share = precision.relevant_share(others, F.col("popularity"), percent)
+        hit = (F.col("pos") < top_n) & within_band(F.col("col"), F.col("popularity"), percent)
+        credit = F.when(hit, 1 / F.least("length", F.lit(top_n))).otherwise(0)
+        n_seeds = F.count_if(F.coalesce("pos", F.lit(0)) == 0)
         return F.struct(
             F.lit(top_n).alias("top_n"),
             F.lit(percent).alias("threshold_percent"),
-            F.count("*").alias("n_seeds"),
-            F.avg(share).alias("mean_precision"),
+            n_seeds.alias("n_seeds"),
+            F.try_divide(F.sum(credit), n_seeds).alias("mean_precision"),
         )
 
     label = label_column(cluster_type)
     songs = model_songs(spark, input_dir, label)
     return (
         recommend.in_cluster(songs, songs, label, max(lengths), show=["popularity"])
-        .select("popularity", F.col("neighbours.popularity").alias("others"))
+        .withColumn("length", F.size("neighbours"))
+        .select("popularity", "length", F.posexplode_outer("neighbours.popularity"))
         .agg(F.array(*(cell(*setting) for setting in product(lengths, percents))).alias("grid"))
         .select(F.inline("grid"))
     )

@@ -16,7 +16,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
 POINTS = "id bigint, shelf int, vector array<double>"
-CELL_BY_CELL = SearchLimits(broadcast_rows=0, task_rows=100)
+CELL_BY_CELL = SearchLimits(broadcast_seeds=0, broadcast_candidates=0, task_rows=100)
 
 
 def lumpy_points(n: int, seed: int = 0) -> list[tuple]:
@@ -37,7 +37,7 @@ def pairs(lists):
     ("limits", "n_seeds"),
     [
         pytest.param(SearchLimits(task_rows=100), 1500, id="broadcast candidates"),
-        pytest.param(SearchLimits(broadcast_rows=300, task_rows=100), 300, id="broadcast seeds"),
+        pytest.param(CELL_BY_CELL._replace(broadcast_seeds=300), 300, id="broadcast seeds"),
         pytest.param(SearchLimits(broadcast_bytes=100, task_rows=100), 1200, id="cells"),
         pytest.param(CELL_BY_CELL, 1500, id="cells, self-join"),
     ],
@@ -90,7 +90,7 @@ def test_cells_cut_in_several_steps_stay_balanced(spark):
     points = spark.range(60_000).select((F.col("id") % 3 == 0).cast("long").alias(GROUP), vector)
     points = materialize(points.toDF(GROUP, "vector"))
     space = partition_space(points, 60_000, width=2, cell_rows=500, fan_out=6)
-    sizes = [size for _, size in points.groupBy(space.cell()).count().collect()]
+    sizes = [size for _, size in points.groupBy(space.place().cell).count().collect()]
     assert max(sizes) < 2 * 500 and len(sizes) < 3 * 60_000 / 500
 
 
