@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from soundshelf.functions.vectors import squared_distance, unit_vector
 from soundshelf.kernels.arrays import squared_distances_to, to_matrix
-from soundshelf.operators.ordering import running_totals
+from soundshelf.operators.ordering import row_numbers
 from soundshelf.runtime import shuffle_tasks
 
 BLOCK_SIZE = 10_000
@@ -23,7 +23,7 @@ def consecutive_blocks(points: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     """Add ``block``: 1 for the first ``block_size`` rows in ``id`` order, then 2, and so on."""
     if not 1 <= block_size <= MAX_BLOCK_SIZE:
         raise ValueError(f"block_size must be from 1 to {MAX_BLOCK_SIZE:,}")
-    numbered = running_totals(points, [], ["id"], F.lit(1))
+    numbered = row_numbers(points, [], ["id"])
     return numbered.select(*points.columns, F.expr(f"before div {block_size} + 1").alias("block"))
 
 

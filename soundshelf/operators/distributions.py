@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundshelf.functions.numeric import finite
-from soundshelf.operators.joins import skew_join
+from soundshelf.operators.joins import join_figures
 from soundshelf.operators.ordering import SLICE_ROWS, running_totals
 
 QUANTILES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
@@ -23,7 +23,7 @@ FENCE_TOLERANCE = 1e-9
 
 
 def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: ``keep``, ``feature``, and ``value``, null unless finite."""
+    """One row per row and column: ``keep``, ``feature``, and ``value``, null unless finite."""
     values = df.select(*keep, *(finite(name).alias(name) for name in columns))
     return values.unpivot(list(keep), list(columns), "feature", "value")
 
@@ -94,7 +94,7 @@ def box_plots(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     low, high = beyond_fences(value, F.col("lower_fence"), F.col("upper_fence"))
     inside = F.when(~low & ~high, value)
     return (
-        skew_join(cumulated.select(*by, "value", "n"), figures, by, spread_by="value")
+        join_figures(cumulated.select(*by, "value", "n"), figures, by, spread_by="value")
         .groupBy(*by)
         .agg(
             *(F.first(name).alias(name) for name in figures.columns if name not in by),

@@ -1,15 +1,16 @@
-"""An equi-join that stays balanced when a few keys hold much of one side."""
+"""Equi-joins that stay balanced when a few keys hold much of one side."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundshelf.runtime import small_table, task_count
+from soundshelf.runtime import materialize_counted, small_table, task_count
 
 HOT_ROWS = 20_000
 # Keys beyond this many of the most frequent hold under 0.01% of the rows each.
 MAX_HOT_KEYS = 10_000
+BROADCAST_ROWS = 200_000
 _ROWS_PER_SALT = 1_000_000
 
 
@@ -53,3 +54,21 @@ def skew_join(
     spread = salted(left, F.pmod(F.hash(spread_by), n_salts))
     copied = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_figures(
+    rows: DataFrame,
+    figures: DataFrame,
+    on: str | Sequence[str],
+    spread_by: Column | str,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a few numbers per group back onto the groups' rows.
+
+    There are usually few groups, but nothing ensures it. So ``figures`` is computed once and
+    counted, then broadcast if it is small, and joined with salting otherwise.
+    """
+    figures, count = materialize_counted(figures)
+    if count <= broadcast_rows:
+        return rows.join(F.broadcast(figures), on)
+    return skew_join(rows, figures, on, spread_by)

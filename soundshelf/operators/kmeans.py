@@ -156,7 +156,7 @@ class Points:
         return next(ended[0] for ended in self._iterate([centres], settings) if ended)
 
     def _random_starts(self, ks: Sequence[int], settings: KMeansSettings) -> list[np.ndarray]:
-        """Draw k distinct points for each start and settle them on the sample, starts in parallel."""
+        """Draw k distinct points per start and settle them on the sample, the starts in tasks."""
         if min(ks) < 1 or settings.starts < 1 or settings.max_rounds < 1:
             raise ValueError("k, starts and max_rounds must be at least 1")
         shared = self.spark.sparkContext.broadcast(self._start_sample(max(ks), settings.seed))
@@ -280,4 +280,5 @@ def _badness(clustering: Clustering) -> tuple[int, float]:
 
 def _in_centre_order(fit: Clustering) -> Clustering:
     order = np.lexsort(fit.centres.T[::-1])
-    return Clustering(fit.anchors[order], fit.centres[order], fit.sizes[order], fit.cost, fit.rounds)
+    anchors, centres, sizes = fit.anchors[order], fit.centres[order], fit.sizes[order]
+    return Clustering(anchors, centres, sizes, fit.cost, fit.rounds)

@@ -43,12 +43,14 @@ class SearchLimits(NamedTuple):
         broadcast_candidates: Nor are more candidates than this.
         broadcast_bytes: Nor is a side with more data than this.
         task_rows: The seeds, and the candidates, that a task aims to hold at a time.
+        task_bytes: Lowers ``task_rows`` where rows are wide.
     """
 
     broadcast_seeds: int = 30_000
     broadcast_candidates: int = 10_000
     broadcast_bytes: int = 32 * 2**20
     task_rows: int = 65_536
+    task_bytes: int = 32 * 2**20
 
 
 class _Extent(NamedTuple):
@@ -102,6 +104,8 @@ def nearest_neighbours(
     search = _Search(nearness, kept.schema, shown.schema)
 
     stock = _Extent.of(candidates)
+    rows_that_fit = 1 + limits.task_bytes * stock.rows // max(stock.size, 1)
+    limits = limits._replace(task_rows=min(limits.task_rows, rows_that_fit))
     if stock.within(limits.broadcast_candidates, limits.broadcast_bytes):
         return _with_broadcast_candidates(seeds, candidates, search, limits)
     if not self_join and _Extent.of(seeds).within(limits.broadcast_seeds, limits.broadcast_bytes):
@@ -236,12 +240,7 @@ class _CellJoin:
         self.space = partition_space(candidates, stock.rows, stock.width, cell_rows)
         self.placed = self._place(candidates)
         self.supply = _load_per_cell(self.placed)
-        self.candidates = self.placed
-        if pc.max(self.supply["rows"]).as_py() > 3 * self.space.cell_rows:
-            firsts = top_n_per_group(
-                self.placed, [GROUP, "vector"], ["id"], search.nearness.top_n + 1
-            )
-            self.candidates = materialize(firsts.drop("rank"))
+        self.candidates = self._without_surplus_copies()
 
     def run(self, seeds: DataFrame | None) -> DataFrame:
         """The lists of ``seeds``, or of the candidates themselves."""
@@ -252,6 +251,17 @@ class _CellJoin:
         merged = self.search.merge(unsettled.select(lists).union(self._search_further(unsettled)))
         return settled.select(lists).union(merged)
 
+    def _without_surplus_copies(self) -> DataFrame:
+        """The candidates, with overfull cells reduced to the copies of a vector that can win."""
+        overfull = self.supply.filter(pc.field("rows") > 3 * self.space.cell_rows).select([CELL])
+        if overfull.num_rows == 0:
+            return self.placed
+        cells = F.broadcast(self.spark.createDataFrame(overfull))
+        heaps = self.placed.join(cells, CELL, "left_semi")
+        firsts = top_n_per_group(heaps, [GROUP, "vector"], ["id"], self.search.nearness.top_n + 1)
+        others = self.placed.join(cells, CELL, "left_anti")
+        return others.unionByName(materialize(firsts.drop("rank")))
+
     def _search_own_cells(self, seeds: DataFrame | None) -> DataFrame:
         """Each seed's list from its own cell, with the further cells that could improve it."""
         search, space, self_join = self.search, self.space, seeds is None

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundshelf.operators.joins import join_figures
 from soundshelf.runtime import materialize, materialize_counted, task_count
 
 SLICE_ROWS = 1_000_000
-_SLICE = "_slice"
+_SLICE, _PART = "_slice", "_part"
 
 
 def top_n(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -28,6 +29,22 @@ def top_n_per_group(
     return df.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``before``, a row's zero-based place in its group, and the group's ``total`` of rows.
+
+    One range shuffle sorts the rows. Each slice numbers its own, and adds the sizes of the slices
+    before it. ``order`` must be unique within a group.
+    """
+    in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    sliced = _fix_slices(in_order.withColumn("_place", F.monotonically_increasing_id()), by)
+    parts = sliced.groupBy(_PART).agg(
+        F.count("*").alias("_weight"), F.min("_place").alias("_start")
+    )
+    before = F.col("_offset") + F.col("_place") - F.col("_start")
+    placed = _with_offsets(sliced, parts, by, order)
+    return placed.select(*df.columns, before.alias("before"), "total")
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
@@ -35,27 +52,37 @@ def running_totals(
     weight: Column,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add ``before``, the weight of a row's predecessors in its group, and the group's ``total``.
+    """Like :func:`row_numbers`, but each row counts with its ``weight``.
 
-    The rows are range-partitioned into slices of about ``slice_rows``. Each slice sums up on its
-    own and adds the totals of the slices before it. ``order`` must be unique within a group.
+    The rows are counted first, and sliced only if a group could exceed ``slice_rows``.
     """
     rows, count = materialize_counted(df)
     if by and count <= slice_rows:
         return rows.withColumns(_sums(by, order, weight))
 
-    sliced = rows.repartitionByRange(task_count(df.sparkSession, count, slice_rows), *by, *order)
-    # The range bounds come from a sample, so the slices must be fixed before they are read twice.
-    sliced = materialize(sliced.withColumn(_SLICE, F.spark_partition_id()))
-    sliced = sliced.withColumn("_part", F.struct(_SLICE, *by))
-    subtotals = sliced.groupBy("_part").agg(F.sum(weight).alias("_weight")).select("*", "_part.*")
+    tasks = task_count(df.sparkSession, count, slice_rows)
+    sliced = _fix_slices(rows.repartitionByRange(tasks, *by, *order), by)
+    parts = sliced.groupBy(_PART).agg(F.sum(weight).alias("_weight"))
+    before = F.col("_offset") + _sums([_PART], order, weight)["before"]
+    placed = _with_offsets(sliced, parts, by, order)
+    return placed.select(*df.columns, before.alias("before"), "total")
+
+
+def _fix_slices(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mark each row with its slice and group. Range bounds are sampled, so they are stored too."""
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced.withColumn(_PART, F.struct(_SLICE, *by))
+
+
+def _with_offsets(
+    sliced: DataFrame, parts: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add to each row its group's weight in earlier slices, as ``_offset``, and in all."""
     across = _sums(by, [_SLICE], F.col("_weight"))
-    offsets = subtotals.select(
-        "_part", across["before"].alias("_offset"), across["total"].alias("total")
+    offsets = parts.select("*", f"{_PART}.*").select(
+        *parts.columns, across["before"].alias("_offset"), across["total"].alias("total")
     )
-    inside = _sums(["_part"], order, weight)["before"]
-    joined = sliced.join(offsets, "_part").withColumn("before", F.col("_offset") + inside)
-    return joined.select(*df.columns, "before", "total")
+    return join_figures(sliced, offsets, _PART, spread_by=order[-1])
 
 
 def _sums(by: Sequence[str], order: Sequence[str], weight: Column) -> dict[str, Column]:

@@ -80,10 +80,11 @@ def selections(requests: DataFrame) -> DataFrame:
     return chosen.groupBy("song_name").agg(F.collect_set("comparison").alias("comparisons"))
 
 
-def comparison_points(chosen: DataFrame, lists: DataFrame, songs: DataFrame) -> DataFrame:
-    """The scatter points of each selection: its own songs, and all that bear a recommended title.
+def comparison_titles(chosen: DataFrame, lists: DataFrame) -> DataFrame:
+    """What each selection's plot shows: ``song_name``, ``comparison``, ``category``, ``name``.
 
-    A selection with fewer than two points has nothing to compare, and gives none.
+    That is the selected title and every title recommended for it. A selection with fewer than two
+    points has nothing to compare, and gives no rows.
 
     Args:
         chosen: The :func:`selections`.
@@ -104,14 +105,26 @@ def comparison_points(chosen: DataFrame, lists: DataFrame, songs: DataFrame) ->
         .agg(F.sum("n_titles").alias("n_titles"))
         .where("n_titles >= 2")
     )
-    titles = skew_join(materialize(titles), chosen, "song_name", spread_by="name")
-    points = skew_join(songs, titles, "name", spread_by="id")
+    return skew_join(materialize(titles), chosen, "song_name", spread_by="name").select(
+        "song_name", F.explode("comparisons").alias("comparison"), "category", "name"
+    )
+
+
+def plotted_songs(titles: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each song that bears one of the :func:`comparison_titles`, once, with all plotted columns."""
+    columns = dict.fromkeys(column for pair in COMPARISONS.values() for column in pair)
+    names = titles.select("name").distinct()
+    return skew_join(songs.select("name", "id", *columns), names, "name", "id", "left_semi")
+
+
+def comparison_points(titles: DataFrame, songs: DataFrame) -> DataFrame:
+    """One point, ``x`` and ``y``, for each of the :func:`comparison_titles` and song bearing it."""
 
     def axis(place: int) -> Column:
         comparison = F.col("comparison")
         cases = (F.when(comparison == key, F.col(pair[place])) for key, pair in COMPARISONS.items())
         return F.coalesce(*cases)
 
-    return points.withColumn("comparison", F.explode("comparisons")).select(
+    return skew_join(songs, titles, "name", spread_by="id").select(
         "song_name", "comparison", "category", "id", "name", axis(0).alias("x"), axis(1).alias("y")
     )

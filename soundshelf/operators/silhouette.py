@@ -20,7 +20,7 @@ from soundshelf.kernels.arrays import (
     to_matrix,
 )
 from soundshelf.operators.clusters import cluster_shapes, with_centre_distance
-from soundshelf.operators.ordering import running_totals
+from soundshelf.operators.ordering import row_numbers
 from soundshelf.runtime import core_count, materialize_counted
 
 MAX_PANEL_ROWS = 1_000_000
@@ -103,7 +103,7 @@ def estimated_widths(
     sizes = {shape.label: shape.size for shape in shapes}
     _check_panel_size(sum(min(size, stand_ins) for size in sizes.values()))
     members = with_centre_distance(points.select("id", label, "vector"), label, shapes)
-    numbered = running_totals(members, [label], ["distance", "id"], F.lit(1))
+    numbered = row_numbers(members, [label], ["distance", "id"])
 
     def picks_up_to(place: str) -> Column:
         return F.expr(f"(2 * ({place}) * {stand_ins} + total) div (2 * total)")

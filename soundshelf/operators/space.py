@@ -68,7 +68,8 @@ def partition_space(
 
     def sample(rows_per_cell: int) -> DataFrame:
         share = min(1.0, SAMPLE_PER_CELL / rows_per_cell)
-        return points.select(GROUP, "vector").sample(share, seed=rows_per_cell)
+        leading = F.slice("vector", 1, width).alias("vector")
+        return points.sample(share, seed=rows_per_cell).select(GROUP, leading)
 
     def fit(drawn: pa.Table) -> Cells:
         coordinates = _coordinates(drawn[GROUP], drawn["vector"], width)

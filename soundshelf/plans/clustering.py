@@ -29,7 +29,7 @@ from soundshelf.sources import files
 from soundshelf.sources.cluster_folders import ClusterFolders
 from soundshelf.sources.csv_files import write_csv
 from soundshelf.sources.snapshots import SnapshotTable
-from soundshelf.sources.tables import read_table, table_path, write_table
+from soundshelf.sources.tables import read_table, table_fingerprint, write_table
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +102,7 @@ class _Sweep:
         ks: Sequence[int],
         settings: KMeansSettings,
     ):
-        run = files.fingerprint(spark, table_path(input_dir, "songs"), settings)
+        run = table_fingerprint(spark, input_dir, "songs", settings)
         self.spark, self.ks, self.settings = spark, sorted(set(ks)), settings
         self.progress = SnapshotTable(spark, f"{output_dir}/sweep_progress/{run}")
         saved = self.progress.current()
@@ -140,8 +140,9 @@ def cluster_catalog(
 ) -> DataFrame:
     """The whole clustering job: standardize, reduce, choose k by silhouette, label and write.
 
-    Replaces ``incomplete_songs``, the CSV folders ``metrics_csv`` and ``labelled_songs_csv``, and
-    ``clusters`` with one folder per label. The sweep over ``ks`` resumes as in :func:`k_sweep`.
+    Replaces ``incomplete_songs``, ``metrics.csv``, ``clusters`` with one folder per label, and
+    ``labelled/songs.csv``, whose folder can be the input of other jobs with the cluster type
+    ``kmeans``. The sweep over ``ks`` resumes as in :func:`k_sweep`.
     """
     output_dir = output_folder(spark, output_dir, "cluster_catalog")
     raw = read_table(spark, input_dir, "songs")
@@ -157,8 +158,8 @@ def cluster_catalog(
     metrics = sweep.table().select("k", "silhouette", "davies_bouldin")
     concurrently(
         spark,
-        lambda: write_csv(metrics, output_dir, "metrics_csv"),
-        lambda: write_csv(labelled, output_dir, "labelled_songs_csv"),
+        lambda: write_csv(metrics, output_dir, "metrics.csv"),
+        lambda: write_csv(labelled, output_dir, "labelled/songs.csv"),
         lambda: ClusterFolders(spark, output_dir, "kmeans").write(labelled),
     )
     return labelled.select("id", LABEL, "pca_x", "pca_y")
@@ -180,7 +181,7 @@ def cluster_and_recommend(
     """
     output_dir = output_folder(spark, output_dir, "cluster_and_recommend")
     folders = ClusterFolders(spark, output_dir, "kmeans")
-    finished = f"CLUSTERED_{files.fingerprint(spark, table_path(input_dir, 'songs'), k, seed)}"
+    finished = f"CLUSTERED_{table_fingerprint(spark, input_dir, 'songs', k, seed)}"
     if not files.is_marked(spark, folders.path, finished):
         catalog = _ReducedCatalog(spark, input_dir, *read_table(spark, input_dir, "songs").columns)
         fit = catalog.points.best_of_starts(k, KMeansSettings(seed=seed, tolerance=TOLERANCE))

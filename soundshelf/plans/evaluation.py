@@ -12,7 +12,7 @@ from soundshelf.functions.vectors import feature_vector
 from soundshelf.kernels.search import Nearness
 from soundshelf.operators import precision, recommend
 from soundshelf.operators.catalog import as_points, once_per_id
-from soundshelf.operators.joins import skew_join
+from soundshelf.operators.joins import join_figures, skew_join
 from soundshelf.operators.neighbours import nearest_neighbours, ranked
 from soundshelf.operators.precision import BAND_PERCENT
 from soundshelf.operators.recommend import TIE_DECIMALS, TOP_N
@@ -43,7 +43,7 @@ def evaluate_random_song(
     details = ("name", "artists", "popularity")
     songs = model_songs(spark, input_dir, label, *details)
     shared = songs.groupBy(label).count().where("count > 1").select(label)
-    eligible = skew_join(songs, materialize(shared), label, spread_by="id", how="left_semi")
+    eligible = join_figures(songs, shared, label, spread_by="id")
     drawn = materialize(sample_rows(eligible, n_seeds, seed))
     output_dir = output_folder(spark, output_dir, "evaluate_random_song")
     write_table(drawn.select("id", *details), output_dir, "drawn_songs")
@@ -179,7 +179,7 @@ def chance_precision(
     songs = materialize(songs.dropna(subset=[label, "popularity"]))
     odds = precision.chance_of_relevance(songs, label, percent)
     chance = F.coalesce(F.try_divide("n_relevant", "n_candidates"), F.lit(0.0))
-    joined = skew_join(songs, odds, [label, "popularity"], spread_by="id")
+    joined = join_figures(songs, odds, [label, "popularity"], spread_by="id")
     return joined.select("id", "n_candidates", "n_relevant", chance.alias("chance"))
 
 

@@ -19,7 +19,8 @@ _IS_RELEVANT = relevant("c.popularity", "s.popularity")
 
 def _with_recommended(seeds: str, neighbours: str) -> str:
     """Every seed ``s`` joined to its recommended songs ``c``, if it has any."""
-    return f"{seeds} s LEFT JOIN {neighbours} n ON seed_id = s.id LEFT JOIN complete c ON c.id = n.id"
+    return f"""{seeds} s LEFT JOIN {neighbours} n ON seed_id = s.id
+        LEFT JOIN complete c ON c.id = n.id"""
 
 
 EVALUATE_RANDOM_SONG = f"""
@@ -40,7 +41,8 @@ def _matches(key: str) -> str:
             SELECT DISTINCT list_id, pick.{key} AS pick
             FROM (SELECT list_id, unnest(picks) AS pick FROM pick_lists))
         SELECT list_id, count(s.id) > 0 AS known, count(c.id) AS matched,
-            count(c.popularity + s.popularity) AS rated, count(*) FILTER ({_IS_RELEVANT}) AS relevant
+            count(c.popularity + s.popularity) AS rated,
+            count(*) FILTER ({_IS_RELEVANT}) AS relevant
         FROM (SELECT DISTINCT list_id, input_song_id FROM pick_lists)
         LEFT JOIN picked USING (list_id)
         LEFT JOIN catalog s ON s.id = input_song_id LEFT JOIN catalog c ON c.{key} = pick

@@ -48,12 +48,14 @@ SELECT DISTINCT id,
 FROM songs WHERE NOT {IS_COMPLETE}"""
 
 _PEARSON = """count(x + y) AS n_rows, CASE
-    WHEN count(DISTINCT x) FILTER (y IS NOT NULL) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1
+    WHEN count(DISTINCT x) FILTER (y IS NOT NULL) > 1
+        AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1
     THEN corr(x, y) END AS correlation"""
 
 CORRELATION_MATRIX = f"""
 WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS n, * FROM {prepared("songs", AUDIO_FEATURES)}),
+    SELECT row_number() OVER () AS n, * FROM {prepared("songs", AUDIO_FEATURES)}
+    UNION ALL BY NAME SELECT 0 AS n),
 v AS {long_form("numbered", [*CORRELATED_FEATURES, "popularity"], "n")}
 SELECT var1, var2, {_PEARSON}
 FROM v a(n, var1, x) JOIN v b(n, var2, y) USING (n) GROUP BY var1, var2"""

@@ -92,9 +92,12 @@ def nearest(
             SELECT s.id, list_max(min({distance}, {top_n})) + 1e-8 AS reach
             FROM {seeds} s JOIN {pairs} GROUP BY s.id),
         bounded AS MATERIALIZED (SELECT * FROM {seeds} JOIN reach USING (id))
-        SELECT seed_id, (row_number() OVER (PARTITION BY seed_id ORDER BY {order}, id))::INT AS rank,
+        SELECT seed_id,
+            (row_number() OVER (PARTITION BY seed_id ORDER BY {order}, id))::INT AS rank,
             id, distance
-        FROM (SELECT s.id AS seed_id, c.id, {distance} AS distance, reach FROM bounded s JOIN {pairs})
+        FROM (
+            SELECT s.id AS seed_id, c.id, {distance} AS distance, reach
+            FROM bounded s JOIN {pairs})
         WHERE distance <= reach QUALIFY rank <= {top_n})"""
 
 

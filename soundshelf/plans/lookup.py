@@ -36,9 +36,8 @@ def browse_by_initial(
 def picked_songs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the catalog rows that any list of ``pick_lists`` mentions, by id or by title."""
     picks = read_table(spark, input_dir, "pick_lists").select(F.inline("picks"))
-    songs = read_table(spark, input_dir, "songs").select(
-        "id", "name", "popularity", row_position().alias("position")
-    )
+    songs = read_table(spark, input_dir, "songs")
+    songs = songs.select("id", "name", "popularity", row_position(songs).alias("position"))
     for key in ("id", "name"):
         picked = picks.select(key).distinct().withColumn(f"by_{key}", F.lit(True))
         songs = skew_join(songs, picked, key, spread_by="position", how="left")

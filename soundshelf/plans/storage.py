@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from soundshelf.operators.catalog import last_updates
 from soundshelf.runtime import output_folder
 from soundshelf.sources.cluster_folders import ClusterFolders
-from soundshelf.sources.csv_files import read_csv, write_csv
+from soundshelf.sources.csv_files import LINE_END, read_csv, write_csv
 from soundshelf.sources.snapshots import SnapshotTable
 from soundshelf.sources.tables import read_table
 
@@ -16,13 +16,14 @@ from soundshelf.sources.tables import read_table
 def export_songs_csv(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the catalog as the CSV folder ``songs_csv``, and return what reading it back gives.
+    """Export the catalog as ``exported/songs.csv``, and return what reading it back gives.
 
     Every value survives, except that NaN and the text ``NA`` come back as null.
     """
     songs = read_table(spark, input_dir, "songs")
-    path = write_csv(songs, output_folder(spark, output_dir, "export_songs_csv"), "songs_csv")
-    return read_csv(spark, path, songs.schema)
+    output_dir = output_folder(spark, output_dir, "export_songs_csv")
+    path = write_csv(songs, output_dir, "exported/songs.csv")
+    return read_csv(spark, path, songs.schema, LINE_END)
 
 
 def write_cluster_folders(

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from soundshelf.functions.csv_text import MISSING
 from soundshelf.functions.numeric import quoted
 
+LINE_END = "\n"
 DIALECT = {
     "header": True,
     "escape": '"',
@@ -14,7 +15,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "multiLine": True,
-    "lineSep": "\n",
+    "lineSep": LINE_END,
 }
 
 
@@ -32,12 +33,16 @@ def write_csv(df: DataFrame, output_dir: str, name: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files that share one header. Without a ``schema``, an extra pass infers the types.
 
     Text may span lines, so a file is read by one task and a folder by many. A record that doesn't
     fit fails the read; ``deliveries`` is for files whose bad records should be set aside instead.
+
+    Args:
+        line_end: By default each file's own is detected, which may turn a CRLF inside quoted text
+            into LF. To rule that out, name it: ``LINE_END`` for files from :func:`write_csv`.
     """
-    options = {**DIALECT, "lineSep": line_end, "mode": "FAILFAST", "inferSchema": schema is None}
-    return spark.read.options(**options).csv(path, schema=schema)
+    reader = spark.read.options(**{key: DIALECT[key] for key in DIALECT.keys() - {"lineSep"}})
+    return reader.csv(path, schema, mode="FAILFAST", inferSchema=schema is None, lineSep=line_end)

@@ -39,7 +39,7 @@ def is_marked(spark: SparkSession, folder: str, marker: str = COMPLETE) -> bool:
 
 
 def fingerprint(spark: SparkSession, path: str, *settings: object) -> str:
-    """A short name for an input as it is now, with settings, to tell whether saved work applies."""
+    """A hash of a file's or folder's name, change time and size, and of ``settings``."""
     store, location = _locate(spark, path)
     status, content = store.getFileStatus(location), store.getContentSummary(location)
     state = (status.getPath().toString(), status.getModificationTime(), content.getLength())

@@ -4,21 +4,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.runtime import core_count
+from soundshelf.sources import files
+from soundshelf.sources.csv_files import read_csv
 
 
-def table_path(input_dir: str, name: str) -> str:
-    """Where a table lies: ``<input_dir>/<name>.parquet``, a file or a folder of files."""
-    return f"{str(input_dir).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
+    """Where a table lies: ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder."""
+    stem = f"{str(input_dir).rstrip('/')}/{name}"
+    for path in (f"{stem}.parquet", f"{stem}.csv"):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"there is neither {stem}.parquet nor {stem}.csv")
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """An input table."""
-    return spark.read.parquet(table_path(input_dir, name))
+    """An input table. The column types of a CSV table are inferred."""
+    path = table_path(spark, input_dir, name)
+    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
-def row_position() -> Column:
-    """A row's place in its Parquet file: stable across retries, and different even for copies."""
-    return F.col("_metadata.row_index")
+def table_fingerprint(spark: SparkSession, input_dir: str, name: str, *settings: object) -> str:
+    """A short name for a table as it is now, with settings, to tell whether saved work applies."""
+    return files.fingerprint(spark, table_path(spark, input_dir, name), *settings)
+
+
+def row_position(table: DataFrame) -> Column:
+    """A row's place in a table just read: stable across retries, and different even for copies."""
+    has_index = "row_index" in table.select("_metadata.*").columns
+    return F.col("_metadata.row_index") if has_index else F.monotonically_increasing_id()
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from soundshelf.operators.catalog import once_per_id
+from soundshelf.operators.joins import join_figures
 from soundshelf.runtime import materialize, output_folder, small_table
 from soundshelf.schema import label_column
 from soundshelf.sources import files
@@ -90,9 +91,8 @@ class _LiveFolders:
         buckets = changed.select(_bucket(self.n_buckets)).distinct().collect()
         stored = self.read().where(F.col(BUCKET).isin([bucket for (bucket,) in buckets]))
         leaving = stored.join(changed, "id", "left_semi")
-        # At most one row for each existing or new bucket folder.
         touched = leaving.select(*self.place).union(entering.select(*self.place)).distinct()
-        present = stored.join(F.broadcast(touched), self.place, "left_semi")
+        present = join_figures(stored, touched, self.place, spread_by="id")
         flagged = present.join(changed, "id", "left")
         return flagged.unionByName(entering, allowMissingColumns=True).fillna(True, ["stays"])
 

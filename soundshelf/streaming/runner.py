@@ -1,9 +1,11 @@
 """Reading an input table as a stream, and writing what comes of it exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,14 +23,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def read_stream(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its files. A backlog is worked off in bounded batches."""
+    """A Parquet table as a stream of its files. A backlog is worked off in bounded batches."""
     reader = spark.readStream.schema(read_table(spark, input_dir, name).schema)
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a single file, but takes a pattern that matches it or a folder.
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", table_path(input_dir, name))
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", table_path(spark, input_dir, name))
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 
@@ -36,9 +38,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each ``key`` once, however late a copy comes.
 
     A watermark would drop late rows and let late copies through, so there is none. The state is
-    the keys alone, kept on disk by RocksDB.
+    the keys alone, kept on disk by RocksDB. Streaming deduplication has no map-side step, so copies
+    are thinned out before the shuffle, lest a much-repeated row swamp one state store.
     """
-    return stream.dropDuplicates([key])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def arriving_songs(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:

@@ -154,5 +154,6 @@ def ledger(files: list[dict]) -> list[tuple]:
         header, records = parse_csv(file["body"])
         accepted = set(SONG_TYPES) <= set(header)
         songs = [typed_song(header, record) for record in records if accepted]
-        entries.append((file["file_id"], accepted, len(songs) - songs.count(None), songs.count(None)))
+        rejected = songs.count(None)
+        entries.append((file["file_id"], accepted, len(songs) - rejected, rejected))
     return entries

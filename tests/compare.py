@@ -2,18 +2,28 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from soundshelf.jobs import JOBS
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def statement_of(name: str) -> str | None:
+    """The DuckDB statement that lies beside a job, if it has one."""
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
 def run_sql(statement: str, input_dir: str) -> pa.Table:
     """Run a DuckDB statement with every table of ``input_dir`` as a view."""
     with duckdb.connect() as database:

@@ -71,7 +71,7 @@ def random_song(rng: random.Random, song_id: str, **values) -> dict:
 
 def update(update_id: int, hour: int, row: dict, withdrawn: bool = False) -> dict:
     at = START + timedelta(hours=hour)
-    return {"update_id": update_id, "changed_at": at, "received_at": at, "withdrawn": withdrawn} | row
+    return dict(row, update_id=update_id, changed_at=at, received_at=at, withdrawn=withdrawn)
 
 
 def request(request_id: int, **values) -> dict:

@@ -13,7 +13,7 @@ from soundshelf.operators.clusters import adjusted_rand_index, steadiest_labels
 from soundshelf.operators.kmeans import KMeansSettings, Points, fit_kmeans
 from soundshelf.operators.model_selection import Score, best_k
 from soundshelf.operators.pca import PrincipalComponents
-from soundshelf.plans import clustering, reduction
+from soundshelf.plans import clustering, recommendation, reduction
 from soundshelf.runtime import small_table
 from soundshelf.schema import MODEL_FEATURES
 from soundshelf.sources.cluster_folders import ClusterFolders
@@ -26,7 +26,8 @@ from tests.tables import read_rows, song, write_tables
 
 
 def as_table(spark, vectors):
-    return small_table(spark, enumerate(np.array(vectors).tolist()), "id long, vector array<double>")
+    rows = enumerate(np.array(vectors).tolist())
+    return small_table(spark, rows, "id long, vector array<double>")
 
 
 def assert_good_clustering(points: np.ndarray, labels, k: int, settled: float = 1.0) -> np.ndarray:
@@ -46,7 +47,8 @@ def four_groups(tmp_path_factory) -> str:
     """Made-up songs in four far-apart groups, plus a copy and an incomplete song."""
     rng = np.random.default_rng(0)
     values = np.repeat(rng.integers(0, 1000, (4, 13)), 40, axis=0) + rng.integers(0, 20, (160, 13))
-    songs = [song(f"{n:03}", **dict(zip(MODEL_FEATURES, row))) for n, row in enumerate(values.tolist())]
+    features = [dict(zip(MODEL_FEATURES, row)) for row in values.tolist()]
+    songs = [song(f"s{n:03}", **row) for n, row in enumerate(features)]
     songs += [songs[0], song("broken", tempo=float("nan"))]
     return write_tables(tmp_path_factory.mktemp("groups"), songs=songs)
 
@@ -71,15 +73,15 @@ def test_fitting_names_constant_and_absent_features(spark):
 def test_components_agree_with_a_singular_value_decomposition(spark, input_dir, out):
     catalog = Catalog.read(input_dir)
     (variances, loadings), scores = catalog.components(), catalog.scores()
-    shares = variances / 13
+    shares, kept = variances / 13, [c < scores.shape[1] for c in range(13)]
     assert_same_rows(
         reduction.pca_explained_variance(spark, input_dir),
-        zip(range(1, 14), variances, shares, shares.cumsum(), [c < scores.shape[1] for c in range(13)]),
+        zip(range(1, 14), variances, shares, shares.cumsum(), kept),
     )
     columns = list(zip(MODEL_FEATURES, catalog.raw.mean(0), catalog.raw.std(0, ddof=1)))
     assert_same_rows(
         reduction.pca_loadings(spark, input_dir, output_dir=out),
-        [(c + 1, columns[f][0], value, *columns[f][1:]) for (c, f), value in np.ndenumerate(loadings)],
+        [(c + 1, columns[f][0], x, *columns[f][1:]) for (c, f), x in np.ndenumerate(loadings)],
     )
     saved = PrincipalComponents.from_table(spark.read.parquet(f"{out}/components"))
     assert saved.features == MODEL_FEATURES and saved.loadings == approx(loadings)
@@ -148,15 +150,20 @@ def test_the_whole_job_finds_planted_groups_and_replaces_its_output(spark, four_
     assert sorted(map(tuple, labels.reshape(4, 40))) == [(label,) * 40 for label in (1, 2, 3, 4)]
     assert np.array([row[2:] for row in result]) == approx(scores[:, :2])
 
-    metrics = {row.k: row for row in read_csv(spark, f"{out}/metrics_csv").collect()}
+    metrics = {row.k: row for row in read_csv(spark, f"{out}/metrics.csv").collect()}
     assert sorted(metrics) == list(range(2, 21))
     assert metrics[4].silhouette == approx(brute_force.silhouette(scores, labels).mean())
     assert min(metrics.values(), key=lambda row: row.davies_bouldin).k == 4
-    written = read_csv(spark, f"{out}/labelled_songs_csv")
+    written = read_csv(spark, f"{out}/labelled/songs.csv")
     assert written.count() == 160 and written.columns[-3:] == ["cluster_kmeans", "pca_x", "pca_y"]
     assert ClusterFolders(spark, out, "kmeans").labels() == [1, 2, 3, 4]
     assert rows_of(spark.read.parquet(f"{out}/incomplete_songs")) == [("broken", ["tempo"])]
 
+    similar = recommendation.recommend_in_cluster(
+        spark, f"{out}/labelled", cluster_type="kmeans", song_ids=["s000"]
+    )
+    assert [row.id < "s040" for row in similar.collect()] == [True] * 5
+
 
 def test_sweep_costs_are_close_to_independent_fits(spark, little_dir):
     scores = Catalog.read(little_dir).scores()

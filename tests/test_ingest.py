@@ -122,4 +122,5 @@ def test_any_text_survives_quoting_and_splitting(spark):
         csv.writer(body, quoting=quoting).writerows(tables[-1])
         bodies.append(body.getvalue())
     parsed = F.transform(csv_text.records(F.col("body")), csv_text.fields)
-    assert sorted(rows_of(as_files(spark, *bodies).select("file_id", parsed))) == [*enumerate(tables)]
+    found = as_files(spark, *bodies).select("file_id", parsed)
+    assert sorted(rows_of(found)) == list(enumerate(tables))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from soundshelf.operators.recommend import comparison_points
 from soundshelf.plans import evaluation, recommendation, recommendation_sql
 from soundshelf.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -49,7 +50,9 @@ def test_recommendations_stay_in_the_cluster_and_misses_are_reported(spark, tiny
     assert_same_rows(spark.read.parquet(f"{out}/unanswered_ids"), misses)
 
 
-@pytest.mark.parametrize("job", [recommendation.recommend_in_cluster, evaluation.evaluate_random_song])
+@pytest.mark.parametrize(
+    "job", [recommendation.recommend_in_cluster, evaluation.evaluate_random_song]
+)
 def test_absent_columns_are_named(spark, tiny_dir, tmp_path, job):
     songs = read_table(spark, tiny_dir, "songs").drop("artists", "tempo")
     songs.write.parquet(str(tmp_path / "songs.parquet"))
@@ -57,6 +60,11 @@ def test_absent_columns_are_named(spark, tiny_dir, tmp_path, job):
         job(spark, str(tmp_path))
 
 
+def test_each_song_with_a_requested_title_is_its_own_seed(spark, tiny_dir):
+    found = recommendation.recommend_by_name(spark, tiny_dir, top_n=1, song_names=["Beta", "beta"])
+    assert_same_rows(found.select("seed_id", "id"), [("b", "a"), ("e", "c")])
+
+
 def test_both_precision_measures(spark, tiny_dir):
     by_id = [(1, 3, 2 / 3), (2, 0, 0.0), (3, 1, None), (4, 2, None), (5, 2, 0.5)]
     assert_same_rows(evaluation.precision_at_k(spark, tiny_dir), by_id)
@@ -64,10 +72,15 @@ def test_both_precision_measures(spark, tiny_dir):
     assert_same_rows(evaluation.precision_at_k_by_name(spark, tiny_dir), by_name)
 
 
+def stored_points(spark, out):
+    titles = spark.read.parquet(f"{out}/comparison_titles")
+    return comparison_points(titles, spark.read.parquet(f"{out}/plotted_songs"))
+
+
 def test_a_selection_is_answered_in_full(spark, tiny_dir, out):
     scores = recommendation.answer_song_selections(spark, tiny_dir, top_n=1, output_dir=out)
     assert rows_of(scores) == [("a", "Alpha", ["b"], 2, 1, 0.5)]
-    points = spark.read.parquet(f"{out}/comparison_points").select("category", "id")
+    points = stored_points(spark, out).select("category", "id")
     assert_same_rows(points, [("Selected Song", "a"), ("Recommended", "b"), ("Recommended", "e")])
     assert rows_of(spark.read.parquet(f"{out}/unanswered_names")) == [("None", "N/A")]
     letters = spark.read.parquet(f"{out}/letter_lists")
@@ -76,11 +89,9 @@ def test_a_selection_is_answered_in_full(spark, tiny_dir, out):
 
 def test_selection_tables_equal_their_own_jobs(spark, awkward_dir, out):
     recommendation.answer_song_selections(spark, awkward_dir, output_dir=out)
-    for table, statement in (
-        ("recommendations", recommendation_sql.RECOMMEND_BY_NAME),
-        ("comparison_points", recommendation_sql.COMPARISON_SET),
-    ):
-        assert_matches_sql(spark.read.parquet(f"{out}/{table}"), statement, awkward_dir)
+    recommendations = spark.read.parquet(f"{out}/recommendations")
+    assert_matches_sql(recommendations, recommendation_sql.RECOMMEND_BY_NAME, awkward_dir)
+    assert_matches_sql(stored_points(spark, out), recommendation_sql.COMPARISON_SET, awkward_dir)
 
 
 def test_a_single_point_is_no_comparison(spark, tmp_path):

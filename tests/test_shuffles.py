@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from soundshelf.operators.components import connected_components
-from soundshelf.operators.joins import skew_join
-from soundshelf.operators.ordering import running_totals
+from soundshelf.operators.joins import join_figures, skew_join
+from soundshelf.operators.ordering import row_numbers, running_totals
 from soundshelf.operators.sampling import independent_samples, sample_rows
 from soundshelf.runtime import collect_bounded, small_table
 from tests.compare import assert_same_rows, rows_of
@@ -27,11 +27,21 @@ def test_running_totals_carry_across_slices(spark, by, slice_rows):
     assert_same_rows(running_totals(table, by, ["place"], F.col("n"), slice_rows), expected)
 
 
+def test_row_numbers_carry_across_slices(spark, spark_settings):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(900).withColumn("kind", F.expr("if(id < 800, 'big', NULL)")).repartition(5)
+    by_kind = [(n, "big", n, 800) if n < 800 else (n, None, n - 800, 100) for n in range(900)]
+    assert_same_rows(row_numbers(rows, ["kind"], ["id"]), by_kind)
+    overall = [(n, n, 900) for n in range(900)]
+    assert_same_rows(row_numbers(rows.drop("kind"), [], ["id"]), overall)
+
+
 @pytest.fixture
 def lopsided(spark):
     key = F.expr("CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 7 WHEN 2 THEN NULL ELSE id END")
     right = [(7, "hot"), (7, "also hot"), (11, "cold"), (None, "null"), (-1, "unused")]
-    return spark.range(4000).withColumn("key", key), small_table(spark, right, "key int, tag string")
+    left = spark.range(4000).withColumn("key", key)
+    return left, small_table(spark, right, "key int, tag string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -41,8 +51,19 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(lopsided, how):
     assert_same_rows(salted, rows_of(left.join(right, "key", how)))
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(5, True), (4, False)])
+def test_figures_are_broadcast_only_if_few(lopsided, spark_settings, capsys, limit, broadcast):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    left, right = lopsided
+    joined = join_figures(left, right, "key", "id", broadcast_rows=limit)
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert_same_rows(joined, rows_of(left.join(right, "key")))
+
+
 def test_a_salted_join_spreads_hot_keys_over_tasks(lopsided, spark_settings):
-    spark_settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    spark_settings({"spark.sql.adaptive.enabled": False})
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     salted = skew_join(*lopsided, "key", "id", "left", hot_rows=100)
     tasks = salted.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
     assert {key for key, n_tasks in tasks.collect() if n_tasks > 1} == {7, None}

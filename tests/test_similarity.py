@@ -25,10 +25,11 @@ def test_cosine_matrices_of_a_worked_example(spark):
     across = [(1, 1, 2, 1.0), (1, 2, 1, 1.0), (2, 3, 4, 0.0), (2, 4, 3, 0.0)]
     diagonal = [((n + 1) // 2, n, n, 0.0) for n in range(1, 6)]
     assert_same_rows(cosine.distance_matrices(pairs), across + diagonal)
-    assert rows_of(cosine.distance_summaries(pairs).where("id = 5")) == [(5, 3, 0, None, None, None)]
+    alone = cosine.distance_summaries(pairs).where("id = 5")
+    assert rows_of(alone) == [(5, 3, 0, None, None, None)]
     whole = cosine.distance_matrices(cosine.consecutive_blocks(points, 5))
     first_row = sorted(rows_of(whole.where("id_a = 1").select("id_b", "distance")))
-    assert [distance for _, distance in first_row] == approx([0, 1, 0.292893, 0.292893, 2], abs=1e-6)
+    assert [gap for _, gap in first_row] == approx([0, 1, 0.292893, 0.292893, 2], abs=1e-6)
 
 
 @pytest.mark.parametrize("block_size", [70, 10_000])

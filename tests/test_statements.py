@@ -1,19 +1,24 @@
 """Every job that has a DuckDB statement returns the rows of that statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from soundshelf.jobs import JOBS
-from tests.compare import assert_matches_sql
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+from tests.compare import assert_matches_sql, statement_of
+from tests.tables import SCHEMAS, write_tables
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
 def test_job_matches_its_statement(spark, input_dir, name):
     assert_matches_sql(JOBS[name](spark, input_dir), statement_of(name), input_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("table_profile", "summary_stats", "outlier_fences", "correlation_matrix"),
+        *("capping_density", "read_one_cluster", "evaluate_random_song", "precision_grid"),
+    ],
+)
+def test_job_matches_its_statement_on_empty_tables(spark, tmp_path, name):
+    empty_dir = write_tables(tmp_path, **{table: [] for table in SCHEMAS})
+    assert_matches_sql(JOBS[name](spark, empty_dir), statement_of(name), empty_dir)

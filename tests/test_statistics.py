@@ -22,9 +22,8 @@ from soundshelf.plans import exploration, preparation
 from soundshelf.runtime import small_table
 from soundshelf.schema import AUDIO_FEATURES
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, statement_of
 from tests.tables import read_rows
-from tests.test_statements import statement_of
 
 VALUES = [-50.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 100.0]
 

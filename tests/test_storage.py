@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from soundshelf.plans import storage, storage_sql
+from soundshelf.plans import lookup, lookup_sql, storage, storage_sql
 from soundshelf.runtime import materialize, output_folder
 from soundshelf.sources import files
 from soundshelf.sources.cluster_folders import ClusterFolders
@@ -20,7 +20,7 @@ def test_exported_csv_is_readable_by_other_tools(spark, awkward_dir, out):
     for _ in range(2):
         storage.export_songs_csv(spark, awkward_dir, output_dir=out)
     names = []
-    for path in Path(out, "songs_csv").glob("*.csv"):
+    for path in Path(out, "exported/songs.csv").glob("*.csv"):
         header, records = brute_force.parse_csv(path.read_bytes().decode())
         names += [record[header.index("name")] for record in records]
     original = [row["name"] for row in read_rows(awkward_dir, "songs")]
@@ -31,13 +31,21 @@ def test_exported_csv_is_readable_by_other_tools(spark, awkward_dir, out):
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path, line_end):
     lines = ["name,n,x", '"say ""hi"",\nthen",1,NA', '"",,2.5', ""]
     (tmp_path / "songs.csv").write_bytes(line_end.join(lines).encode())
-    table = read_csv(spark, str(tmp_path), line_end=line_end)
+    table = read_csv(spark, str(tmp_path))
     assert table.dtypes == [("name", "string"), ("n", "int"), ("x", "double")]
     assert rows_of(table) == [('say "hi",\nthen', 1, None), ("", None, 2.5)]
 
 
+def test_an_input_table_may_be_csv(spark, small_dir, tmp_path):
+    input_dir = write_tables(tmp_path / "exported", pick_lists=read_rows(small_dir, "pick_lists"))
+    with pytest.raises(FileNotFoundError, match="songs.csv"):
+        lookup.picked_songs(spark, input_dir)
+    storage.export_songs_csv(spark, small_dir, output_dir=str(tmp_path))
+    assert_matches_sql(lookup.picked_songs(spark, input_dir), lookup_sql.PICKED_SONGS, small_dir)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_one_cluster_is_read_without_touching_the_others(spark, small_dir, out, caplog, file_format):
+def test_one_cluster_is_read_without_the_others(spark, small_dir, out, caplog, file_format):
     songs = read_table(spark, small_dir, "songs")
     folders = ClusterFolders(spark, out, "shelf", file_format)
     folders.write(songs)
