@@ -35,16 +35,23 @@ def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Join a partition's batches into tables of about ``rows`` rows."""
-    held, count = [], 0
+def sorted_unique(rows: pa.Table | pa.RecordBatch, key: str) -> pa.Table | pa.RecordBatch:
+    """One row for each value of ``key``, in rising order; text goes by code point."""
+    ranks = pc.rank(rows[key], tiebreaker="dense")
+    return rows.take(np.unique(ranks, return_index=True)[1])
+
+
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], rows: int, size: float = np.inf
+) -> Iterator[pa.Table]:
+    """Join a partition's batches into tables of about ``rows`` rows, or ``size`` bytes if less."""
+    held = []
     for batch in batches:
         held.append(batch)
-        count += batch.num_rows
-        if count >= rows:
+        if sum(map(len, held)) >= rows or sum(part.nbytes for part in held) >= size:
             yield pa.Table.from_batches(held)
-            held, count = [], 0
-    if count:
+            held = []
+    if held:
         yield pa.Table.from_batches(held)
 
 

@@ -74,7 +74,7 @@ def close_pairs(
             error = _PRODUCT_ERROR * (squared_norms(offsets) + extent)
             squared = to_tile(offsets)
             close = squared <= (radius[asking] ** 2 + error)[:, None]
-            crowded = np.flatnonzero(np.count_nonzero(close, axis=1) > wanted)
+            crowded = np.flatnonzero(np.count_nonzero(close, axis=1) >= wanted)
             if len(crowded):
                 last = np.partition(squared[crowded], wanted - 1, axis=1)[:, wanted - 1]
                 tighter = nearness.radius(nearness.distance(last + error[crowded]))

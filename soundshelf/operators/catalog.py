@@ -18,12 +18,20 @@ def once_per_id(songs: DataFrame, *columns: str) -> DataFrame:
     return songs.select(*wanted).distinct()
 
 
+def complete_rows(
+    songs: DataFrame, *columns: str, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
+    """``id``, ``columns`` and ``features`` of the rows whose features are all finite."""
+    wanted = list(dict.fromkeys(["id", *columns, *features]))
+    require_columns(songs, wanted, "songs")
+    return songs.where(all_finite(features)).select(*wanted)
+
+
 def complete_songs(
     songs: DataFrame, *columns: str, features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
-    """``id``, ``columns`` and ``features`` of each song whose features are all finite."""
-    require_columns(songs, ["id", *columns, *features], "songs")
-    return once_per_id(songs.where(all_finite(features)), *columns, *features)
+    """:func:`complete_rows` without copies."""
+    return complete_rows(songs, *columns, features=features).distinct()
 
 
 def incomplete_songs(songs: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from soundshelf.runtime import materialize_counted, small_table, task_count
+from soundshelf.runtime import materialize, materialize_counted, small_table, task_count
 
 HOT_ROWS = 20_000
 # Keys beyond this many of the most frequent hold under 0.01% of the rows each.
 MAX_HOT_KEYS = 10_000
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY = 48
 _ROWS_PER_SALT = 1_000_000
 
 
@@ -72,3 +74,18 @@ def join_figures(
     if count <= broadcast_rows:
         return rows.join(F.broadcast(figures), on)
     return skew_join(rows, figures, on, spread_by)
+
+
+def matching_rows(
+    rows: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The distinct ``rows``, which have an ``id``, that match ``keys``, a table of one text column.
+
+    The keys are measured. If they are small they are broadcast, and only matching rows are ever
+    shuffled. The result is materialized.
+    """
+    (key,) = keys.columns
+    keys, size = materialize_counted(keys.distinct(), _BYTES_PER_KEY + F.octet_length(key))
+    if size <= broadcast_bytes:
+        return materialize(rows.join(F.broadcast(keys), key, "left_semi").distinct())
+    return materialize(skew_join(materialize(rows.distinct()), keys, key, "id", "left_semi"))

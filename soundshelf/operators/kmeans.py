@@ -199,8 +199,9 @@ class Points:
         runs = {number: _Run(centres, 0) for number, centres in enumerate(starts)}
         while runs:
             budget = min(BORDERLINE_PER_RUN, BORDERLINE_PER_SCAN // len(runs), self.count // 4)
-            # Borderline points pay off in the slow last rounds, which a tolerance leaves out.
-            quota = 0 if settings.tolerance else budget // self.n_blocks
+            # A thin border only helps in the slow last rounds, which a tolerance leaves out.
+            too_thin = settings.tolerance > 0 and budget < self.count // 10
+            quota = 0 if too_thin else budget // self.n_blocks
             progress = _scan(self.blocks, self.squares, runs, quota, settings)
             ended = []
             for row in sorted(progress.collect()):

@@ -1,18 +1,20 @@
 """Scoring clusterings with different numbers of clusters, and choosing among them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundshelf.kernels import lloyd
 from soundshelf.kernels.arrays import positions_by_value, to_matrix
 from soundshelf.operators.clusters import davies_bouldin_index, shapes_by, worst_overlaps
-from soundshelf.operators.kmeans import Clustering, Points
+from soundshelf.operators.kmeans import Clustering, KMeansSettings, Points
 from soundshelf.operators.sampling import independent_samples
 from soundshelf.operators.silhouette import sample_widths
+from soundshelf.runtime import concurrently, materialize, read_ahead
 
 METRIC_SAMPLE = 10_000
 SCORE_SCHEMA = "k int, n_songs bigint, cost double, silhouette double, davies_bouldin double"
@@ -28,11 +30,21 @@ class Score(NamedTuple):
     davies_bouldin: float | None
 
 
-def score_clusterings(
-    points: Points, fits: Mapping[int, Clustering], seed: int, sample_size: int = METRIC_SAMPLE
-) -> list[Score]:
-    """Score each fit on a random sample of its own. All samples are drawn in one pass."""
+def scored_sweep(
+    points: Points, ks: Sequence[int], settings: KMeansSettings, sample_size: int = METRIC_SAMPLE
+) -> Iterator[list[Score]]:
+    """Fit every k and score it on a random sample of its own, yielding scores as they are known.
 
+    All samples are drawn in one pass. Finished fits are scored while the others are still running.
+    """
+    samples = independent_samples(points.rows, sample_size, ks, points.count, settings.seed)
+    samples = materialize(samples)
+    for finished in read_ahead(points.spark, points.sweep(ks, settings)):
+        fits = {k: fit for some in finished for k, fit in some.items()}
+        yield _score(samples.where(F.col("draw").isin(list(fits))), fits)
+
+
+def _score(samples: DataFrame, fits: Mapping[int, Clustering]) -> list[Score]:
     @F.arrow_udf("int")
     def label(ks: pa.Array, vectors: pa.Array) -> pa.Array:
         matrix, labels = to_matrix(vectors), np.empty(len(ks), np.int32)
@@ -40,15 +52,18 @@ def score_clusterings(
             labels[rows] = lloyd.relative_distances(matrix[rows], fits[k].anchors).argmin(axis=0)
         return pa.array(labels)
 
-    samples = independent_samples(points.rows, sample_size, list(fits), points.count, seed)
     measured = sample_widths(samples.withColumn("label", label("draw", "vector")), "label", "draw")
-    silhouettes = dict(measured.groupBy("draw").agg(F.avg("width")).collect())
     width = next(iter(fits.values())).centres.shape[1]
-    indexes = {
-        k: davies_bouldin_index(worst_overlaps(shapes))
-        for k, shapes in shapes_by(measured, "draw", "label", width).items()
-    }
-    return [Score(k, points.count, fit.cost, silhouettes[k], indexes[k]) for k, fit in fits.items()]
+    silhouettes, shapes = concurrently(
+        samples.sparkSession,
+        lambda: dict(measured.groupBy("draw").agg(F.avg("width")).collect()),
+        lambda: shapes_by(measured, "draw", "label", width),
+    )
+    indexes = {k: davies_bouldin_index(worst_overlaps(shapes[k])) for k in fits}
+    return [
+        Score(k, int(fit.sizes.sum()), fit.cost, silhouettes[k], indexes[k])
+        for k, fit in fits.items()
+    ]
 
 
 def best_k(scores: Iterable[Score]) -> int:

@@ -12,27 +12,32 @@ many candidates holds copies of one vector, of which only those with the smalles
 anyone's neighbours.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
-from soundshelf.kernels.arrays import in_chunks, positions_by_value, to_lists, to_matrix
+from soundshelf.kernels.arrays import (
+    in_chunks,
+    positions_by_value,
+    sorted_unique,
+    to_lists,
+    to_matrix,
+)
 from soundshelf.kernels.search import Nearness, close_pairs
 from soundshelf.operators.ordering import top_n_per_group
-from soundshelf.operators.space import GROUP, partition_space
+from soundshelf.operators.space import CELL, GROUP, CellShards, load_per_cell, partition_space
 from soundshelf.runtime import core_count, materialize, task_count
 from soundshelf.schema import require_columns
 
-CELL, DEPTH, SHARD = "_cell", "_depth", "_shard"
-RADIUS, FURTHER_CELLS = "_radius", "_further_cells"
+DEPTH, RADIUS, FURTHER_CELLS = "_depth", "_radius", "_further_cells"
 _SMALLEST_CELL = 1024
-_SHARDS_PER_TASK = 4
+_PIECES_PER_CORE = 4
 
 
 class SearchLimits(NamedTuple):
@@ -67,8 +72,10 @@ class _Extent(NamedTuple):
         rows, width, total = df.agg(F.count("*"), F.max(F.size("vector")), F.sum(size)).first()
         return cls(rows, width or 0, total or 0)
 
-    def within(self, rows: int, size: int) -> bool:
-        return self.rows <= rows and self.size <= size
+
+def _is_small(df: DataFrame, most_rows: int, most_bytes: int) -> bool:
+    """Whether ``df`` is within both limits. A large one is ruled out without reading it all."""
+    return len(df.select().take(most_rows + 1)) <= most_rows and _Extent.of(df).size <= most_bytes
 
 
 def nearest_neighbours(
@@ -81,8 +88,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Find each seed's nearest candidates; ties go to the smaller id, and a seed is not its own.
 
-    Both inputs need a unique ``id`` and a finite ``vector``. They are read more than once, so
-    materialize them if they are costly to compute. For a self-join, pass the same DataFrame twice.
+    Both inputs need an ``id`` and a finite ``vector``. Seeds must be unique by id, but candidates
+    may hold exact copies, which saves shuffling a catalog just to remove them. Both are read more
+    than once, so materialize what is costly to compute. For a self-join, pass one DataFrame twice.
 
     Args:
         within: An integer column of both inputs. Only candidates with the seed's value count, and
@@ -103,14 +111,11 @@ def nearest_neighbours(
     shown = candidates.drop(GROUP, "vector", *filter(None, [within]))
     search = _Search(nearness, kept.schema, shown.schema)
 
-    stock = _Extent.of(candidates)
-    rows_that_fit = 1 + limits.task_bytes * stock.rows // max(stock.size, 1)
-    limits = limits._replace(task_rows=min(limits.task_rows, rows_that_fit))
-    if stock.within(limits.broadcast_candidates, limits.broadcast_bytes):
+    if _is_small(candidates, limits.broadcast_candidates, limits.broadcast_bytes):
         return _with_broadcast_candidates(seeds, candidates, search, limits)
-    if not self_join and _Extent.of(seeds).within(limits.broadcast_seeds, limits.broadcast_bytes):
+    if not self_join and _is_small(seeds, limits.broadcast_seeds, limits.broadcast_bytes):
         return _with_broadcast_seeds(seeds, candidates, search, limits)
-    return _CellJoin(candidates, stock, search, limits).run(None if self_join else seeds)
+    return _CellJoin(candidates, search, limits).run(None if self_join else seeds)
 
 
 def ranked(lists: DataFrame, *seed_columns: Column | str) -> DataFrame:
@@ -153,7 +158,7 @@ class _Search:
     def run(self, seeds: pa.Table, candidates: pa.Table) -> tuple[pa.Table, np.ndarray]:
         """The seeds' lists, and for each the radius in which a better neighbour must lie."""
         top_n = self.nearness.top_n
-        candidates = candidates.sort_by("id")
+        candidates = sorted_unique(candidates, "id")
         seed, candidate, distance = self._pairs(seeds, candidates)
         other = pc.not_equal(seeds["id"].take(seed), candidates["id"].take(candidate)).to_numpy()
         key = self.nearness.sort_key(distance)
@@ -176,9 +181,9 @@ class _Search:
         """Merge each seed's lists. Spark trims to the top rows before the shuffle and after."""
         entries = partial_lists.select(*self.kept, F.explode_outer("neighbours").alias("entry"))
         order = [F.col("entry.sort_key").asc_nulls_last(), F.col("entry.id")]
-        place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
+        place = F.dense_rank().over(Window.partitionBy("id").orderBy(*order))
         best = entries.withColumn("_place", place).where(F.col("_place") <= self.nearness.top_n)
-        merged = F.sort_array(F.collect_list("entry"))
+        merged = F.sort_array(F.array_distinct(F.collect_list("entry")))
         return best.groupBy(*self.kept).agg(merged.alias("neighbours"))
 
     def _pairs(self, seeds: pa.Table, candidates: pa.Table) -> list[np.ndarray]:
@@ -205,7 +210,7 @@ def _with_broadcast_candidates(
     shared = seeds.sparkSession.sparkContext.broadcast(candidates.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, limits.task_rows):
+        for chunk in in_chunks(batches, limits.task_rows, limits.task_bytes):
             yield from search.run(chunk, shared.value)[0].to_batches()
 
     return seeds.mapInArrow(scan, search.schema)
@@ -218,28 +223,28 @@ def _with_broadcast_seeds(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         radius = np.full(shared.value.num_rows, np.inf)
-        for chunk in in_chunks(batches, limits.task_rows):
+        for chunk in in_chunks(batches, limits.task_rows, limits.task_bytes):
             lists, reached = search.run(shared.value.append_column(RADIUS, pa.array(radius)), chunk)
             radius = np.minimum(radius, reached)
             yield from lists.to_batches()
 
     # Every task shuffles a list for every seed, so few long tasks are cheaper than many short ones.
-    tasks = _SHARDS_PER_TASK * core_count(seeds.sparkSession)
+    tasks = _PIECES_PER_CORE * core_count(seeds.sparkSession)
     return search.merge(candidates.coalesce(tasks).mapInArrow(scan, search.schema))
 
 
 class _CellJoin:
     """The two-shuffle search for when neither side is small."""
 
-    def __init__(
-        self, candidates: DataFrame, stock: _Extent, search: _Search, limits: SearchLimits
-    ):
-        self.spark, self.search, self.limits = candidates.sparkSession, search, limits
-        fair_share = stock.rows // (_SHARDS_PER_TASK * core_count(self.spark))
-        cell_rows = min(limits.task_rows, max(_SMALLEST_CELL, fair_share))
+    def __init__(self, candidates: DataFrame, search: _Search, limits: SearchLimits):
+        self.spark, self.search = candidates.sparkSession, search
+        stock = _Extent.of(candidates)
+        self.task_rows = min(limits.task_rows, 1 + limits.task_bytes * stock.rows // stock.size)
+        fair_share = stock.rows // (_PIECES_PER_CORE * core_count(self.spark))
+        cell_rows = min(self.task_rows, max(_SMALLEST_CELL, fair_share))
         self.space = partition_space(candidates, stock.rows, stock.width, cell_rows)
         self.placed = self._place(candidates)
-        self.supply = _load_per_cell(self.placed)
+        self.supply = load_per_cell(self.placed)
         self.candidates = self._without_surplus_copies()
 
     def run(self, seeds: DataFrame | None) -> DataFrame:
@@ -257,20 +262,18 @@ class _CellJoin:
         if overfull.num_rows == 0:
             return self.placed
         cells = F.broadcast(self.spark.createDataFrame(overfull))
-        heaps = self.placed.join(cells, CELL, "left_semi")
+        heaps = self.placed.join(cells, CELL, "left_semi").dropDuplicates(["id"])
         firsts = top_n_per_group(heaps, [GROUP, "vector"], ["id"], self.search.nearness.top_n + 1)
         others = self.placed.join(cells, CELL, "left_anti")
         return others.unionByName(materialize(firsts.drop("rank")))
 
     def _search_own_cells(self, seeds: DataFrame | None) -> DataFrame:
         """Each seed's list from its own cell, with the further cells that could improve it."""
-        search, space, self_join = self.search, self.space, seeds is None
+        search, space = self.search, self.space
         route = f"{GROUP} long, _vector array<double>, {RADIUS} double, {FURTHER_CELLS} array<int>"
         schema = StructType([*search.schema, *StructType.fromDDL(route)])
 
         def work(residents: pa.Table, offered: pa.Table) -> pa.Table:
-            if self_join and offered.num_rows == 0:
-                offered = residents
             lists, radius = search.run(residents, offered)
             further = space.cells_around(residents, radius, search.nearness.reach)
             goes_on = pc.greater(pc.list_value_length(further), 0)
@@ -278,11 +281,12 @@ class _CellJoin:
             columns = [*lists.columns, residents[GROUP], vectors, pa.array(radius), further]
             return pa.table(columns, names=schema.names)
 
-        if self_join:
-            # A cell that is not split into shards already holds all its candidates as seeds.
-            return self._meet(self.placed, self.supply, F.col("_shards") > 1, work, schema)
-        seeds = self._place(seeds)
-        return self._meet(seeds, _load_per_cell(seeds), F.lit(True), work, schema)
+        placed = self.placed if seeds is None else self._place(seeds)
+        shards = self._shards(self.supply if seeds is None else load_per_cell(placed))
+        if seeds is None and not shards.any_split:
+            return shards.salted(placed).applyInArrow(lambda cell: work(cell, cell), schema)
+        offered = shards.copied(self.candidates)
+        return shards.salted(placed).cogroup(offered).applyInArrow(work, schema)
 
     def _search_further(self, unsettled: DataFrame) -> DataFrame:
         """What each seed's further cells hold within its radius."""
@@ -294,41 +298,13 @@ class _CellJoin:
 
         probes = unsettled.withColumns({"vector": F.col("_vector"), CELL: F.explode(FURTHER_CELLS)})
         probes = probes.drop("neighbours", "_vector", FURTHER_CELLS)
-        load = _load_per_cell(probes, F.max(RADIUS).alias("_farthest"))
-        return self._meet(probes, load, F.col(DEPTH) <= F.col("_farthest"), work, search.schema)
+        shards = self._shards(load_per_cell(probes, F.max(RADIUS).alias("_farthest")))
+        near_edge = shards.copied(self.candidates, only=f"{DEPTH} <= _farthest")
+        return shards.salted(probes).cogroup(near_edge).applyInArrow(work, search.schema)
 
     def _place(self, points: DataFrame) -> DataFrame:
         place = self.space.place()
         return materialize(points.withColumns({CELL: place.cell, DEPTH: place.depth}))
 
-    def _meet(
-        self, probes: DataFrame, load: pa.Table, needed: Column, work: Callable, schema: StructType
-    ) -> DataFrame:
-        """Apply ``work`` to each cell's probes and its ``needed`` candidates.
-
-        A busy cell's probes are salted into shards, each with a copy of the candidates. Shards are
-        numbered by size and dealt to the tasks in turn, which balances them better than a hash.
-        """
-        counts = load["rows"].to_numpy()
-        shard_rows = min(self.limits.task_rows, 2 * self.space.cell_rows)
-        n_shards = np.maximum(np.rint(counts / shard_rows), 1).astype(np.int32)
-        rows = int(counts.sum()) + int(n_shards.sum()) * self.space.cell_rows
-        tasks = task_count(self.spark, rows, 2 * _SHARDS_PER_TASK * self.limits.task_rows)
-        layout = {name: load[name] for name in load.column_names if name != "rows"}
-        layout |= {"_shards": n_shards, "_first": n_shards.cumsum(dtype=np.int32) - n_shards}
-        cells = F.broadcast(self.spark.createDataFrame(pa.table(layout)))
-
-        def grouped(df: DataFrame, wanted: Column, salt: Column) -> GroupedData:
-            salted = df.join(cells, CELL).where(wanted).withColumn("_salt", salt)
-            shards = salted.select(*df.columns, F.expr("_first + _salt")).toDF(*df.columns, SHARD)
-            return shards.repartitionById(tasks, SHARD).groupBy(SHARD)
-
-        asking = grouped(probes, F.lit(True), F.pmod(F.hash("id"), F.col("_shards")))
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        offered = grouped(self.candidates, needed, every_shard)
-        return asking.cogroup(offered).applyInArrow(work, schema)
-
-
-def _load_per_cell(df: DataFrame, *figures: Column) -> pa.Table:
-    """The ``rows`` and ``figures`` of each occupied cell, so at most ``space.MAX_CELLS`` rows."""
-    return df.groupBy(CELL).agg(F.count("*").alias("rows"), *figures).toArrow().sort_by("rows")
+    def _shards(self, load: pa.Table) -> CellShards:
+        return CellShards(self.spark, load, self.space.cell_rows, self.task_rows)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from soundshelf.functions.numeric import all_finite
 from soundshelf.kernels.search import Nearness
-from soundshelf.operators.catalog import as_points
-from soundshelf.operators.joins import skew_join
+from soundshelf.operators.catalog import as_points, complete_rows
+from soundshelf.operators.joins import matching_rows, skew_join
 from soundshelf.operators.neighbours import nearest_neighbours
 from soundshelf.runtime import materialize
 from soundshelf.schema import COMPARISONS, MODEL_FEATURES
@@ -28,11 +28,6 @@ def requested_names(requests: DataFrame) -> DataFrame:
     return requests.select(F.col("song_name").alias("name")).dropna().distinct()
 
 
-def songs_with_ids(songs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The songs whose id is listed, materialized as seeds for a search. Both are unique by id."""
-    return materialize(songs.join(ids, "id", "left_semi"))
-
-
 def in_cluster(
     seeds: DataFrame, songs: DataFrame, label: str, top_n: int = TOP_N, show: Sequence[str] = ()
 ) -> DataFrame:
@@ -54,24 +49,29 @@ def in_catalog(
 def by_title(
     names: DataFrame, songs: DataFrame, top_n: int = TOP_N, show: Sequence[str] = ("name",)
 ) -> DataFrame:
-    """:func:`in_catalog` for every song that bears one of the distinct ``names``."""
-    seeds = materialize(skew_join(songs, names, "name", spread_by="id", how="left_semi"))
-    return in_catalog(seeds, songs, top_n, show)
+    """:func:`in_catalog` for every song that bears one of ``names``."""
+    return in_catalog(matching_rows(songs, names), songs, top_n, show)
+
 
+def by_id(
+    ids: DataFrame, songs: DataFrame, label: str, top_n: int = TOP_N, show: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Answer distinct ``ids`` from the raw catalog, which is only scanned if they are few.
 
-def song_status(songs: DataFrame, label: str) -> DataFrame:
-    """Whether each ``id`` can be a seed: ``status`` is ok, incomplete or no_cluster."""
+    Returns:
+        The lists of :func:`in_cluster`, and each id's ``status``: ``ok``, or else why it has no
+        list: ``unknown``, ``incomplete`` or ``no_cluster``.
+    """
+    candidates = complete_rows(songs, label, *show)
+    asked = matching_rows(songs.select(candidates.columns), ids)
+    lists = in_cluster(asked.where(all_finite(MODEL_FEATURES)), candidates, label, top_n, show)
     status = (
         F.when(~all_finite(MODEL_FEATURES), "incomplete")
         .when(F.col(label).isNull(), "no_cluster")
         .otherwise("ok")
     )
-    return songs.select("id", status.alias("status")).distinct()
-
-
-def with_status(ids: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Distinct ids with their :func:`song_status`, or ``unknown``."""
-    return ids.join(statuses, "id", "left").fillna("unknown", ["status"])
+    known = asked.select("id", status.alias("status"))
+    return lists, ids.join(known, "id", "left").fillna("unknown", ["status"])
 
 
 def selections(requests: DataFrame) -> DataFrame:
@@ -113,12 +113,11 @@ def comparison_titles(chosen: DataFrame, lists: DataFrame) -> DataFrame:
 def plotted_songs(titles: DataFrame, songs: DataFrame) -> DataFrame:
     """Each song that bears one of the :func:`comparison_titles`, once, with all plotted columns."""
     columns = dict.fromkeys(column for pair in COMPARISONS.values() for column in pair)
-    names = titles.select("name").distinct()
-    return skew_join(songs.select("name", "id", *columns), names, "name", "id", "left_semi")
+    return matching_rows(songs.select("name", "id", *columns), titles.select("name"))
 
 
 def comparison_points(titles: DataFrame, songs: DataFrame) -> DataFrame:
-    """One point, ``x`` and ``y``, for each of the :func:`comparison_titles` and song bearing it."""
+    """One point, ``x`` and ``y``, for each of the :func:`plotted_songs` in each of its plots."""
 
     def axis(place: int) -> Column:
         comparison = F.col("comparison")

@@ -6,13 +6,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import to_lists, to_matrix
 from soundshelf.kernels.cells import Cells
+from soundshelf.runtime import task_count
 
-GROUP = "_group"
+GROUP, CELL = "_group", "_cell"
 
 # The cuts are broadcast at 32 bytes a cell. Beyond this many cells, cells grow instead.
 MAX_CELLS = 2**22
@@ -21,6 +22,7 @@ FAN_OUT = 1024
 SAMPLE_PER_CELL = 64
 # Wider vectors are placed by their leading coordinates, which still bound distances from below.
 MAX_WIDTH = 128
+_SHARDS_PER_TASK = 4
 
 
 class SpacePartition(NamedTuple):
@@ -104,5 +106,40 @@ def partition_space(
     return space
 
 
+def load_per_cell(df: DataFrame, *figures: Column) -> pa.Table:
+    """The ``rows`` and ``figures`` of each occupied ``_cell``, so at most ``MAX_CELLS`` rows."""
+    return df.groupBy(CELL).agg(F.count("*").alias("rows"), *figures).toArrow()
+
+
+class CellShards:
+    """Groups rows by cell, splitting each cell whose ``load`` is too much for one task.
+
+    Shards are numbered by size and dealt to the tasks in turn, which balances better than a hash.
+    """
+
+    def __init__(self, spark: SparkSession, load: pa.Table, cell_rows: int, task_rows: int):
+        load = load.sort_by("rows")
+        fair_shares = load["rows"].to_numpy() / min(task_rows, 2 * cell_rows)
+        n_shards = np.maximum(np.rint(fair_shares), 1).astype(np.int32)
+        layout = {name: load[name] for name in load.column_names if name != "rows"}
+        layout |= {"_shards": n_shards, "_first": n_shards.cumsum(dtype=np.int32) - n_shards}
+        self.any_split = bool((n_shards > 1).any())
+        self._tasks = task_count(spark, int(n_shards.sum()), _SHARDS_PER_TASK)
+        self._cells = F.broadcast(spark.createDataFrame(pa.table(layout)))
+
+    def salted(self, df: DataFrame) -> GroupedData:
+        """Each row in one of its cell's shards, chosen by its ``id``."""
+        return self._grouped(df, F.pmod(F.hash("id"), F.col("_shards")), "true")
+
+    def copied(self, df: DataFrame, only: str = "true") -> GroupedData:
+        """Each row in all of its cell's shards. ``only`` may refer to the figures of the load."""
+        return self._grouped(df, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)), only)
+
+    def _grouped(self, df: DataFrame, salt: Column, only: str) -> GroupedData:
+        salted = df.join(self._cells, CELL).where(only).withColumn("_salt", salt)
+        shards = salted.select(*df.columns, F.expr("_first + _salt")).toDF(*df.columns, "_shard")
+        return shards.repartitionById(self._tasks, "_shard").groupBy("_shard")
+
+
 def _coordinates(groups: pa.Array, vectors: pa.Array, width: int) -> np.ndarray:
     return np.column_stack([groups.to_numpy().astype(np.float64), to_matrix(vectors, width)])

@@ -17,7 +17,7 @@ from soundshelf.operators.clusters import (
     steadiest_labels,
 )
 from soundshelf.operators.kmeans import DEFAULT_K, Clustering, KMeansSettings, Points, fit_kmeans
-from soundshelf.operators.model_selection import SCORE_SCHEMA, Score, best_k, score_clusterings
+from soundshelf.operators.model_selection import SCORE_SCHEMA, Score, best_k, scored_sweep
 from soundshelf.operators.pca import PrincipalComponents
 from soundshelf.operators.precision import neighbour_precision
 from soundshelf.operators.sampling import DEFAULT_SEED
@@ -113,8 +113,8 @@ class _Sweep:
         return [k for k in self.ks if k not in self.scores]
 
     def finish(self, points: Points) -> None:
-        for fits in points.sweep(self.pending, self.settings):
-            for score in score_clusterings(points, fits, self.settings.seed):
+        for scores in scored_sweep(points, self.pending, self.settings):
+            for score in scores:
                 log.info("finished %s", score)
                 self.scores[score.k] = score
             self.progress.publish(self._as_table(self.scores))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundshelf.operators.catalog import last_updates
-from soundshelf.runtime import output_folder
+from soundshelf.operators.catalog import last_updates, once_per_id
+from soundshelf.runtime import materialize, output_folder
 from soundshelf.sources.cluster_folders import ClusterFolders
 from soundshelf.sources.csv_files import LINE_END, read_csv, write_csv
 from soundshelf.sources.snapshots import SnapshotTable
@@ -78,7 +78,11 @@ def merge_song_updates(
     feed = read_table(spark, input_dir, "song_updates").drop("received_at")
     output_dir = output_folder(spark, output_dir, "merge_song_updates")
     catalog = SnapshotTable(spark, f"{output_dir}/catalog")
-    stored = catalog.current_or(lambda: songs)
+    stored = catalog.current_or(lambda: once_per_id(songs, *songs.columns))
+    # Only the songs that the feed names are ranked against it; the rest are copied as they are.
+    changed = materialize(feed.select("id").distinct())
+    touched, untouched = (stored.join(changed, "id", how) for how in ("left_semi", "left_anti"))
     # A song from the export has no change time, so any update to it wins.
-    merged = catalog.publish(last_updates(stored.unionByName(feed, allowMissingColumns=True)))
+    winners = last_updates(touched.unionByName(feed, allowMissingColumns=True))
+    merged = catalog.publish(winners.unionByName(untouched, allowMissingColumns=True))
     return merged.where("withdrawn IS NOT TRUE").select(*songs.columns)

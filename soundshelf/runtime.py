@@ -3,13 +3,17 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import takewhile
+from queue import SimpleQueue
+from threading import Event
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="soundshelf-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -43,11 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows in the same pass."""
+def materialize_counted(df: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows, each with its ``weight``, in the same pass."""
     seen = Observation()
-    stored = materialize(df.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(df.observe(seen, F.sum(F.lit(weight)).alias("total")))
+    return stored, seen.get["total"] or 0
 
 
 def core_count(spark: SparkSession) -> int:
@@ -83,7 +89,34 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        # Each thread needs its own copy of the caller's job properties, since Spark writes to them.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def read_ahead(spark: SparkSession, items: Iterable) -> Iterator[list]:
+    """Produce ``items`` on another thread, and yield at each turn all that are ready by then."""
+    ready, abandoned, end = SimpleQueue(), Event(), object()
+
+    def produce() -> None:
+        try:
+            for item in takewhile(lambda _: not abandoned.is_set(), items):
+                ready.put(item)
+        finally:
+            ready.put(end)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        producer = pool.submit(inheritable_thread_target(spark)(produce))
+        try:
+            gathered = []
+            while (item := ready.get()) is not end:
+                gathered.append(item)
+                if ready.empty():
+                    yield gathered
+                    gathered = []
+            if gathered:
+                yield gathered
+        finally:
+            abandoned.set()
+        producer.result()

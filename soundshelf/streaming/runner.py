@@ -1,16 +1,15 @@
 """Reading an input table as a stream, and writing what comes of it exactly once."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
+from soundshelf.kernels.arrays import sorted_unique
 from soundshelf.runtime import small_table
 from soundshelf.sources import files
 from soundshelf.sources.tables import read_table, table_path
@@ -41,12 +40,8 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     the keys alone, kept on disk by RocksDB. Streaming deduplication has no map-side step, so copies
     are thinned out before the shuffle, lest a much-repeated row swamp one state store.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(lambda parts: (sorted_unique(p, key) for p in parts), stream.schema)
+    return thinned.dropDuplicates([key])
 
 
 def arriving_songs(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:

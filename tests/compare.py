@@ -1,7 +1,9 @@
 """Comparing results without regard to row order or the last digits of a double."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -18,6 +20,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def statement_of(name: str) -> str | None:
     """The DuckDB statement that lies beside a job, if it has one."""
     module = f"{JOBS[name].__module__}_sql"

@@ -74,7 +74,7 @@ def spark_settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         spark.conf.set(key, value)
 
 

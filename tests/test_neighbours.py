@@ -36,16 +36,17 @@ def pairs(lists):
 @pytest.mark.parametrize(
     ("limits", "n_seeds"),
     [
-        pytest.param(SearchLimits(task_rows=100), 1500, id="broadcast candidates"),
-        pytest.param(CELL_BY_CELL._replace(broadcast_seeds=300), 300, id="broadcast seeds"),
+        pytest.param(SearchLimits(task_rows=100), 1400, id="broadcast candidates"),
+        pytest.param(CELL_BY_CELL._replace(broadcast_seeds=1100), 1100, id="broadcast seeds"),
         pytest.param(SearchLimits(broadcast_bytes=100, task_rows=100), 1200, id="cells"),
         pytest.param(CELL_BY_CELL, 1500, id="cells, self-join"),
     ],
 )
 def test_every_plan_is_exact(spark, limits, n_seeds):
     rows = lumpy_points(1500)
-    candidates = small_table(spark, rows, POINTS)
-    seeds = candidates if n_seeds == len(rows) else small_table(spark, rows[-n_seeds:], POINTS)
+    seeds = small_table(spark, rows[-n_seeds:], POINTS)
+    with_copies = small_table(spark, rows + rows[::3] + [min(rows[:500])] * 700, POINTS)
+    candidates = seeds if n_seeds == len(rows) else with_copies
     lists = materialize(nearest_neighbours(seeds, candidates, within="shelf", limits=limits))
     assert_same_rows(pairs(lists), brute_force.neighbours(rows[-n_seeds:], rows, 5))
     assert lists.count() == n_seeds - 2

@@ -5,7 +5,7 @@ import pytest
 from soundshelf.operators.recommend import comparison_points
 from soundshelf.plans import evaluation, recommendation, recommendation_sql
 from soundshelf.sources.tables import read_table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.tables import pick_list, request, song, write_tables
 
 # Made-up songs that differ only in length: id, name, shelf, length, popularity.
@@ -60,6 +60,13 @@ def test_absent_columns_are_named(spark, tiny_dir, tmp_path, job):
         job(spark, str(tmp_path))
 
 
+def test_few_requests_are_answered_straight_from_a_pruned_scan(spark, medium_dir):
+    plan = plan_of(recommendation.recommend_in_cluster(spark, medium_dir))
+    below_search = plan[plan.index("MapInArrow") : plan.index("Scan parquet")]
+    assert "Exchange" not in below_search
+    assert "PushedFilters: [IsNotNull(cluster_shelf)]" in plan and "year" not in plan
+
+
 def test_each_song_with_a_requested_title_is_its_own_seed(spark, tiny_dir):
     found = recommendation.recommend_by_name(spark, tiny_dir, top_n=1, song_names=["Beta", "beta"])
     assert_same_rows(found.select("seed_id", "id"), [("b", "a"), ("e", "c")])

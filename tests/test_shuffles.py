@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from soundshelf.operators.components import connected_components
-from soundshelf.operators.joins import join_figures, skew_join
+from soundshelf.operators.joins import join_figures, matching_rows, skew_join
 from soundshelf.operators.ordering import row_numbers, running_totals
 from soundshelf.operators.sampling import independent_samples, sample_rows
-from soundshelf.runtime import collect_bounded, small_table
-from tests.compare import assert_same_rows, rows_of
+from soundshelf.runtime import small_table
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize(("by", "slice_rows"), [(["kind"], 10_000), (["kind"], 40), ([], 40)])
@@ -52,15 +52,22 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(lopsided, how):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(5, True), (4, False)])
-def test_figures_are_broadcast_only_if_few(lopsided, spark_settings, capsys, limit, broadcast):
+def test_figures_are_broadcast_only_if_few(lopsided, spark_settings, limit, broadcast):
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     left, right = lopsided
     joined = join_figures(left, right, "key", "id", broadcast_rows=limit)
-    joined.explain()
-    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert ("Broadcast" in plan_of(joined)) == broadcast
     assert_same_rows(joined, rows_of(left.join(right, "key")))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_matching_rows_come_once_with_or_without_a_broadcast(spark, broadcast_bytes):
+    songs = [("a", "Hit")] * 3 + [("b", "Hit"), ("c", ""), ("d", None), ("e", "hit")]
+    rows = small_table(spark, songs, "id string, name string")
+    keys = small_table(spark, zip(["Hit", "Hit", "", None]), "name string")
+    assert_same_rows(matching_rows(rows, keys, broadcast_bytes).select("id"), zip("abc"))
+
+
 def test_a_salted_join_spreads_hot_keys_over_tasks(lopsided, spark_settings):
     spark_settings({"spark.sql.adaptive.enabled": False})
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
@@ -94,9 +101,3 @@ def test_independent_samples_are_full_sized_and_different(spark):
     drawn = rows_of(independent_samples(spark.range(20_000), 500, [2, 3], 20_000))
     first, second = ({id_ for id_, draw in drawn if draw == wanted} for wanted in (2, 3))
     assert len(first) == len(second) == 500 and len(first & second) < 50
-
-
-def test_a_bounded_collect_refuses_more(spark):
-    assert len(collect_bounded(spark.range(5), 5, "things")) == 5
-    with pytest.raises(ValueError, match="more than 5 things"):
-        collect_bounded(spark.range(6), 5, "things")

@@ -1,15 +1,19 @@
-"""Every job that has a DuckDB statement returns the rows of that statement."""
+"""Every job that has a DuckDB statement returns its rows, without pairing all rows."""
+
+import re
 
 import pytest
 
 from soundshelf.jobs import JOBS
-from tests.compare import assert_matches_sql, statement_of
+from tests.compare import assert_matches_sql, plan_of, statement_of
 from tests.tables import SCHEMAS, write_tables
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
 def test_job_matches_its_statement(spark, input_dir, name):
-    assert_matches_sql(JOBS[name](spark, input_dir), statement_of(name), input_dir)
+    result = JOBS[name](spark, input_dir)
+    assert_matches_sql(result, statement_of(name), input_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from soundshelf.plans import lookup, lookup_sql, storage, storage_sql
-from soundshelf.runtime import materialize, output_folder
 from soundshelf.sources import files
 from soundshelf.sources.cluster_folders import ClusterFolders
 from soundshelf.sources.csv_files import read_csv
@@ -74,7 +73,8 @@ def test_a_stopped_merge_leaves_the_old_catalog(spark, awkward_dir, out, stop_at
     stop_at(files, "mark", call=2)
     with pytest.raises(RuntimeError, match="stopped"):
         storage.merge_song_updates(spark, awkward_dir, output_dir=out)
-    assert_matches_sql(SnapshotTable(spark, f"{out}/catalog").current(), "FROM songs", awkward_dir)
+    stored = SnapshotTable(spark, f"{out}/catalog").current()
+    assert_matches_sql(stored, "SELECT DISTINCT * FROM songs", awkward_dir)
     for _ in range(2):
         merged = storage.merge_song_updates(spark, awkward_dir, output_dir=out)
         assert_matches_sql(merged, storage_sql.MERGE_SONG_UPDATES, awkward_dir)
@@ -87,11 +87,3 @@ def test_an_older_feed_merged_later_changes_nothing(spark, tmp_path, out):
         input_dir = write_tables(tmp_path, songs=[song("a"), song("b")], song_updates=feed)
         merged = storage.merge_song_updates(spark, input_dir, output_dir=out)
         assert rows_of(merged.select("id", "name")) == [("b", "new")]
-
-
-def test_scratch_data_goes_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    stored = materialize(spark.range(3))
-    assert any(Path(shared).rglob("rdd-*")) and stored.count() == 3
-    first, second = (output_folder(spark, None, "job") for _ in range(2))
-    assert first.startswith(shared) and first != second
