@@ -22,8 +22,22 @@ from soundshelf.streaming import arrivals, folders, learning, monitoring, servin
 
 # Every public function that one of these modules defines is a job.
 JOB_MODULES = (
-    *(ingest, storage, lookup, preparation, exploration, reduction, clustering, cluster_reports),
-    *(recommendation, similarity, evaluation, arrivals, folders, serving, monitoring, learning),
+    ingest,
+    storage,
+    lookup,
+    preparation,
+    exploration,
+    reduction,
+    clustering,
+    cluster_reports,
+    recommendation,
+    similarity,
+    evaluation,
+    arrivals,
+    folders,
+    serving,
+    monitoring,
+    learning,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -64,6 +64,7 @@ def close_pairs(
     found = []
 
     def visit(cell: int, visitors: np.ndarray) -> None:
+        """Shortlist a tile's candidates, and tighten the radius of seeds that find enough."""
         rows = tiles[cell]
         origin = candidates[rows[0]]
         tile = candidates[rows] - origin

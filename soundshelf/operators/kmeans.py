@@ -1,7 +1,7 @@
 """Lloyd's k-means for many starts and many values of k at once.
 
 MLlib fits one start at a time and scans the data once per round, so ten starts for each k from 2
-to 20 would take tens of thousands of scans. Three things bring that down to a handful:
+to 20 would take tens of thousands of scans. Three things bring that down to a few dozen:
 
 * Every scan serves all runs that are still moving.
 * Each random start is first settled on a small sample, so it begins near its end.
@@ -127,6 +127,7 @@ class Points:
         packed = materialize(packed)
         totals = packed.agg(F.count("*"), F.sum("rows"), F.sum("squares")).first()
         self.n_blocks, self.count, self.squares = (total or 0 for total in totals)
+        # Blocks are stored column by column, which is how the sums per cluster read them.
         self.blocks = packed.select("block").coalesce(MAX_SCAN_TASKS)
 
     def best_of_starts(self, k: int, settings: KMeansSettings) -> Clustering:
@@ -140,7 +141,7 @@ class Points:
     def sweep(self, ks: Sequence[int], settings: KMeansSettings) -> Iterator[dict[int, Clustering]]:
         """Fit every k in shared scans, yielding best clusterings by k as soon as they are known.
 
-        Clusters are numbered in the order of their centres.
+        A start that leaves no cluster empty is preferred. Clusters are numbered by their centres.
         """
         ended: dict[int, list[Clustering]] = {k: [] for k in ks}
         starts = self._random_starts(list(ended), settings)

@@ -10,6 +10,8 @@ from pyspark.sql.types import NumericType
 from soundshelf.functions.numeric import quoted
 from soundshelf.operators.distributions import cumulate, value_counts
 
+SUMMARY_FIGURES = ("min_value", "q1", "median", "mean", "q3", "max_value")
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the columns that hold numbers."""
@@ -67,5 +69,5 @@ def summarize(tables: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
         F.col("feature").alias("column_name"),
         n_values.alias("n_values"),
         (F.col("n_rows") - n_values).alias("n_missing"),
-        *("min_value", "q1", "median", "mean", "q3", "max_value"),
+        *SUMMARY_FIGURES,
     )

@@ -56,7 +56,7 @@ def by_title(
 def by_id(
     ids: DataFrame, songs: DataFrame, label: str, top_n: int = TOP_N, show: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Answer distinct ``ids`` from the raw catalog, which is only scanned if they are few.
+    """Answer distinct ``ids`` from the raw catalog, without shuffling it if they are few.
 
     Returns:
         The lists of :func:`in_cluster`, and each id's ``status``: ``ok``, or else why it has no

@@ -110,9 +110,11 @@ class _Sweep:
 
     @property
     def pending(self) -> list[int]:
+        """The values of k without a saved score."""
         return [k for k in self.ks if k not in self.scores]
 
     def finish(self, points: Points) -> None:
+        """Fit and score what is pending, saving after every step."""
         for scores in scored_sweep(points, self.pending, self.settings):
             for score in scores:
                 log.info("finished %s", score)
@@ -120,9 +122,11 @@ class _Sweep:
             self.progress.publish(self._as_table(self.scores))
 
     def table(self) -> DataFrame:
+        """One row of scores per k."""
         return self._as_table(self.ks)
 
     def best_k(self) -> int:
+        """The k with the highest silhouette."""
         return best_k(self.scores[k] for k in self.ks)
 
     def _as_table(self, ks: Iterable[int]) -> DataFrame:

@@ -37,7 +37,14 @@ MODEL_FEATURES = (
 # Columns of the correlation, trend and genre reports.
 TRACK_FEATURES = (*AUDIO_FEATURES, "duration_ms", "explicit", "key", "mode")
 CORRELATED_FEATURES = (*TRACK_FEATURES, "year")
-TREND_FEATURES = AUDIO_FEATURES[:6]
+TREND_FEATURES = (
+    "acousticness",
+    "danceability",
+    "energy",
+    "instrumentalness",
+    "liveness",
+    "valence",
+)
 GENRE_FEATURES = ("valence", "energy", "danceability", "acousticness")
 
 # The scatter plots a listener can choose from, with their x and y columns.

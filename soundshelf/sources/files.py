@@ -1,7 +1,5 @@
 """The few file-system calls that Spark's API lacks, made through Hadoop so any store works."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 COMPLETE = "COMPLETE"
@@ -36,11 +34,3 @@ def mark(spark: SparkSession, folder: str, marker: str = COMPLETE) -> None:
 def is_marked(spark: SparkSession, folder: str, marker: str = COMPLETE) -> bool:
     """Whether :func:`mark` has been called on the folder since it was last written."""
     return exists(spark, f"{folder}/_{marker}")
-
-
-def fingerprint(spark: SparkSession, path: str, *settings: object) -> str:
-    """A hash of a file's or folder's name, change time and size, and of ``settings``."""
-    store, location = _locate(spark, path)
-    status, content = store.getFileStatus(location), store.getContentSummary(location)
-    state = (status.getPath().toString(), status.getModificationTime(), content.getLength())
-    return hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:16]

@@ -1,5 +1,7 @@
 """The input tables, and plain Parquet output."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,14 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def table_fingerprint(spark: SparkSession, input_dir: str, name: str, *settings: object) -> str:
-    """A short name for a table as it is now, with settings, to tell whether saved work applies."""
-    return files.fingerprint(spark, table_path(spark, input_dir, name), *settings)
+    """A short name for a table as it is now, with settings, to tell whether saved work applies.
+
+    It changes when a file is added, rewritten or removed. No Parquet column is read for it.
+    """
+    last_change = F.max(F.unix_millis("_metadata.file_modification_time"))
+    state = read_table(spark, input_dir, name).agg(F.count("*"), last_change).first()
+    described = repr((table_path(spark, input_dir, name), *state, *settings))
+    return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
 def row_position(table: DataFrame) -> Column:

@@ -73,6 +73,7 @@ class _LiveFolders:
         self.n_buckets = layout.first().n_buckets
 
     def read(self) -> DataFrame:
+        """The stored songs, each with the ``update_id`` that last set it."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def apply(self, last_updates: DataFrame, batch: int) -> None:

@@ -9,7 +9,7 @@ from soundshelf.sources import files
 from soundshelf.sources.cluster_folders import ClusterFolders
 from soundshelf.sources.csv_files import read_csv
 from soundshelf.sources.snapshots import SnapshotTable
-from soundshelf.sources.tables import read_table
+from soundshelf.sources.tables import read_table, table_fingerprint
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import read_rows, song, update, write_tables
@@ -69,6 +69,15 @@ def test_writing_clusters_needs_the_label_column(spark, small_dir):
         storage.write_cluster_folders(spark, small_dir, cluster_type="kmeans")
 
 
+def test_a_fingerprint_follows_the_table_and_the_settings(spark, tmp_path):
+    input_dir = write_tables(tmp_path, songs=[song("a")])
+    first = table_fingerprint(spark, input_dir, "songs", 10)
+    assert table_fingerprint(spark, input_dir, "songs", 10) == first
+    assert table_fingerprint(spark, input_dir, "songs", 11) != first
+    write_tables(tmp_path, songs=[song("b")])
+    assert table_fingerprint(spark, input_dir, "songs", 10) != first
+
+
 def test_a_stopped_merge_leaves_the_old_catalog(spark, awkward_dir, out, stop_at):
     stop_at(files, "mark", call=2)
     with pytest.raises(RuntimeError, match="stopped"):
