@@ -194,6 +194,14 @@ def test_a_restarted_sweep_fits_only_what_is_missing(spark, four_groups, out, st
     assert asked == [[3, 4], [4], [3]]
 
 
+def test_the_sweeps_tolerance_barely_changes_its_costs(spark, small_dir):
+    usual, strict = (
+        dict(rows_of(clustering.k_sweep(spark, small_dir, ks=[3, 9], **rule).select("k", "cost")))
+        for rule in ({}, {"tolerance": 0})
+    )
+    assert usual == approx(strict, rel=0.005)
+
+
 def test_the_smallest_k_wins_a_tie():
     silhouettes = {5: 0.4, 3: 0.4, 2: None, 4: -0.1}
     assert best_k(Score(k, 1, 0.0, value, None) for k, value in silhouettes.items()) == 3

@@ -1,6 +1,7 @@
 """Checkpoints, bounded collects and work on several threads."""
 
 from threading import Barrier
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from soundshelf.runtime import (
     materialize_counted,
     output_folder,
     read_ahead,
+    shared_folder,
 )
 
 
@@ -22,6 +24,18 @@ def test_scratch_data_goes_to_the_folder_the_session_names(spark, tmp_path, spar
     assert first.startswith(str(tmp_path)) and first != second
 
 
+def test_only_a_local_session_falls_back_to_a_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    session = Mock(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        shared_folder(session)
+    context.master = "local[2]"
+    folder = shared_folder(session)
+    assert folder.startswith(str(tmp_path))
+    context.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_a_bounded_collect_refuses_more(spark):
     assert len(collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="more than 5 things"):

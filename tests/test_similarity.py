@@ -48,6 +48,14 @@ def test_cosine_summaries_agree_with_the_full_matrices(spark, little_dir, block_
         assert ids.index(row.nearest_id) in others[gaps[others] <= gaps[others].min() + 1e-14]
 
 
+def test_every_pair_of_each_block_is_delivered_on_request(spark, awkward_dir):
+    ids = Catalog.read(awkward_dir).ids
+    blocks = [ids[start : start + 7] for start in range(0, len(ids), 7)]
+    expected = [(n, a, b) for n, block in enumerate(blocks, start=1) for a in block for b in block]
+    pairs = similarity.cosine_distance_blocks(spark, awkward_dir, block_size=7, every_pair=True)
+    assert_same_rows(pairs.drop("distance"), expected)
+
+
 def test_islands_agree_with_a_flood_fill(spark, input_dir):
     shelved = {row["id"]: row["cluster_shelf"] for row in Catalog.read(input_dir).rows}
     linked = {id_: set() for id_, shelf in shelved.items() if shelf is not None}
