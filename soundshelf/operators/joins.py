@@ -63,6 +63,7 @@ def join_figures(
     figures: DataFrame,
     on: str | Sequence[str],
     spread_by: Column | str,
+    how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join a few numbers per group back onto the groups' rows.
@@ -72,8 +73,8 @@ def join_figures(
     """
     figures, count = materialize_counted(figures)
     if count <= broadcast_rows:
-        return rows.join(F.broadcast(figures), on)
-    return skew_join(rows, figures, on, spread_by)
+        return rows.join(F.broadcast(figures), on, how)
+    return skew_join(rows, figures, on, spread_by, how)
 
 
 def matching_rows(

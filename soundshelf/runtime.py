@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_UNKNOWN_SIZE = 2**56
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -71,6 +73,22 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(core_count(spark), math.ceil(rows / rows_per_task))
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """The stored size of the tables that ``df`` reads, if Spark knows it without reading them."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def in_larger_tasks(df: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Merge input splits, without a shuffle, for work that has a high fixed cost per task.
+
+    The task count grows with the input, and never falls below the number of cores.
+    """
+    size = input_bytes(df)
+    return df if size is None else df.coalesce(task_count(df.sparkSession, size, bytes_per_task))
+
+
 def collect_bounded(df: DataFrame, most: int, what: str) -> list[Row]:
     """Collect a model-sized result, and fail rather than fetch more than ``most`` rows."""
     rows = df.take(most + 1)
