@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +56,8 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply search share side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Labels that are also found on the wrapper of a whole page.
+_BOXES = {"form", "side", "sidebar", "widget"}
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -66,20 +69,30 @@ class _Element(NamedTuple):
     tag: str = ""
     unseen: bool = False
     furniture: bool = False
-    heading: str = ""
     in_article: bool = False
+    in_main: bool = False
+    box: int = 0
     container: int = 0
+    outer: int = 0
 
 
 class Line(NamedTuple):
-    """A block of a page's text. Containers alike in tag, class and ancestry share a number."""
+    """A block of a page's text.
+
+    Attributes:
+        tag: The element that the text stands in.
+        container: The number of the article, or else of the nearest division or cell, around it.
+            Sibling sections share one, as do siblings of one class.
+        outer: The container one further out, if the text stands bare in a nameless division.
+    """
 
     text: str
     link_chars: int
     tags: int
+    tag: str
     furniture: bool
-    heading: str
     container: int
+    outer: int
 
     @property
     def prose_chars(self) -> int:
@@ -129,9 +142,7 @@ def lines_of(html: str) -> list[Line]:
     """A page's blocks of visible text, in order."""
     reader = _LineReader()
     reader.feed(html)
-    reader.close()
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -155,29 +166,38 @@ def content_threshold(values: np.ndarray) -> float:
 
 def _article_region(lines: list[Line], is_content: list[bool]) -> list[Line]:
     """The lines from the title to the end of the container that holds the most content."""
+    # A nameless division around a single line is only a paragraph.
+    sizes = Counter(line.container for line in lines)
+    homes = [line.outer if sizes[line.container] == 1 else line.container for line in lines]
     weights = Counter()
-    for line, chosen in zip(lines, is_content):
-        weights[line.container] += chosen * line.prose_chars
+    for line, home, chosen in zip(lines, homes, is_content):
+        weights[home] += chosen * line.prose_chars
     ((main, _),) = weights.most_common(1)
-    own = [i for i, line in enumerate(lines) if line.container == main and not line.furniture]
-    first, last = own[0], own[-1]
-
-    if not any(line.heading == "h1" for line in lines[first : last + 1]):
-        for place in reversed(range(first)):
-            line = lines[place]
-            if line.heading and not line.furniture and (line.heading == "h1" or place == first - 1):
-                first = place
-            if line.heading == "h1" or line.is_link:
-                break
-    region = lines[first : last + 1]
-    kept = [i for i, line in enumerate(region) if line.prose_chars and not line.is_link]
-    prose = range(kept[0], kept[-1] + 1) if kept else ()
-    return [
-        line
-        for place, line in enumerate(region)
-        if not line.furniture
-        and (not line.is_link or line.heading == "h1" or line.container == main and place in prose)
-    ]
+    own = [place for place, home in enumerate(homes) if home == main and lines[place].prose_chars]
+    prose = [place for place in own if not lines[place].is_link] or own
+    first, last = prose[0], prose[-1]
+
+    def belongs(place: int) -> bool:
+        among_prose = homes[place] == main and place >= first
+        line = lines[place]
+        return not line.furniture and (among_prose or line.tag == "h1" or not line.is_link)
+
+    has_title = any(lines[place].tag == "h1" for place in prose)
+    start = first if has_title else _title_before(lines, first)
+    return [lines[place] for place in range(start, last + 1) if belongs(place)]
+
+
+def _title_before(lines: list[Line], first: int) -> int:
+    """Where a text's title is: a top heading with no menu between, or any heading just above."""
+    start = first
+    for place in reversed(range(first)):
+        line = lines[place]
+        is_title = line.tag == "h1" or line.tag in _HEADINGS and place == start - 1
+        if is_title and not line.furniture:
+            start = place
+        if line.tag == "h1" or line.is_link and not line.furniture:
+            break
+    return start
 
 
 class _LineReader(HTMLParser):
@@ -185,14 +205,14 @@ class _LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
+        self._blocks, self._numbers = [], count(1)
         self._open, self._open_tags = [_Element()], Counter()
         self._parts, self._link_chars, self._tags = [], 0, 0
         self._in_link = self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if (tag in _PARAGRAPHS or tag in _CONTAINERS) and not self._open[-1].unseen:
-            self.end_line()
+            self._end_line()
             while (top := self._open[-1].tag) == "p" or top in _CLOSED_BY_NEXT.get(tag, ()):
                 self._close(top)
         self._tags += 1
@@ -205,11 +225,11 @@ class _LineReader(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
         if tag == "a":
             self._in_link = False
         if self._open_tags[tag]:
             self._close(tag)
+        self._tags += 1
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].unseen:
@@ -223,17 +243,35 @@ class _LineReader(HTMLParser):
         """Skip ``<![...>`` as browsers do, where some Python versions raise on an unknown one."""
         return self.parse_bogus_comment(start, report)
 
-    def end_line(self) -> None:
+    def finish(self) -> list[Line]:
+        """All lines, with what only the whole page shows to be furniture.
+
+        That is any form or side box that does not hold the title. If the title is in a declared
+        article or main part, it is also all that lies outside those.
+        """
+        self.close()
+        self._end_line()
+        elements = [element for *_, element in self._blocks if not element.furniture]
+        wrappers = {0} | {e.box for e in elements if e.tag == "h1"}
+        declared = any(e.tag == "h1" and (e.in_article or e.in_main) for e in elements)
+
+        def is_furniture(e: _Element) -> bool:
+            outside = declared and not (e.in_article or e.in_main)
+            return e.furniture or outside or e.box not in wrappers
+
+        return [
+            Line(*block, e.tag, is_furniture(e), e.container, e.outer) for *block, e in self._blocks
+        ]
+
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            top = self._open[-1]
-            counts = self._link_chars, self._tags
-            self.lines.append(Line(text, *counts, top.furniture, top.heading, top.container))
+            self._blocks.append((text, self._link_chars, self._tags, self._open[-1]))
             self._tags = 0
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _break_line(self) -> None:
         if self._after_break:
-            self.end_line()
+            self._end_line()
         self._parts.append(" ")
         self._after_break = True
 
@@ -242,7 +280,7 @@ class _LineReader(HTMLParser):
         while closed != tag:
             closed, unseen = self._open[-1][:2]
             if (closed in _PARAGRAPHS or closed in _CONTAINERS) and not unseen:
-                self.end_line()
+                self._end_line()
                 self._in_link &= closed in _HEADINGS
             self._open.pop()
             self._open_tags[closed] -= 1
@@ -251,33 +289,36 @@ class _LineReader(HTMLParser):
         """The element that a start tag opens, or None for inline markup that changes nothing."""
         parent = self._open[-1]
         is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
-        furniture = _is_furniture(tag, attrs, parent.in_article)
+        labels = _furniture_labels(tag, attrs, parent.in_article or parent.in_main)
         hidden = tag in _UNSEEN or bool(attrs) and _is_hidden(attrs)
-        if hidden or furniture and not is_block and not self._open_tags["pre"]:
+        if hidden or labels and not is_block and not self._open_tags["pre"]:
             return parent._replace(tag=tag, unseen=True)
         if not is_block:
             return parent._replace(tag=tag) if self._open_tags[tag] else None
-        container = parent.container
+        number, container = next(self._numbers), parent.container
         if tag in _CONTAINERS and not parent.in_article:
-            container = hash((container, tag, attrs.get("class"), tag == "div" and attrs.get("id")))
+            kin = tag == "section" or tag != "article" and attrs.get("class")
+            container = hash((container, tag, kin)) if kin else number
         return _Element(
             tag=tag,
             unseen=parent.unseen,
-            furniture=furniture or parent.furniture and tag != "main",
-            heading=tag if tag in _HEADINGS else "",
+            furniture=bool(labels - _BOXES) or parent.furniture and tag != "main",
             in_article=parent.in_article or tag == "article",
+            in_main=parent.in_main or "main" in (tag, attrs.get("role")),
+            box=number if labels & _BOXES else parent.box,
             container=container,
+            outer=parent.container if tag == "div" and not attrs else container,
         )
 
 
-def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+def _furniture_labels(tag: str, attrs: dict[str, str | None], in_article: bool) -> set[str]:
     labels = {tag} & _FURNITURE
     if attrs and tag not in ("html", "body", "main"):
         keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
         names = _STATE_CLASS.sub("", " ".join(attrs.get(key) or "" for key in keys))
         labels |= {part.lower() for part in _NAME_PART.findall(names)} & _FURNITURE_NAMES
     # An article's own header holds its title.
-    return bool(labels - {"header"} if in_article else labels)
+    return labels - {"header"} if in_article else labels
 
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
