@@ -84,7 +84,7 @@ class PieceModel:
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(" +"), " "))
-            steps.append(normalizers.Replace(Regex(r"\A | \z"), ""))
+            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
         return steps
 
     def tokenizer(self) -> Tokenizer:
@@ -111,6 +111,8 @@ class PieceModel:
         openers = [code for code in b" \n.," if self.byte_fallback or bytes([code]) in texts]
         cuts = np.zeros((256, 256), bool)
         cuts[:, openers] = True
+        # A text may spell a byte's name, such as <0x0A>, which the library would match as a piece.
+        cuts[ord("<"), ord("0")] = cuts[ord("0"), ord("x")] = self.byte_fallback
         codes = np.frombuffer(b"\xff".join(texts), np.uint8)
         cuts[codes[:-1], codes[1:]] = False
         return cuts
@@ -127,7 +129,7 @@ class PieceModel:
         return [surface(piece) for piece in self.pieces]
 
     def _unigram(self, names: list[str], unknown: int) -> models.Model:
-        # A byte's name, such as <0x0A>, must lose against its six characters if a text spells it.
+        # Where no cut parts a byte's name, it must lose against its six characters.
         unreachable = 7 * min(piece.score for piece in self.pieces) - 1
         scores = [piece.score if piece.matches_text else unreachable for piece in self.pieces]
         return models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import normalizers
 
-from soundshelf.llm.piece_model import MARKER, PieceModel
+from soundshelf.llm.piece_model import MARKER, Kind, PieceModel
 from soundshelf.llm.texts import Ragged, slices_by_size
 from soundshelf.llm.tokenizing import ID, Encoder, TokenizerSpec, for_encoding, text_slices
 
@@ -80,16 +80,13 @@ class TextForm:
     def __init__(self, model: PieceModel) -> None:
         steps = model.cleaning_steps()
         self._cleaner = normalizers.Sequence(steps) if steps else None
-        self._dummy_prefix = model.dummy_prefix
-        self._surfaces = pa.array(model.surfaces(), pa.binary())
-        strips = model.dummy_prefix or model.squeeze_spaces
-        self._opens_with_marker = np.array([strips and p.text[0] == MARKER for p in model.pieces])
+        self._model, self._surfaces = model, pa.array(model.surfaces(), pa.binary())
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         """Normalise the texts, and put the dummy prefix before those that are not empty."""
         if self._cleaner is not None:
             texts = pa.array(map(self._cleaner.normalize_str, texts.to_pylist()), pa.string())
-        if not self._dummy_prefix:
+        if not self._model.dummy_prefix:
             return texts
         return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
 
@@ -97,10 +94,17 @@ class TextForm:
         """The texts of the encoded rows."""
         ids = Ragged.from_binary(encoded, ID)
         spelled = Ragged.from_binary(self._surfaces.take(ids.values))
-        texts = Ragged(spelled.values, spelled.offsets[ids.offsets])
-        shown = texts.sizes > 0
-        first_shown = np.searchsorted(spelled.offsets, texts.offsets[:-1][shown], "right") - 1
-        prefixes = np.zeros(len(shown), int)
-        prefixes[shown] = self._opens_with_marker[ids.values[first_shown]]
-        pairs = zip(texts.to_binary().to_pylist(), prefixes.tolist())
-        return pa.array([text[skip:].decode(errors="replace") for text, skip in pairs], pa.string())
+        texts = Ragged(spelled.values, spelled.offsets[ids.offsets]).to_binary().to_pylist()
+        skips = map(self._leading_markers, np.split(ids.values, ids.offsets[1:-1]))
+        stripped = (text[skip:].decode(errors="replace") for text, skip in zip(texts, skips))
+        return pa.array(stripped, pa.string())
+
+    def _leading_markers(self, ids: np.ndarray) -> int:
+        """How many markers at the start of a text stand for no space of the original."""
+        model, found = self._model, 0
+        pieces = (model.pieces[number] for number in ids)
+        for piece in (piece for piece in pieces if piece.kind != Kind.CONTROL):
+            found += piece.text.startswith(MARKER)
+            if piece.text != MARKER or not model.squeeze_spaces:
+                break
+        return found if model.dummy_prefix or model.squeeze_spaces else 0
