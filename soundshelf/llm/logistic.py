@@ -59,8 +59,12 @@ def fit_logistic(
 def fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> Linear:
     """Map columns of held-out log odds to calibrated ones, by the method of Platt (1999).
 
-    Its softened targets keep the result finite when the labels can be told apart perfectly.
+    Its softened targets keep the result finite when the labels can be told apart perfectly. No
+    weight is negative: leaving a row out tilts a model without any signal against that row's label,
+    and that is nothing to learn from.
     """
     positives, negatives = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    return fit_logistic(log_odds, targets, ridge=1.0)[0]
+    while ((fit := fit_logistic(log_odds, targets, ridge=1.0)[0]).weights < 0).any():
+        log_odds = log_odds * (fit.weights >= 0)
+    return fit

@@ -163,9 +163,6 @@ def _fit_view(
     raw, held_out = fit_logistic(features, targets, _RIDGE[view])
     held_out, truth = held_out[: len(labelled)], targets[: len(labelled)]
     (slope,), bias = fit_calibration(held_out[:, None], truth)
-    if slope <= 0:
-        # Leaving a row out tilts a view without any signal against that row's label.
-        slope, bias = 0.0, float(np.log(truth.mean() / (1 - truth.mean())))
     return Linear(slope * raw.weights, slope * raw.bias + bias), slope * held_out + bias
 
 
