@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_UNKNOWN_SIZE = 2**56
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -74,10 +72,14 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
 
 
 def input_bytes(df: DataFrame) -> int | None:
-    """The stored size of the tables that ``df`` reads, if Spark knows it without reading them."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return size if size < _UNKNOWN_SIZE else None
+    """The size of the files that ``df`` reads, or None if it reads anything else."""
+    found = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = [found.apply(place) for place in range(found.size())]
+    if any(leaf.nodeName() != "LogicalRelation" for leaf in leaves):
+        return None
+    size = sum(leaf.relation().sizeInBytes() for leaf in leaves)
+    # A source that cannot tell its size claims the largest there is.
+    return size if size < 2**63 - 1 else None
 
 
 def in_larger_tasks(df: DataFrame, bytes_per_task: int) -> DataFrame:
