@@ -71,6 +71,20 @@ SONG_TYPES = {
     "popularity": "int",
 }
 
+# Columns of the other tables that are text even where every value looks like a number.
+_TEXT_COLUMNS = ("song_id", "song_name", "input_song_id", "genres", "file_name", "body")
+
+
+def column_type(table: str, name: str) -> str | None:
+    """The type that a column of an input table must have, if its name tells."""
+    if name in _TEXT_COLUMNS:
+        return "string"
+    if table not in ("songs", "song_updates"):
+        return None
+    if name in map(label_column, ("shelf", "kmeans")):
+        return "int"
+    return "double" if name in ("pca_x", "pca_y") else SONG_TYPES.get(name)
+
 
 def label_column(cluster_type: str) -> str:
     """The column with a clustering's labels: ``shelf`` (editors) or ``kmeans`` (fitted)."""

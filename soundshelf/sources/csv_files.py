@@ -1,8 +1,10 @@
 """CSV folders: a header, doubled quotes inside quoted text, and ``NA`` for a missing value."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from soundshelf.functions.csv_text import MISSING
 from soundshelf.functions.numeric import quoted
@@ -32,8 +34,22 @@ def write_csv(df: DataFrame, output_dir: str, name: str) -> str:
     return path
 
 
+def csv_schema(
+    spark: SparkSession, path: str | list[str], known_type: Callable[[str], str | None]
+) -> StructType:
+    """The columns of CSV files, in their header's order. Only unknown types cost a pass."""
+    found = _reader(spark).csv(path).schema
+    if not all(map(known_type, found.names)):
+        found = read_csv(spark, path).schema
+    types = (known_type(field.name) or field.dataType.simpleString() for field in found)
+    return StructType([StructField(n, DataType.fromDDL(t)) for n, t in zip(found.names, types)])
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header. Without a ``schema``, an extra pass infers the types.
 
@@ -44,5 +60,9 @@ def read_csv(
         line_end: By default each file's own is detected, which may turn a CRLF inside quoted text
             into LF. To rule that out, name it: ``LINE_END`` for files from :func:`write_csv`.
     """
-    reader = spark.read.options(**{key: DIALECT[key] for key in DIALECT.keys() - {"lineSep"}})
-    return reader.csv(path, schema, mode="FAILFAST", inferSchema=schema is None, lineSep=line_end)
+    reader = _reader(spark).option("inferSchema", schema is None)
+    return reader.csv(path, schema, mode="FAILFAST", lineSep=line_end)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**{key: DIALECT[key] for key in DIALECT.keys() - {"lineSep"}})

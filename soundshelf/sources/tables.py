@@ -1,13 +1,16 @@
 """The input tables, and plain Parquet output."""
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundshelf.functions.numeric import quoted
 from soundshelf.runtime import core_count
+from soundshelf.schema import column_type
 from soundshelf.sources import files
-from soundshelf.sources.csv_files import read_csv
+from soundshelf.sources.csv_files import csv_schema, read_csv
 
 
 def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
@@ -20,20 +23,22 @@ def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """An input table. The column types of a CSV table are inferred."""
+    """An input table. In a CSV table, only columns of unknown names have their types inferred."""
     path = table_path(spark, input_dir, name)
-    return read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, csv_schema(spark, path, partial(column_type, name)))
+    return spark.read.parquet(path)
 
 
-def table_fingerprint(spark: SparkSession, input_dir: str, name: str, *settings: object) -> str:
-    """A short name for a table as it is now, with settings, to tell whether saved work applies.
+def fingerprint(table: DataFrame, *settings: object) -> str:
+    """A short name for a table's content and some settings, to tell whether saved work applies.
 
-    It changes when a file is added, rewritten or removed. No Parquet column is read for it.
+    It takes one scan, and does not depend on the order of the rows or on where they are stored.
     """
-    last_change = F.max(F.unix_millis("_metadata.file_modification_time"))
-    state = read_table(spark, input_dir, name).agg(F.count("*"), last_change).first()
-    described = repr((table_path(spark, input_dir, name), *state, *settings))
-    return hashlib.sha256(described.encode()).hexdigest()[:16]
+    # A hash passes over nulls, so it is told which values are null.
+    row_hash = F.xxhash64("*", *(F.col(quoted(name)).isNull() for name in table.columns))
+    content = table.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(repr((table.dtypes, *content, *settings)).encode()).hexdigest()[:16]
 
 
 def row_position(table: DataFrame) -> Column:

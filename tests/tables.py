@@ -1,6 +1,8 @@
 """Builders for small input tables. Every song, title and credit here is made up for the tests."""
 
+import os
 import random
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -69,6 +71,15 @@ def random_song(rng: random.Random, song_id: str, **values) -> dict:
     return song(song_id, **(sound | track | values))
 
 
+def lookalike_exports(folder: Path) -> Iterator[str]:
+    """Two catalogs in turn, with different sounds but the same path, ids and file time."""
+    for rng in (random.Random(1), random.Random(2)):
+        songs = [random_song(rng, f"s{n}") for n in range(20)]
+        write_tables(folder, songs=songs, song_requests=[], song_updates=[])
+        os.utime(folder / "songs.parquet", (0, 0))
+        yield str(folder)
+
+
 def update(update_id: int, hour: int, row: dict, withdrawn: bool = False) -> dict:
     at = START + timedelta(hours=hour)
     return dict(row, update_id=update_id, changed_at=at, received_at=at, withdrawn=withdrawn)

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from soundshelf.plans import lookup, lookup_sql, storage, storage_sql
+from soundshelf.runtime import small_table
 from soundshelf.sources import files
 from soundshelf.sources.cluster_folders import ClusterFolders
-from soundshelf.sources.csv_files import read_csv
+from soundshelf.sources.csv_files import read_csv, write_csv
 from soundshelf.sources.snapshots import SnapshotTable
-from soundshelf.sources.tables import read_table, table_fingerprint
+from soundshelf.sources.tables import fingerprint, read_table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import read_rows, song, update, write_tables
@@ -43,6 +44,18 @@ def test_an_input_table_may_be_csv(spark, small_dir, tmp_path):
     assert_matches_sql(lookup.picked_songs(spark, input_dir), lookup_sql.PICKED_SONGS, small_dir)
 
 
+def test_ids_that_look_like_numbers_stay_text_in_csv(spark, tmp_path, out):
+    rows = [song(id_, name="1999") for id_ in ("007", "7", "1e3")]
+    songs = read_table(spark, write_tables(tmp_path / "in", songs=rows), "songs")
+    write_csv(songs.selectExpr("*", "2.5D AS unknown"), out, "songs.csv")
+    folders = ClusterFolders(spark, out, "shelf", "csv")
+    folders.write(songs)
+    back = read_table(spark, out, "songs")
+    assert back.dtypes == [*songs.dtypes, ("unknown", "double")]
+    for found in (back.drop("unknown"), folders.read(), folders.read([1])):
+        assert_same_rows(found, rows_of(songs))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_one_cluster_is_read_without_the_others(spark, small_dir, out, caplog, file_format):
     songs = read_table(spark, small_dir, "songs")
@@ -69,13 +82,13 @@ def test_writing_clusters_needs_the_label_column(spark, small_dir):
         storage.write_cluster_folders(spark, small_dir, cluster_type="kmeans")
 
 
-def test_a_fingerprint_follows_the_table_and_the_settings(spark, tmp_path):
-    input_dir = write_tables(tmp_path, songs=[song("a")])
-    first = table_fingerprint(spark, input_dir, "songs", 10)
-    assert table_fingerprint(spark, input_dir, "songs", 10) == first
-    assert table_fingerprint(spark, input_dir, "songs", 11) != first
-    write_tables(tmp_path, songs=[song("b")])
-    assert table_fingerprint(spark, input_dir, "songs", 10) != first
+def test_a_fingerprint_follows_the_content_and_the_settings(spark):
+    def of(rows: list[tuple], setting: int = 10) -> str:
+        return fingerprint(small_table(spark, rows, "a int, b int"), setting)
+
+    rows = [(1, None), (2, 3)]
+    assert of(rows) == of(rows[::-1])
+    assert len({of(rows), of(rows, 11), of([(None, 1), (2, 3)]), of(rows * 3), of([])}) == 5
 
 
 def test_a_stopped_merge_leaves_the_old_catalog(spark, awkward_dir, out, stop_at):
