@@ -63,23 +63,16 @@ def cost(squares: float, sizes: np.ndarray, means: np.ndarray) -> float:
     return max(0.0, float(squares - sizes @ squared_norms(means)))
 
 
-def at_rest(
-    squares: float, sizes: np.ndarray, centres: np.ndarray, means: np.ndarray, tolerance: float
-) -> bool:
-    """Whether moving the centres to their means saves at most the share ``tolerance`` of the cost.
+def at_rest(squares: float, sizes: np.ndarray, centres: np.ndarray, means: np.ndarray) -> bool:
+    """Whether the centres are their points' means already, so that no label can change any more.
 
     Moves as small as the rounding of a sum taken in another order count as none.
     """
-    saving = sizes @ squared_norms(means - centres)
-    return bool(saving <= max(tolerance * cost(squares, sizes, means), 1e-28 * squares))
+    return bool(sizes @ squared_norms(means - centres) <= 1e-28 * squares)
 
 
 def settle(
-    points: np.ndarray,
-    weights: np.ndarray,
-    centres: np.ndarray,
-    max_rounds: int,
-    tolerance: float = 0.0,
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run rounds on these points alone until the centres rest; return them and their weights."""
     points, squares = np.asfortranarray(points), weights @ squared_norms(points)
@@ -87,6 +80,6 @@ def settle(
         labels, _ = first_smallest(relative_distances(points, centres))
         totals = cluster_totals(points, labels, len(centres), weights)
         previous, centres = centres, cluster_means(totals, centres)
-        if at_rest(squares, totals[:, -1], previous, centres, tolerance):
+        if at_rest(squares, totals[:, -1], previous, centres):
             break
     return centres, totals[:, -1]

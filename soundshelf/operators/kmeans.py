@@ -1,16 +1,15 @@
 """Lloyd's k-means for many starts and many values of k at once.
 
 MLlib fits one start at a time and scans the data once per round, so ten starts for each k from 2
-to 20 would take tens of thousands of scans. Three things bring that down to a few dozen:
+to 20 would take tens of thousands of scans. Two things bring that down:
 
 * Every scan serves all runs that are still moving.
-* Each random start is first settled on a small sample, so it begins near its end.
 * A scan sums up the points that clearly belong to one centre, and passes on a bounded number of
   borderline ones. Until the centres have moved far enough to unsettle a summed point, further
   rounds on the borderline points alone are exactly the rounds on all points. The idea is that of
   Jin, Goswami and Agrawal, "Fast and exact out-of-core and distributed k-means" (2006).
 
-Only centres are collected, besides the sample that the starts are drawn from.
+Every start is drawn from all points, and every round counts all points. Only centres are collected.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,11 +23,10 @@ from pyspark.sql import functions as F
 
 from soundshelf.kernels import lloyd
 from soundshelf.kernels.arrays import squared_norms, to_matrix
-from soundshelf.operators.sampling import DEFAULT_SEED, sample_rows
-from soundshelf.runtime import core_count, materialize
+from soundshelf.operators.sampling import DEFAULT_SEED, ordered_samples
+from soundshelf.runtime import core_count, materialize, materialize_counted
 
 DEFAULT_K = 10
-START_SAMPLE = 10_000
 # The borderline points that one scan passes on: for one run, and for all runs together.
 BORDERLINE_PER_RUN = 100_000
 BORDERLINE_PER_SCAN = 500_000
@@ -45,16 +43,13 @@ class KMeansSettings(NamedTuple):
 
     Attributes:
         starts: Random starts for each k; the one with the lowest cost on all points wins.
-        max_rounds: The most rounds on all points that a start may take.
+        max_rounds: A start runs until no label changes, but for no more rounds than this.
         seed: Fixes the starts, whatever the order or partitioning of the rows.
-        tolerance: Starts are compared once a round lowers their cost by no more than this share.
-            At 0 each of them runs until no label changes.
     """
 
     starts: int = 10
     max_rounds: int = 300
     seed: int = DEFAULT_SEED
-    tolerance: float = 0.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,12 +126,8 @@ class Points:
         self.blocks = packed.select("block").coalesce(MAX_SCAN_TASKS)
 
     def best_of_starts(self, k: int, settings: KMeansSettings) -> Clustering:
-        """The best of the random starts for ``k`` clusters, run on until no label changes."""
-        best = next(self.sweep([k], settings))[k]
-        rounds_left = settings.max_rounds - best.rounds
-        if settings.tolerance == 0 or rounds_left == 0:
-            return best
-        return self.refine(best.centres, KMeansSettings(max_rounds=rounds_left))
+        """The best of the random starts for ``k`` clusters."""
+        return next(self.sweep([k], settings))[k]
 
     def sweep(self, ks: Sequence[int], settings: KMeansSettings) -> Iterator[dict[int, Clustering]]:
         """Fit every k in shared scans, yielding best clusterings by k as soon as they are known.
@@ -144,7 +135,7 @@ class Points:
         A start that leaves no cluster empty is preferred. Clusters are numbered by their centres.
         """
         ended: dict[int, list[Clustering]] = {k: [] for k in ks}
-        starts = self._random_starts(list(ended), settings)
+        starts = self.random_starts(list(ended), settings)
         for clusterings in self._iterate(starts, settings):
             for clustering in clusterings:
                 ended[len(clustering.centres)].append(clustering)
@@ -156,42 +147,23 @@ class Points:
         """Run rounds from the given centres, keeping their order."""
         return next(ended[0] for ended in self._iterate([centres], settings) if ended)
 
-    def _random_starts(self, ks: Sequence[int], settings: KMeansSettings) -> list[np.ndarray]:
-        """Draw k distinct points per start and settle them on the sample, the starts in tasks."""
+    def random_starts(self, ks: Sequence[int], settings: KMeansSettings) -> list[np.ndarray]:
+        """For each start and k, that many distinct vectors from a draw of its own among all points.
+
+        Only where a draw meets too many copies is it repeated among the distinct vectors.
+        """
         if min(ks) < 1 or settings.starts < 1 or settings.max_rounds < 1:
             raise ValueError("k, starts and max_rounds must be at least 1")
-        shared = self.spark.sparkContext.broadcast(self._start_sample(max(ks), settings.seed))
-        plan = [(k, start) for start in range(settings.starts) for k in ks]
-
-        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sample, weights = shared.value
-            for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                k, start = plan[number]
-                drawn = np.random.default_rng([settings.seed, k, start]).choice(sample, k, False)
-                # Rounds are cheap here, and going further now saves scans of all points later.
-                centres, _ = lloyd.settle(
-                    sample, weights, drawn, settings.max_rounds, settings.tolerance / 10
-                )
-                yield pa.record_batch({"centres": [centres.tolist()]})
-
-        numbers = self.spark.range(0, len(plan), 1, min(len(plan), core_count(self.spark)))
-        settled = numbers.mapInArrow(settle, "centres array<array<double>>").collect()
-        return [np.array(row.centres) for row in settled]
-
-    def _start_sample(self, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """At least ``k`` distinct vectors of a bounded sample, and how often each was drawn."""
-
-        def distinct_draws(rows: DataFrame, count: int | None) -> tuple[np.ndarray, np.ndarray]:
-            drawn = sample_rows(rows, max(START_SAMPLE, k), seed, count).select("vector").toArrow()
-            return np.unique(to_matrix(drawn["vector"]), axis=0, return_counts=True)
-
-        sample, weights = distinct_draws(self.rows, self.count)
-        if len(sample) < k:
-            one_per_vector = self.rows.groupBy("vector").agg(F.min("id").alias("id"))
-            sample, weights = distinct_draws(one_per_vector, None)
-        if len(sample) < k:
-            raise ValueError(f"cannot form {k} clusters from {len(sample)} distinct points")
-        return sample, weights
+        # The numbers are negative to differ from the draws that the clusterings are scored on.
+        wanted = {-(k * settings.starts + n): k for n in range(settings.starts) for k in ks}
+        starts = _distinct_draws(self.rows, self.count, wanted, settings.seed)
+        if short := {draw: k for draw, k in wanted.items() if len(starts[draw]) < k}:
+            one_each = self.rows.groupBy("vector").agg(F.min("id").alias("id"))
+            one_each, count = materialize_counted(one_each)
+            if count < max(ks):
+                raise ValueError(f"cannot form {max(ks)} clusters from {count} distinct points")
+            starts |= _distinct_draws(one_each, count, short, settings.seed)
+        return list(starts.values())
 
     def _iterate(
         self, starts: Sequence[np.ndarray], settings: KMeansSettings
@@ -200,10 +172,7 @@ class Points:
         runs = {number: _Run(centres, 0) for number, centres in enumerate(starts)}
         while runs:
             budget = min(BORDERLINE_PER_RUN, BORDERLINE_PER_SCAN // len(runs), self.count // 4)
-            # A thin border only helps in the slow last rounds, which a tolerance leaves out.
-            too_thin = settings.tolerance > 0 and budget < self.count // 10
-            quota = 0 if too_thin else budget // self.n_blocks
-            progress = _scan(self.blocks, self.squares, runs, quota, settings)
+            progress = _scan(self.blocks, self.squares, runs, budget // self.n_blocks, settings)
             ended = []
             for row in sorted(progress.collect()):
                 k = len(runs.pop(row.run).centres)
@@ -217,6 +186,18 @@ class Points:
             yield ended
 
 
+def _distinct_draws(
+    rows: DataFrame, count: int, wanted: dict[int, int], seed: int
+) -> dict[int, np.ndarray]:
+    """For each draw that wants k vectors, the first k distinct ones among 2k random rows."""
+    drawn = ordered_samples(rows, 2 * max(wanted.values()), list(wanted), count, seed)
+    vectors = {draw: {} for draw in wanted}
+    for draw, rank, vector in sorted(drawn.select("draw", "rank", "vector").collect()):
+        if rank <= 2 * wanted[draw]:
+            vectors[draw].setdefault(tuple(vector))
+    return {draw: np.array(list(vectors[draw])[:k]) for draw, k in wanted.items()}
+
+
 def _scan(
     blocks: DataFrame, squares: float, runs: dict[int, _Run], quota: int, settings: KMeansSettings
 ) -> DataFrame:
@@ -253,7 +234,7 @@ def _scan(
             labels, _ = lloyd.first_smallest(lloyd.relative_distances(points, centres))
             totals = summed + lloyd.cluster_totals(points, labels, len(start))
             anchors, centres, rounds = centres, lloyd.cluster_means(totals, centres), rounds + 1
-            at_rest = lloyd.at_rest(squares, totals[:, -1], anchors, centres, settings.tolerance)
+            at_rest = lloyd.at_rest(squares, totals[:, -1], anchors, centres)
             finished = at_rest or rounds >= settings.max_rounds
             # A lead shrinks by at most the moves of the two centres involved.
             safe = np.sort(np.sqrt(squared_norms(centres - start)))[-2:].sum() < safe_lead

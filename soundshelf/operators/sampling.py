@@ -29,11 +29,18 @@ def independent_samples(
     df: DataFrame, size: int, draws: Sequence[int], n_rows: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """One sample of ``size`` rows for each number in ``draws``, in one pass, marked by ``draw``."""
+    return ordered_samples(df, size, draws, n_rows, seed).drop("rank")
+
+
+def ordered_samples(
+    df: DataFrame, size: int, draws: Sequence[int], n_rows: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """:func:`independent_samples`, with the ``rank`` from 1 in which each row was drawn."""
     lots = df.withColumn("draw", F.explode(F.lit(list(draws)))).withColumn(
         "_lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "draw", "id"), 1) / float(2**63)
     )
     shortlist = lots.where(F.col("_lot") <= _shortlist_share(size, n_rows))
-    return top_n_per_group(shortlist, ["draw"], ["_lot", "id"], size).drop("_lot", "rank")
+    return top_n_per_group(shortlist, ["draw"], ["_lot", "id"], size).drop("_lot")
 
 
 def _shortlist_share(size: int, n_rows: int) -> float:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.operators import recommend
-from soundshelf.operators.catalog import as_points, complete_songs, incomplete_songs
+from soundshelf.operators.catalog import as_points, complete_rows, complete_songs, incomplete_songs
 from soundshelf.operators.clusters import (
     adjusted_rand_index,
     cluster_shapes,
@@ -29,14 +29,11 @@ from soundshelf.sources import files
 from soundshelf.sources.cluster_folders import ClusterFolders
 from soundshelf.sources.csv_files import write_csv
 from soundshelf.sources.snapshots import SnapshotTable
-from soundshelf.sources.tables import read_table, table_fingerprint, write_table
+from soundshelf.sources.tables import fingerprint, read_table, write_table
 
 log = logging.getLogger(__name__)
 
 SWEEP_KS = range(2, 21)
-# Starts are compared once a round saves under this share of their cost. A fit whose labels are
-# delivered always goes on until none of them changes.
-TOLERANCE = 1e-4
 LABEL = label_column("kmeans")
 
 
@@ -75,7 +72,6 @@ def k_sweep(
     *,
     ks: Sequence[int] = SWEEP_KS,
     seed: int = DEFAULT_SEED,
-    tolerance: float = TOLERANCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score every number of clusters in ``ks``, mark the best, and write the table ``metrics``.
@@ -84,7 +80,7 @@ def k_sweep(
     settings, the job fits only those that are still missing.
     """
     output_dir = output_folder(spark, output_dir, "k_sweep")
-    sweep = _Sweep(spark, input_dir, output_dir, ks, KMeansSettings(seed=seed, tolerance=tolerance))
+    sweep = _Sweep(spark, input_dir, output_dir, ks, KMeansSettings(seed=seed))
     if sweep.pending:
         sweep.finish(_ReducedCatalog(spark, input_dir).points)
     metrics = sweep.table().withColumn("is_best", F.col("k") == sweep.best_k())
@@ -102,7 +98,7 @@ class _Sweep:
         ks: Sequence[int],
         settings: KMeansSettings,
     ):
-        run = table_fingerprint(spark, input_dir, "songs", settings)
+        run = fingerprint(complete_rows(read_table(spark, input_dir, "songs")), settings)
         self.spark, self.ks, self.settings = spark, sorted(set(ks)), settings
         self.progress = SnapshotTable(spark, f"{output_dir}/sweep_progress/{run}")
         saved = self.progress.current()
@@ -121,6 +117,10 @@ class _Sweep:
                 self.scores[score.k] = score
             self.progress.publish(self._as_table(self.scores))
 
+    def close(self) -> None:
+        """End the run, so that the next one starts afresh instead of going on from this one."""
+        self.progress.publish(self._as_table([]))
+
     def table(self) -> DataFrame:
         """One row of scores per k."""
         return self._as_table(self.ks)
@@ -139,14 +139,15 @@ def cluster_catalog(
     *,
     ks: Sequence[int] = SWEEP_KS,
     seed: int = DEFAULT_SEED,
-    tolerance: float = TOLERANCE,
+    file_format: str = "parquet",
     output_dir: str | None = None,
 ) -> DataFrame:
     """The whole clustering job: standardize, reduce, choose k by silhouette, label and write.
 
     Replaces ``incomplete_songs``, ``metrics.csv``, ``clusters`` with one folder per label, and
     ``labelled/songs.csv``, whose folder can be the input of other jobs with the cluster type
-    ``kmeans``. The sweep over ``ks`` resumes as in :func:`k_sweep`.
+    ``kmeans``. The clusters' ``file_format`` is ``parquet`` or ``csv``. After a stop, the sweep
+    over ``ks`` goes on as in :func:`k_sweep`; after a finished run, everything is done anew.
     """
     output_dir = output_folder(spark, output_dir, "cluster_catalog")
     raw = read_table(spark, input_dir, "songs")
@@ -154,7 +155,7 @@ def cluster_catalog(
     set_aside = write_table(incomplete_songs(raw), output_dir, "incomplete_songs").count()
     log.info("clustering %d songs; %d incomplete ones set aside", catalog.points.count, set_aside)
 
-    sweep = _Sweep(spark, input_dir, output_dir, ks, KMeansSettings(seed=seed, tolerance=tolerance))
+    sweep = _Sweep(spark, input_dir, output_dir, ks, KMeansSettings(seed=seed))
     if sweep.pending:
         sweep.finish(catalog.points)
     fit = catalog.points.best_of_starts(sweep.best_k(), sweep.settings)
@@ -164,8 +165,9 @@ def cluster_catalog(
         spark,
         lambda: write_csv(metrics, output_dir, "metrics.csv"),
         lambda: write_csv(labelled, output_dir, "labelled/songs.csv"),
-        lambda: ClusterFolders(spark, output_dir, "kmeans").write(labelled),
+        lambda: ClusterFolders(spark, output_dir, "kmeans", file_format).write(labelled),
     )
+    sweep.close()
     return labelled.select("id", LABEL, "pca_x", "pca_y")
 
 
@@ -185,10 +187,11 @@ def cluster_and_recommend(
     """
     output_dir = output_folder(spark, output_dir, "cluster_and_recommend")
     folders = ClusterFolders(spark, output_dir, "kmeans")
-    finished = f"CLUSTERED_{table_fingerprint(spark, input_dir, 'songs', k, seed)}"
+    raw = read_table(spark, input_dir, "songs")
+    finished = f"CLUSTERED_{fingerprint(raw, k, seed)}"
     if not files.is_marked(spark, folders.path, finished):
-        catalog = _ReducedCatalog(spark, input_dir, *read_table(spark, input_dir, "songs").columns)
-        fit = catalog.points.best_of_starts(k, KMeansSettings(seed=seed, tolerance=TOLERANCE))
+        catalog = _ReducedCatalog(spark, input_dir, *raw.columns)
+        fit = catalog.points.best_of_starts(k, KMeansSettings(seed=seed))
         # The folders go first, because replacing them is what clears an earlier run's mark.
         folders.write(catalog.labelled(fit))
         write_table(folders.read(), output_dir, "labelled_songs")
@@ -225,7 +228,7 @@ def cluster_stability(
 ) -> DataFrame:
     """Fit with ``seed`` and with the next seed, and measure how far the two labellings agree."""
     points = _ReducedCatalog(spark, input_dir).points
-    both = (KMeansSettings(seed=seed + step, tolerance=TOLERANCE) for step in (0, 1))
+    both = (KMeansSettings(seed=seed + step) for step in (0, 1))
     first, second = concurrently(spark, *(partial(points.best_of_starts, k, s) for s in both))
     labels = materialize(
         points.rows.select(
@@ -254,8 +257,7 @@ def recluster_after_updates(
     def cluster(songs: DataFrame, label: str) -> DataFrame:
         songs = materialize(songs)
         vector = Standardizer.fit(songs, MODEL_FEATURES).vector()
-        settings = KMeansSettings(seed=seed, tolerance=TOLERANCE)
-        fit = fit_kmeans(as_points(songs, vector=vector), k, settings)
+        fit = fit_kmeans(as_points(songs, vector=vector), k, KMeansSettings(seed=seed))
         return materialize(songs.withColumn(label, fit.assign(vector).label))
 
     before, after = read_table(spark, input_dir, "songs"), updated_songs(spark, input_dir)

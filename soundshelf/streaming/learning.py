@@ -29,13 +29,15 @@ def stream_kmeans(
     *,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
+    summary_size: int = SUMMARY_SIZE,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Learn ``k`` centres from arriving songs without reading any twice, and return the latest.
 
     Songs are z-scored by the catalog's saved ``statistics``. Each batch is folded into a weighted
-    ``summary`` of all songs so far, and that batch's ``centres`` are fitted to the summary.
+    ``summary`` of all songs so far, and that batch's ``centres`` are fitted to the summary. It has
+    ``summary_size`` points, or 20 per cluster if that is more. A larger one is slower and closer.
     """
     output_dir = output_folder(spark, output_dir, "stream_kmeans")
     summaries = BatchTable(spark, f"{output_dir}/summary", SUMMARY_SCHEMA)
@@ -47,7 +49,7 @@ def stream_kmeans(
 
     def learn(batch: DataFrame, number: int) -> None:
         so_far = batch.union(summaries.read_batch(number - 1))
-        summary = summarize_points(so_far, max(SUMMARY_SIZE, 20 * k))
+        summary = summarize_points(so_far, max(summary_size, 20 * k))
         n_points = round(summary.agg(F.sum("weight")).first()[0] or 0)
         fitted = summary_centres(summary, k, len(MODEL_FEATURES), KMeansSettings(seed=seed))
         rows = [

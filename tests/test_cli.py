@@ -20,8 +20,9 @@ def test_every_job_explains_its_options(name, capsys):
 
 def test_options_get_the_types_of_their_arguments():
     parse = cli.build_parser().parse_args
-    sweep = parse(["k_sweep", "in", "--ks", "2", "5", "--tolerance", "0", "--output-dir", "out"])
-    assert (sweep.ks, sweep.tolerance, sweep.output_dir, sweep.seed) == ([2, 5], 0.0, "out", 42)
+    sweep = parse(["k_sweep", "in", "--ks", "2", "5", "--output-dir", "out"])
+    assert (sweep.ks, sweep.output_dir, sweep.seed) == ([2, 5], "out", 42)
+    assert parse(["approx_neighbours", "in", "--recall", "0.5"]).recall == 0.5
     assert parse(["cosine_distance_blocks", "in", "--every-pair"]).every_pair
 
 

@@ -22,7 +22,7 @@ from soundshelf.sources.snapshots import SnapshotTable
 from tests import brute_force
 from tests.brute_force import Catalog
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import read_rows, song, write_tables
+from tests.tables import lookalike_exports, read_rows, song, write_tables
 
 
 def as_table(spark, vectors):
@@ -109,15 +109,29 @@ def test_rounds_on_borderline_points_equal_plain_rounds(spark, monkeypatch, max_
     assert fit.cost == approx(np.square(points - centres[labels]).sum())
 
 
-def test_a_fit_does_not_depend_on_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "START_SAMPLE", 500)
+def test_every_start_is_drawn_from_all_points_and_run_on_all_to_its_end(spark):
+    points = np.random.default_rng(2).exponential(size=(12_000, 2)) - 1
+    table, settings = Points(as_table(spark, points)), KMeansSettings(starts=3)
+    starts = table.random_starts([4], settings)
+    ends = [brute_force.lloyd(points, start) for start in starts]
+    labels, centres = min(ends, key=lambda end: np.square(points - end[1][end[0]]).sum())
+    fit = table.best_of_starts(4, settings)
+    assert fit.centres == approx(np.array(sorted(centres.tolist())), abs=1e-12)
+    assert sorted(fit.sizes) == sorted(np.bincount(labels))
+
+    with_others = [start for start in table.random_starts([9, 4], settings) if len(start) == 4]
+    assert np.array_equal(with_others, starts)
+    many = np.vstack(table.random_starts([2000], KMeansSettings(starts=20)))
+    assert len(set(map(tuple, many)) & set(map(tuple, points))) > 11_500
+
+
+def test_a_fit_does_not_depend_on_partitioning(spark):
     points = as_table(spark, np.random.default_rng(1).exponential(size=(1500, 2)))
     first, second = (fit_kmeans(points.repartition(n), 3) for n in (2, 7))
     assert first.centres == approx(second.centres, abs=1e-12)
 
 
-def test_starts_are_found_even_if_nearly_all_points_are_one(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "START_SAMPLE", 20)
+def test_starts_are_found_even_if_nearly_all_points_are_one(spark):
     points = as_table(spark, [[0.0]] * 3000 + [[5.0], [9.0]])
     assert fit_kmeans(points, 3).centres.ravel().tolist() == [0, 5, 9]
     with pytest.raises(ValueError, match="4 clusters from 3 distinct"):
@@ -144,7 +158,8 @@ def test_refined_shelves_equal_plain_rounds(spark, input_dir):
 
 
 def test_the_whole_job_finds_planted_groups_and_replaces_its_output(spark, four_groups, out):
-    clustering.cluster_catalog(spark, four_groups, ks=[7], output_dir=out)
+    clustering.cluster_catalog(spark, four_groups, ks=[7], file_format="csv", output_dir=out)
+    assert ClusterFolders(spark, out, "kmeans", "csv").read().count() == 160
     result = sorted(rows_of(clustering.cluster_catalog(spark, four_groups, output_dir=out)))
     scores, labels = Catalog.read(four_groups).scores(), np.array([row[1] for row in result])
     assert sorted(map(tuple, labels.reshape(4, 40))) == [(label,) * 40 for label in (1, 2, 3, 4)]
@@ -175,31 +190,54 @@ def test_sweep_costs_are_close_to_independent_fits(spark, little_dir):
         assert -1 <= row.silhouette <= 1 and row.davies_bouldin >= 0
 
 
-def test_a_restarted_sweep_fits_only_what_is_missing(spark, four_groups, out, stop_at, monkeypatch):
+@pytest.fixture
+def swept(monkeypatch) -> list[list[int]]:
+    """The values of k of every sweep that is begun."""
     asked, sweep = [], Points.sweep
 
-    def one_k_at_a_time(points, ks, settings):
-        asked.append(ks)
-        for k in ks:
-            yield from sweep(points, [k], settings)
+    def recording(points, ks, settings):
+        asked.append(list(ks))
+        return sweep(points, ks, settings)
+
+    monkeypatch.setattr(Points, "sweep", recording)
+    return asked
 
-    monkeypatch.setattr(Points, "sweep", one_k_at_a_time)
-    stop_at(SnapshotTable, "publish", call=2)
+
+def test_a_restarted_sweep_fits_only_what_is_missing(spark, small_dir, out, stop_at, swept):
+    stop_at(SnapshotTable, "publish", after=True)
     with pytest.raises(RuntimeError, match="stopped"):
-        clustering.k_sweep(spark, four_groups, ks=[3, 4], output_dir=out)
+        clustering.k_sweep(spark, small_dir, ks=[1, 12], output_dir=out)
     for _ in range(2):
-        metrics = clustering.k_sweep(spark, four_groups, ks=[3, 4], output_dir=out)
-        assert_same_rows(metrics.select("k", "is_best"), [(3, False), (4, True)])
-    clustering.k_sweep(spark, four_groups, ks=[3], seed=1, output_dir=out)
-    assert asked == [[3, 4], [4], [3]]
+        metrics = clustering.k_sweep(spark, small_dir, ks=[1, 12], output_dir=out)
+        assert_same_rows(metrics.select("k", "is_best"), [(1, False), (12, True)])
+    clustering.k_sweep(spark, small_dir, ks=[1], seed=1, output_dir=out)
+    assert swept == [[1, 12], [12], [1]]
 
 
-def test_the_sweeps_tolerance_barely_changes_its_costs(spark, small_dir):
-    usual, strict = (
-        dict(rows_of(clustering.k_sweep(spark, small_dir, ks=[3, 9], **rule).select("k", "cost")))
-        for rule in ({}, {"tolerance": 0})
-    )
-    assert usual == approx(strict, rel=0.005)
+def test_the_whole_job_resumes_only_an_unfinished_run(spark, four_groups, out, stop_at, swept):
+    stop_at(ClusterFolders, "write")
+    with pytest.raises(RuntimeError, match="stopped"):
+        clustering.cluster_catalog(spark, four_groups, ks=[3, 4], output_dir=out)
+    for _ in range(2):
+        clustering.cluster_catalog(spark, four_groups, ks=[3, 4], output_dir=out)
+    assert swept == [[3, 4], [4], [4], [3, 4], [4]]
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "sweeps"),
+    [
+        (clustering.k_sweep, {"ks": [2]}, 2),
+        (clustering.cluster_catalog, {"ks": [2]}, 4),
+        (clustering.cluster_and_recommend, {"k": 2}, 2),
+    ],
+)
+def test_saved_work_is_not_used_for_other_songs(
+    spark, tmp_path, out, monkeypatch, swept, job, options, sweeps
+):
+    monkeypatch.setattr(clustering._Sweep, "close", lambda sweep: None)
+    for input_dir in lookalike_exports(tmp_path / "in"):
+        job(spark, input_dir, output_dir=out, **options)
+    assert len(swept) == sweeps
 
 
 def test_the_smallest_k_wins_a_tie():
