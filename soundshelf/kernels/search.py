@@ -21,12 +21,15 @@ class Nearness(NamedTuple):
         cosine: Measure 1 minus the cosine, not Euclidean distance. Vectors must have length 1.
         reach: 1 searches exactly. Below 1, a region is searched only if it comes within that
             share of the distance to beat (Arya and Mount, 1993), which may miss neighbours.
+        exclude_self: A candidate with the seed's id is the seed, and so no neighbour. Turn this
+            off where the ids of the two sides have nothing to do with each other.
     """
 
     top_n: int = 5
     tie_decimals: int | None = None
     cosine: bool = False
     reach: float = 1.0
+    exclude_self: bool = True
 
     def distance(self, squared: np.ndarray) -> np.ndarray:
         """The reported distance for a squared Euclidean one."""
@@ -95,3 +98,35 @@ def close_pairs(
         squared += (seed_values[seed_rows] - candidate_values[candidate_rows]) ** 2
     inside = squared <= radius[seed_rows] ** 2
     return seed_rows[inside], candidate_rows[inside], nearness.distance(squared[inside])
+
+
+def row_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Distances along the last axis, always summed in one order, so that equal ones tie exactly."""
+    return np.sqrt(sum((left[..., i] - right[..., i]) ** 2 for i in range(left.shape[-1])))
+
+
+def count_nearer(
+    seeds: np.ndarray,
+    candidates: np.ndarray,
+    limits: np.ndarray,
+    limit_ranks: np.ndarray,
+    candidate_ranks: np.ndarray,
+) -> np.ndarray:
+    """For each seed, the candidates nearer than its limit, or just as near and of lower rank.
+
+    Distances are worked out only for the tiles of candidates that a limit passes through.
+    """
+    counts = np.zeros(len(seeds), np.int64)
+    homes = Cells.fit(candidates, _TILE_CANDIDATES).locate(candidates)
+    for cell in positions_by_value(homes).values():
+        low, high = candidates[cell].min(axis=0), candidates[cell].max(axis=0)
+        far_corners = np.where(seeds - low > high - seeds, low, high)
+        whole = row_distances(seeds, far_corners) < limits
+        counts += whole * len(cell)
+        crossed = np.flatnonzero(~whole & (row_distances(seeds, seeds.clip(low, high)) <= limits))
+        step = max(1, _TILE_SEEDS * _TILE_CANDIDATES // len(cell))
+        for asking in np.split(crossed, range(step, len(crossed), step)):
+            gaps = row_distances(seeds[asking, None], candidates[cell]) - limits[asking, None]
+            wins_tie = candidate_ranks[cell] < limit_ranks[asking, None]
+            counts[asking] += np.count_nonzero((gaps < 0) | (gaps == 0) & wins_tie, axis=1)
+    return counts

@@ -4,19 +4,21 @@ Rows of different blocks are never compared, so the work grows in step with the
 holds one block at a time.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundshelf.functions.vectors import squared_distance, unit_vector
 from soundshelf.kernels.arrays import squared_distances_to, to_matrix
 from soundshelf.operators.ordering import row_numbers
-from soundshelf.runtime import shuffle_tasks
+from soundshelf.runtime import shuffle_tasks, task_count
 
 BLOCK_SIZE = 10_000
 MAX_BLOCK_SIZE = 1_000_000
 _PAIRS_AT_ONCE = 500_000
+_STRIPS_PER_TASK = 64
 
 
 def consecutive_blocks(points: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -35,11 +37,7 @@ def distance_summaries(blocks: DataFrame) -> DataFrame:
 
     def summarize(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
-        units = to_matrix(block["vector"])
-        units = units / np.linalg.norm(units, axis=1, keepdims=True)
-        # 1 - cos is half the squared distance of unit vectors, which centring keeps accurate
-        # even when all vectors point almost the same way.
-        units -= units.mean(axis=0)
+        units = _centred_units(block)
         size, to_block, strips = len(units), squared_distances_to(units), []
         step = max(1, _PAIRS_AT_ONCE // size)
         for start in range(0, size, step):
@@ -75,16 +73,48 @@ def distance_summaries(blocks: DataFrame) -> DataFrame:
     )
 
 
-def distance_matrices(blocks: DataFrame) -> DataFrame:
+def distance_matrices(blocks: DataFrame, strip_pairs: int = _PAIRS_AT_ONCE) -> DataFrame:
     """Every block's matrix as ``block``, ``id_a``, ``id_b``, ``distance``, diagonal included.
 
-    This is one row per song times the block size, so ask for it only with small blocks.
+    This is one row per song times the block size. Each matrix is cut into strips of about
+    ``strip_pairs``, which are dealt to the tasks in turn, so no task has to emit a whole block.
     """
-    a, b = (
-        blocks.select(
-            "block", F.col("id").alias(f"id_{side}"), unit_vector(F.col("vector")).alias(side)
+    sizes = blocks.groupBy("block").count()
+    n_blocks, largest = sizes.agg(F.count("*"), F.max("count")).first()
+    n_strips = math.ceil(largest / max(1, strip_pairs // largest)) if n_blocks else 1
+
+    def emit(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        units = _centred_units(block)
+        rows = np.arange(block["strip"][0].as_py(), len(units), n_strips)
+        squared = squared_distances_to(units)(units[rows]).clip(0)
+        squared[np.arange(len(rows)), rows] = 0
+        return pa.table(
+            {
+                "block": pa.repeat(block["block"][0], squared.size),
+                "id_a": block["id"].take(np.repeat(rows, len(units))),
+                "id_b": block["id"].take(np.tile(np.arange(len(units)), len(rows))),
+                "distance": squared.ravel() / 2,
+            }
         )
-        for side in "ab"
+
+    tasks = task_count(blocks.sparkSession, n_blocks * n_strips, _STRIPS_PER_TASK)
+    id_type = blocks.schema["id"].dataType.simpleString()
+    return (
+        blocks.select("id", "block", "vector")
+        .withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(n_strips - 1))))
+        .withColumn("turn", F.expr(f"int((block * {n_strips} + strip) % {tasks})"))
+        .repartitionById(tasks, "turn")
+        .groupBy("turn", "block", "strip")
+        .applyInArrow(emit, f"block bigint, id_a {id_type}, id_b {id_type}, distance double")
     )
-    distance = squared_distance(F.col("a"), F.col("b")) / 2
-    return a.join(b, "block").select("block", "id_a", "id_b", distance.alias("distance"))
+
+
+def _centred_units(block: pa.Table) -> np.ndarray:
+    """1 - cos is half the squared distance of unit vectors.
+
+    Centring keeps that accurate even when all vectors point almost the same way.
+    """
+    vectors = to_matrix(block["vector"])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return units - units.mean(axis=0)

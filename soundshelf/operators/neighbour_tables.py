@@ -2,6 +2,7 @@
 
 import logging
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,12 @@ def refresh_lists(stored: DataFrame, changes: DataFrame, top_n: int) -> DataFram
     return rebuilt.unionByName(challenged.select("id", "vector", merged.alias("neighbours")))
 
 
+def changes_between(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The changes for :func:`refresh_lists` that turn one table's points into another's."""
+    both = stored.selectExpr("id", "vector AS had").join(wanted, "id", "full")
+    return both.where("had IS DISTINCT FROM vector").select("id", "vector")
+
+
 def _search(seeds: DataFrame, candidates: DataFrame, top_n: int) -> DataFrame:
     return nearest_neighbours(seeds, candidates, Nearness(top_n), keep_vector=True)
 
@@ -67,20 +74,28 @@ def approximate_lists(points: DataFrame, top_n: int, recall: float) -> DataFrame
     """Every point's ``neighbours``, of which at least the share ``recall`` are the true ones.
 
     The search skips regions that only just touch a point's neighbourhood. How much that misses
-    depends on the data, so the result is audited against exact lists for a sample, and the search
-    is repeated with a longer reach if it falls short. Reported distances are always true.
+    depends on the data, so the reaches are first tried on a sample whose exact lists are known. The
+    whole search starts from the shortest that passes. Its lists are audited on the same sample, and
+    only if they fall short is it repeated. Reported distances are always true.
     """
     audited = materialize(sample_rows(points, AUDIT_SEEDS))
-    farthest = F.array_max("neighbours.distance").alias("farthest")
-    truth = nearest_neighbours(audited, points, Nearness(top_n)).select("id", farthest)
-    truth = F.broadcast(materialize(truth))
+
+    def search(seeds: DataFrame, reach: float) -> DataFrame:
+        return materialize(nearest_neighbours(seeds, points, Nearness(top_n, reach=reach)))
+
+    tries = (partial(search, audited, reach) for reach in (*REACHES, 1.0))
+    *trials, exact = concurrently(points.sparkSession, *tries)
+    truth = F.broadcast(exact.select("id", F.array_max("neighbours.distance").alias("farthest")))
     hits = F.filter("neighbours.distance", lambda distance: distance <= F.col("farthest"))
     share = F.coalesce(F.try_divide(F.size(hits), F.size("neighbours")), F.lit(1.0))
-    for reach in REACHES:
-        lists = materialize(nearest_neighbours(points, points, Nearness(top_n, reach=reach)))
+
+    def passes(lists: DataFrame, reach: float) -> bool:
         checked = lists.join(truth, "id")
         count, mean, sd = checked.agg(F.count("*"), F.avg(share), F.stddev_pop(share)).first()
         log.info("reach %s finds a share of %s of the true neighbours", reach, mean)
-        if count == 0 or mean - 3 * sd / math.sqrt(count) >= recall:
+        return count == 0 or mean - 3 * sd / math.sqrt(count) >= recall
+
+    for reach, trial in zip(REACHES, trials):
+        if passes(trial, reach) and passes(lists := search(points, reach), reach):
             return lists
     return nearest_neighbours(points, points, Nearness(top_n))

@@ -10,9 +10,12 @@ lies. Otherwise the space is cut into cells of similar population and searched i
 A large group is simply many cells. A cell with too many seeds is split into shards. A cell with too
 many candidates holds copies of one vector, of which only those with the smallest ids can be
 anyone's neighbours.
+
+Among wide vectors without structure, every cell is near every seed. A sample of the seeds shows
+when that is so. The sides then meet in packed blocks on a grid, and each task keeps running lists.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
 from soundshelf.kernels.arrays import (
@@ -30,14 +34,27 @@ from soundshelf.kernels.arrays import (
     to_matrix,
 )
 from soundshelf.kernels.search import Nearness, close_pairs
+from soundshelf.operators.grid import on_grid
 from soundshelf.operators.ordering import top_n_per_group
-from soundshelf.operators.space import CELL, GROUP, CellShards, load_per_cell, partition_space
-from soundshelf.runtime import core_count, materialize
+from soundshelf.operators.sampling import sample_rows
+from soundshelf.operators.space import (
+    CELL,
+    GROUP,
+    CellShards,
+    SpacePartition,
+    load_per_cell,
+    partition_space,
+)
+from soundshelf.runtime import core_count, in_larger_tasks, materialize
 from soundshelf.schema import require_columns
 
 DEPTH, RADIUS, FURTHER_CELLS = "_depth", "_radius", "_further_cells"
 _SMALLEST_CELL = 1024
 _PIECES_PER_CORE = 4
+_SCAN_BYTES_PER_TASK = 2**30
+# Cuts are trusted to prune up to this width. Beyond it they are tried on some seeds, and given up
+# if these would visit more than so many cells, or more than that share of all.
+_NARROW, _TRIAL_SEEDS, _MOST_VISITS, _MOST_VISITED_SHARE = 16, 128, 128, 0.25
 
 
 class SearchLimits(NamedTuple):
@@ -115,7 +132,15 @@ def nearest_neighbours(
         return _with_broadcast_candidates(seeds, candidates, search, limits)
     if not self_join and _is_small(seeds, limits.broadcast_seeds, limits.broadcast_bytes):
         return _with_broadcast_seeds(seeds, candidates, search, limits)
-    return _CellJoin(candidates, search, limits).run(None if self_join else seeds)
+
+    stock = _Extent.of(candidates)
+    task_rows = min(limits.task_rows, 1 + limits.task_bytes * stock.rows // stock.size)
+    fair_share = stock.rows // (_PIECES_PER_CORE * core_count(seeds.sparkSession))
+    cell_rows = min(task_rows, max(_SMALLEST_CELL, fair_share))
+    space = partition_space(candidates, stock.rows, stock.width, cell_rows)
+    if stock.width > _NARROW and not _cuts_prune(seeds, candidates, space, stock, nearness, limits):
+        return _on_grid(seeds, candidates, search, cell_rows)
+    return _CellJoin(candidates, search, space, task_rows).run(None if self_join else seeds)
 
 
 def ranked(lists: DataFrame, *seed_columns: Column | str) -> DataFrame:
@@ -154,16 +179,18 @@ class _Search:
         )
         lists = StructField("neighbours", ArrayType(neighbour))
         self.schema = StructType([*seeds, lists]).toNullable()
+        self.entry_type = to_arrow_type(neighbour.toNullable())
 
     def run(self, seeds: pa.Table, candidates: pa.Table) -> tuple[pa.Table, np.ndarray]:
         """The seeds' lists, and for each the radius in which a better neighbour must lie."""
         top_n = self.nearness.top_n
         candidates = sorted_unique(candidates, "id")
         seed, candidate, distance = self._pairs(seeds, candidates)
-        other = pc.not_equal(seeds["id"].take(seed), candidates["id"].take(candidate)).to_numpy()
         key = self.nearness.sort_key(distance)
         order = np.lexsort((candidate, key, seed))
-        order = order[other[order]]
+        if self.nearness.exclude_self:
+            other = pc.not_equal(seeds["id"].take(seed), candidates["id"].take(candidate))
+            order = order[other.to_numpy()[order]]
         place = np.arange(len(order)) - np.searchsorted(seed[order], seed[order])
         best, last = order[place < top_n], order[place == top_n - 1]
 
@@ -177,6 +204,23 @@ class _Search:
         radius[seed[last]] = self.nearness.radius(distance[last])
         return seeds.select(self.kept).append_column("neighbours", lists), radius
 
+    def run_on_blocks(self, seeds: pa.Table, blocks: Iterable[pa.Table]) -> pa.Table:
+        """The seeds' lists over any number of blocks, keeping only the best so far."""
+        top_n, radius = self.nearness.top_n, np.full(seeds.num_rows, np.inf)
+        owners, best = np.empty(0, np.int64), pa.array([], self.entry_type)
+        for block in blocks:
+            lists = self.run(seeds.append_column(RADIUS, pa.array(radius)), block)[0]["neighbours"]
+            owners = np.concatenate([owners, pc.list_parent_indices(lists).to_numpy()])
+            best = pa.concat_arrays([best, *pc.list_flatten(lists).cast(best.type).chunks])
+            keys = {"owner": owners, "sort_key": best.field("sort_key"), "id": best.field("id")}
+            order = pc.sort_indices(pa.table(keys), [(key, "ascending") for key in keys]).to_numpy()
+            place = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
+            kept, last = order[place < top_n], order[place == top_n - 1]
+            radius[owners[last]] = self.nearness.radius(best.field("distance").to_numpy()[last])
+            owners, best = owners[kept], best.take(kept)
+        lists = to_lists(owners, best, seeds.num_rows)
+        return seeds.select(self.kept).append_column("neighbours", lists)
+
     def merge(self, partial_lists: DataFrame) -> DataFrame:
         """Merge each seed's lists. Spark trims to the top rows before the shuffle and after."""
         entries = partial_lists.select(*self.kept, F.explode_outer("neighbours").alias("entry"))
@@ -222,27 +266,49 @@ def _with_broadcast_seeds(
     shared = seeds.sparkSession.sparkContext.broadcast(seeds.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        radius = np.full(shared.value.num_rows, np.inf)
-        for chunk in in_chunks(batches, limits.task_rows, limits.task_bytes):
-            lists, reached = search.run(shared.value.append_column(RADIUS, pa.array(radius)), chunk)
-            radius = np.minimum(radius, reached)
-            yield from lists.to_batches()
+        chunks = in_chunks(batches, limits.task_rows, limits.task_bytes)
+        yield from search.run_on_blocks(shared.value, chunks).to_batches()
 
-    # Every task shuffles a list for every seed, so few long tasks are cheaper than many short ones.
-    tasks = _PIECES_PER_CORE * core_count(seeds.sparkSession)
-    return search.merge(candidates.coalesce(tasks).mapInArrow(scan, search.schema))
+    # Every task shuffles a list for every seed, so long tasks are cheaper than many short ones.
+    scanned = in_larger_tasks(candidates, _SCAN_BYTES_PER_TASK)
+    return search.merge(scanned.mapInArrow(scan, search.schema))
+
+
+def _cuts_prune(
+    seeds: DataFrame,
+    candidates: DataFrame,
+    space: SpacePartition,
+    stock: _Extent,
+    nearness: Nearness,
+    limits: SearchLimits,
+) -> bool:
+    """Whether a sample of the seeds has its true neighbours within reach of few cells."""
+    sample = sample_rows(seeds.select("id", GROUP, "vector"), _TRIAL_SEEDS)
+    search = _Search(nearness, sample.schema, candidates.select("id").schema)
+    lists = _with_broadcast_seeds(sample, candidates.select(sample.columns), search, limits)
+    farthest = F.coalesce(F.array_max("neighbours.distance"), F.lit(0.0)).alias("farthest")
+    tried = lists.select(GROUP, "vector", farthest).toArrow()
+    most = min(_MOST_VISITS, _MOST_VISITED_SHARE * stock.rows / space.cell_rows)
+    radius = nearness.radius(tried["farthest"].to_numpy())
+    return not space.visits_exceed(tried, radius, nearness.reach, most)
+
+
+def _on_grid(
+    seeds: DataFrame, candidates: DataFrame, search: _Search, block_rows: int
+) -> DataFrame:
+    if seeds is not candidates:
+        candidates = materialize(candidates.dropDuplicates(["id"]))
+    return search.merge(on_grid(seeds, candidates, block_rows, search.run_on_blocks, search.schema))
 
 
 class _CellJoin:
     """The two-shuffle search for when neither side is small."""
 
-    def __init__(self, candidates: DataFrame, search: _Search, limits: SearchLimits):
+    def __init__(
+        self, candidates: DataFrame, search: _Search, space: SpacePartition, task_rows: int
+    ):
         self.spark, self.search = candidates.sparkSession, search
-        stock = _Extent.of(candidates)
-        self.task_rows = min(limits.task_rows, 1 + limits.task_bytes * stock.rows // stock.size)
-        fair_share = stock.rows // (_PIECES_PER_CORE * core_count(self.spark))
-        cell_rows = min(self.task_rows, max(_SMALLEST_CELL, fair_share))
-        self.space = partition_space(candidates, stock.rows, stock.width, cell_rows)
+        self.space, self.task_rows = space, task_rows
         self.placed = self._place(candidates)
         self.supply = load_per_cell(self.placed)
         self.candidates = self._without_surplus_copies()

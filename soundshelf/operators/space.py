@@ -1,6 +1,7 @@
 """Partition vectors by where they lie, as range partitioning does for a single column."""
 
 import math
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +55,13 @@ class SpacePartition(NamedTuple):
         order = np.argsort(owners, kind="stable")
         return to_lists(owners[order], pa.array(cells[order]), rows.num_rows)
 
+    def visits_exceed(self, rows: pa.Table, radius: np.ndarray, reach: float, most: float) -> bool:
+        """Whether the rows would have more than ``most`` :meth:`cells_around` on average."""
+        points = _coordinates(rows[GROUP], rows["vector"], self.width)
+        visits = Cells(*self.cuts.value).around(points, radius, reach)
+        totals = accumulate(len(visitors) for _, visitors in visits)
+        return any(total > most * len(points) for total in totals)
+
 
 def partition_space(
     points: DataFrame, n_rows: int, width: int, cell_rows: int, fan_out: int = FAN_OUT

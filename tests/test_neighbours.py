@@ -1,4 +1,4 @@
-"""The nearest-neighbour join gives the brute-force answer on each of its three plans."""
+"""The nearest-neighbour join gives the brute-force answer on each of its plans."""
 
 import numpy as np
 import pytest
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from soundshelf.kernels.cells import Cells
 from soundshelf.kernels.search import Nearness, close_pairs
+from soundshelf.operators import grid, neighbours
 from soundshelf.operators.neighbour_tables import approximate_lists, build_lists, refresh_lists
 from soundshelf.operators.neighbours import SearchLimits, nearest_neighbours, ranked
+from soundshelf.operators.ranks import neighbour_ranks
 from soundshelf.operators.space import GROUP, partition_space
 from soundshelf.runtime import materialize, small_table
 from tests import brute_force
@@ -52,6 +54,35 @@ def test_every_plan_is_exact(spark, limits, n_seeds):
     assert lists.count() == n_seeds - 2
 
 
+@pytest.mark.parametrize("n_seeds", [1200, 1500])
+def test_the_grid_is_exact_over_several_stripes(spark, monkeypatch, n_seeds):
+    monkeypatch.setattr(grid, "STRIPE_BLOCKS", 4)
+    monkeypatch.setattr(neighbours, "_NARROW", 0)
+    monkeypatch.setattr(neighbours, "_cuts_prune", lambda *sides: False)
+    test_every_plan_is_exact(spark, CELL_BY_CELL, n_seeds)
+
+
+def test_wide_vectors_with_structure_are_still_searched_in_cells(spark, monkeypatch):
+    monkeypatch.delattr(neighbours, "on_grid")
+    vectors = np.random.default_rng(0).normal(size=(1200, 20)) * [1000, *[1] * 19]
+    rows = [(n, 1, vector) for n, vector in enumerate(vectors.tolist())]
+    points = small_table(spark, rows, POINTS)
+    lists = nearest_neighbours(points, points, limits=CELL_BY_CELL).where("id < 99")
+    assert_same_rows(pairs(lists), brute_force.neighbours(rows[:99], rows, 5))
+
+
+def test_ranks_are_counted_across_blocks_and_stripes(spark, monkeypatch):
+    monkeypatch.setattr(grid, "STRIPE_BLOCKS", 2)
+    rows = lumpy_points(2400)
+    known = {id_: (shelf, vector) for id_, shelf, vector in rows}
+    places = brute_force.neighbours(rows[::150], rows, len(rows))[::17]
+    asked = [(seed, *known[seed], other, known[other][1]) for seed, _, other, _ in places]
+    seed_side = "seed_id long, shelf int, seed_vector array<double>"
+    table = small_table(spark, asked, f"{seed_side}, target_id long, target_vector array<double>")
+    found = neighbour_ranks(table, small_table(spark, rows, POINTS), "shelf", block_rows=600)
+    assert_same_rows(found, [(seed, other, rank) for seed, rank, other, _ in places])
+
+
 def test_groups_may_differ_in_vector_length(spark):
     rng = np.random.default_rng(1)
     lengths = rng.choice([2, 5, 150], 900).tolist()

@@ -4,18 +4,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from soundshelf.operators import cosine
+from soundshelf.operators import cosine, neighbours
 from soundshelf.operators.neighbours import ranked
-from soundshelf.plans import similarity
+from soundshelf.plans import similarity, similarity_sql
 from soundshelf.plans.inputs_sql import COMPLETE, SAME_SHELF, nearest
 from soundshelf.runtime import small_table
 from soundshelf.sources.snapshots import SnapshotTable
 from tests import brute_force
 from tests.brute_force import Catalog
-from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.tables import read_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.tables import lookalike_exports, read_rows, song, update, write_tables
 
 
 def test_cosine_matrices_of_a_worked_example(spark):
@@ -56,6 +57,15 @@ def test_every_pair_of_each_block_is_delivered_on_request(spark, awkward_dir):
     assert_same_rows(pairs.drop("distance"), expected)
 
 
+def test_one_blocks_pairs_come_from_many_tasks(spark):
+    vectors = np.random.default_rng(0).normal(size=(60, 3))
+    points = small_table(spark, enumerate(vectors.tolist()), "id int, vector array<double>")
+    pairs = cosine.distance_matrices(cosine.consecutive_blocks(points), strip_pairs=300)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert_same_rows(pairs, [(1, *ids, gap) for ids, gap in np.ndenumerate(1 - units @ units.T)])
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_islands_agree_with_a_flood_fill(spark, input_dir):
     shelved = {row["id"]: row["cluster_shelf"] for row in Catalog.read(input_dir).rows}
     linked = {id_: set() for id_, shelf in shelved.items() if shelf is not None}
@@ -88,12 +98,46 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, input_dir):
     assert np.mean(reported <= np.array(fifth)[:, None] + 1e-9) >= 0.9
 
 
-def test_the_refreshed_table_equals_a_rebuild_and_stays_put(spark, awkward_dir, out):
-    assert not similarity.refresh_neighbours(spark, awkward_dir, output_dir=out).isEmpty()
-    assert similarity.refresh_neighbours(spark, awkward_dir, output_dir=out).isEmpty()
+def test_a_refresh_equals_a_rebuild_and_repeats_its_answer(spark, awkward_dir, out, stop_at):
+    stop_at(SnapshotTable, "publish", call=2, after=True)
+    with pytest.raises(RuntimeError, match="stopped"):
+        similarity.refresh_neighbours(spark, awkward_dir, output_dir=out)
+    for _ in range(2):
+        changed = similarity.refresh_neighbours(spark, awkward_dir, output_dir=out)
+        assert_matches_sql(changed, similarity_sql.REFRESH_NEIGHBOURS, awkward_dir)
     songs, updates = (read_rows(awkward_dir, name) for name in ("songs", "song_updates"))
     catalog = Catalog.of(brute_force.after_updates(songs, updates))
     points = [(id_, 0, vector) for id_, vector in zip(catalog.ids, catalog.raw)]
     (table,) = Path(out, "neighbour_lists").iterdir()
     stored = SnapshotTable(spark, str(table)).current()
     assert_same_rows(ranked(stored), brute_force.neighbours(points, points, 5))
+
+
+def test_a_refresh_follows_other_songs_and_a_shorter_feed(spark, tmp_path, out):
+    for input_dir in lookalike_exports(tmp_path / "in"):
+        write_tables(Path(input_dir), song_updates=[update(1, 0, {"id": "s1"}, withdrawn=True)])
+        changed = similarity.refresh_neighbours(spark, input_dir, output_dir=out)
+        assert_matches_sql(changed, similarity_sql.REFRESH_NEIGHBOURS, input_dir)
+    write_tables(Path(input_dir), song_updates=[])
+    assert similarity.refresh_neighbours(spark, input_dir, output_dir=out).isEmpty()
+
+
+def test_a_genre_may_be_named_like_a_song(spark, tmp_path):
+    songs = [song("rock", tempo=0), song("twin", tempo=0), song("fast", tempo=2)]
+    genres = [song("", genres="rock", tempo=0), song("", genres="jazz", tempo=3)]
+    input_dir = write_tables(tmp_path, songs=songs, genre_profiles=genres)
+    found = similarity.nearest_genre(spark, input_dir)
+    assert_same_rows(found, [("rock", "rock", 0.0), ("twin", "rock", 0.0), ("fast", "jazz", 0.5)])
+
+
+def test_many_wide_vectors_are_searched_in_blocks_not_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(neighbours, "_CellJoin")
+    vectors = np.random.default_rng(0).normal(size=(10_500, 64)).astype(np.float32).astype(float)
+    rows = [{"vec_id": n, "embedding": vector} for n, vector in enumerate(vectors.tolist())]
+    found = similarity.embedding_neighbours(spark, write_tables(tmp_path, embeddings=rows))
+    lengths, expected = np.square(vectors).sum(axis=1), []
+    for seed, vector in enumerate(vectors):
+        close = np.argpartition(lengths - 2 * (vectors @ vector), 6)[:6]
+        best = sorted(zip(np.linalg.norm(vectors[close] - vector, axis=1), close.tolist()))
+        expected += [(seed, rank, other, gap) for rank, (gap, other) in enumerate(best) if rank]
+    assert_same_rows(found, expected)
