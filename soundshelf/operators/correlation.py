@@ -1,48 +1,109 @@
 """Pearson correlations of many column pairs in one pass, each over the rows that have both."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from soundshelf.functions.numeric import finite
+from soundshelf.functions.vectors import feature_vector
+from soundshelf.kernels.arrays import in_chunks, to_matrix
 from soundshelf.operators.ordering import top_n
+from soundshelf.runtime import small_table
+
+_ROWS_AT_ONCE = 100_000
+_MOMENTS = (
+    "var1 string, var2 string, n bigint, products double, "
+    "mean1 double, squares1 double, low1 double, high1 double, "
+    "mean2 double, squares2 double, low2 double, high2 double"
+)
 
 
 def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
     """Per group and pair: ``var1``, ``var2``, ``n_rows`` with two finite values, ``correlation``.
 
-    The correlation is null if either side is constant over those rows. Each task keeps one set of
-    running moments per group and pair, and only those are shuffled.
+    The correlation is null if either side is constant over those rows. A few matrix products give
+    the moments of all pairs for a chunk of rows, and only those are shuffled.
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    places = ", ".join(f"({names.index(a)} AS i, {names.index(b)} AS j)" for a, b in pairs)
-    rows = df.select(*by, F.array(*map(finite, names)).alias("_values"))
+    places = np.array([[names.index(name) for name in pair] for pair in pairs]).T
+    labels = dict(zip(("var1", "var2"), map(list, zip(*pairs))))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _ROWS_AT_ONCE):
+            values = to_matrix(chunk["_values"])
+            for key, rows in _groups(chunk, by):
+                group = {name: pa.repeat(key[name], len(pairs)) for name in by}
+                yield pa.record_batch(group | labels | _moments(values[rows], *places))
+
+    rows = df.select(*by, feature_vector(names).alias("_values"))
+    schema = StructType([*rows.drop("_values").schema, *StructType.fromDDL(_MOMENTS)])
+    parts = rows.mapInArrow(summarize, schema)
+    if not by:
+        # Every pair appears, even for an empty table.
+        blank = small_table(df.sparkSession, pairs, "var1 string, var2 string")
+        parts = parts.unionByName(blank.withColumn("n", F.lit(0)), allowMissingColumns=True)
+
+    pair = Window.partitionBy(*by, "var1", "var2")
+    for mean in ("mean1", "mean2"):
+        overall = F.try_divide(F.sum(F.col("n") * F.col(mean)).over(pair), F.sum("n").over(pair))
+        parts = parts.withColumn(mean, F.col(mean) - overall)
+    totals = F.sum("n").alias("n_rows"), _pearson().alias("correlation")
+    return parts.groupBy(*by, "var1", "var2").agg(*totals)
+
+
+def _groups(chunk: pa.Table, by: Sequence[str]) -> Iterator[tuple]:
+    """Each group's key with the places of its rows."""
     if not by:
-        # One row without values makes every pair appear, even for an empty table.
-        rows = rows.union(df.sparkSession.range(0, 1, 1, 1).select(F.lit(None)))
-    rows = rows.select("*", F.inline(F.expr(f"array({places})")))
-
-    first, second = F.get("_values", "i"), F.get("_values", "j")
-    x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
-    return (
-        rows.groupBy(*by, "i", "j")
-        .agg(F.count(x).alias("n_rows"), _pearson(x, y).alias("correlation"))
-        .select(
-            *by,
-            F.get(F.lit(names), "i").alias("var1"),
-            F.get(F.lit(names), "j").alias("var2"),
-            "n_rows",
-            "correlation",
-        )
-    )
-
-
-def _pearson(x: Column, y: Column) -> Column:
-    # Spark's corr raises on a constant side, whose variance also need not come out as exactly 0.
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+        return iter([({}, slice(None))])
+    numbered = chunk.select(by).append_column("_row", pa.array(np.arange(len(chunk))))
+    groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
+    return ((key, key["_row_list"].values.to_numpy()) for key in groups.to_struct_array())
+
+
+def _moments(values: np.ndarray, first: np.ndarray, second: np.ndarray) -> dict[str, np.ndarray]:
+    """The moments of pairs of columns about their own means, over the rows that have both."""
+    present = np.isfinite(values)
+    mask = present.astype(float)
+    centres = np.sum(values, axis=0, where=present) / np.maximum(mask.sum(axis=0), 1)
+    centred = np.where(present, values - centres, 0)
+    counts, sums, squares = mask.T @ mask, centred.T @ mask, np.square(centred).T @ mask
+    offsets = sums / np.maximum(counts, 1)
+    products = centred.T @ centred - sums * offsets.T
+
+    # Rows without gaps serve every pair, so only the few others are looked at for each column.
+    whole = present.all(axis=1)
+    gappy, has = values[~whole], present[~whole]
+
+    def extremes(pick: np.ufunc, worst: float) -> np.ndarray:
+        rest = [pick.reduce(gappy, initial=worst, where=has & other[:, None]) for other in has.T]
+        return pick(pick.reduce(values[whole], initial=worst), rest).T
+
+    figures = {
+        "mean": centres[:, None] + offsets,
+        "squares": squares - sums * offsets,
+        "low": extremes(np.minimum, np.inf),
+        "high": extremes(np.maximum, -np.inf),
+    }
+    moments = {"n": counts[first, second].astype(np.int64), "products": products[first, second]}
+    for side, cells in ((1, (first, second)), (2, (second, first))):
+        moments |= {f"{name}{side}": matrix[cells] for name, matrix in figures.items()}
+    return moments
+
+
+def _pearson() -> Column:
+    """Combine moments whose means are taken from the overall ones."""
+
+    def total(own: str, a: int, b: int) -> Column:
+        return F.sum(F.expr(f"{own} + n * mean{a} * mean{b}"))
+
+    # The variance of a constant side need not come out as exactly 0.
+    varies = (F.min("low1") < F.max("high1")) & (F.min("low2") < F.max("high2"))
+    spread = F.sqrt(total("squares1", 1, 1) * total("squares2", 2, 2))
+    ratio = F.try_divide(total("products", 1, 2), spread)
     return F.when(varies, F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
 
 

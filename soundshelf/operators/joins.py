@@ -77,6 +77,27 @@ def join_figures(
     return skew_join(rows, figures, on, spread_by, how)
 
 
+def measured_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Like :func:`skew_join`, for a right side of text and numbers that is often small.
+
+    That side is computed once and measured. If it is small it is broadcast, and ``left`` is neither
+    counted nor shuffled.
+    """
+    texts = (name for name, data_type in right.dtypes if data_type == "string")
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
+    right, size = materialize_counted(right, sum(lengths, _BYTES_PER_KEY + 8 * len(right.columns)))
+    if size <= broadcast_bytes:
+        return left.join(F.broadcast(right), on, how)
+    return skew_join(left, right, on, spread_by, how)
+
+
 def matching_rows(
     rows: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

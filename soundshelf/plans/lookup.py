@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.operators.catalog import once_per_id, titles_by_initial
-from soundshelf.operators.joins import skew_join
+from soundshelf.operators.joins import matching_rows, measured_join
 from soundshelf.operators.model_selection import METRIC_SAMPLE
+from soundshelf.operators.recommend import requested_ids
 from soundshelf.operators.sampling import DEFAULT_SEED, sample_rows
 from soundshelf.runtime import materialize_counted
+from soundshelf.schema import require_columns
 from soundshelf.sources.tables import read_table, row_position
 
 
 def lookup_requested_songs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resolve every request by id to its song and shelf, showing which ids are unknown."""
     details = ("name", "artists", "popularity", "cluster_shelf")
-    songs = once_per_id(read_table(spark, input_dir, "songs"), *details)
+    songs = read_table(spark, input_dir, "songs")
+    require_columns(songs, ["id", *details], "songs")
     requests = read_table(spark, input_dir, "song_requests").select("request_id", "song_id")
+    asked = matching_rows(songs.select("id", *details), requested_ids(requests))
     by_id = requests.where(F.col("song_id").isNotNull()).distinct()
-    resolved = skew_join(
-        by_id, songs.withColumn("song_id", F.col("id")), "song_id", "request_id", "left"
+    resolved = measured_join(
+        by_id, asked.withColumn("song_id", F.col("id")), "song_id", "request_id", "left"
     )
     found = F.col("id").isNotNull().alias("found")
     return resolved.select("request_id", "song_id", found, *details)
@@ -40,7 +44,7 @@ def picked_songs(spark: SparkSession, input_dir: str) -> DataFrame:
     songs = songs.select("id", "name", "popularity", row_position(songs).alias("position"))
     for key in ("id", "name"):
         picked = picks.select(key).distinct().withColumn(f"by_{key}", F.lit(True))
-        songs = skew_join(songs, picked, key, spread_by="position", how="left")
+        songs = measured_join(songs, picked, key, spread_by="position", how="left")
     flags = ["by_id", "by_name"]
     mentioned = songs.where("by_id OR by_name").fillna(False, flags)
     return mentioned.select("id", "name", "popularity", *flags)

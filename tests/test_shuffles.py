@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from soundshelf.operators.components import connected_components
-from soundshelf.operators.joins import join_figures, matching_rows, skew_join
+from soundshelf.operators.joins import join_figures, matching_rows, measured_join, skew_join
 from soundshelf.operators.ordering import row_numbers, running_totals
 from soundshelf.operators.sampling import independent_samples, sample_rows
 from soundshelf.runtime import small_table
@@ -60,6 +60,15 @@ def test_figures_are_broadcast_only_if_few(lopsided, spark_settings, limit, broa
     assert_same_rows(joined, rows_of(left.join(right, "key")))
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(400, True), (300, False)])
+def test_a_side_is_broadcast_only_if_it_measures_small(lopsided, spark_settings, limit, broadcast):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    left, right = lopsided
+    joined = measured_join(left, right, "key", "id", "left", broadcast_bytes=limit)
+    assert ("Broadcast" in plan_of(joined)) == broadcast
+    assert_same_rows(joined, rows_of(left.join(right, "key", "left")))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
 def test_matching_rows_come_once_with_or_without_a_broadcast(spark, broadcast_bytes):
     songs = [("a", "Hit")] * 3 + [("b", "Hit"), ("c", ""), ("d", None), ("e", "hit")]

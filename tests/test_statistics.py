@@ -138,3 +138,13 @@ def test_exploration_delivers_each_report_as_its_own_job_would(spark, awkward_di
     assert len(reports) == 8
     for report in reports:
         assert_matches_sql(spark.read.parquet(str(report)), statement_of(report.name), awkward_dir)
+
+
+def test_correlations_of_far_off_values_with_gaps_combine_across_tasks(spark):
+    rng = np.random.default_rng(0)
+    values = np.sort(rng.normal(size=(3000, 1)), axis=0) + rng.normal(size=(3000, 2)) + [1e6, -3]
+    values[rng.random(values.shape) < 0.3] = np.nan
+    table = small_table(spark, values.tolist(), "a double, b double").repartitionByRange(7, "a")
+    both = values[np.isfinite(values).all(axis=1)]
+    expected = [("a", "b", len(both), np.corrcoef(both.T)[0, 1])]
+    assert_same_rows(correlate(table, [("a", "b")]), expected)
