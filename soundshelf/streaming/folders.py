@@ -1,48 +1,37 @@
-"""The stream that keeps the per-cluster song folders current.
+"""The stream that keeps the per-cluster song folders current."""
 
-A cluster's folder is divided by a hash of the id into buckets, ``id_bucket=<n>``, whose number
-follows the catalog's size. A batch rewrites only the buckets that a changed song leaves or enters.
-Their new content is staged and marked before any of them is replaced, so a batch that is repeated
-after a stop finishes the same replacement instead of reading half-replaced folders.
-"""
-
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from soundshelf.operators.catalog import once_per_id
-from soundshelf.operators.joins import join_figures
-from soundshelf.runtime import materialize, output_folder, small_table
+from soundshelf.runtime import output_folder
 from soundshelf.schema import label_column
-from soundshelf.sources import files
-from soundshelf.sources.snapshots import SnapshotTable
+from soundshelf.sources.live_folders import COMPACT_SHARE, LiveFolders
 from soundshelf.sources.tables import read_table
 from soundshelf.streaming.runner import for_each_batch, read_stream
 
-SONGS_PER_BUCKET = 10_000_000
-BUCKET = "id_bucket"
-
 
 def stream_cluster_folders(
     spark: SparkSession,
     input_dir: str,
     *,
     cluster_type: str = "shelf",
-    songs_per_bucket: int = SONGS_PER_BUCKET,
+    compact_share: float = COMPACT_SHARE,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the folders in ``clusters`` current from ``song_updates``, and return their songs.
 
-    The stream's state holds each song's last update, withdrawals included, so an older update that
-    arrives late changes nothing.
+    A batch appends only its own changes, and a cluster is rewritten once those add up to
+    ``compact_share`` of it. Read the folders with ``LiveFolders``. The stream's state holds each
+    song's last update, withdrawals included, so an older update that arrives late changes nothing.
     """
     label = label_column(cluster_type)
     output_dir = output_folder(spark, output_dir, "stream_cluster_folders")
     songs = read_table(spark, input_dir, "songs")
-    folders = _LiveFolders(songs, output_dir, label, songs_per_bucket)
+    exported = once_per_id(songs, *songs.columns).withColumn("update_id", F.lit(None).cast("long"))
+    folders = LiveFolders(spark, output_dir, label, exported.schema, compact_share)
+    folders.fill_once(exported)
 
     state = F.struct("changed_at", "update_id", "withdrawn", *songs.drop("id").columns)
     last_updates = (
@@ -53,67 +42,3 @@ def stream_cluster_folders(
     )
     for_each_batch(last_updates, folders.apply, output_dir, mode="update")
     return folders.read().select("id", label, "name", "popularity", "update_id")
-
-
-class _LiveFolders:
-    """Bucketed cluster folders, filled from ``songs`` when they are first used."""
-
-    def __init__(self, songs: DataFrame, output_dir: str, label: str, songs_per_bucket: int):
-        self.spark, self.place = songs.sparkSession, [label, BUCKET]
-        self.path, self.staging = f"{output_dir}/clusters", f"{output_dir}/staging"
-        self.schema = StructType(list(songs.schema)).add("update_id", "long").add(BUCKET, "integer")
-
-        def fill() -> DataFrame:
-            n_buckets = max(1, math.ceil(songs.count() / songs_per_bucket))
-            unchanged = once_per_id(songs, *songs.columns).withColumn("update_id", F.lit(None))
-            self._write(self._placed(unchanged, n_buckets), "static")
-            return small_table(self.spark, [(n_buckets,)], "n_buckets int")
-
-        layout = SnapshotTable(self.spark, f"{output_dir}/layout").current_or(fill)
-        self.n_buckets = layout.first().n_buckets
-
-    def read(self) -> DataFrame:
-        """The stored songs, each with the ``update_id`` that last set it."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-    def apply(self, last_updates: DataFrame, batch: int) -> None:
-        """Put each song of the batch into the state of its last update."""
-        staged = f"BATCH_{batch}"
-        last_updates = materialize(last_updates)
-        if not files.is_marked(self.spark, self.staging, staged):
-            self._new_content(last_updates).write.mode("overwrite").parquet(self.staging)
-            files.mark(self.spark, self.staging, staged)
-        self._replace(self.spark.read.parquet(self.staging))
-
-    def _new_content(self, last_updates: DataFrame) -> DataFrame:
-        """All rows of the buckets that change, with ``stays`` false for those that must go."""
-        entering = self._placed(last_updates.where(~F.col("withdrawn")), self.n_buckets)
-        changed = last_updates.select("id", F.lit(False).alias("stays"))
-        buckets = changed.select(_bucket(self.n_buckets)).distinct().collect()
-        stored = self.read().where(F.col(BUCKET).isin([bucket for (bucket,) in buckets]))
-        leaving = stored.join(changed, "id", "left_semi")
-        touched = leaving.select(*self.place).union(entering.select(*self.place)).distinct()
-        present = join_figures(stored, touched, self.place, spread_by="id")
-        flagged = present.join(changed, "id", "left")
-        return flagged.unionByName(entering, allowMissingColumns=True).fillna(True, ["stays"])
-
-    def _replace(self, content: DataFrame) -> None:
-        self._write(content.where("stays").select(*self.schema.names), "dynamic")
-        # Spark replaces only the folders it has rows for, so emptied ones are written by name.
-        emptied = content.groupBy(*self.place).agg(F.bool_or("stays").alias("used")).where("!used")
-        nothing = content.drop("stays", *self.place).limit(0)
-        for row in emptied.collect():
-            folder = "/".join(f"{name}={row[name]:d}" for name in self.place)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-
-    def _placed(self, songs: DataFrame, n_buckets: int) -> DataFrame:
-        bucketed = songs.withColumn(BUCKET, _bucket(n_buckets)).dropna(subset=self.place)
-        return bucketed.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
-    def _write(self, songs: DataFrame, overwrite_mode: str) -> None:
-        writer = songs.hint("rebalance", *self.place).write.partitionBy(*self.place)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
-
-
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_buckets)).cast("int")
