@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from soundshelf.functions.numeric import all_finite
 from soundshelf.kernels.search import Nearness
 from soundshelf.operators.catalog import as_points, complete_rows
-from soundshelf.operators.joins import matching_rows, skew_join
+from soundshelf.operators.clusters import MAX_CLUSTERS
+from soundshelf.operators.joins import matching_rows, measured_join, skew_join
 from soundshelf.operators.neighbours import nearest_neighbours
-from soundshelf.runtime import materialize
+from soundshelf.runtime import collect_bounded, materialize
 from soundshelf.schema import COMPARISONS, MODEL_FEATURES
+from soundshelf.sources.cluster_folders import ClusterFiles, ClusterFolders
 
 TOP_N = 5
 # Standardized distances carry the rounding of means and deviations, so their ties are taken here.
@@ -28,12 +30,23 @@ def requested_names(requests: DataFrame) -> DataFrame:
     return requests.select(F.col("song_name").alias("name")).dropna().distinct()
 
 
+def labels_of(songs: DataFrame, label: str) -> list[int]:
+    """The rising labels that the songs have."""
+    distinct = songs.select(label).dropna().distinct()
+    return sorted(value for (value,) in collect_bounded(distinct, MAX_CLUSTERS, "clusters"))
+
+
 def in_cluster(
     seeds: DataFrame, songs: DataFrame, label: str, top_n: int = TOP_N, show: Sequence[str] = ()
 ) -> DataFrame:
-    """Each seed's nearest songs of its own cluster, on unscaled features, with columns ``show``."""
-    candidates = as_points(songs, label, *show)
-    points = candidates if seeds is songs else as_points(seeds, label, *show)
+    """Each seed's nearest songs of its own cluster, on unscaled features, with columns ``show``.
+
+    Only the seeds' clusters are read from ``songs``: their labels become a filter on its scan.
+    """
+    points = candidates = as_points(seeds, label, *show)
+    if seeds is not songs:
+        wanted = songs.where(F.col(label).isin(labels_of(seeds, label)))
+        candidates = as_points(wanted, label, *show)
     return nearest_neighbours(points, candidates, Nearness(top_n), within=label)
 
 
@@ -70,8 +83,38 @@ def by_id(
         .when(F.col(label).isNull(), "no_cluster")
         .otherwise("ok")
     )
+    return lists, _statuses(ids, asked, status)
+
+
+def from_stored_clusters(
+    ids: DataFrame,
+    songs: DataFrame,
+    store: ClusterFolders | ClusterFiles,
+    top_n: int = TOP_N,
+    show: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`by_id`, but ``songs`` only tells each seed's cluster and features.
+
+    Candidates are read from the stored folders of those clusters alone. A seed whose cluster has no
+    folder, or that has no cluster, gets the status ``no_cluster_file``.
+    """
+    label = store.label
+    asked = matching_rows(songs.select(complete_rows(songs, label, *show).columns), ids)
+    is_stored = F.coalesce(F.col(label).isin(store.labels()), F.lit(False))
+    seeds = asked.where(is_stored & all_finite(MODEL_FEATURES))
+    labels = labels_of(seeds, label)
+    candidates = complete_rows(store.read(labels), label, *show) if labels else seeds
+    status = (
+        F.when(~is_stored, "no_cluster_file")
+        .when(~all_finite(MODEL_FEATURES), "incomplete")
+        .otherwise("ok")
+    )
+    return in_cluster(seeds, candidates, label, top_n, show), _statuses(ids, asked, status)
+
+
+def _statuses(ids: DataFrame, asked: DataFrame, status: Column) -> DataFrame:
     known = asked.select("id", status.alias("status"))
-    return lists, ids.join(known, "id", "left").fillna("unknown", ["status"])
+    return ids.join(known, "id", "left").fillna("unknown", ["status"])
 
 
 def selections(requests: DataFrame) -> DataFrame:
@@ -110,20 +153,27 @@ def comparison_titles(chosen: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def plotted_songs(titles: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each song that bears one of the :func:`comparison_titles`, once, with all plotted columns."""
-    columns = dict.fromkeys(column for pair in COMPARISONS.values() for column in pair)
-    return matching_rows(songs.select("name", "id", *columns), titles.select("name"))
-
+def plotted_points(titles: DataFrame, songs: DataFrame) -> DataFrame:
+    """``comparison``, ``name``, ``id``, ``x`` and ``y`` of the songs of :func:`comparison_titles`.
 
-def comparison_points(titles: DataFrame, songs: DataFrame) -> DataFrame:
-    """One point, ``x`` and ``y``, for each of the :func:`plotted_songs` in each of its plots."""
+    A song has one row for each comparison it is shown in, however many plots that covers.
+    """
 
     def axis(place: int) -> Column:
         comparison = F.col("comparison")
         cases = (F.when(comparison == key, F.col(pair[place])) for key, pair in COMPARISONS.items())
         return F.coalesce(*cases)
 
-    return skew_join(songs, titles, "name", spread_by="id").select(
-        "song_name", "comparison", "category", "id", "name", axis(0).alias("x"), axis(1).alias("y")
+    columns = dict.fromkeys(column for pair in COMPARISONS.values() for column in pair)
+    shown = materialize(titles.select("name", "comparison").distinct())
+    bearers = matching_rows(songs.select("name", "id", *columns), shown.select("name"))
+    return measured_join(bearers, shown, "name", spread_by="id").select(
+        "comparison", "name", "id", axis(0).alias("x"), axis(1).alias("y")
+    )
+
+
+def comparison_points(titles: DataFrame, points: DataFrame) -> DataFrame:
+    """Each of the :func:`plotted_points` once for every selection whose plot shows it."""
+    return skew_join(points, titles, ["comparison", "name"], spread_by="id").select(
+        "song_name", "comparison", "category", "id", "name", "x", "y"
     )

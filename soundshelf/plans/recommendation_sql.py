@@ -2,10 +2,13 @@
 
 from soundshelf.plans.inputs_sql import (
     COMPLETE,
+    IS_COMPLETE,
     IS_REQUESTED,
     SAME_SHELF,
+    SONG_COLUMNS,
     STANDARDIZED,
     each,
+    euclidean,
     nearest,
     relevant,
 )
@@ -16,6 +19,40 @@ WITH {COMPLETE}, seeds AS (SELECT * FROM complete WHERE {IS_REQUESTED})
 SELECT seed_id, rank, id, name, artists, distance
 FROM {nearest("seeds", among=SAME_SHELF)} JOIN complete USING (id)"""
 
+RECOMMEND_FROM_CLUSTER_FILES = f"""
+SELECT song_id AS seed_id, status, coalesce(rank, 0) AS rank, id, nullif(name, 'NA') AS name,
+    nullif(artists, 'NA') AS artists, distance
+FROM (
+    SELECT DISTINCT song_id, CASE
+        WHEN id IS NULL THEN 'unknown' WHEN cluster_shelf IS NULL THEN 'no_cluster_file'
+        WHEN NOT {IS_COMPLETE} THEN 'incomplete' ELSE 'ok' END AS status
+    FROM song_requests LEFT JOIN songs ON id = song_id WHERE song_id IS NOT NULL)
+LEFT JOIN ({RECOMMEND_IN_CLUSTER}) found ON found.seed_id = song_id"""
+
+REPLAY_REQUEST_HISTORY = f"""
+WITH asked AS (
+    SELECT DISTINCT request_id, song_id, requested_at FROM song_requests WHERE song_id IS NOT NULL),
+states AS MATERIALIZED (
+    SELECT *, {IS_COMPLETE} AS complete, lead(changed_at, 1, 'infinity')
+        OVER (PARTITION BY id ORDER BY changed_at, update_id) AS until
+    FROM (
+        SELECT {SONG_COLUMNS}, changed_at, update_id, withdrawn FROM song_updates
+        UNION SELECT {SONG_COLUMNS}, '-infinity'::TIMESTAMP, 0, false FROM songs)
+    QUALIFY NOT withdrawn),
+seeds AS MATERIALIZED (
+    FROM asked LEFT JOIN states
+    ON id = song_id AND changed_at <= requested_at AND requested_at < until),
+answers AS (
+    SELECT request_id, min_by(c.id, ({euclidean()}, c.id), 5) AS ids
+    FROM seeds s JOIN states c ON {SAME_SHELF} AND s.id <> c.id AND s.complete AND c.complete
+        AND c.changed_at <= requested_at AND requested_at < c.until
+    GROUP BY request_id)
+SELECT request_id, song_id, CASE
+    WHEN id IS NULL THEN 'unknown' WHEN NOT complete THEN 'incomplete'
+    WHEN cluster_shelf IS NULL THEN 'no_cluster' ELSE 'ok' END AS status,
+    coalesce(ids, []) AS recommended
+FROM seeds LEFT JOIN answers USING (request_id)"""
+
 _BY_NAME = f"""{COMPLETE},
 seeds AS (SELECT * FROM complete WHERE name IN (SELECT song_name FROM song_requests)),
 by_name AS MATERIALIZED (
