@@ -11,16 +11,17 @@ from soundshelf.functions.numeric import within_band
 from soundshelf.functions.vectors import feature_vector
 from soundshelf.kernels.search import Nearness
 from soundshelf.operators import precision, recommend
-from soundshelf.operators.catalog import as_points, once_per_id
-from soundshelf.operators.joins import join_figures, skew_join
+from soundshelf.operators.catalog import as_points, complete_rows, once_per_id
+from soundshelf.operators.joins import join_figures, matching_rows, skew_join
 from soundshelf.operators.neighbours import nearest_neighbours, ranked
 from soundshelf.operators.precision import BAND_PERCENT
+from soundshelf.operators.ranks import neighbour_ranks
 from soundshelf.operators.recommend import TIE_DECIMALS, TOP_N
 from soundshelf.operators.sampling import DEFAULT_SEED, sample_rows
 from soundshelf.operators.standardize import Standardizer
 from soundshelf.plans.inputs import model_songs, requested_songs
-from soundshelf.runtime import concurrently, materialize, output_folder
-from soundshelf.schema import MODEL_FEATURES, label_column
+from soundshelf.runtime import concurrently, materialize, materialize_counted, output_folder
+from soundshelf.schema import DISPLAY_COLUMNS, MODEL_FEATURES, label_column, require_columns
 from soundshelf.sources.tables import read_table, write_table
 
 
@@ -41,10 +42,12 @@ def evaluate_random_song(
     """
     label = label_column(cluster_type)
     details = ("name", "artists", "popularity")
-    songs = model_songs(spark, input_dir, label, *details)
-    shared = songs.groupBy(label).count().where("count > 1").select(label)
-    eligible = join_figures(songs, shared, label, spread_by="id")
-    drawn = materialize(sample_rows(eligible, n_seeds, seed))
+    songs = complete_rows(read_table(spark, input_dir, "songs"), label, *details)
+    members = songs.select("id", label)
+    shared = members.groupBy(label).agg((F.min("id") < F.max("id")).alias("shared")).where("shared")
+    eligible = members.where(F.col(label).isin(recommend.labels_of(shared, label)))
+    ids, count = materialize_counted(eligible.select("id").distinct())
+    drawn = matching_rows(songs, sample_rows(ids, n_seeds, seed, count))
     output_dir = output_folder(spark, output_dir, "evaluate_random_song")
     write_table(drawn.select("id", *details), output_dir, "drawn_songs")
 
@@ -56,12 +59,73 @@ def evaluate_random_song(
     return rows.select("seed_id", "seed_popularity", "rank", "id", *details, "precision_at_k")
 
 
+def evaluate_random_seeds(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    cluster_type: str = "shelf",
+    top_n: int = TOP_N,
+    percent: float = BAND_PERCENT,
+) -> DataFrame:
+    """Recommend from its cluster for every song that a draw could pick, and score each list."""
+    label = label_column(cluster_type)
+    needed = [*DISPLAY_COLUMNS, label, *MODEL_FEATURES]
+    require_columns(read_table(spark, input_dir, "songs"), needed, "songs")
+    songs = model_songs(spark, input_dir, label)
+    return recommend.in_cluster(songs, songs, label, top_n, show=["popularity"]).select(
+        F.col("id").alias("seed_id"),
+        label,
+        F.col("popularity").alias("seed_popularity"),
+        F.col("neighbours.id").alias("recommended"),
+        precision.neighbour_precision(percent).alias("precision_at_k"),
+    )
+
+
+def evaluate_against_picks(
+    spark: SparkSession, input_dir: str, *, cluster_type: str = "shelf", top_n: int = TOP_N
+) -> DataFrame:
+    """Test the in-cluster recommender against people's own lists in ``pick_lists``.
+
+    A list's targets are the complete songs that it picks besides its input song. They are counted
+    in all, within the input's cluster, and within its first ``top_n`` neighbours there.
+    ``best_rank`` is the best place of any of them among all the cluster's songs.
+    """
+    label = label_column(cluster_type)
+    points = as_points(model_songs(spark, input_dir, label), label)
+    seeds = points.dropna(subset=[label]).toDF("seed_id", label, "seed_vector")
+    others = F.array_except(F.array_compact("picks.id"), F.array("input_song_id"))
+    lists = _pick_lists(spark, input_dir).select("list_id", "input_song_id", others)
+    lists = materialize(lists.toDF("list_id", "seed_id", "picked"))
+    lists = materialize(skew_join(lists, seeds, "seed_id", spread_by="list_id"))
+
+    picks = lists.withColumn("target_id", F.explode("picked")).drop("picked")
+    known = points.toDF("target_id", "target_label", "target_vector")
+    targets = materialize(skew_join(picks, known, "target_id", spread_by="list_id"))
+    pairs = targets.where(F.col("target_label") == F.col(label)).drop("list_id").distinct()
+    ranks = neighbour_ranks(materialize(pairs), points, label)
+    counts = (
+        skew_join(targets, ranks, ["seed_id", "target_id"], "list_id", "left")
+        .groupBy("list_id")
+        .agg(
+            F.count("*").alias("n_targets"),
+            F.count("rank").alias("n_in_cluster"),
+            F.count_if(F.col("rank") <= top_n).alias("n_hits"),
+            F.min("rank").alias("best_rank"),
+        )
+        .withColumn("recall_at_k", F.col("n_hits") / F.col("n_targets"))
+    )
+    scored = lists.select("list_id").join(counts, "list_id", "left")
+    return scored.fillna(0, ["n_targets", "n_in_cluster", "n_hits"])
+
+
 def precision_at_k(
     spark: SparkSession, input_dir: str, *, percent: float = BAND_PERCENT
 ) -> DataFrame:
     """Score every list of ``pick_lists`` by the popularity of the songs whose ids it picks."""
     songs = once_per_id(read_table(spark, input_dir, "songs"), "popularity")
-    return precision.score_by_id(_pick_lists(spark, input_dir), songs, percent)
+    ids_only = F.transform("picks", lambda pick: F.struct(pick["id"].alias("id"))).alias("picks")
+    lists = _pick_lists(spark, input_dir).select("list_id", "input_song_id", ids_only)
+    return precision.score_by_id(materialize(lists), songs, percent)
 
 
 def precision_at_k_by_name(

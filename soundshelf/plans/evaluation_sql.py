@@ -32,6 +32,33 @@ SELECT seed_id, s.popularity AS seed_popularity, rank, c.id, c.name, c.artists,
     avg(({_IS_RELEVANT})::INT) OVER () AS precision_at_k
 FROM {_with_recommended("drawn", nearest("drawn", among=SAME_SHELF))}"""
 
+EVALUATE_RANDOM_SEEDS = f"""
+WITH {_SHELVED}
+SELECT s.id AS seed_id, s.cluster_shelf, s.popularity AS seed_popularity,
+    coalesce(list(c.id ORDER BY rank) FILTER (c.id IS NOT NULL), []) AS recommended,
+    coalesce(avg(({_IS_RELEVANT})::INT), 0) AS precision_at_k
+FROM {_with_recommended("shelved", nearest("shelved", among=SAME_SHELF))}
+GROUP BY s.id, s.cluster_shelf, s.popularity"""
+
+EVALUATE_AGAINST_PICKS = f"""
+WITH {_SHELVED},
+lists AS (
+    SELECT DISTINCT list_id, input_song_id AS seed_id, picks FROM pick_lists
+    WHERE input_song_id IN (SELECT id FROM shelved)),
+targets AS (
+    SELECT DISTINCT list_id, seed_id, pick.id FROM (SELECT *, unnest(picks) AS pick FROM lists)
+    WHERE pick.id <> seed_id AND pick.id IN (SELECT id FROM complete)),
+ranks AS (
+    SELECT s.id AS seed_id, c.id,
+        row_number() OVER (PARTITION BY s.id ORDER BY {euclidean()}, c.id) AS rank
+    FROM shelved s JOIN shelved c ON {SAME_SHELF} AND s.id <> c.id
+    WHERE s.id IN (SELECT seed_id FROM targets))
+SELECT list_id, count(id) AS n_targets, count(rank) AS n_in_cluster,
+    count(*) FILTER (rank <= 5) AS n_hits, min(rank) AS best_rank,
+    n_hits / nullif(n_targets, 0) AS recall_at_k
+FROM lists LEFT JOIN targets USING (list_id, seed_id) LEFT JOIN ranks USING (seed_id, id)
+GROUP BY list_id"""
+
 
 def _matches(key: str) -> str:
     """Per list, counts over the songs whose ``key`` equals that of some pick."""

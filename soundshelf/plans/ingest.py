@@ -1,12 +1,23 @@
 """Jobs that check and load the CSV files in ``song_files``."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.functions import csv_text
+from soundshelf.functions.numeric import all_finite
+from soundshelf.operators import recommend
+from soundshelf.operators.catalog import as_points
+from soundshelf.operators.clusters import cluster_shapes
+from soundshelf.operators.joins import join_figures, matching_rows
+from soundshelf.operators.kmeans import nearest_centre
+from soundshelf.operators.ordering import top_n_per_group
+from soundshelf.operators.pca import PrincipalComponents
+from soundshelf.plans.inputs import model_songs
 from soundshelf.runtime import concurrently, materialize, output_folder
-from soundshelf.schema import DISPLAY_COLUMNS, MODEL_FEATURES
+from soundshelf.schema import DISPLAY_COLUMNS, MODEL_FEATURES, SONG_TYPES, label_column
 from soundshelf.sources import deliveries
+from soundshelf.sources.cluster_folders import ClusterFolders
 from soundshelf.sources.tables import read_table, write_table
 
 
@@ -27,6 +38,52 @@ def load_song_files(
     return songs
 
 
+def onboard_delivered_songs(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    cluster_type: str = "shelf",
+    top_n: int = recommend.TOP_N,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """File the new songs of delivered files under their nearest cluster, and recommend for them.
+
+    A song is new if the catalog lacks its id; its last complete record counts. The nearest cluster
+    is found on the catalog's principal components, and the recommendations come from the songs that
+    it already had. Replaces ``quarantine``, and ``clusters`` with the old and the new songs.
+    """
+    label = label_column(cluster_type)
+    output_dir = output_folder(spark, output_dir, "onboard_delivered_songs")
+    songs, delivered = (read_table(spark, input_dir, name) for name in ("songs", "song_files"))
+    catalog = model_songs(spark, input_dir, *songs.columns, label)
+    model = PrincipalComponents.fit(catalog, MODEL_FEATURES)
+    shapes = cluster_shapes(as_points(catalog, label, vector=model.scores()), label, model.n_kept())
+    if not shapes:
+        raise ValueError(f"no complete song has a {label}, so there is nowhere to file new ones")
+    labels, _, centres, _ = zip(*shapes)
+
+    checked = materialize(deliveries.check_records(delivered))
+    write_table(deliveries.quarantined(checked), output_dir, "quarantine")
+    nearest = nearest_centre(model.scores(), np.array(centres), labels).label
+    arrivals = materialize(_new_songs(checked, delivered, songs).withColumn(label, nearest))
+    everyone = catalog.unionByName(arrivals.drop("file_id"), allowMissingColumns=True)
+    ClusterFolders(spark, output_dir, cluster_type).write(everyone)
+    lists = recommend.in_cluster(arrivals, catalog, label, top_n)
+    answers = lists.select("id", F.col("neighbours.id").alias("recommended"))
+    return arrivals.select("id", "file_id", label).join(answers, "id")
+
+
+def _new_songs(checked: DataFrame, delivered: DataFrame, songs: DataFrame) -> DataFrame:
+    """For each id that ``songs`` lacks, its last complete record with that record's ``file_id``."""
+    records = deliveries.accepted(checked, "record_number").where(all_finite(MODEL_FEATURES))
+    known = matching_rows(songs.select("id"), records.select("id"))
+    times = delivered.select("file_id", "received_at")
+    dated = join_figures(records, times, "file_id", spread_by="record_number")
+    latest_first = [F.desc(name) for name in ("received_at", "file_id", "record_number")]
+    last = top_n_per_group(dated, ["id"], latest_first, 1)
+    return last.join(known, "id", "left_anti").select("file_id", *SONG_TYPES)
+
+
 def rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count why delivered files and records are rejected, to show what senders should fix first.
 

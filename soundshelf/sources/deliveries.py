@@ -83,9 +83,10 @@ def check_records(deliveries: DataFrame, types: Mapping[str, str] = SONG_TYPES)
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The typed songs, each with its ``file_id``."""
-    return checked.where("record_number > 0 AND reason IS NULL").select("file_id", "song.*")
+def accepted(checked: DataFrame, *columns: str) -> DataFrame:
+    """The typed songs, each with its ``file_id`` and ``columns``."""
+    sound = checked.where("record_number > 0 AND reason IS NULL")
+    return sound.select("file_id", *columns, "song.*")
 
 
 def quarantined(checked: DataFrame) -> DataFrame:

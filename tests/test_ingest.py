@@ -4,6 +4,8 @@ import csv
 import io
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from soundshelf.functions import csv_text
@@ -11,7 +13,9 @@ from soundshelf.plans import ingest
 from soundshelf.runtime import materialize, small_table
 from soundshelf.schema import DISPLAY_COLUMNS, MODEL_FEATURES, SONG_TYPES
 from soundshelf.sources import deliveries
+from soundshelf.sources.cluster_folders import ClusterFolders
 from tests import brute_force
+from tests.brute_force import Catalog
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import AWKWARD_TEXTS, read_rows, write_tables
 
@@ -124,3 +128,37 @@ def test_any_text_survives_quoting_and_splitting(spark):
     parsed = F.transform(csv_text.records(F.col("body")), csv_text.fields)
     found = as_files(spark, *bodies).select("file_id", parsed)
     assert sorted(rows_of(found)) == list(enumerate(tables))
+
+
+def test_new_songs_join_their_nearest_cluster_once(spark, medium_dir, out):
+    songs, latest = read_rows(medium_dir, "songs"), []
+    files = read_rows(medium_dir, "song_files")
+    for file in sorted(files, key=lambda file: (file["received_at"], file["file_id"])):
+        header, records = brute_force.parse_csv(file["body"])
+        typed = (brute_force.typed_song(header, r) for r in records if {*SONG_TYPES} <= {*header})
+        latest += [dict(zip(SONG_TYPES, row), file_id=file["file_id"]) for row in typed if row]
+    known = {row["id"] for row in songs}
+    catalog, new = Catalog.of(songs), Catalog.of([r for r in latest if r["id"] not in known])
+    scores, names = catalog.scores(), np.unique(catalog.shelves[catalog.shelves > 0])
+    centres = np.array([scores[catalog.shelves == name].mean(axis=0) for name in names])
+    shelves = names[brute_force.distances(catalog.scores(new.raw), centres).argmin(axis=1)].tolist()
+    points, expected = list(zip(catalog.ids, catalog.shelves.tolist(), catalog.raw)), []
+    for row, shelf, raw in zip(new.rows, shelves, new.raw):
+        found = brute_force.neighbours([(row["id"], shelf, raw)], points, 5)
+        expected.append((row["id"], row["file_id"], shelf, [entry[2] for entry in found]))
+
+    for _ in range(2):
+        placed = ingest.onboard_delivered_songs(spark, medium_dir, output_dir=out)
+    assert_same_rows(placed, expected)
+    stored = ClusterFolders(spark, out, "shelf").read()
+    filed = [point[:2] for point in points if point[1]] + list(zip(new.ids, shelves))
+    assert stored.columns == list(songs[0])
+    assert_same_rows(stored.select("id", "cluster_shelf"), filed)
+    assert not spark.read.parquet(f"{out}/quarantine").select("file_id", "reason").isEmpty()
+
+
+def test_onboarding_needs_a_cluster_to_file_under(spark, small_dir, tmp_path):
+    unshelved = [dict(row, cluster_shelf=None) for row in read_rows(small_dir, "songs")]
+    input_dir = write_tables(tmp_path, songs=unshelved, song_files=[])
+    with pytest.raises(ValueError, match="no complete song has a cluster_shelf"):
+        ingest.onboard_delivered_songs(spark, input_dir)

@@ -1,12 +1,18 @@
 """Recommending and scoring, on a catalog small enough to check by eye."""
 
+import shutil
+from functools import partial
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 
-from soundshelf.operators.recommend import comparison_points
-from soundshelf.plans import evaluation, recommendation, recommendation_sql
+from soundshelf.operators import recommend
+from soundshelf.plans import evaluation, recommendation, recommendation_sql, storage
 from soundshelf.sources.tables import read_table
+from tests.brute_force import Catalog
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
-from tests.tables import pick_list, request, song, write_tables
+from tests.tables import SCHEMAS, pick_list, request, song, write_tables
 
 # Made-up songs that differ only in length: id, name, shelf, length, popularity.
 SONGS = [
@@ -26,11 +32,12 @@ SONGS = [
 @pytest.fixture(scope="module")
 def tiny_dir(tmp_path_factory):
     columns = ("name", "cluster_shelf", "duration_ms", "popularity")
+    sound = {"valence": 0.25, "energy": 0.75}
     asked = [{"song_id": id_} for id_ in ("a", "a", "g", "h", "i", "A")]
     asked += [{"song_name": name, "comparison": "Valence vs Energy"} for name in ("Alpha", "None")]
     return write_tables(
         tmp_path_factory.mktemp("tiny"),
-        songs=[song(id_, **dict(zip(columns, values))) for id_, *values in SONGS],
+        songs=[song(id_, **sound, **dict(zip(columns, values))) for id_, *values in SONGS],
         song_requests=[request(n, **values) for n, values in enumerate(asked)],
         pick_lists=[
             pick_list(1, "a", [("b", "Beta"), ("b", None), ("c", None), ("d", None)]),
@@ -51,7 +58,11 @@ def test_recommendations_stay_in_the_cluster_and_misses_are_reported(spark, tiny
 
 
 @pytest.mark.parametrize(
-    "job", [recommendation.recommend_in_cluster, evaluation.evaluate_random_song]
+    "job",
+    [
+        *(recommendation.recommend_in_cluster, recommendation.recommend_from_cluster_files),
+        *(evaluation.evaluate_random_song, evaluation.evaluate_random_seeds),
+    ],
 )
 def test_absent_columns_are_named(spark, tiny_dir, tmp_path, job):
     songs = read_table(spark, tiny_dir, "songs").drop("artists", "tempo")
@@ -60,11 +71,61 @@ def test_absent_columns_are_named(spark, tiny_dir, tmp_path, job):
         job(spark, str(tmp_path))
 
 
-def test_few_requests_are_answered_straight_from_a_pruned_scan(spark, medium_dir):
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        (recommendation.recommend_in_cluster, "In(cluster_shelf, [2,5])"),
+        (evaluation.evaluate_random_song, "EqualTo(cluster_shelf,"),
+    ],
+)
+def test_few_seeds_are_answered_from_a_scan_of_their_clusters(spark, medium_dir, job, pushed):
+    on_shelf = {row["cluster_shelf"]: row["id"] for row in Catalog.read(medium_dir).rows}
+    options = {"song_ids": [on_shelf[2], on_shelf[5]]} if "In(" in pushed else {}
+    scans, search = [], recommend.nearest_neighbours
+
+    def recording(seeds, candidates, *args, **kwargs):
+        scans.append(plan_of(candidates))
+        return search(seeds, candidates, *args, **kwargs)
+
+    with patch.object(recommend, "nearest_neighbours", recording):
+        assert not job(spark, medium_dir, **options).isEmpty()
+    (scan,) = scans
+    assert pushed in scan.partition("PushedFilters")[2].splitlines()[0]
+    assert "Exchange" not in scan and "year" not in scan
+
+
+def test_a_batch_of_requests_does_not_shuffle_the_catalog(spark, medium_dir):
     plan = plan_of(recommendation.recommend_in_cluster(spark, medium_dir))
-    below_search = plan[plan.index("MapInArrow") : plan.index("Scan parquet")]
-    assert "Exchange" not in below_search
-    assert "PushedFilters: [IsNotNull(cluster_shelf)]" in plan and "year" not in plan
+    assert "Exchange" not in plan[plan.index("MapInArrow") : plan.index("Scan parquet")]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_requests_are_answered_from_their_own_folders_alone(spark, tiny_dir, out, file_format):
+    storage.write_cluster_folders(spark, tiny_dir, file_format=file_format, output_dir=out)
+    for path in Path(out, "clusters", "cluster_shelf=1").glob("part-*"):
+        path.write_text("made-up damage, which must not be read")
+    options = {"song_ids": ["g"], "clusters_dir": out, "file_format": file_format}
+    found = recommendation.recommend_in_cluster(spark, tiny_dir, **options)
+    assert_same_rows(found.select("seed_id", "rank", "id"), [("g", 1, "f"), ("g", 2, "e")])
+
+
+def test_cluster_files_answer_later_and_a_lost_folder_is_reported(spark, tmp_path, out):
+    shelves = {"007": 1, "7": 1, "NA": 1, "alone": 2, "lost": 3}
+    songs = [song(id_, name="", cluster_shelf=shelf) for id_, shelf in shelves.items()]
+    input_dir = write_tables(tmp_path / "in", songs=songs, song_requests=[])
+    assert recommendation.recommend_from_cluster_files(spark, input_dir, output_dir=out).isEmpty()
+    lost = Path(out, "cluster_files", "cluster=3")
+    assert next(lost.glob("part-*")).read_text().startswith(",".join(SCHEMAS["songs"]) + "\n")
+    shutil.rmtree(lost)
+
+    requests = [request(n, song_id=id_) for n, id_ in enumerate(["7", "alone", "lost", "07"])]
+    later = write_tables(tmp_path / "later", song_requests=requests)
+    job = partial(recommendation.recommend_from_cluster_files, answer_only=True, output_dir=out)
+    expected = [("7", "ok", 1, "007", ""), ("7", "ok", 2, "NA", ""), ("alone", "ok", 0, None, None)]
+    expected += [("lost", "no_cluster_file", 0, None, None), ("07", "unknown", 0, None, None)]
+    assert_same_rows(job(spark, later).drop("artists", "distance"), expected)
+    with pytest.raises(ValueError, match="cluster_kmeans"):
+        job(spark, later, cluster_type="kmeans")
 
 
 def test_each_song_with_a_requested_title_is_its_own_seed(spark, tiny_dir):
@@ -79,16 +140,16 @@ def test_both_precision_measures(spark, tiny_dir):
     assert_same_rows(evaluation.precision_at_k_by_name(spark, tiny_dir), by_name)
 
 
-def stored_points(spark, out):
-    titles = spark.read.parquet(f"{out}/comparison_titles")
-    return comparison_points(titles, spark.read.parquet(f"{out}/plotted_songs"))
-
-
 def test_a_selection_is_answered_in_full(spark, tiny_dir, out):
     scores = recommendation.answer_song_selections(spark, tiny_dir, top_n=1, output_dir=out)
     assert rows_of(scores) == [("a", "Alpha", ["b"], 2, 1, 0.5)]
-    points = stored_points(spark, out).select("category", "id")
-    assert_same_rows(points, [("Selected Song", "a"), ("Recommended", "b"), ("Recommended", "e")])
+    plot = "Valence vs Energy"
+    titles = [("Alpha", plot, "Selected Song", "Alpha"), ("Alpha", plot, "Recommended", "Beta")]
+    assert_same_rows(spark.read.parquet(f"{out}/comparison_titles"), titles)
+    shown = [("Alpha", "a"), ("Beta", "b"), ("Beta", "e")]
+    points = spark.read.parquet(f"{out}/comparison_points")
+    assert points.columns == ["comparison", "name", "id", "x", "y"]
+    assert_same_rows(points, [(plot, *point, 0.25, 0.75) for point in shown])
     assert rows_of(spark.read.parquet(f"{out}/unanswered_names")) == [("None", "N/A")]
     letters = spark.read.parquet(f"{out}/letter_lists")
     assert_same_rows(letters.where("letter = 'A'"), [("A", "a", "Alpha"), ("A", "j", "Alone")])
@@ -98,7 +159,10 @@ def test_selection_tables_equal_their_own_jobs(spark, awkward_dir, out):
     recommendation.answer_song_selections(spark, awkward_dir, output_dir=out)
     recommendations = spark.read.parquet(f"{out}/recommendations")
     assert_matches_sql(recommendations, recommendation_sql.RECOMMEND_BY_NAME, awkward_dir)
-    assert_matches_sql(stored_points(spark, out), recommendation_sql.COMPARISON_SET, awkward_dir)
+    titles, points = (spark.read.parquet(f"{out}/comparison_{n}") for n in ("titles", "points"))
+    plots = titles.join(points, ["comparison", "name"])
+    plots = plots.select("song_name", "comparison", "category", "id", "name", "x", "y")
+    assert_matches_sql(plots, recommendation_sql.COMPARISON_SET, awkward_dir)
 
 
 def test_a_single_point_is_no_comparison(spark, tmp_path):
