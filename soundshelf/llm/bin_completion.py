@@ -9,12 +9,11 @@ few depths to supply more. Items are known only by their size, so equal ones nev
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, islice, repeat
 
 import numpy as np
 
-SPARE_STEPS = 2_000
-FILLINGS_PER_WASTE = 256
+SPARE_STEPS = 10_000
 
 
 @dataclass
@@ -44,22 +43,23 @@ def pack_items(
 def fewest_bins(counts: np.ndarray, spare_steps: int = SPARE_STEPS) -> list[list[int]]:
     """Bins, as lists of sizes, for ``counts[size]`` items of each size up to the capacity.
 
-    All items are always packed, in no more bins than best fit needs. The search takes at most
-    ``spare_steps`` steps more than there are bins, and stops sooner if no better packing is left.
+    All items are always packed, in no more bins than best fit needs. A step is opening a bin or
+    examining a filling. The search takes at most ``spare_steps`` more than one descent needs, and
+    stops sooner if no better packing is left.
     """
     counts, capacity = counts.copy(), len(counts) - 1
     best, branch = best_fit(counts), []
-    steps, next_completion = len(best) + spare_steps, len(best) // 2
+    steps, next_completion = repeat(True, 2 * len(best) + spare_steps), len(best) // 2
 
     def fillings() -> Iterator[list[int]]:
         room = (len(best) - 1 - len(branch)) * capacity
-        return undominated_bins(counts, room - int(counts @ np.arange(capacity + 1)))
+        return undominated_bins(counts, room - int(counts @ np.arange(capacity + 1)), steps)
 
     def close_bin(level: _Level) -> None:
         np.subtract.at(counts, level.contents, 1)
         branch.append(level)
 
-    for _ in range(steps):
+    while True:
         still_needed = lower_bound(counts)
         bound = len(branch) + still_needed
         if bound < len(best) and still_needed <= next_completion:
@@ -77,8 +77,7 @@ def fewest_bins(counts: np.ndarray, spare_steps: int = SPARE_STEPS) -> list[list
                     close_bin(_Level(level.bound, contents, untried))
                     break
         else:
-            break
-    return best
+            return best
 
 
 def best_fit(counts: np.ndarray) -> list[list[int]]:
@@ -111,13 +110,17 @@ def lower_bound(counts: np.ndarray) -> int:
     return -(-int(counts @ sizes + waste) // capacity)
 
 
-def undominated_bins(counts: np.ndarray, most_waste: int) -> Iterator[list[int]]:
+def undominated_bins(
+    counts: np.ndarray, most_waste: int, steps: Iterator[bool] = repeat(True)
+) -> Iterator[list[int]]:
     """The bins around the largest item that waste at most ``most_waste``, the fullest first.
 
     A filling is dominated if some of its items, or none, could be swapped for one item left out
-    that is at least as large and still fits. Some best packing uses no such filling. Of each amount
-    of waste, the first ``FILLINGS_PER_WASTE`` fillings are examined, those of large items first.
+    that is at least as large and still fits. Some best packing uses no such filling. Among equally
+    full ones, those of large items come first. The listing ends early if ``steps`` runs out.
     """
+    if not next(steps, False):
+        return
     stock = counts.tolist()
     largest = int(np.flatnonzero(counts)[-1])
     stock[largest] -= 1
@@ -130,8 +133,9 @@ def undominated_bins(counts: np.ndarray, most_waste: int) -> Iterator[list[int]]
     in_stock = sum(1 << size for size in sizes)
     # A filling smaller than the largest item that fits is dominated by that item.
     for waste in range(min(most_waste, room - max(sizes, default=0)) + 1):
-        fillings = _subsets(room - waste, len(sizes), sizes, stock, reachable)
-        for filling in islice(fillings, FILLINGS_PER_WASTE):
+        for filling in _subsets(room - waste, len(sizes), sizes, stock, reachable):
+            if not next(steps, False):
+                return
             used_up = sum(1 << size for size, n in Counter(filling).items() if n == stock[size])
             if not _replacements(filling, waste) & (in_stock ^ used_up):
                 yield [largest, *filling]
