@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,9 @@ REMEMBERED_WORDS = 1_500_000
 _TEXT_AT_ONCE = 8 * 2**20
 _BYTES_PER_CALL = 2**18
 _WORDS_PER_INPUT = 128
-_SEPARATOR = "￿"
+_SEPARATOR = "\uffff"
+_MARKS = "!\"#$%&()*+,-./:;?"
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 # The next-to-last UTF-8 bytes of non-ASCII white space, and of the marker that stands for a space.
 _NEAR_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2])
@@ -64,16 +67,20 @@ class TokenizerSpec:
         definition: The tokenizer, in the library's JSON format.
         cuts: Whether text may be cut between each two byte values, or None if that is unknown.
         threads: The least number of threads that a task encodes with.
+        by_letter: Whether the steps before the model treat a run of letters as one word, and
+            respell each letter alone.
     """
 
     definition: str
     cuts: np.ndarray | None
     threads: int = 1
+    by_letter: bool = False
 
     @classmethod
     def from_file(cls, path: str) -> "TokenizerSpec":
         definition = Path(path).read_text(encoding="utf-8")
-        return cls(definition, _known_cuts(json.loads(definition)))
+        cuts = _known_cuts(json.loads(definition))
+        return cls(definition, cuts, by_letter=cuts is not None)
 
 
 class Encoder:
@@ -88,6 +95,7 @@ class Encoder:
         self._plain.no_truncation()
         self._plain.no_padding()
         self._separated = _with_separator(self._plain)
+        self._spellings = _letter_spellings(self._plain) if spec.by_letter else {}
         self._cuts, self._most_words = spec.cuts, most_words
         self._words = self._ids = pa.array([], pa.binary())
 
@@ -116,12 +124,23 @@ class Encoder:
             # The words met first are mostly the frequent ones.
             kept = slice(self._most_words // 2)
             self._words, self._ids = self._words[kept], self._ids[kept]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        known, coded = len(self._words), words.dictionary_encode()
+        numbered = pa.concat_arrays([self._words, coded.dictionary]).dictionary_encode()
         new = numbered.dictionary[known:].cast(pa.string())
-        encoded = [self._together(new[part]) for part in slices_by_size(new, _BYTES_PER_CALL)]
+        encoded = [self._new_words(new[part]) for part in slices_by_size(new, _BYTES_PER_CALL)]
         self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(numbered.indices[known:])
+        return self._ids.take(numbered.indices[known:]).take(coded.indices)
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """Encode words. Those of plain letters go straight to the model, at a third of the cost."""
+        if not self._spellings:
+            return self._together(words)
+        is_plain = pc.match_substring_regex(words, f"^ ?[{_PLAIN_LETTERS}]+$")
+        spelled = (word.translate(self._spellings) for word in words.filter(is_plain).to_pylist())
+        ids = [[token.id for token in found] for found in map(self._plain.model.tokenize, spelled)]
+        others = self._together(words.filter(pc.invert(is_plain)))
+        encoded = pa.concat_arrays([others, Ragged.from_lists(ids, ID).to_binary()])
+        return encoded.take(pc.sort_indices(pc.sort_indices(is_plain)))
 
     def _together(self, words: pa.Array) -> pa.Array:
         """Encode many words per input, parted by a token of their own, to save on calls."""
@@ -180,6 +199,18 @@ def _library_ids(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     return Ragged.from_lists([encoding.ids for encoding in encodings], ID)
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the model make of each plain letter, and of a space before a word."""
+
+    def spelled(text: str) -> str:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        ((word, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+        return word
+
+    spellings = {letter: spelled(letter) for letter in _PLAIN_LETTERS}
+    return str.maketrans(spellings | {" ": spelled(" a").removesuffix("a")})
+
+
 def _with_separator(plain: Tokenizer) -> Tokenizer:
     """A tokenizer that shares the model of ``plain``, and treats text between separators apart."""
     separated = Tokenizer(plain.model)
@@ -201,7 +232,7 @@ def _known_cuts(config: dict) -> np.ndarray | None:
 
     def is_plain(token: dict) -> bool:
         reaches_out = any(token[key] for key in ("single_word", "lstrip", "rstrip"))
-        return not reaches_out and not any(c.isspace() or c in ".," for c in token["content"])
+        return not reaches_out and not any(c.isspace() or c in _MARKS for c in token["content"])
 
     match steps(config["pre_tokenizer"], "pretokenizers"):
         case [only]:
@@ -219,5 +250,5 @@ def _known_cuts(config: dict) -> np.ndarray | None:
         return None
     codes = np.arange(256)
     cuts = (codes[:, None] > 0x20) & is_space(codes)
-    cuts[ord("a") : ord("z") + 1, list(b".,")] = True
+    cuts[np.ix_(list(ascii_letters.encode()), list(_MARKS.encode()))] = True
     return cuts
