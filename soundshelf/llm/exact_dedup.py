@@ -18,8 +18,9 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from soundshelf.kernels.arrays import in_chunks, positions_by_value
@@ -57,9 +58,10 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     row counts and appears as often as it occurs, with the same verdict. Other columns are ignored.
     """
     records = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    digest = F.arrow_udf(_digests, "binary")("text").alias("digest")
     groups = _merge_copies(records, table_bytes).where("copies > 1")
-    verdicts = groups.select(_digest(), F.col("doc_id").alias("survivor"), "copies")
-    members = materialize(records.select("doc_id", _digest()))
+    verdicts = groups.select("digest", F.col("doc_id").alias("survivor"), "copies")
+    members = materialize(records.select("doc_id", digest))
     keep_id = F.coalesce("survivor", "doc_id")
     return skew_join(members, verdicts, "digest", spread_by="doc_id", how="left").select(
         "doc_id",
@@ -150,7 +152,7 @@ def content_hashes(content: pa.Array, seed: int) -> np.ndarray:
 
 
 def _merge_copies(records: DataFrame, table_bytes: int) -> DataFrame:
-    """The record that stays of each text, with the number of ``copies`` that it stands for."""
+    """The record that stays of each text, with its ``digest`` and the ``copies`` it stands for."""
     spark = records.sparkSession
     spill_dir = output_folder(spark, None, "spill")
     tasks = task_count(spark, input_bytes(records) or 0, _INPUT_BYTES_PER_TASK)
@@ -162,12 +164,13 @@ def _merge_copies(records: DataFrame, table_bytes: int) -> DataFrame:
             yield from merged.append_column("route", pa.array(routes)).to_batches()
 
     def merge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return grace_merge(batches, spill_dir, table_bytes)
+        for merged in grace_merge(batches, spill_dir, table_bytes):
+            yield merged.append_column("digest", _digests(merged["text"]))
 
     counted = records.withColumn("copies", F.lit(1).cast("long"))
-    routed = counted.mapInArrow(merge_nearby, counted.select("*").schema.add("route", "long"))
+    routed = counted.mapInArrow(merge_nearby, StructType([*counted.schema]).add("route", "long"))
     buckets = routed.repartition(max(tasks, shuffle_tasks(spark)), "route").drop("route")
-    return buckets.mapInArrow(merge_bucket, counted.schema)
+    return buckets.mapInArrow(merge_bucket, StructType([*counted.schema]).add("digest", "binary"))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -179,9 +182,5 @@ def _content(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     return one_array(pc.ascii_lower(texts).fill_null(""))
 
 
-def _digest() -> Column:
-    @F.arrow_udf("binary")
-    def digest(texts: pa.Array) -> pa.Array:
-        return sha256_digests(Ragged.from_binary(_content(texts)))
-
-    return digest("text").alias("digest")
+def _digests(texts: pa.Array) -> pa.Array:
+    return sha256_digests(Ragged.from_binary(_content(texts)))
