@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from types import NoneType
 from typing import get_args, get_origin
 
-from soundshelf.jobs import JOBS
+from soundshelf.jobs import JOBS, Jobs
 from soundshelf.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="soundshelf", description="Run a catalog job on Spark.")
+    parser = argparse.ArgumentParser(prog="soundshelf", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -37,13 +37,13 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"type": next((arg for arg in get_args(kind) if arg is not NoneType), kind)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or show the first rows of it."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, input_dir, result_dir = (options.pop(key) for key in ("job", "input_dir", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("soundshelf").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"soundshelf {name}"), input_dir, **options)
+    result = jobs[name](build_session(f"soundshelf {name}"), input_dir, **options)
     if result_dir is None:
         result.show(truncate=40)
     else:
