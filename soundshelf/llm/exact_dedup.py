@@ -3,8 +3,7 @@
 Records are partitioned by a hash of their content, first by Spark's shuffle. A bucket that is still
 too large for memory is partitioned into spill files with another hash, and so on. A bucket that
 fits goes through an open-addressing table, where records merge only if all their content is equal.
-The same table merges copies before the shuffle, so a text sends one record per chunk of input
-however many copies it has.
+The same table merges copies before the shuffle, so a much-copied text sends one record per task.
 
 Texts are equal if they are identical after lower-casing A-Z, and a null text is empty. Of equal
 texts, the row with the largest ``doc_id`` stays. A null id is smaller than any other.
@@ -72,6 +71,19 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     )
 
 
+def merge_in_passing(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.Table]:
+    """Merge what can be merged without spilling. The most copied texts are held back to the end."""
+    held = []
+    for chunk in _chunks(batches, table_bytes):
+        merged = merge_equal(pa.concat_tables([*held, chunk])).sort_by([("copies", "descending")])
+        n_held = np.count_nonzero(merged["copies"].to_numpy() > 1)
+        while n_held > 1 and merged[:n_held].nbytes > table_bytes // 4:
+            n_held //= 2
+        held = [merged.take(np.arange(n_held))]
+        yield merged[n_held:]
+    yield from held
+
+
 def grace_merge(
     batches: Iterable[pa.RecordBatch], spill_dir: str, table_bytes: int, level: int = 0
 ) -> Iterator[pa.RecordBatch]:
@@ -158,8 +170,7 @@ def _merge_copies(records: DataFrame, table_bytes: int) -> DataFrame:
     tasks = task_count(spark, input_bytes(records) or 0, _INPUT_BYTES_PER_TASK)
 
     def merge_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, table_bytes):
-            merged = merge_equal(chunk)
+        for merged in merge_in_passing(batches, table_bytes):
             routes = content_hashes(_content(merged["text"]), seed=0).view(np.int64)
             yield from merged.append_column("route", pa.array(routes)).to_batches()
 

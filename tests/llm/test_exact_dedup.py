@@ -56,6 +56,12 @@ def test_buckets_are_split_until_they_fit_and_their_files_are_removed(tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_much_copied_text_leaves_a_task_as_one_record():
+    texts = ["hot" if n % 3 == 0 else f"text {n}" for n in range(3000)]
+    passed = rows_of(pa.concat_tables(exact_dedup.merge_in_passing(records(texts), 4000)))
+    assert len(passed) == 2001 and (2997, "hot", 1000) in passed
+
+
 def test_copies_of_a_text_larger_than_the_table_need_no_spill(tmp_path):
     merged = grace_merge(records(["x" * 5000] * 200), str(tmp_path / "unused"), table_bytes=1000)
     assert rows_of(pa.Table.from_batches(merged)) == [(199, "x" * 5000, 200)]
