@@ -24,11 +24,6 @@ PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 2
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The corpus, spread over all cores if it is only a few files."""
-    return on_all_cores(read_table(spark, input_dir, "documents"))
-
-
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = on_all_cores(read_table(spark, input_dir, "pages"))
@@ -41,19 +36,19 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Encode every document with a SentencePiece model, and verify and decode its ids."""
     model_file = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(documents(spark, input_dir), model_file, verify=True)
+    encoded = encode_pieces(_documents(spark, input_dir), model_file, verify=True)
     return encoded.select("doc_id", *_id_digests(), "parity", "round_trip", "ids")
 
 
 def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every document which of the documents with the same text stays."""
-    groups = copy_groups(documents(spark, input_dir))
+    groups = copy_groups(_documents(spark, input_dir))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Co-train a quality classifier on the corpus and its labels, and score every document."""
-    docs = documents(spark, input_dir)
+    docs = _documents(spark, input_dir)
     model = QualityModel.fit(docs, read_table(spark, input_dir, "labels"))
     scored = docs.select("doc_id", model.scores(docs).alias("scores")).select("doc_id", "scores.*")
     return scored.withColumn("kept", F.col("score") >= THRESHOLD)
@@ -69,19 +64,19 @@ def token_file_index(
     """Write the corpus as binary token files, and list its documents as they read back."""
     folder = output_folder(spark, output_dir, "token_files")
     tokenizer_file = tokenizer_path(FILE_TOKENIZER, tokenizer_dir)
-    write_token_files(tokenize(documents(spark, input_dir), tokenizer_file, FILE_END_ID), folder)
+    write_token_files(tokenize(_documents(spark, input_dir), tokenizer_file, FILE_END_ID), folder)
     return read_token_files(spark, folder).select("doc_id", "start", *_id_digests())
 
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document with an interpolated n-gram model, learned from nine tenths of them."""
     train = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    return InterpolatedModel.fit(documents(spark, input_dir), train).scores()
+    return InterpolatedModel.fit(_documents(spark, input_dir), train).scores()
 
 
 def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs, and keep the first of each group."""
-    return NearDuplicates(shingle_words=2).components(documents(spark, input_dir))
+    return NearDuplicates(shingle_words=2).components(_documents(spark, input_dir))
 
 
 def packed_pieces(
@@ -89,7 +84,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Plan how all documents fill training sequences of 1,024 tokens."""
     tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(documents(spark, input_dir), tokenizer_file, PACKING_END_ID)
+    pieces = cut_into_pieces(_documents(spark, input_dir), tokenizer_file, PACKING_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -103,7 +98,7 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
         names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(names, ",")
 
-    found = documents(spark, input_dir).select("doc_id", personal_spans("text").alias("found"))
+    found = _documents(spark, input_dir).select("doc_id", personal_spans("text").alias("found"))
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
@@ -112,6 +107,11 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The corpus, spread over all cores if it is only a few files."""
+    return on_all_cores(read_table(spark, input_dir, "documents"))
+
+
 def _id_digests() -> tuple[Column, Column]:
     n_tokens = (F.octet_length("ids") / ID.itemsize).cast("long")
     return n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
