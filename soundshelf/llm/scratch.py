@@ -1,9 +1,11 @@
 """Intermediate tables and files in the folder that all executors share."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from soundshelf.runtime import output_folder
 
@@ -12,13 +14,35 @@ _PARQUET = {
     "parquet.block.size": 16 * 2**20,
     "parquet.enable.dictionary": False,
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a new table. Unlike a checkpoint, it is compressed and prunable."""
+    return _written(df, output_folder(df.sparkSession, None, name))
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the new table is removed again on leaving the block."""
     path = output_folder(df.sparkSession, None, name)
-    df.write.options(**_PARQUET).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = _written(df, path)
+    try:
+        yield table
+    finally:
+        store, folder = open_store(path)
+        store.delete_dir(folder)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files as it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
@@ -26,3 +50,8 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:") or "://" not in location:
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", location)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.options(**_PARQUET).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

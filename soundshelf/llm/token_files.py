@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import in_chunks
-from soundshelf.llm.scratch import open_store, stored
+from soundshelf.llm.scratch import open_store, stored_meanwhile
 from soundshelf.llm.texts import Ragged, offsets_of, places_within, slices_by_size, slices_by_weight
 from soundshelf.llm.tokenizing import ID
 from soundshelf.operators.ordering import running_totals
@@ -52,8 +52,12 @@ def write_token_files(tokens: DataFrame, output_dir: str, shard_bytes: int = SHA
     an id come first, and rows with the same id are ordered by their content. Null ids count as
     none. An empty table gives an empty manifest. Other columns are ignored.
     """
+    with stored_meanwhile(tokens.select(F.col("doc_id").cast("long"), "ids"), "tokens") as stored:
+        _write_ranked(stored, output_dir, shard_bytes)
+
+
+def _write_ranked(tokens: DataFrame, output_dir: str, shard_bytes: int) -> None:
     spark = tokens.sparkSession
-    tokens = stored(tokens.select(F.col("doc_id").cast("long"), "ids"), "tokens")
     counts = _id_counts(tokens)
     ranked = np.array([token for token, _ in counts], np.int64)
     rank_of = np.zeros(ranked.max(initial=0) + 1, ID)
