@@ -7,6 +7,7 @@ result is stored as Parquet and read again, so a lost executor costs no earlier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundshelf.cli import main
 from soundshelf.llm.exact_dedup import drop_exact_copies
 from soundshelf.llm.near_dedup import NearDuplicates
 from soundshelf.llm.packing import cut_into_pieces, pack_pieces
@@ -78,3 +79,7 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
