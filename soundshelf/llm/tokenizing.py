@@ -97,7 +97,7 @@ class Encoder:
         self._separated = _with_separator(self._plain)
         self._spellings = _letter_spellings(self._plain) if spec.by_letter else {}
         self._cuts, self._most_words = spec.cuts, most_words
-        self._words = self._ids = pa.array([], pa.binary())
+        self._words = self._ids = pa.chunked_array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, without special tokens added. A null text has none."""
@@ -124,12 +124,18 @@ class Encoder:
             # The words met first are mostly the frequent ones.
             kept = slice(self._most_words // 2)
             self._words, self._ids = self._words[kept], self._ids[kept]
-        known, coded = len(self._words), words.dictionary_encode()
-        numbered = pa.concat_arrays([self._words, coded.dictionary]).dictionary_encode()
-        new = numbered.dictionary[known:].cast(pa.string())
-        encoded = [self._new_words(new[part]) for part in slices_by_size(new, _BYTES_PER_CALL)]
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(numbered.indices[known:]).take(coded.indices)
+        coded = words.dictionary_encode()
+        # The known words probe a table of the present ones, which is much the smaller of the two.
+        places = pc.index_in(self._words, coded.dictionary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
+        new = coded.dictionary.take(unknown)
+        parts = (new[part].cast(pa.string()) for part in slices_by_size(new, _BYTES_PER_CALL))
+        encoded = pa.concat_arrays([new[:0], *map(self._new_words, parts)])
+        ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, encoded])
+        self._words = pa.chunked_array([*self._words.chunks, new])
+        self._ids = pa.chunked_array([*self._ids.chunks, encoded])
+        return ids.take(np.argsort(np.concatenate([known, unknown]))).take(coded.indices)
 
     def _new_words(self, words: pa.Array) -> pa.Array:
         """Encode words. Those of plain letters go straight to the model, at a third of the cost."""
