@@ -1,6 +1,6 @@
 """The corpus-wide count of every n-gram of every document, without a row per token.
 
-Documents are gathered into *blocks* of a few million tokens. A block counts its own n-grams, and
+Documents are gathered into *blocks* of about a million tokens. A block counts its own n-grams, and
 sends each distinct one once to the *shard* that owns its 64-bit key. The shard adds up what all
 blocks sent, and replies with the totals in the order they were asked for. So a frequent n-gram
 costs one entry per block, no count is pruned, and no table of counts is ever broadcast. Keys and
@@ -18,10 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import in_chunks
+from soundshelf.llm.scratch import freeing_shuffles
 from soundshelf.llm.texts import (
     GOLDEN,
     mix,
@@ -35,6 +36,7 @@ from soundshelf.runtime import materialize_counted, shuffle_tasks, task_count
 
 BLOCK_BYTES = 8 * 2**20
 KEYS_PER_SHARD = 3_000_000
+_TOKENS_PER_TASK = 30_000_000
 _TOKENS_AT_ONCE = 2**17
 _END = 0
 
@@ -91,7 +93,8 @@ class NgramCounts:
         requests = _requests(blocks, order, shards).repartitionById(shards, "shard")
         schema = "block long, role int, shard int, total binary, retained binary, n_words long"
         replies = requests.mapInArrow(_reply, schema)
-        replies, n_words = materialize_counted(replies, F.col("n_words"))
+        with freeing_shuffles(spark):
+            replies, n_words = materialize_counted(replies, F.col("n_words"))
         return cls(order, blocks, replies, sizes, n_words)
 
     @property
@@ -129,10 +132,15 @@ class NgramCounts:
             parts = (part for block in blocks.to_struct_array() for part in counted(block, replies))
             return pa.concat_tables(map(step, parts))
 
-        chosen = F.col("role").isin([int(role) for role in roles])
-        blocks = self.blocks.where(chosen).groupBy("block")
-        replies = self.replies.where(chosen).select("block", "role", "shard", column)
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply, schema)
+        spark, n_tokens_read = self.blocks.sparkSession, self.sizes[roles, 1].sum()
+        tasks = max(shuffle_tasks(spark), task_count(spark, n_tokens_read, _TOKENS_PER_TASK))
+
+        def by_block(rows: DataFrame) -> GroupedData:
+            chosen = rows.where(F.col("role").isin([int(role) for role in roles]))
+            return chosen.repartition(tasks, "block").groupBy("block")
+
+        replies = by_block(self.replies.select("block", "role", "shard", column))
+        return by_block(self.blocks).cogroup(replies).applyInArrow(apply, schema)
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
