@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from soundshelf.llm.ngram_counts import BLOCK_BYTES, Counted, NgramCounts, Role
 
-ORDER = 2
+ORDER = 3
 MAX_ORDER = 4
 BUCKETS = 64
 DELETED_ONE_IN = 10
@@ -45,8 +45,7 @@ class InterpolatedModel:
         training document every token is the one unknown word, and all scores are 0.
 
         Args:
-            order: The longest n-grams. Each order beyond the first adds up to six bytes a token to
-                the shuffle.
+            order: The longest n-grams. Each order costs a shuffle of up to seven bytes a token.
         """
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}")

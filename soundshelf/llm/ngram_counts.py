@@ -4,7 +4,8 @@ Documents are gathered into *blocks* of about a million tokens. A block counts i
 sends each distinct one once to the *shard* that owns its 64-bit key. The shard adds up what all
 blocks sent, and replies with the totals in the order they were asked for. So a frequent n-gram
 costs one entry per block, no count is pruned, and no table of counts is ever broadcast. Keys and
-counts travel as compressed arrays.
+counts travel as compressed arrays, one length of n-gram after another, so that only one such
+shuffle is on disk at a time.
 
 A document's tokens are its words and then one end token.
 """
@@ -12,7 +13,8 @@ A document's tokens are its words and then one end token.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from itertools import pairwise
+from functools import reduce
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +37,7 @@ from soundshelf.llm.texts import (
 from soundshelf.runtime import materialize_counted, shuffle_tasks, task_count
 
 BLOCK_BYTES = 8 * 2**20
-KEYS_PER_SHARD = 3_000_000
+TOKENS_PER_SHARD = 1_500_000
 _TOKENS_PER_TASK = 30_000_000
 _TOKENS_AT_ONCE = 2**17
 _END = 0
@@ -89,13 +91,9 @@ class NgramCounts:
         totals = blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens"))
         for role, *figures in totals.collect():
             sizes[role] = figures
-        shards = max(shuffle_tasks(spark), task_count(spark, order * n_tokens, KEYS_PER_SHARD))
-        requests = _requests(blocks, order, shards).repartitionById(shards, "shard")
-        schema = "block long, role int, shard int, total binary, retained binary, n_words long"
-        replies = requests.mapInArrow(_reply, schema)
-        with freeing_shuffles(spark):
-            replies, n_words = materialize_counted(replies, F.col("n_words"))
-        return cls(order, blocks, replies, sizes, n_words)
+        shards = max(shuffle_tasks(spark), task_count(spark, n_tokens, TOKENS_PER_SHARD))
+        replies, n_distinct = zip(*(_exchange(blocks, n, shards) for n in range(1, order + 1)))
+        return cls(order, blocks, reduce(DataFrame.union, replies), sizes, n_distinct[0])
 
     @property
     def n_training_tokens(self) -> int:
@@ -115,13 +113,15 @@ class NgramCounts:
         order, (n_docs, n_tokens) = self.order, trained_on
 
         def counted(block: pa.StructScalar, replies: pa.Table) -> Iterator[Counted]:
-            role = block["role"].as_py()
-            answers = replies.filter(pc.equal(replies["role"], role)).sort_by("shard")[column]
-            totals = np.concatenate([_unpack(answer) for answer in answers]).astype(float)
-            _, places, offsets = _ngram_keys(block, order)
+            role, offsets = block["role"].as_py(), _offsets(block)
+            answers = replies.filter(pc.field("role") == role).sort_by("shard")
+            totals = np.empty((order, offsets[-1]))
+            for n, keys in zip(range(1, order + 1), _ngram_keys(block)):
+                parts = map(_unpack, answers.filter(pc.field("n") == n)[column])
+                totals[n - 1] = np.concatenate(list(parts))[_sorted_places(keys)]
             for part in slices_by_weight(np.diff(offsets), _TOKENS_AT_ONCE):
                 bounds = offsets[part.start : part.stop + 1]
-                counts = totals[places[:, bounds[0] : bounds[-1]]]
+                counts = totals[:, bounds[0] : bounds[-1]]
                 contexts = np.roll(counts, (1, 1), axis=(0, 1))
                 contexts[:, bounds[:-1] - bounds[0]] = n_docs
                 contexts[0] = n_tokens
@@ -139,7 +139,7 @@ class NgramCounts:
             chosen = rows.where(F.col("role").isin([int(role) for role in roles]))
             return chosen.repartition(tasks, "block").groupBy("block")
 
-        replies = by_block(self.replies.select("block", "role", "shard", column))
+        replies = by_block(self.replies.select("block", "role", "n", "shard", column))
         return by_block(self.blocks).cogroup(replies).applyInArrow(apply, schema)
 
 
@@ -173,34 +173,43 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _ngram_keys(block: pa.StructScalar, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's sorted distinct keys, each token's places among them, and its documents' offsets.
+def _offsets(block: pa.StructScalar) -> np.ndarray:
+    return offsets_of(_unpack(block["sizes"]).view(np.int64))
 
-    The key of a single token is odd, and that of a longer n-gram even.
-    """
-    offsets = offsets_of(_unpack(block["sizes"]).view(np.int64))
-    tokens = _unpack(block["vocabulary"])[_unpack(block["codes"]).view(np.int64)]
-    keys = np.empty((order, len(tokens)), np.uint64)
-    keys[0] = tokens | 1
-    for n in range(1, order):
-        context = np.roll(keys[n - 1], 1)
-        context[offsets[:-1]] = 2 * n
-        keys[n] = mix(context * GOLDEN + tokens) >> 1 << 1
-    coded = pa.array(keys.ravel()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    by_key = np.argsort(distinct)
-    ranks = np.empty(len(distinct), np.int32)
-    ranks[by_key] = np.arange(len(distinct))
-    return distinct[by_key], ranks[coded.indices.to_numpy()].reshape(order, -1), offsets
-
-
-def _requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """For each block and shard, the gaps between the block's sorted keys and its own counts."""
+
+def _ngram_keys(block: pa.StructScalar) -> Iterator[np.ndarray]:
+    """For n = 1, 2 and so on, the key of the n-gram that ends in each token of a block."""
+    starts = _offsets(block)[:-1]
+    keys = tokens = _unpack(block["vocabulary"])[_unpack(block["codes"]).view(np.int64)]
+    for padding in count(1):
+        yield keys
+        context = np.roll(keys, 1)
+        context[starts] = padding
+        keys = mix(context * GOLDEN + tokens)
+
+
+def _sorted_places(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the sorted distinct ones, which is the order they are asked for in."""
+    return np.unique(keys, return_inverse=True)[1]
+
+
+def _exchange(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
+    """The stored replies on all n-grams of one length, and how many distinct ones training has."""
+    requests = _requests(blocks, n, shards).repartitionById(shards, "shard")
+    schema = "block long, role int, shard int, total binary, retained binary, n_distinct long"
+    replies = requests.mapInArrow(_reply, schema).withColumn("n", F.lit(n))
+    with freeing_shuffles(blocks.sparkSession):
+        return materialize_counted(replies, F.col("n_distinct"))
+
+
+def _requests(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """For each block and shard, the gaps between the block's sorted keys, and its own counts."""
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_struct_array()):
-            keys, places, _ = _ngram_keys(block, order)
-            counts = np.bincount(places.ravel()) * (block["role"].as_py() != Role.UNSEEN)
+            (occurring,) = islice(_ngram_keys(block), n - 1, n)
+            keys, counts = np.unique(occurring, return_counts=True)
+            counts *= block["role"].as_py() != Role.UNSEEN
             owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
             firsts = np.flatnonzero(run_starts(owners))
             parts = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
@@ -218,7 +227,7 @@ def _requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
 
 def _reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer all requests to one shard. Its first reply also tells how many words it owns."""
+    """Answer all requests to one shard. Its first reply also counts its keys seen in training."""
     for requests in in_chunks(batches, rows=np.inf):
         asked = [np.cumsum(_unpack(gaps)) for gaps in requests["gaps"]]
         sizes = np.array([len(keys) for keys in asked])
@@ -227,8 +236,8 @@ def _reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.concatenate([_unpack(counts) for counts in requests["counts"]])
         total = np.bincount(places, counts)
         retained = np.bincount(places, counts * np.repeat(roles == Role.RETAINED, sizes))
-        n_words = np.zeros(len(requests), np.int64)
-        n_words[0] = np.count_nonzero(coded.dictionary.to_numpy()[total > 0] & 1)
+        n_distinct = np.zeros(len(requests), np.int64)
+        n_distinct[0] = np.count_nonzero(total)
         parts = np.split(places, offsets_of(sizes)[1:-1])
         answers = {
             "total": [_pack(total[part]) for part in parts],
@@ -236,7 +245,7 @@ def _reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _pack(retained[part]) if role == Role.DELETED else b""
                 for part, role in zip(parts, roles)
             ],
-            "n_words": n_words,
+            "n_distinct": n_distinct,
         }
         senders = {name: requests[name] for name in ("block", "role", "shard")}
         yield from pa.table(senders | answers).to_batches()
@@ -252,9 +261,9 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     content = packed.as_buffer()
-    count, width = np.frombuffer(content, "<u4", 2).tolist()
-    planes = np.frombuffer(pa.decompress(content[8:], count * width, "zstd"), np.uint8)
-    octets = np.zeros((count, 8), np.uint8)
-    for place, plane in enumerate(planes.reshape(width, count)):
+    size, width = np.frombuffer(content, "<u4", 2).tolist()
+    planes = np.frombuffer(pa.decompress(content[8:], size * width, "zstd"), np.uint8)
+    octets = np.zeros((size, 8), np.uint8)
+    for place, plane in enumerate(planes.reshape(width, size)):
         octets[:, place] = plane
     return octets.view("<u8").ravel()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from soundshelf.llm.language_model import DELETED_ONE_IN, InterpolatedModel, learn_weights
+from soundshelf.llm.language_model import DELETED_ONE_IN, ORDER, InterpolatedModel, learn_weights
 from soundshelf.llm.queries import language_model_scores
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, words
@@ -85,7 +85,7 @@ def test_weights_are_those_of_exact_em_and_beat_the_base_on_unseen_text(spark):
 
     in_fold = spark.range(1100).where(F.xxhash64("id") % DELETED_ONE_IN == 0)
     deleted = {id_ for (id_,) in rows_of(in_fold)}
-    plain = PlainModel([texts[n] for n in range(1100) if n not in deleted], 2)
+    plain = PlainModel([texts[n] for n in range(1100) if n not in deleted], ORDER)
     tokens = [list(map(plain.evidence, grams)) for n in deleted for grams in plain.grams(texts[n])]
     buckets, estimates = np.array(tokens).T
     exact = learn_weights(buckets.astype(int), estimates, np.ones(len(tokens)), plain.uniform)
