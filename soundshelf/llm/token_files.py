@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import in_chunks
+from soundshelf.llm.id_ranges import range_of, range_tops
 from soundshelf.llm.scratch import open_store, stored_meanwhile
 from soundshelf.llm.texts import Ragged, offsets_of, places_within, slices_by_size, slices_by_weight
 from soundshelf.llm.tokenizing import ID
@@ -64,10 +65,10 @@ def _write_ranked(tokens: DataFrame, output_dir: str, shard_bytes: int) -> None:
     rank_of[ranked] = np.arange(len(ranked))
 
     tasks = task_count(spark, sum(count for _, count in counts), _TOKENS_PER_TASK)
-    bounds = _id_bounds(tokens, max(tasks, shuffle_tasks(spark)))
+    tops = range_tops(tokens, max(tasks, shuffle_tasks(spark)))
     in_order = (
-        _encoded(tokens, rank_of, bounds)
-        .repartitionById(len(bounds) + 1, "part")
+        _encoded(tokens, rank_of, tops)
+        .repartitionById(len(tops), "part")
         .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
     )
     shards = _write_shards(in_order, f"{output_dir}/shards", shard_bytes)
@@ -160,13 +161,7 @@ def _id_counts(tokens: DataFrame) -> list[tuple[int, int]]:
     return sorted(map(tuple, rows), key=lambda row: (-row[1], row[0]))
 
 
-def _id_bounds(tokens: DataFrame, parts: int) -> np.ndarray:
-    """Ids that cut the documents into about equal ranges. Only the id column is read for them."""
-    shares = np.linspace(0, 1, parts + 1)[1:-1].tolist()
-    return np.unique(tokens.approxQuantile("doc_id", shares, 0.1 / parts))
-
-
-def _encoded(tokens: DataFrame, rank_of: np.ndarray, bounds: np.ndarray) -> DataFrame:
+def _encoded(tokens: DataFrame, rank_of: np.ndarray, tops: np.ndarray) -> DataFrame:
     """The documents in their stored form, which is also the smallest to shuffle."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,10 +169,9 @@ def _encoded(tokens: DataFrame, rank_of: np.ndarray, bounds: np.ndarray) -> Data
             for part in slices_by_size(batch["ids"]):
                 doc_ids, ids = batch["doc_id"][part], Ragged.from_binary(batch["ids"][part], ID)
                 control, data = encode_numbers(Ragged(rank_of.take(ids.values), ids.offsets))
-                keys = doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
                 yield pa.record_batch(
                     {
-                        "part": np.searchsorted(bounds, keys).astype(np.int32),
+                        "part": range_of(doc_ids, tops),
                         "doc_id": doc_ids,
                         "n_tokens": ids.sizes,
                         "control": control.to_binary(),
