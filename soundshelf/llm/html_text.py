@@ -60,6 +60,7 @@ _FURNITURE_NAMES = set(
 _BOXES = {"form", "side", "sidebar", "widget"}
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{99,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -139,9 +140,13 @@ def article_of(html: str, sigma: float = SIGMA) -> str:
 
 
 def lines_of(html: str) -> list[Line]:
-    """A page's blocks of visible text, in order."""
+    """A page's blocks of visible text, in order.
+
+    As in a browser, a tag or comment that never ends hides the rest. Closing the parser would show
+    it as text, in quadratic time, so the last text is flushed with a line end instead.
+    """
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("&#0", html) + "\n")
     return reader.finish()
 
 
@@ -249,7 +254,6 @@ class _LineReader(HTMLParser):
         That is any form or side box that does not hold the title. If the title is in a declared
         article or main part, it is also all that lies outside those.
         """
-        self.close()
         self._end_line()
         elements = [element for *_, element in self._blocks if not element.furniture]
         wrappers = {0} | {e.box for e in elements if e.tag == "h1"}

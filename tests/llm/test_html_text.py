@@ -96,6 +96,15 @@ def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) for block in blocks)
 
 
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "</x", "<?", '<a b="'])
+def test_markup_that_never_ends_is_dropped_in_linear_time(unit):
+    assert article_of("<p>Fish &amp chips " + unit * 100_000) == "Fish & chips"
+
+
+def test_references_at_the_very_end_or_beyond_all_characters():
+    assert article_of(f"&#{'9' * 5000}; R&D &lt") == "\N{REPLACEMENT CHARACTER} R&D <"
+
+
 def test_null_empty_repeated_and_huge_pages(spark):
     deep = "<div>" * 20_000 + f"<p>{FIRST}</p>" * 3000
     pages = [None, "", f"<nav>{MENU}</nav>", "bare text", "bare text", deep]
