@@ -22,7 +22,8 @@ MAX_ORDER = 4
 BUCKETS = 64
 DELETED_ONE_IN = 10
 ADDED_COUNT = 0.1
-MAX_CELLS = 2_000_000
+# Trigrams cannot fill this many cells of held-out counts even in a corpus of 10 ** 14 tokens.
+MAX_CELLS = 16_000_000
 _MOST_ROUNDS = 500
 _SETTLED = 1e-6
 
@@ -169,7 +170,7 @@ def _deleted_cells(ngrams: NgramCounts) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     schema = ", ".join(["cell long, size long", *(f"{name} double" for name in sums)])
     summed = ngrams.map_deleted(summarize, schema).groupBy("cell").sum("size", *sums)
-    found = summed.orderBy("cell").limit(MAX_CELLS + 1).toArrow()
+    found = summed.limit(MAX_CELLS + 1).toArrow().sort_by("cell")
     if len(found) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS:,} cells of held-out counts; lower the order")
     cells, sizes, *totals = (column.to_numpy() for column in found.columns)
