@@ -111,7 +111,7 @@ def lower_bound(counts: np.ndarray) -> int:
 
 
 def undominated_bins(
-    counts: np.ndarray, most_waste: int, steps: Iterator[bool] = repeat(True)
+    counts: np.ndarray, most_waste: int, steps: Iterator[bool]
 ) -> Iterator[list[int]]:
     """The bins around the largest item that waste at most ``most_waste``, the fullest first.
 

@@ -76,10 +76,10 @@ def test_the_search_backtracks_to_packings_that_best_fit_misses():
 
 
 def test_only_undominated_fillings_are_offered():
-    assert list(undominated_bins(counts_of([60, 40, 30, 10]), 99)) == [[60, 40]]
+    assert list(undominated_bins(counts_of([60, 40, 30, 10]), 99, repeat(True))) == [[60, 40]]
     counts = counts_of([60, 35, 22, 17, 12, 4])
-    assert list(undominated_bins(counts, 99)) == [[60, 35, 4], [60, 22, 17]]
-    assert list(undominated_bins(counts, 0)) == []
+    assert list(undominated_bins(counts, 99, repeat(True))) == [[60, 35, 4], [60, 22, 17]]
+    assert list(undominated_bins(counts, 0, repeat(True))) == []
 
 
 def test_the_bound_counts_gaps_that_nothing_fits():
