@@ -2,14 +2,13 @@
 
 import logging
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.search import Nearness
 from soundshelf.operators.joins import skew_join
-from soundshelf.operators.neighbours import nearest_neighbours
+from soundshelf.operators.neighbours import SearchLimits, nearest_neighbours
 from soundshelf.operators.sampling import sample_rows
 from soundshelf.runtime import concurrently, materialize
 
@@ -74,28 +73,24 @@ def approximate_lists(points: DataFrame, top_n: int, recall: float) -> DataFrame
     """Every point's ``neighbours``, of which at least the share ``recall`` are the true ones.
 
     The search skips regions that only just touch a point's neighbourhood. How much that misses
-    depends on the data, so the reaches are first tried on a sample whose exact lists are known. The
-    whole search starts from the shortest that passes. Its lists are audited on the same sample, and
-    only if they fall short is it repeated. Reported distances are always true.
+    depends on the data, so the reach is chosen on a sample whose exact lists are known: it is the
+    shortest that meets the recall with three standard errors to spare. All points are then searched
+    once. Reported distances are always true.
     """
     audited = materialize(sample_rows(points, AUDIT_SEEDS))
-
-    def search(seeds: DataFrame, reach: float) -> DataFrame:
-        return materialize(nearest_neighbours(seeds, points, Nearness(top_n, reach=reach)))
-
-    tries = (partial(search, audited, reach) for reach in (*REACHES, 1.0))
-    *trials, exact = concurrently(points.sparkSession, *tries)
-    truth = F.broadcast(exact.select("id", F.array_max("neighbours.distance").alias("farthest")))
+    farthest = F.array_max("neighbours.distance").alias("farthest")
+    exact = nearest_neighbours(audited, points, Nearness(top_n), keep_vector=True)
+    audited = materialize(exact.select("id", "vector", farthest))
     hits = F.filter("neighbours.distance", lambda distance: distance <= F.col("farthest"))
     share = F.coalesce(F.try_divide(F.size(hits), F.size("neighbours")), F.lit(1.0))
+    # The sample must meet the same cuts as all points will, so it is not broadcast.
+    limits = SearchLimits(broadcast_seeds=0)
 
-    def passes(lists: DataFrame, reach: float) -> bool:
-        checked = lists.join(truth, "id")
-        count, mean, sd = checked.agg(F.count("*"), F.avg(share), F.stddev_pop(share)).first()
+    def suffices(reach: float) -> bool:
+        lists = nearest_neighbours(audited, points, Nearness(top_n, reach=reach), limits=limits)
+        count, mean, sd = lists.agg(F.count("*"), F.avg(share), F.stddev_pop(share)).first()
         log.info("reach %s finds a share of %s of the true neighbours", reach, mean)
         return count == 0 or mean - 3 * sd / math.sqrt(count) >= recall
 
-    for reach, trial in zip(REACHES, trials):
-        if passes(trial, reach) and passes(lists := search(points, reach), reach):
-            return lists
-    return nearest_neighbours(points, points, Nearness(top_n))
+    reach = next(filter(suffices, REACHES), 1.0)
+    return nearest_neighbours(points, points, Nearness(top_n, reach=reach))
