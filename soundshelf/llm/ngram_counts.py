@@ -4,8 +4,11 @@ Documents are gathered into *blocks* of about a million tokens. A block counts i
 sends each distinct one once to the *shard* that owns its 64-bit key. The shard adds up what all
 blocks sent, and replies with the totals in the order they were asked for. So a frequent n-gram
 costs one entry per block, no count is pruned, and no table of counts is ever broadcast. Keys and
-counts travel as compressed arrays, one length of n-gram after another, so that only one such
-shuffle is on disk at a time.
+counts travel as packed lists, one length of n-gram after another, so that only one such shuffle is
+on disk at a time.
+
+The larger the corpus, the more shards there are, and the shorter the list that a block sends to
+each. So all lists of a block or shard are coded together, and nothing is done list by list.
 
 A document's tokens are its words and then one end token.
 """
@@ -14,7 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import reduce
-from itertools import count, islice, pairwise
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +30,7 @@ from soundshelf.kernels.arrays import in_chunks
 from soundshelf.llm.scratch import freeing_shuffles
 from soundshelf.llm.texts import (
     GOLDEN,
+    Ragged,
     mix,
     offsets_of,
     run_starts,
@@ -34,10 +38,12 @@ from soundshelf.llm.texts import (
     slices_by_weight,
     word_hashes,
 )
+from soundshelf.llm.varints import from_gaps, from_varints, to_gaps, to_varints
 from soundshelf.runtime import materialize_counted, shuffle_tasks, task_count
 
 BLOCK_BYTES = 8 * 2**20
 TOKENS_PER_SHARD = 1_500_000
+_SHARDS_PER_TASK = 8
 _TOKENS_PER_TASK = 30_000_000
 _TOKENS_AT_ONCE = 2**17
 _END = 0
@@ -117,8 +123,8 @@ class NgramCounts:
             answers = replies.filter(pc.field("role") == role).sort_by("shard")
             totals = np.empty((order, offsets[-1]))
             for n, keys in zip(range(1, order + 1), _ngram_keys(block)):
-                parts = map(_unpack, answers.filter(pc.field("n") == n)[column])
-                totals[n - 1] = np.concatenate(list(parts))[_sorted_places(keys)]
+                answered = from_varints(answers.filter(pc.field("n") == n)[column])
+                totals[n - 1] = answered.values[_sorted_places(keys)]
             for part in slices_by_weight(np.diff(offsets), _TOKENS_AT_ONCE):
                 bounds = offsets[part.start : part.stop + 1]
                 counts = totals[:, bounds[0] : bounds[-1]]
@@ -195,15 +201,17 @@ def _sorted_places(keys: np.ndarray) -> np.ndarray:
 
 def _exchange(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
     """The stored replies on all n-grams of one length, and how many distinct ones training has."""
-    requests = _requests(blocks, n, shards).repartitionById(shards, "shard")
+    spark = blocks.sparkSession
+    tasks = max(shuffle_tasks(spark), task_count(spark, shards, _SHARDS_PER_TASK))
+    requests = _requests(blocks, n, shards).repartitionById(tasks, "shard").groupBy("shard")
     schema = "block long, role int, shard int, total binary, retained binary, n_distinct long"
-    replies = requests.mapInArrow(_reply, schema).withColumn("n", F.lit(n))
-    with freeing_shuffles(blocks.sparkSession):
+    replies = requests.applyInArrow(_reply, schema).withColumn("n", F.lit(n))
+    with freeing_shuffles(spark):
         return materialize_counted(replies, F.col("n_distinct"))
 
 
 def _requests(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """For each block and shard, the gaps between the block's sorted keys, and its own counts."""
+    """For each block and shard, the block's sorted keys and its own counts of them."""
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_struct_array()):
@@ -212,43 +220,39 @@ def _requests(blocks: DataFrame, n: int, shards: int) -> DataFrame:
             counts *= block["role"].as_py() != Role.UNSEEN
             owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
             firsts = np.flatnonzero(run_starts(owners))
-            parts = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
+            bounds = np.append(firsts, len(keys))
+            gaps, lows = to_gaps(Ragged(keys, bounds))
             yield pa.record_batch(
                 {
-                    "block": pa.repeat(block["block"], len(parts)),
-                    "role": pa.repeat(block["role"], len(parts)),
+                    "block": pa.repeat(block["block"], len(firsts)),
+                    "role": pa.repeat(block["role"], len(firsts)),
                     "shard": owners[firsts],
-                    "gaps": [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
+                    "gaps": gaps,
+                    "lows": lows,
+                    "counts": to_varints(Ragged(counts, bounds)),
                 }
             )
 
-    return blocks.mapInArrow(request, "block long, role int, shard int, gaps binary, counts binary")
+    schema = "block long, role int, shard int, gaps binary, lows binary, counts binary"
+    return blocks.mapInArrow(request, schema)
 
 
-def _reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reply(requests: pa.Table) -> pa.Table:
     """Answer all requests to one shard. Its first reply also counts its keys seen in training."""
-    for requests in in_chunks(batches, rows=np.inf):
-        asked = [np.cumsum(_unpack(gaps)) for gaps in requests["gaps"]]
-        sizes = np.array([len(keys) for keys in asked])
-        coded = pa.array(np.concatenate(asked)).dictionary_encode()
-        places, roles = coded.indices.to_numpy(), requests["role"].to_numpy()
-        counts = np.concatenate([_unpack(counts) for counts in requests["counts"]])
-        total = np.bincount(places, counts)
-        retained = np.bincount(places, counts * np.repeat(roles == Role.RETAINED, sizes))
-        n_distinct = np.zeros(len(requests), np.int64)
-        n_distinct[0] = np.count_nonzero(total)
-        parts = np.split(places, offsets_of(sizes)[1:-1])
-        answers = {
-            "total": [_pack(total[part]) for part in parts],
-            "retained": [
-                _pack(retained[part]) if role == Role.DELETED else b""
-                for part, role in zip(parts, roles)
-            ],
-            "n_distinct": n_distinct,
-        }
-        senders = {name: requests[name] for name in ("block", "role", "shard")}
-        yield from pa.table(senders | answers).to_batches()
+    asked, roles = from_gaps(requests["gaps"], requests["lows"]), requests["role"].to_numpy()
+    places = pa.array(asked.values).dictionary_encode().indices.to_numpy()
+    counts, askers = from_varints(requests["counts"]).values, np.repeat(roles, asked.sizes)
+    total = np.bincount(places, counts)
+    retained = np.bincount(places, counts * (askers == Role.RETAINED))
+    of_deleted = offsets_of(asked.sizes * (roles == Role.DELETED))
+    n_distinct = np.zeros(len(requests), np.int64)
+    n_distinct[0] = np.count_nonzero(total)
+    answers = {
+        "total": to_varints(Ragged(total[places], asked.offsets)),
+        "retained": to_varints(Ragged(retained[places[askers == Role.DELETED]], of_deleted)),
+        "n_distinct": n_distinct,
+    }
+    return pa.table({name: requests[name] for name in ("block", "role", "shard")} | answers)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
