@@ -58,6 +58,11 @@ _FURNITURE_NAMES = set(
 )
 # Labels that are also found on the wrapper of a whole page.
 _BOXES = {"form", "side", "sidebar", "widget"}
+# Words by which pages name their article, as in ``entry-header``.
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+# A site's name and motto are shorter than this.
+_MASTHEAD_CHARS = 400
+_BY_TAG = -1
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{99,}")
@@ -65,11 +70,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class _Element(NamedTuple):
-    """An open element, with what it hands down to the text inside."""
+    """An open element, with what it hands down to the text inside.
+
+    Attributes:
+        furniture: The number of the nearest element that is named like furniture, ``_BY_TAG``
+            inside one that is furniture whatever its name, or else 0.
+    """
 
     tag: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0
     in_article: bool = False
     in_main: bool = False
     box: int = 0
@@ -255,18 +265,31 @@ class _LineReader(HTMLParser):
         article or main part, it is also all that lies outside those.
         """
         self._end_line()
-        elements = [element for *_, element in self._blocks if not element.furniture]
+        unlabelled = {0, self._misnamed_wrapper()}
+        elements = [element for *_, element in self._blocks if element.furniture in unlabelled]
         wrappers = {0} | {e.box for e in elements if e.tag == "h1"}
         declared = any(e.tag == "h1" and (e.in_article or e.in_main) for e in elements)
 
         def is_furniture(e: _Element) -> bool:
             outside = declared and not (e.in_article or e.in_main)
-            return e.furniture or outside or e.box not in wrappers
+            return e.furniture not in unlabelled or outside or e.box not in wrappers
 
         return [
             Line(*block, e.tag, is_furniture(e), e.container, e.outer) for *block, e in self._blocks
         ]
 
+    def _misnamed_wrapper(self) -> int:
+        """The number of an element that holds the article under a name like ``menu-open``, or 0.
+
+        It has a title where the unlabelled part of the page has none, and more prose than that.
+        """
+        prose = Counter()
+        for text, link_chars, _, element in self._blocks:
+            prose[element.furniture] += len(text) - link_chars
+        titled = {e.furniture for *_, e in self._blocks if e.tag == "h1"} - {_BY_TAG}
+        longest = 0 if 0 in titled else max(sorted(titled), key=prose.get, default=0)
+        return longest if prose[longest] > max(prose[0], _MASTHEAD_CHARS) else 0
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self._blocks.append((text, self._link_chars, self._tags, self._open[-1]))
@@ -303,10 +326,13 @@ class _LineReader(HTMLParser):
         if tag in _CONTAINERS and not parent.in_article:
             kin = tag == "section" or tag != "article" and attrs.get("class")
             container = hash((container, tag, kin)) if kin else number
+        furniture = 0 if tag == "main" else parent.furniture
+        if furniture != _BY_TAG and (certain := labels - _BOXES):
+            furniture = _BY_TAG if tag in certain else number
         return _Element(
             tag=tag,
             unseen=parent.unseen,
-            furniture=bool(labels - _BOXES) or parent.furniture and tag != "main",
+            furniture=furniture,
             in_article=parent.in_article or tag == "article",
             in_main=parent.in_main or "main" in (tag, attrs.get("role")),
             box=number if labels & _BOXES else parent.box,
@@ -320,7 +346,9 @@ def _furniture_labels(tag: str, attrs: dict[str, str | None], in_article: bool)
     if attrs and tag not in ("html", "body", "main"):
         keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
         names = _STATE_CLASS.sub("", " ".join(attrs.get(key) or "" for key in keys))
-        labels |= {part.lower() for part in _NAME_PART.findall(names)} & _FURNITURE_NAMES
+        parts = {part.lower() for part in _NAME_PART.findall(names)}
+        labels |= parts & _FURNITURE_NAMES
+        in_article |= bool(parts & _ARTICLE_NAMES)
     # An article's own header holds its title.
     return labels - {"header"} if in_article else labels
 

@@ -56,6 +56,14 @@ LAYOUTS = {
         <div><h1>Title</h1>{BODY}</div><div class="sidebar"><p>{OTHER * 9}</p></div></div>""",
     "a long nameless box beside a declared article": f"""<div><p>{OTHER * 9}</p></div>
         <main><header><h1>Title</h1></header><div>{BODY}</div></main>""",
+    "a title in the header of a post": f"""<div class="site-header"><h1>Site</h1></div>
+        <ul>{MENU}</ul><div class="post"><header class="entry-header"><h1>Title</h1></header>
+        <div class="entry-content">{BODY}</div><div class="entry-footer">{OTHER}</div></div>""",
+    "a wrapper named after the state of its menu": f"""<div class="page menu-open">
+        <div class="header"><h1>Site</h1><p>{OTHER}</p></div><nav>{MENU}</nav>
+        <div><h1>Title</h1>{BODY}</div><div id="comments">{REMARK * 20}</div></div>Top""",
+    "an article that allows comments": f"""<header><h1>Site</h1><p>{OTHER * 9}</p></header>
+        <article class="post comments-open"><h1>Title</h1>{BODY}</article>""",
     "missing end tags": f"""<nav><ul><li><a href="/">Home<li><a href="/b">More</nav></div></p>
         <article><h1>Title</h1><p><b>{FIRST}<br><h2>Part two</h2><p>Yes.<p>{SECOND}<p>End.""",
 }
@@ -67,6 +75,13 @@ def test_only_the_article_is_kept(layout):
     assert article_of(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("article", ["", "Short."])
+def test_a_masthead_does_not_stand_in_for_a_missing_title(article):
+    named = f'<div class="masthead"><h1>Site</h1><p>{OTHER[:300]}</p></div>'
+    declared = f'<header><div class="banner"><h1>Site</h1><p>{OTHER * 9}</p></div></header>'
+    assert article_of(f"{named}{declared}<div><p>{article}</p></div>") == article
+
+
 def test_references_are_decoded_and_white_space_is_tidied():
     page = "<p> Fish &amp; ch<b>ip</b>s,\n\t&#163;5 &lt;b&gt;<br>to <a href=x>go</a> </p>"
     assert article_of(page) == "Fish & chips, £5 <b> to go"
