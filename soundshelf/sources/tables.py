@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.functions.numeric import quoted
-from soundshelf.runtime import core_count
+from soundshelf.runtime import core_count, input_bytes
 from soundshelf.schema import column_type
 from soundshelf.sources import files
 from soundshelf.sources.csv_files import csv_schema, read_csv
 
+# The usual size of a Parquet row group, which is the least that one task reads of a file.
+SPLIT_BYTES = 128 * 2**20
+
 
 def table_path(spark: SparkSession, input_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder."""
@@ -47,10 +50,14 @@ def row_position(table: DataFrame) -> Column:
     return F.col("_metadata.row_index") if has_index else F.monotonically_increasing_id()
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a table of few files before CPU-heavy work. A table of many files is not shuffled."""
+def on_all_cores(table: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Spread a small table of few files before CPU-heavy work.
+
+    A table with a file or a split for every core is read where it lies, and is not shuffled.
+    """
     cores = core_count(table.sparkSession)
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    is_small = (input_bytes(table) or 0) < cores * split_bytes
+    return table.repartition(cores) if is_small and len(table.inputFiles()) < cores else table
 
 
 def write_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,8 @@ from soundshelf.operators.components import connected_components
 from soundshelf.operators.joins import join_figures, matching_rows, measured_join, skew_join
 from soundshelf.operators.ordering import row_numbers, running_totals
 from soundshelf.operators.sampling import independent_samples, sample_rows
-from soundshelf.runtime import small_table
+from soundshelf.runtime import core_count, small_table
+from soundshelf.sources.tables import on_all_cores, write_table
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 
@@ -36,6 +37,12 @@ def test_row_numbers_carry_across_slices(spark, spark_settings):
     assert_same_rows(row_numbers(rows.drop("kind"), [], ["id"]), overall)
 
 
+def test_a_large_table_is_not_shuffled_for_having_few_files(spark, out):
+    one_file = write_table(spark.range(10_000).coalesce(1), out, "numbers")
+    assert on_all_cores(one_file).rdd.getNumPartitions() == core_count(spark)
+    assert "Exchange" not in plan_of(on_all_cores(one_file, split_bytes=10))
+
+
 @pytest.fixture
 def lopsided(spark):
     key = F.expr("CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 7 WHEN 2 THEN NULL ELSE id END")
