@@ -66,6 +66,17 @@ def by_title(
     return in_catalog(matching_rows(songs, names), songs, top_n, show)
 
 
+def with_details(lists: DataFrame, songs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the songs' ``columns`` to each neighbour, so that a search need not carry their text."""
+    seed = F.struct(*lists.drop("neighbours").columns).alias("seed")
+    entries = materialize(lists).select(seed, F.inline_outer("neighbours"))
+    winners = matching_rows(songs.select("id", *columns), entries.select("id"))
+    described = measured_join(entries, winners, "id", spread_by="seed.id", how="left")
+    entry = F.when(F.col("id").isNotNull(), F.struct(*entries.drop("seed").columns, *columns))
+    nearest_first = F.sort_array(F.collect_list(entry)).alias("neighbours")
+    return described.groupBy("seed").agg(nearest_first).select("seed.*", "neighbours")
+
+
 def by_id(
     ids: DataFrame, songs: DataFrame, label: str, top_n: int = TOP_N, show: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:

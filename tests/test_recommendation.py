@@ -94,6 +94,24 @@ def test_few_seeds_are_answered_from_a_scan_of_their_clusters(spark, medium_dir,
     assert "Exchange" not in scan and "year" not in scan
 
 
+def test_selections_are_searched_without_the_candidates_text(spark, tiny_dir):
+    search = recommendation.nearest_neighbours
+    with patch.object(recommendation, "nearest_neighbours", wraps=search) as searched:
+        answers = recommendation.answer_song_selections(spark, tiny_dir)
+    assert_same_rows(answers.select("seed_id", "recommended"), [("a", list("becdf"))])
+    assert [call.args[1].columns for call in searched.call_args_list] == [["id", "vector"]]
+
+
+def test_details_joined_later_equal_those_carried_through_the_search(spark, tiny_dir):
+    songs = read_table(spark, tiny_dir, "songs").where("id != 'i'")
+    shown = ["name", "popularity"]
+    carried = sorted(recommend.in_cluster(songs, songs, "cluster_shelf", show=shown).collect())
+    bare = recommend.in_cluster(songs, songs, "cluster_shelf")
+    joined = sorted(recommend.with_details(bare, songs.union(songs), shown).collect())
+    assert [row.neighbours for row in joined] == [row.neighbours for row in carried]
+    assert (joined[-1].id, joined[-1].neighbours) == ("j", [])
+
+
 def test_a_batch_of_requests_does_not_shuffle_the_catalog(spark, medium_dir):
     plan = plan_of(recommendation.recommend_in_cluster(spark, medium_dir))
     assert "Exchange" not in plan[plan.index("MapInArrow") : plan.index("Scan parquet")]
