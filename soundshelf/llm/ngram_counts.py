@@ -43,7 +43,6 @@ from soundshelf.runtime import materialize_counted, shuffle_tasks, task_count
 
 BLOCK_BYTES = 8 * 2**20
 TOKENS_PER_SHARD = 1_500_000
-_SHARDS_PER_TASK = 8
 _TOKENS_PER_TASK = 30_000_000
 _TOKENS_AT_ONCE = 2**17
 _END = 0
@@ -201,12 +200,15 @@ def _sorted_places(keys: np.ndarray) -> np.ndarray:
 
 def _exchange(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
     """The stored replies on all n-grams of one length, and how many distinct ones training has."""
-    spark = blocks.sparkSession
-    tasks = max(shuffle_tasks(spark), task_count(spark, shards, _SHARDS_PER_TASK))
-    requests = _requests(blocks, n, shards).repartitionById(tasks, "shard").groupBy("shard")
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole_shard in in_chunks(batches, rows=np.inf):
+            yield from _reply(whole_shard).to_batches()
+
+    requests = _requests(blocks, n, shards).repartitionById(shards, "shard")
     schema = "block long, role int, shard int, total binary, retained binary, n_distinct long"
-    replies = requests.applyInArrow(_reply, schema).withColumn("n", F.lit(n))
-    with freeing_shuffles(spark):
+    replies = requests.mapInArrow(reply, schema).withColumn("n", F.lit(n))
+    with freeing_shuffles(blocks.sparkSession):
         return materialize_counted(replies, F.col("n_distinct"))
 
 
