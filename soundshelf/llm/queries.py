@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from soundshelf.llm.exact_dedup import copy_groups
 from soundshelf.llm.html_text import main_text
 from soundshelf.llm.language_model import InterpolatedModel
+from soundshelf.llm.merkle import Manifest
 from soundshelf.llm.near_dedup import NearDuplicates
 from soundshelf.llm.packing import cut_into_pieces, pack_pieces
 from soundshelf.llm.pii import personal_spans
 from soundshelf.llm.quality import THRESHOLD, QualityModel
 from soundshelf.llm.sentence_pieces import encode_pieces
+from soundshelf.llm.spelling import letter_runs, spelling_variants, word_counts
 from soundshelf.llm.token_files import read_token_files, write_token_files
 from soundshelf.llm.tokenizing import ID, tokenize, tokenizer_path
+from soundshelf.llm.web_archives import archive_index, read_records, write_archives
 from soundshelf.runtime import output_folder
-from soundshelf.sources.tables import on_all_cores, read_table
+from soundshelf.sources.tables import on_all_cores, read_table, write_table
 
 # The tokenizer files that the jobs use, and the id that ends a document.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -107,6 +110,30 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Package the web pages as WARC archives, and list their records as they read back."""
+    folder = output_folder(spark, output_dir, "web_archives")
+    packages = write_archives(on_all_cores(read_table(spark, input_dir, "pages")), folder)
+    records = read_records(archive_index(packages), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def word_spellings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Link each longer word of the corpus to a far more frequent spelling that is one edit away."""
+    return spelling_variants(word_counts(letter_runs(_documents(spark, input_dir))))
+
+
+def document_proofs(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the corpus's Merkle trees as ``nodes``, and give each document's proof of inclusion."""
+    manifest = Manifest.build(read_table(spark, input_dir, "documents"))
+    write_table(manifest.nodes(), output_folder(spark, output_dir, "manifest"), "nodes")
+    return manifest.proofs()
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The corpus, spread over all cores if it is only a few files."""
     return on_all_cores(read_table(spark, input_dir, "documents"))

@@ -39,3 +39,13 @@ SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other)
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY doc_id, n
 """
+
+ARCHIVED_PAGES = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(page_id < original, 'revisit', 'response') AS record_type,
+    if(page_id < original, original, NULL) AS refers_to
+FROM (
+    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL) AS original
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
