@@ -1,4 +1,12 @@
-"""Where a given item stands among all of a seed's neighbours, however far down that is."""
+"""Where a given item stands among all of a seed's neighbours, however far down that is.
+
+A rank is the number of points within a radius. Space is cut into cells, and every cell and union of
+cells carries its count and bounding box. A seed adds up the boxes that lie wholly inside its radius,
+passes over those outside, and is sent only to the cells that the radius cuts.
+
+No cut can divide the copies of one vector. A *heap* of more copies than fill a cell counts as one
+weighted point, and a tie with it is settled by a running total over its ids.
+"""
 
 from collections.abc import Iterator
 
@@ -9,16 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from soundshelf.kernels.arrays import to_matrix
+from soundshelf.kernels.arrays import positions_by_value, to_matrix
+from soundshelf.kernels.boxes import Boxes
 from soundshelf.kernels.search import count_nearer, row_distances
 from soundshelf.operators.grid import on_grid
-from soundshelf.operators.space import GROUP
+from soundshelf.operators.joins import join_figures
+from soundshelf.operators.ordering import running_totals
+from soundshelf.operators.space import CELL, GROUP, into_boxed_cells
+from soundshelf.runtime import materialize
 
+CELL_ROWS = 8192
 BLOCK_ROWS = 32_768
+_PAIR = ["seed_id", "target_id"]
 
 
 def neighbour_ranks(
-    pairs: DataFrame, points: DataFrame, within: str, block_rows: int = BLOCK_ROWS
+    pairs: DataFrame,
+    points: DataFrame,
+    within: str,
+    block_rows: int = BLOCK_ROWS,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Each pair's ``seed_id``, ``target_id`` and ``rank``: the target's place from 1.
 
@@ -29,25 +47,107 @@ def neighbour_ranks(
         pairs: Distinct pairs of different points of one group: ``seed_id``, ``seed_vector``,
             ``target_id``, ``target_vector`` and the integer column ``within``.
         points: A unique ``id``, ``vector`` and ``within``.
+        block_rows: The most visitors, and points, of one cell that a task holds at a time.
+        cell_rows: About the most points in a cell. Neither size changes the result.
     """
+    group = F.col(within).cast("long").alias(GROUP)
+    grouped = points.select("id", "vector", group).dropna(subset=[GROUP])
+    placed, boxes = into_boxed_cells(grouped, cell_rows)
+    routes = materialize(route(pairs.select(*_PAIR, group, "seed_vector", "target_vector"), boxes))
+    stock, heaped = _with_heaps_merged(placed, boxes, cell_rows)
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed(GROUP, "group").withColumn(GROUP, F.col(CELL).cast("long"))
+
+    visits = routes.dropna(subset=[CELL]).withColumn("id", F.xxhash64(*_PAIR))
+    schema = routes.select(*_PAIR, "ahead", F.col("target_id").alias("heap")).schema.toNullable()
+    counts = on_grid(by_cell(visits), by_cell(stock), block_rows, _count_in_cell, schema)
+    if heaped is not None:
+        counts = materialize(counts)
+        counts = counts.unionByName(_ahead_in_heaps(counts.dropna(subset=["heap"]), heaped))
+    parts = counts.drop("heap").union(routes.where(F.col(CELL).isNull()).select(*_PAIR, "ahead"))
+    return parts.groupBy(*_PAIR).agg((F.sum("ahead") + 1).alias("rank"))
+
+
+def route(pairs: DataFrame, boxes: Boxes) -> DataFrame:
+    """A row for each ``_cell`` that a pair's radius cuts, and one for all it has ``ahead`` besides."""
+    shared = pairs.sparkSession.sparkContext.broadcast(tuple(boxes))
+    kept = pairs.drop("target_vector").schema
+    schema = StructType(list(kept)).add("radius", "double").add(CELL, "integer").add("ahead", "long")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = Boxes(*shared.value)
+        for batch in batches:
+            seeds = to_matrix(batch["seed_vector"], tree.width)
+            radius = row_distances(seeds, to_matrix(batch["target_vector"], tree.width))
+            asked = batch.select(kept.names).append_column("radius", pa.array(radius))
+            # The seed is no neighbour of its own, but is counted like any other point.
+            wins_tie = pc.less(batch["seed_id"], batch["target_id"]).to_numpy(zero_copy_only=False)
+            ahead = -((radius > 0) | wins_tie).astype(np.int64)
+            for rows, nodes, whole in tree.reached(batch[GROUP].to_numpy(), seeds, radius):
+                np.add.at(ahead, rows[whole], tree.rows[nodes[whole]])
+                visitors = asked.take(rows[~whole]).columns
+                unknown = pa.nulls(len(visitors[0]), pa.int64())
+                yield pa.record_batch([*visitors, nodes[~whole], unknown], schema.names)
+            nowhere = pa.nulls(len(asked), pa.int32())
+            yield pa.record_batch([*asked.columns, nowhere, ahead], schema.names)
+
+    return pairs.mapInArrow(walk, schema)
+
+
+def _with_heaps_merged(
+    placed: DataFrame, boxes: Boxes, cell_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The points with their ``copies``, one row to a heap, and each ``heap``'s ids if any exist."""
+    single = placed.withColumn("copies", F.lit(1).cast("long"))
+    sizes = np.where(boxes.child == 0, boxes.rows, 0)
+    full = max(cell_rows, int(np.percentile(sizes[boxes.child == 0], 50, method="lower")))
+    overfull = np.flatnonzero(sizes > 2 * full)
+    if len(overfull) == 0:
+        return single, None
+    cells = F.broadcast(placed.sparkSession.createDataFrame(pa.table({CELL: overfull})))
+    spot = [CELL, GROUP, "vector"]
+    counted = placed.join(cells, CELL, "left_semi").groupBy(*spot)
+    heaps = counted.agg(F.min("id").alias("heap"), F.count("*").alias("copies"))
+    heaps = materialize(heaps.where(F.col("copies") > full))
+    marked = join_figures(single, heaps.drop("copies"), spot, spread_by="id", how="left")
+    apart = marked.where("heap IS NULL").drop("heap")
+    members = marked.dropna(subset=["heap"]).select("heap", "id")
+    return apart.unionByName(heaps.withColumnRenamed("heap", "id")), members
+
+
+def _count_in_cell(visitors: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
+    """The points ``ahead`` of each visitor's target, and a row for each ``heap`` that ties."""
+    seeds, radius = to_matrix(visitors["seed_vector"]), visitors["radius"].to_numpy()
+    askers = positions_by_value(visitors["group"].to_numpy())
+    ahead, ties = np.zeros(len(visitors), np.int64), []
+
+    def answer(rows: np.ndarray, counts: np.ndarray, heap: pa.Scalar) -> pa.Table:
+        columns = [*visitors.select(_PAIR).take(rows).columns, counts, pa.repeat(heap, len(rows))]
+        return pa.table(columns, [*_PAIR, "ahead", "heap"])
+
+    for block in blocks:
+        ids = pa.chunked_array(visitors["target_id"].chunks + block["id"].chunks)
+        own, theirs = np.split(pc.rank(ids, tiebreaker="dense").to_numpy(), [len(visitors)])
+        vectors, copies = to_matrix(block["vector"], seeds.shape[1]), block["copies"].to_numpy()
+        for group, rows in positions_by_value(block["group"].to_numpy()).items():
+            if group not in askers:
+                continue
+            asking, lone = askers[group], rows[copies[rows] == 1]
+            ahead[asking] += count_nearer(
+                seeds[asking], vectors[lone], radius[asking], own[asking], theirs[lone]
+            )
+            for heap in rows[copies[rows] > 1]:
+                gaps = row_distances(seeds[asking], vectors[heap]) - radius[asking]
+                ahead[asking[gaps < 0]] += copies[heap]
+                tied = asking[gaps == 0]
+                ties.append(answer(tied, np.zeros_like(tied), block["id"][heap]))
+    return pa.concat_tables([answer(np.arange(len(ahead)), ahead, pa.scalar(None, ids.type)), *ties])
+
 
-    def count(asked: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
-        seeds = to_matrix(asked["seed_vector"])
-        limits = row_distances(seeds, to_matrix(asked["target_vector"]))
-        ahead = np.zeros(len(asked), np.int64)
-        for block in blocks:
-            ids = pa.chunked_array(asked["target_id"].chunks + block["id"].chunks)
-            order = pc.rank(ids, tiebreaker="dense").to_numpy()
-            own, theirs = order[: len(asked)], order[len(asked) :]
-            ahead += count_nearer(seeds, to_matrix(block["vector"]), limits, own, theirs)
-            # The seed is no neighbour of its own, but was counted if it lies in this block.
-            counted = (limits > 0) | pc.less(asked["seed_id"], asked["target_id"]).to_numpy()
-            ahead -= counted & pc.is_in(asked["seed_id"], block["id"].combine_chunks()).to_numpy()
-        return asked.select(["seed_id", "target_id"]).append_column("ahead", pa.array(ahead))
-
-    group = {GROUP: F.col(within).cast("long")}
-    seeds = pairs.withColumns(group | {"id": F.xxhash64("seed_id", "target_id")})
-    candidates = points.withColumns(group).select("id", "vector", GROUP)
-    schema = StructType(list(pairs.select("seed_id", "target_id").schema)).add("ahead", "long")
-    counts = on_grid(seeds, candidates, block_rows, count, schema)
-    return counts.groupBy("seed_id", "target_id").agg((F.sum("ahead") + 1).alias("rank"))
+def _ahead_in_heaps(ties: DataFrame, members: DataFrame) -> DataFrame:
+    """For each pair that ties with a heap, the heap's ids that come before the target's."""
+    asking = ties.select("heap", *_PAIR, F.lit(0).alias("weight"))
+    rows = asking.union(members.select("heap", "id", "id", F.lit(1)))
+    totals = running_totals(rows, ["heap"], ["target_id", "weight", "seed_id"], F.col("weight"))
+    return totals.where("weight = 0").select(*_PAIR, F.col("before").alias("ahead"), "heap")

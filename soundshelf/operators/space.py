@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import to_lists, to_matrix
+from soundshelf.kernels.boxes import Boxes
 from soundshelf.kernels.cells import Cells
-from soundshelf.runtime import task_count
+from soundshelf.runtime import materialize, task_count
 
 GROUP, CELL = "_group", "_cell"
 
 # The cuts are broadcast at 32 bytes a cell. Beyond this many cells, cells grow instead.
 MAX_CELLS = 2**22
+# Counts and boxes of cells are collected and broadcast within about this size.
+MAX_BOX_BYTES = 64 * 2**20
 # One step cuts a cell into about this many, from a sample of this many points for each.
 FAN_OUT = 1024
 SAMPLE_PER_CELL = 64
@@ -119,6 +122,24 @@ def load_per_cell(df: DataFrame, *figures: Column) -> pa.Table:
     return df.groupBy(CELL).agg(F.count("*").alias("rows"), *figures).toArrow()
 
 
+def into_boxed_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, Boxes]:
+    """The points, materialized with their ``_cell``, and the counts and boxes of those cells."""
+    n_rows, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    # Cells may be half full, and each has an inner node to match.
+    box_bytes = 4 * (16 * width + 28)
+    cell_rows = max(cell_rows, math.ceil(n_rows * box_bytes / MAX_BOX_BYTES))
+    space = partition_space(points, n_rows, width, cell_rows)
+    placed = materialize(points.withColumn(CELL, space.place().cell))
+
+    def corner(extreme: str) -> Column:
+        values = (f"{extreme}(coalesce(get(vector, {axis}), 0D))" for axis in range(width))
+        return F.expr(f"array({', '.join(values)})")
+
+    load = load_per_cell(placed, F.min(GROUP), F.max(GROUP), corner("min"), corner("max")).columns
+    figures = [column.to_numpy() for column in load[:4]] + [to_matrix(c, width) for c in load[4:]]
+    return placed, Boxes.over(Cells(*space.cuts.value).low, *figures)
+
+
 class CellShards:
     """Groups rows by cell, splitting each cell whose ``load`` is too much for one task.
 

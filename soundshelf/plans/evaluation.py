@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.functions.numeric import within_band
-from soundshelf.functions.vectors import feature_vector
+from soundshelf.functions.vectors import feature_vector, squared_distance
 from soundshelf.kernels.search import Nearness
 from soundshelf.operators import precision, recommend
 from soundshelf.operators.catalog import as_points, complete_rows, once_per_id
@@ -98,24 +98,45 @@ def evaluate_against_picks(
     lists = materialize(lists.toDF("list_id", "seed_id", "picked"))
     lists = materialize(skew_join(lists, seeds, "seed_id", spread_by="list_id"))
 
+    def hits() -> DataFrame:
+        asked = materialize(lists.select(seeds.columns).distinct().toDF(*points.columns))
+        found = nearest_neighbours(asked, points, Nearness(top_n), label)
+        found = found.selectExpr("id AS seed_id", "neighbours.id AS recommended")
+        n_hits = F.size(F.array_intersect("picked", "recommended")).cast("long").alias("n_hits")
+        both = skew_join(lists.drop("seed_vector"), found, "seed_id", spread_by="list_id")
+        return materialize(both.select("list_id", n_hits))
+
+    scored, targets = concurrently(spark, hits, partial(_targets_of, lists, points, label))
+    return (
+        scored.join(targets, "list_id", "left")
+        .select("list_id", "n_targets", "n_in_cluster", "n_hits", "best_rank")
+        .withColumn("recall_at_k", F.col("n_hits") / F.col("n_targets"))
+        .fillna(0, ["n_targets", "n_in_cluster", "n_hits"])
+    )
+
+
+def _targets_of(lists: DataFrame, points: DataFrame, label: str) -> DataFrame:
+    """``n_targets``, ``n_in_cluster`` and ``best_rank``. Only a list's nearest target is ranked."""
     picks = lists.withColumn("target_id", F.explode("picked")).drop("picked")
     known = points.toDF("target_id", "target_label", "target_vector")
-    targets = materialize(skew_join(picks, known, "target_id", spread_by="list_id"))
-    pairs = targets.where(F.col("target_label") == F.col(label)).drop("list_id").distinct()
-    ranks = neighbour_ranks(materialize(pairs), points, label)
-    counts = (
-        skew_join(targets, ranks, ["seed_id", "target_id"], "list_id", "left")
-        .groupBy("list_id")
+    in_cluster = F.col("target_label") == F.col(label)
+    distance = F.sqrt(squared_distance(F.col("seed_vector"), F.col("target_vector")))
+    target = F.struct(distance.alias("distance"), "target_id", "target_vector")
+    counts = materialize(
+        skew_join(picks, known, "target_id", spread_by="list_id")
+        .groupBy("list_id", "seed_id", label, "seed_vector")
         .agg(
             F.count("*").alias("n_targets"),
-            F.count("rank").alias("n_in_cluster"),
-            F.count_if(F.col("rank") <= top_n).alias("n_hits"),
-            F.min("rank").alias("best_rank"),
+            F.count_if(in_cluster).alias("n_in_cluster"),
+            F.min(F.when(in_cluster, target)).alias("nearest"),
         )
-        .withColumn("recall_at_k", F.col("n_hits") / F.col("n_targets"))
+        .select("*", "nearest.*")
     )
-    scored = lists.select("list_id").join(counts, "list_id", "left")
-    return scored.fillna(0, ["n_targets", "n_in_cluster", "n_hits"])
+    pairs = counts.select("seed_id", label, "seed_vector", "target_id", "target_vector")
+    ranks = neighbour_ranks(pairs.dropna().distinct(), points, label)
+    counts = counts.select("list_id", "seed_id", "target_id", "n_targets", "n_in_cluster")
+    placed = skew_join(counts, ranks, ["seed_id", "target_id"], "list_id", "left")
+    return materialize(placed.withColumnRenamed("rank", "best_rank"))
 
 
 def precision_at_k(
