@@ -22,28 +22,6 @@ def first_smallest(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return k - ((distances == smallest) * countdown).max(axis=0).astype(np.intp), smallest
 
 
-def tally(
-    points: np.ndarray, centres: np.ndarray, hold_back: int
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sum up points by nearest centre, except for up to ``hold_back`` with the smallest leads.
-
-    A point's lead is how much farther away its second nearest centre is than its nearest.
-
-    Returns:
-        The :func:`cluster_totals`, the points held back, and a lead that all the others have.
-    """
-    k, distances = len(centres), relative_distances(points, centres)
-    labels, nearest = first_smallest(distances)
-    least_lead = 0.0
-    if hold_back:
-        distances[labels, np.arange(len(points))] = np.inf
-        squared = np.array([nearest, distances.min(axis=0)]) + squared_norms(points)
-        leads = np.diff(np.sqrt(squared.clip(0)), axis=0)[0]
-        least_lead = np.partition(leads, hold_back)[hold_back] if hold_back < len(leads) else np.inf
-        labels[leads < least_lead] = k
-    return cluster_totals(points, labels, k), points[labels == k], least_lead
-
-
 def cluster_totals(
     points: np.ndarray, labels: np.ndarray, k: int, weights: np.ndarray | None = None
 ) -> np.ndarray:

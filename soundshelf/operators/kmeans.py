@@ -1,30 +1,34 @@
 """Lloyd's k-means for many starts and many values of k at once.
 
 MLlib fits one start at a time and scans the data once per round, so ten starts for each k from 2
-to 20 would take tens of thousands of scans. Two things bring that down:
+to 20 would take tens of thousands of scans. Three things bring that down:
 
 * Every scan serves all runs that are still moving.
 * A scan sums up the points that clearly belong to one centre, and passes on a bounded number of
   borderline ones. Until the centres have moved far enough to unsettle a summed point, further
   rounds on the borderline points alone are exactly the rounds on all points. The idea is that of
   Jin, Goswami and Agrawal, "Fast and exact out-of-core and distributed k-means" (2006).
+* Each point's label and a bound on its lead are stored beside it, and serve many scans. A scan
+  measures only the points whose bound the centres' moves have used up. The bounds are taken anew
+  once that has cost as much as measuring all points would.
 
 Every start is drawn from all points, and every round counts all points. Only centres are collected.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from soundshelf.kernels import lloyd
-from soundshelf.kernels.arrays import squared_norms, to_matrix
+from soundshelf.kernels.arrays import in_chunks, squared_norms, to_matrix
+from soundshelf.kernels.leads import Bounds, Measured, lead_losses
 from soundshelf.operators.sampling import DEFAULT_SEED, ordered_samples
-from soundshelf.runtime import core_count, materialize, materialize_counted
+from soundshelf.runtime import core_count, materialize, materialize_counted, materialized_meanwhile
 
 DEFAULT_K = 10
 # The borderline points that one scan passes on: for one run, and for all runs together.
@@ -32,10 +36,13 @@ BORDERLINE_PER_RUN = 100_000
 BORDERLINE_PER_SCAN = 500_000
 # Each task of a scan sends each run one row, so this bounds the rows that a run has to add up.
 MAX_SCAN_TASKS = 20_000
+# New bounds take a job of their own, which costs about as much as measuring this many points.
+JOB_POINTS = 5_000_000
+_BLOCK_ROWS = 16_384
 
 PLACE_TYPE = "struct<label: int, distance: double>"
-_TALLY = "run int, totals binary, borderline binary, safe_lead double"
-_PROGRESS = "run int, anchors binary, totals binary, rounds int, finished boolean"
+_TALLY = "run int, totals binary, borderline binary, safe_lead double, measured long"
+_PROGRESS = "run int, anchors binary, totals binary, rounds int, finished boolean, measured long"
 
 
 class KMeansSettings(NamedTuple):
@@ -58,6 +65,7 @@ class Clustering:
 
     ``centres`` are the means of the points so labelled; they equal the anchors once no label
     changes any more. ``cost`` is the points' total squared distance to their own centres.
+    ``measured`` is how often a point's distances were worked out; plain rounds do that for all.
     """
 
     anchors: np.ndarray
@@ -65,6 +73,7 @@ class Clustering:
     sizes: np.ndarray
     cost: float
     rounds: int
+    measured: int
 
     def assign(self, vector: Column | str, labels: Sequence[int] | None = None) -> Column:
         """A point's ``label`` and ``distance`` to its centre, as for :func:`nearest_centre`."""
@@ -103,7 +112,8 @@ def fit_kmeans(
 
 class _Run(NamedTuple):
     centres: np.ndarray
-    rounds: int
+    rounds: int = 0
+    measured: int = 0
 
 
 class Points:
@@ -111,8 +121,8 @@ class Points:
 
     def __init__(self, points: DataFrame):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = to_matrix(batch["vector"])
+            for chunk in in_chunks(batches, _BLOCK_ROWS):
+                block = to_matrix(chunk["vector"])
                 row = [block.T.tobytes(), len(block), squared_norms(block).sum()]
                 yield pa.record_batch([[value] for value in row], ["block", "rows", "squares"])
 
@@ -124,10 +134,11 @@ class Points:
         self.n_blocks, self.count, self.squares = (total or 0 for total in totals)
         # Blocks are stored column by column, which is how the sums per cluster read them.
         self.blocks = packed.select("block").coalesce(MAX_SCAN_TASKS)
+        self._best: dict[KMeansSettings, dict[int, Clustering]] = {}
 
     def best_of_starts(self, k: int, settings: KMeansSettings) -> Clustering:
-        """The best of the random starts for ``k`` clusters."""
-        return next(self.sweep([k], settings))[k]
+        """The best of the random starts for ``k`` clusters; a sweep may have run them already."""
+        return self._best.get(settings, {}).get(k) or next(self.sweep([k], settings))[k]
 
     def sweep(self, ks: Sequence[int], settings: KMeansSettings) -> Iterator[dict[int, Clustering]]:
         """Fit every k in shared scans, yielding best clusterings by k as soon as they are known.
@@ -141,7 +152,9 @@ class Points:
                 ended[len(clustering.centres)].append(clustering)
             complete = [k for k, runs in ended.items() if len(runs) == settings.starts]
             if complete:
-                yield {k: _in_centre_order(min(ended.pop(k), key=_badness)) for k in complete}
+                best = {k: _in_centre_order(min(ended.pop(k), key=_badness)) for k in complete}
+                self._best.setdefault(settings, {}).update(best)
+                yield best
 
     def refine(self, centres: np.ndarray, settings: KMeansSettings) -> Clustering:
         """Run rounds from the given centres, keeping their order."""
@@ -169,21 +182,30 @@ class Points:
         self, starts: Sequence[np.ndarray], settings: KMeansSettings
     ) -> Iterator[list[Clustering]]:
         """Scan until every run has ended, yielding after each scan the runs that just did."""
-        runs = {number: _Run(centres, 0) for number, centres in enumerate(starts)}
+        runs = {number: _Run(centres) for number, centres in enumerate(starts)}
         while runs:
-            budget = min(BORDERLINE_PER_RUN, BORDERLINE_PER_SCAN // len(runs), self.count // 4)
-            progress = _scan(self.blocks, self.squares, runs, budget // self.n_blocks, settings)
-            ended = []
-            for row in sorted(progress.collect()):
-                k = len(runs.pop(row.run).centres)
-                anchors, totals = _unpack(row.anchors, k), _unpack(row.totals, k)
-                centres, sizes = lloyd.cluster_means(totals, anchors), totals[:, -1]
-                if row.finished:
-                    cost = lloyd.cost(self.squares, sizes, centres)
-                    ended.append(Clustering(anchors, centres, sizes, cost, row.rounds))
-                else:
-                    runs[row.run] = _Run(centres, row.rounds)
-            yield ended
+            bounded_at = {number: run.centres for number, run in runs.items()}
+            runs = {n: run._replace(measured=run.measured + self.count) for n, run in runs.items()}
+            with materialized_meanwhile(_with_bounds(self.blocks, bounded_at)) as blocks:
+                remeasured = 0
+                while runs and remeasured < self.count * len(runs) + JOB_POINTS:
+                    held = min(BORDERLINE_PER_RUN, BORDERLINE_PER_SCAN // len(runs), self.count // 4)
+                    tallies = _tallies(blocks, bounded_at, runs, held // self.n_blocks)
+                    progress = sorted(_advanced(tallies, self.squares, runs, settings).collect())
+                    remeasured += sum(max(0, row.measured - held) for row in progress)
+                    yield [ended for row in progress if (ended := self._record(row, runs))]
+
+    def _record(self, row: Row, runs: dict[int, _Run]) -> Clustering | None:
+        """Note a run's progress in ``runs``. If it has ended, take it out and return its end."""
+        run = runs.pop(row.run)
+        k, measured = len(run.centres), run.measured + row.measured
+        anchors, totals = _unpack(row.anchors, k), _unpack(row.totals, k)
+        centres, sizes = lloyd.cluster_means(totals, anchors), totals[:, -1]
+        if not row.finished:
+            runs[row.run] = _Run(centres, row.rounds, measured)
+            return None
+        cost = lloyd.cost(self.squares, sizes, centres)
+        return Clustering(anchors, centres, sizes, cost, row.rounds, measured)
 
 
 def _distinct_draws(
@@ -198,59 +220,88 @@ def _distinct_draws(
     return {draw: np.array(list(vectors[draw])[:k]) for draw, k in wanted.items()}
 
 
-def _scan(
-    blocks: DataFrame, squares: float, runs: dict[int, _Run], quota: int, settings: KMeansSettings
+def _with_bounds(blocks: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
+    """Each block with its ``bounds`` for all runs, in their order."""
+    width = next(iter(centres.values())).shape[1]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block.as_py() for batch in batches for block in batch["block"]):
+            points = _unpack(block, width).T
+            bounds = [Bounds.of(points, own).to_bytes() for own in centres.values()]
+            yield pa.record_batch({"block": [block], "bounds": [bounds]})
+
+    return blocks.mapInArrow(measure, "block binary, bounds array<binary>")
+
+
+def _tallies(
+    blocks: DataFrame, bounded_at: dict[int, np.ndarray], runs: dict[int, _Run], quota: int
 ) -> DataFrame:
-    """One pass over the points, then one task per run that takes as many rounds as is safe."""
+    """One pass over the blocks, giving each run one row from each task."""
     width = next(iter(runs.values())).centres.shape[1]
+    moving = {
+        number: (slot, runs[number].centres, lead_losses(before, runs[number].centres))
+        for slot, (number, before) in enumerate(bounded_at.items())
+        if number in runs
+    }
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {number: np.zeros((len(run.centres), width + 1)) for number, run in runs.items()}
-        borderline = dict.fromkeys(runs, b"")
-        safe_lead = dict.fromkeys(runs, np.inf)
-        for block in (block for batch in batches for block in batch["block"]):
-            points = _unpack(block.as_py(), width).T
-            for number, run in runs.items():
-                summed, undecided, lead = lloyd.tally(points, run.centres, quota)
-                totals[number] += summed
-                borderline[number] += undecided.tobytes()
-                safe_lead[number] = min(safe_lead[number], lead)
+        totals = {n: np.zeros((len(centres), width + 1)) for n, (_, centres, _) in moving.items()}
+        borderline = dict.fromkeys(moving, b"")
+        safe_lead, measured = dict.fromkeys(moving, np.inf), dict.fromkeys(moving, 0)
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            points, stored = _unpack(row["block"].as_py(), width).T, row["bounds"].values
+            for number, (slot, centres, losses) in moving.items():
+                bounds = Bounds.from_bytes(stored[slot].as_py(), len(points), *centres.shape)
+                found = bounds.tally(points, centres, losses, quota)
+                totals[number] += found.totals
+                borderline[number] += found.borderline.to_bytes()
+                safe_lead[number] = min(safe_lead[number], found.safe_lead)
+                measured[number] += found.measured
         yield pa.record_batch(
             {
-                "run": pa.array(list(runs), pa.int32()),
+                "run": pa.array(list(moving), pa.int32()),
                 "totals": [sums.tobytes() for sums in totals.values()],
                 "borderline": list(borderline.values()),
                 "safe_lead": list(safe_lead.values()),
+                "measured": list(measured.values()),
             }
         )
 
-    def advance(tallies: pa.Table) -> pa.Table:
-        start, rounds = runs[tallies["run"][0].as_py()]
-        summed = sum(_unpack(part, len(start)) for part in tallies["totals"].to_pylist())
-        points = np.frombuffer(b"".join(tallies["borderline"].to_pylist())).reshape(-1, width)
-        safe_lead = tallies["safe_lead"].to_numpy().min()
-        centres, finished, safe = start, False, True
-        while safe and not finished:
-            labels, _ = lloyd.first_smallest(lloyd.relative_distances(points, centres))
-            totals = summed + lloyd.cluster_totals(points, labels, len(start))
+    return blocks.mapInArrow(tally, _TALLY)
+
+
+def _advanced(
+    tallies: DataFrame, squares: float, runs: dict[int, _Run], settings: KMeansSettings
+) -> DataFrame:
+    """Add up each run's tallies, and take as many further rounds as are safe on the borderline."""
+
+    def advance(parts: pa.Table) -> pa.Table:
+        start, rounds, _ = runs[parts["run"][0].as_py()]
+        totals = sum(_unpack(part, len(start)) for part in parts["totals"].to_pylist())
+        borderline = Measured.from_bytes(b"".join(parts["borderline"].to_pylist()), start.shape[1])
+        safe_lead, measured = parts["safe_lead"].to_numpy().min(), parts["measured"].to_numpy().sum()
+        centres = start
+        while True:
             anchors, centres, rounds = centres, lloyd.cluster_means(totals, centres), rounds + 1
             at_rest = lloyd.at_rest(squares, totals[:, -1], anchors, centres)
             finished = at_rest or rounds >= settings.max_rounds
-            # A lead shrinks by at most the moves of the two centres involved.
-            safe = np.sort(np.sqrt(squared_norms(centres - start)))[-2:].sum() < safe_lead
+            if finished or lead_losses(start, centres).max() >= safe_lead:
+                break
+            change, n_measured = borderline.follow(anchors, centres)
+            totals, measured = totals + change, measured + n_measured
         return pa.table(
             {
-                "run": tallies["run"][:1],
+                "run": parts["run"][:1],
                 "anchors": [anchors.tobytes()],
                 "totals": [totals.tobytes()],
                 "rounds": pa.array([rounds], pa.int32()),
                 "finished": [finished],
+                "measured": [measured],
             }
         )
 
-    tasks = min(len(runs), core_count(blocks.sparkSession))
-    tallied = blocks.mapInArrow(tally, _TALLY).repartitionById(tasks, "run")
-    return tallied.groupBy("run").applyInArrow(advance, _PROGRESS)
+    tasks = min(len(runs), core_count(tallies.sparkSession))
+    return tallies.repartitionById(tasks, "run").groupBy("run").applyInArrow(advance, _PROGRESS)
 
 
 def _unpack(data: bytes, rows: int) -> np.ndarray:
@@ -264,4 +315,4 @@ def _badness(clustering: Clustering) -> tuple[int, float]:
 def _in_centre_order(fit: Clustering) -> Clustering:
     order = np.lexsort(fit.centres.T[::-1])
     anchors, centres, sizes = fit.anchors[order], fit.centres[order], fit.sizes[order]
-    return Clustering(anchors, centres, sizes, fit.cost, fit.rounds)
+    return replace(fit, anchors=anchors, centres=centres, sizes=sizes)

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import takewhile
 from queue import SimpleQueue
 from threading import Event
@@ -17,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# About a thousand input splits.
+LANE_BYTES = 128 * 2**30
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -56,6 +60,18 @@ def materialize_counted(df: DataFrame, weight: Column | int = 1) -> tuple[DataFr
     return stored, seen.get["total"] or 0
 
 
+@contextmanager
+def materialized_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the checkpoint made here is removed on leaving the block."""
+    stored = materialize(df)
+    try:
+        yield stored
+    finally:
+        spark, rows = df.sparkSession, stored._jdf.queryExecution().analyzed().rdd()
+        own = spark._jvm.org.apache.hadoop.fs.Path(rows.getCheckpointFile().get())
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -91,6 +107,16 @@ def in_larger_tasks(df: DataFrame, bytes_per_task: int) -> DataFrame:
     return df if size is None else df.coalesce(task_count(df.sparkSession, size, bytes_per_task))
 
 
+def lane_count(df: DataFrame) -> int:
+    """In how many lanes to merge the summaries of ``df``'s tasks, so that none merges them all."""
+    return 1 + (input_bytes(df) or 0) // LANE_BYTES
+
+
+def merge_lane(df: DataFrame) -> Column:
+    """The ``_lane`` of the task that a row is in. Tasks are dealt to the lanes in turn."""
+    return (F.spark_partition_id() % lane_count(df)).alias("_lane")
+
+
 def collect_bounded(df: DataFrame, most: int, what: str) -> list[Row]:
     """Collect a model-sized result, and fail rather than fetch more than ``most`` rows."""
     rows = df.take(most + 1)

@@ -220,15 +220,15 @@ def test_the_whole_job_resumes_only_an_unfinished_run(spark, four_groups, out, s
         clustering.cluster_catalog(spark, four_groups, ks=[3, 4], output_dir=out)
     for _ in range(2):
         clustering.cluster_catalog(spark, four_groups, ks=[3, 4], output_dir=out)
-    assert swept == [[3, 4], [4], [4], [3, 4], [4]]
+    assert swept == [[3, 4], [4], [3, 4]]
 
 
 @pytest.mark.parametrize(
     ("job", "options", "sweeps"),
     [
-        (clustering.k_sweep, {"ks": [2]}, 2),
-        (clustering.cluster_catalog, {"ks": [2]}, 4),
-        (clustering.cluster_and_recommend, {"k": 2}, 2),
+        (clustering.k_sweep, {"ks": [2]}, [[2]] * 2),
+        (clustering.cluster_catalog, {"ks": [2, 3]}, [[2, 3]] * 2),
+        (clustering.cluster_and_recommend, {"k": 2}, [[2]] * 2),
     ],
 )
 def test_saved_work_is_not_used_for_other_songs(
@@ -237,7 +237,7 @@ def test_saved_work_is_not_used_for_other_songs(
     monkeypatch.setattr(clustering._Sweep, "close", lambda sweep: None)
     for input_dir in lookalike_exports(tmp_path / "in"):
         job(spark, input_dir, output_dir=out, **options)
-    assert len(swept) == sweeps
+    assert swept == sweeps
 
 
 def test_the_smallest_k_wins_a_tie():
