@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from soundshelf.functions.numeric import quoted
 from soundshelf.runtime import materialize, materialize_counted, small_table, task_count
 
 HOT_ROWS = 20_000
@@ -12,6 +13,8 @@ HOT_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 * 2**20
+# Up to this many keys become a filter on the scan.
+PUSHED_KEYS = 1000
 _BYTES_PER_KEY = 48
 _ROWS_PER_SALT = 1_000_000
 
@@ -103,11 +106,30 @@ def matching_rows(
 ) -> DataFrame:
     """The distinct ``rows``, which have an ``id``, that match ``keys``, a table of one text column.
 
-    The keys are measured. If they are small they are broadcast, and only matching rows are ever
-    shuffled. The result is materialized.
+    The keys are measured. A few are pushed into the scan. If they are small they are broadcast, and
+    only matching rows are ever shuffled. The result is materialized.
     """
     (key,) = keys.columns
     keys, size = materialize_counted(keys.distinct(), _BYTES_PER_KEY + F.octet_length(key))
-    if size <= broadcast_bytes:
-        return materialize(rows.join(F.broadcast(keys), key, "left_semi").distinct())
-    return materialize(skew_join(materialize(rows.distinct()), keys, key, "id", "left_semi"))
+    if size > broadcast_bytes:
+        matching = skew_join(materialize(rows.distinct()), keys, key, "id", "left_semi")
+    elif size > PUSHED_KEYS * _BYTES_PER_KEY:
+        matching = rows.join(F.broadcast(keys), key, "left_semi").distinct()
+    else:
+        matching = rows.where(is_among(key, few_keys(keys))).distinct()
+    return materialize(matching.select(key, *map(quoted, rows.drop(key).columns)))
+
+
+def few_keys(keys: DataFrame) -> list[str] | None:
+    """The non-null values of a table of one column, or None if they exceed ``PUSHED_KEYS``."""
+    values = [value for (value,) in keys.dropna().take(PUSHED_KEYS + 1)]
+    return values if len(values) <= PUSHED_KEYS else None
+
+
+def is_among(key: str, texts: Sequence[str]) -> Column:
+    """A filter that Parquet holds against its statistics and Bloom filters before reading rows.
+
+    It is one SQL expression, since ``isin`` would make a call to the JVM for every text.
+    """
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{quoted(key)} IN ({literals})") if texts else F.lit(False)

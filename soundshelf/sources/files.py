@@ -31,6 +31,13 @@ def numbered_folders(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{key}="))
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a path that is not yet in use."""
+    (store, source), (_, destination) = _locate(spark, folder), _locate(spark, target)
+    if store.exists(destination) or not store.rename(source, destination):
+        raise OSError(f"cannot move {folder} to {target}")
+
+
 def mark(spark: SparkSession, folder: str, marker: str = COMPLETE) -> None:
     """Leave an empty marker in a fully written folder. Overwriting the folder clears it."""
     store, location = _locate(spark, f"{folder}/_{marker}")

@@ -1,6 +1,7 @@
-"""Stored tables that a stop midway never leaves half-written."""
+"""Stored tables and folders that a stop midway never leaves half-written."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,3 +45,39 @@ class SnapshotTable:
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
+
+
+@dataclass(frozen=True)
+class StagedFolder:
+    """A folder that keeps its path, so that any tool can read it, and is replaced only as a whole.
+
+    New content is written to ``<path>.versions/version=<n>/new``. Once it is complete, the present
+    content becomes that version's ``old``, where it stays for going back, and the new one takes its
+    place. Like Spark's own output committer, this relies on a store that renames a folder in one
+    step. There may be only one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def current(self) -> str:
+        """Where the content is: at ``path``, unless a writer stopped between its two renames."""
+        if files.exists(self.spark, self.path):
+            return self.path
+        set_aside = (f"{self._folder(version)}/old" for version in reversed(self._versions()))
+        return next((old for old in set_aside if files.exists(self.spark, old)), self.path)
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A new folder to fill, which replaces the content if the block ends without an error."""
+        folder = self._folder(max(self._versions(), default=0) + 1)
+        yield f"{folder}/new"
+        if files.exists(self.spark, self.path):
+            files.move(self.spark, self.path, f"{folder}/old")
+        files.move(self.spark, f"{folder}/new", self.path)
+
+    def _versions(self) -> list[int]:
+        return files.numbered_folders(self.spark, f"{self.path}.versions", "version")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}.versions/version={version}"

@@ -23,8 +23,8 @@ def stream_cluster_folders(
     """Keep the folders in ``clusters`` current from ``song_updates``, and return their songs.
 
     A batch appends only its own changes, and a cluster is rewritten once those add up to
-    ``compact_share`` of it. Read the folders with ``LiveFolders``. The stream's state holds each
-    song's last update, withdrawals included, so an older update that arrives late changes nothing.
+    ``compact_share`` of it. Read the folders with ``ClusterFolders``. The stream's state holds
+    each song's last update, withdrawals included, so an older one arriving late changes nothing.
     """
     label = label_column(cluster_type)
     output_dir = output_folder(spark, output_dir, "stream_cluster_folders")

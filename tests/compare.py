@@ -26,6 +26,13 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scans could not skip."""
+    df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def statement_of(name: str) -> str | None:
     """The DuckDB statement that lies beside a job, if it has one."""
     module = f"{JOBS[name].__module__}_sql"
