@@ -122,8 +122,8 @@ def nearest_neighbours(
     if nearness.top_n < 1:
         raise ValueError("top_n must be at least 1")
     self_join = seeds is candidates
-    candidates = _with_group(candidates, within)
-    seeds = candidates if self_join else _with_group(seeds, within)
+    candidates = with_group(candidates, within)
+    seeds = candidates if self_join else with_group(seeds, within)
     kept = seeds.drop(GROUP) if keep_vector else seeds.drop(GROUP, "vector")
     shown = candidates.drop(GROUP, "vector", *filter(None, [within]))
     search = _Search(nearness, kept.schema, shown.schema)
@@ -152,7 +152,8 @@ def ranked(lists: DataFrame, *seed_columns: Column | str) -> DataFrame:
     return ranks.drop("pos", "col", "sort_key")
 
 
-def _with_group(df: DataFrame, within: str | None) -> DataFrame:
+def with_group(df: DataFrame, within: str | None) -> DataFrame:
+    """The points that take part in a search, each with the ``_group`` it is searched in."""
     require_columns(df, ["id", "vector"] if within is None else ["id", "vector", within])
     df = df.withColumn("vector", F.col("vector").cast("array<double>"))
     if within is None:

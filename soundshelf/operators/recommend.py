@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from soundshelf.functions.numeric import all_finite
 from soundshelf.kernels.search import Nearness
 from soundshelf.operators.catalog import as_points, complete_rows
+from soundshelf.operators.catalog_index import CatalogIndex
 from soundshelf.operators.clusters import MAX_CLUSTERS
 from soundshelf.operators.joins import matching_rows, measured_join, skew_join
 from soundshelf.operators.neighbours import nearest_neighbours
@@ -89,12 +90,23 @@ def by_id(
     candidates = complete_rows(songs, label, *show)
     asked = matching_rows(songs.select(candidates.columns), ids)
     lists = in_cluster(asked.where(all_finite(MODEL_FEATURES)), candidates, label, top_n, show)
-    status = (
-        F.when(~all_finite(MODEL_FEATURES), "incomplete")
-        .when(F.col(label).isNull(), "no_cluster")
-        .otherwise("ok")
-    )
-    return lists, _statuses(ids, asked, status)
+    return lists, _statuses(ids, asked, _status(label))
+
+
+def indexed_by_id(
+    ids: DataFrame, index: CatalogIndex, label: str, top_n: int = TOP_N
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`by_id`, but reading only the seeds' row groups and the cells around them."""
+    asked = index.by_id.matching(ids)
+    seeds = as_points(complete_rows(asked, label), label)
+    lists = index.by_sound(label).nearest(seeds, Nearness(top_n))
+    return lists, _statuses(ids, asked, _status(label))
+
+
+def indexed_by_title(names: DataFrame, index: CatalogIndex, top_n: int = TOP_N) -> DataFrame:
+    """Like :func:`by_title`, but reading only the seeds' row groups and the cells around them."""
+    seeds = as_points(index.by_name.matching(names), "name")
+    return index.by_sound().nearest(seeds, Nearness(top_n))
 
 
 def from_stored_clusters(
@@ -123,6 +135,14 @@ def from_stored_clusters(
     return in_cluster(seeds, candidates, label, top_n, show), _statuses(ids, asked, status)
 
 
+def _status(label: str) -> Column:
+    return (
+        F.when(~all_finite(MODEL_FEATURES), "incomplete")
+        .when(F.col(label).isNull(), "no_cluster")
+        .otherwise("ok")
+    )
+
+
 def _statuses(ids: DataFrame, asked: DataFrame, status: Column) -> DataFrame:
     known = asked.select("id", status.alias("status"))
     return ids.join(known, "id", "left").fillna("unknown", ["status"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.operators.catalog import once_per_id, titles_by_initial
+from soundshelf.operators.catalog_index import CatalogIndex
 from soundshelf.operators.joins import matching_rows, measured_join
 from soundshelf.operators.model_selection import METRIC_SAMPLE
 from soundshelf.operators.recommend import requested_ids
@@ -15,13 +16,23 @@ from soundshelf.schema import require_columns
 from soundshelf.sources.tables import read_table, row_position
 
 
-def lookup_requested_songs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Resolve every request by id to its song and shelf, showing which ids are unknown."""
+def lookup_requested_songs(
+    spark: SparkSession, input_dir: str, *, index_dir: str | None = None
+) -> DataFrame:
+    """Resolve every request by id to its song and shelf, showing which ids are unknown.
+
+    With ``index_dir``, the output folder of ``index_catalog``, a small batch of requests reads only
+    the row groups that hold its songs.
+    """
     details = ("name", "artists", "popularity", "cluster_shelf")
-    songs = read_table(spark, input_dir, "songs")
-    require_columns(songs, ["id", *details], "songs")
     requests = read_table(spark, input_dir, "song_requests").select("request_id", "song_id")
-    asked = matching_rows(songs.select("id", *details), requested_ids(requests))
+    if index_dir is None:
+        songs = read_table(spark, input_dir, "songs")
+        require_columns(songs, ["id", *details], "songs")
+        asked = matching_rows(songs.select("id", *details), requested_ids(requests))
+    else:
+        stored = CatalogIndex.open(spark, index_dir).by_id
+        asked = stored.matching(requested_ids(requests)).select("id", *details)
     by_id = requests.where(F.col("song_id").isNotNull()).distinct()
     resolved = measured_join(
         by_id, asked.withColumn("song_id", F.col("id")), "song_id", "request_id", "left"

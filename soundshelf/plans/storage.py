@@ -1,4 +1,4 @@
-"""Jobs that store the catalog: as CSV, as cluster folders, and as a table that takes updates."""
+"""Jobs that store the catalog: as CSV, as cluster folders, indexed, and as a table of updates."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.operators.catalog import last_updates, once_per_id
+from soundshelf.operators.catalog_index import CatalogIndex
+from soundshelf.operators.profiling import stack
+from soundshelf.operators.stored_cells import CELL_ROWS
 from soundshelf.runtime import materialize, output_folder
+from soundshelf.schema import label_column
 from soundshelf.sources.cluster_folders import ClusterFolders
 from soundshelf.sources.csv_files import LINE_END, read_csv, write_csv
 from soundshelf.sources.snapshots import SnapshotTable
@@ -66,6 +70,32 @@ def read_one_cluster(
     return folders.read(labels, songs.schema).select(*songs.columns)
 
 
+def index_catalog(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    cluster_type: str = "shelf",
+    cell_rows: int = CELL_ROWS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the catalog by id, by title and by sound, so that a few requests need no full scan.
+
+    Give its output folder to the lookup and the recommenders as ``index_dir``. A cell of similar
+    songs holds about ``cell_rows``. Returns, as read back, the ways in which each song is found.
+    """
+    label = label_column(cluster_type)
+    output_dir = output_folder(spark, output_dir, "index_catalog")
+    index = CatalogIndex.build(read_table(spark, input_dir, "songs"), output_dir, label, cell_rows)
+    layouts = {
+        "by_id": index.by_id,
+        "by_name": index.by_name,
+        "by_sound": index.by_sound(),
+        "by_sound_in_cluster": index.by_sound(label),
+    }
+    stored = stack({name: layout.read().select("id") for name, layout in layouts.items()})
+    return stored.groupBy("id").agg(*(F.bool_or(F.col("source") == n).alias(n) for n in layouts))
+
+
 def merge_song_updates(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

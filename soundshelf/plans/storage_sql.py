@@ -1,6 +1,6 @@
 """What the storage jobs return, as DuckDB statements."""
 
-from soundshelf.plans.inputs_sql import SONG_COLUMNS, UPDATED, each
+from soundshelf.plans.inputs_sql import IS_COMPLETE, SONG_COLUMNS, UPDATED, each
 from soundshelf.schema import AUDIO_FEATURES, DISPLAY_COLUMNS
 
 EXPORT_SONGS_CSV = f"""
@@ -16,4 +16,9 @@ FROM songs WHERE cluster_shelf IS NOT NULL GROUP BY cluster_shelf"""
 
 READ_ONE_CLUSTER = "SELECT * FROM songs WHERE cluster_shelf IN (3, 99)"
 
+INDEX_CATALOG = f"""
+SELECT DISTINCT id, true AS by_id, {IS_COMPLETE} AND name IS NOT NULL AS by_name,
+    {IS_COMPLETE} AS by_sound, {IS_COMPLETE} AND cluster_shelf IS NOT NULL AS by_sound_in_cluster
+FROM songs"""
+
 MERGE_SONG_UPDATES = f"WITH {UPDATED} SELECT {SONG_COLUMNS} FROM updated"
