@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from soundshelf.functions.csv_text import MISSING
 from soundshelf.functions.numeric import quoted
+from soundshelf.runtime import core_count, input_bytes
+from soundshelf.sources import csv_splits
 
 LINE_END = "\n"
 DIALECT = {
@@ -19,6 +21,10 @@ DIALECT = {
     "multiLine": True,
     "lineSep": LINE_END,
 }
+_FIELD_DIALECT = {key: DIALECT[key] for key in DIALECT.keys() - {"header", "multiLine", "lineSep"}}
+# A file is split if it exceeds a core's share of all the files, held between these two sizes.
+SPLIT_FILE_BYTES = 32 * 2**20, 2**30
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def nan_as_missing(df: DataFrame) -> DataFrame:
@@ -53,16 +59,67 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that share one header. Without a ``schema``, an extra pass infers the types.
 
-    Text may span lines, so a file is read by one task and a folder by many. A record that doesn't
-    fit fails the read; ``deliveries`` is for files whose bad records should be set aside instead.
+    Text may span lines. A large, uncompressed file is still read by many tasks, after a pass that
+    finds where its records start; see :mod:`.csv_splits`. A record that doesn't fit fails the read;
+    ``deliveries`` is for files whose bad records should be set aside instead.
 
     Args:
         line_end: By default each file's own is detected, which may turn a CRLF inside quoted text
             into LF. To rule that out, name it: ``LINE_END`` for files from :func:`write_csv`.
+            Name it too for a large file whose lines end in CR alone.
     """
-    reader = _reader(spark).option("inferSchema", schema is None)
-    return reader.csv(path, schema, mode="FAILFAST", lineSep=line_end)
+    is_large = _large_files(spark.read.text(path, lineSep=line_end))
+    if is_large is None:
+        reader = _reader(spark).option("inferSchema", schema is None)
+        return reader.csv(path, schema, mode="FAILFAST", lineSep=line_end)
+    read = _split_reader(spark, path, line_end, is_large)
+    return read(schema or _inferred_schema(read(_reader(spark).csv(path, lineSep=line_end).schema)))
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**{key: DIALECT[key] for key in DIALECT.keys() - {"lineSep"}})
+    return spark.read.options(header=True, multiLine=True, **_FIELD_DIALECT)
+
+
+def _large_files(lines: DataFrame) -> Column | None:
+    """A filter for the files that are worth splitting, or None if there are none."""
+    total, (least, most) = input_bytes(lines), SPLIT_FILE_BYTES
+    size = min(max(total // core_count(lines.sparkSession), least), most)
+    file = F.col("_metadata")
+    is_large = (file.file_size > size) & ~file.file_name.rlike(_COMPRESSED)
+    return None if total <= size or lines.where(is_large).isEmpty() else is_large
+
+
+def _split_reader(
+    spark: SparkSession, path: str | list[str], line_end: str | None, is_large: Column
+) -> Callable[[StructType], DataFrame]:
+    """Look at the large files once, and return a function that reads all files with a schema."""
+
+    def parsed(schema: StructType, which: Column, by_line: bool = False) -> DataFrame:
+        options = {"mode": "FAILFAST", "lineSep": line_end, "multiLine": not by_line}
+        return _reader(spark).csv(path, schema, **options).where(which)
+
+    lines = spark.read.text(path, lineSep=line_end).where(is_large)
+    if csv_splits.has_a_record_per_line(lines):
+        return lambda schema: parsed(schema, is_large, by_line=True).union(parsed(schema, ~is_large))
+    if line_end not in (None, LINE_END) or lines.columns != ["value"]:
+        return lambda schema: parsed(schema, F.lit(True))
+
+    lines = spark.read.text(path, lineSep=LINE_END).where(is_large)
+    records, left_out = csv_splits.whole_records(lines, drop_cr=line_end is None)
+
+    def read(schema: StructType) -> DataFrame:
+        fields = F.from_csv("record", schema.toDDL(), _FIELD_DIALECT | {"mode": "FAILFAST"})
+        others = parsed(schema, ~is_large | csv_splits.file_key().isin(left_out))
+        return records.select(fields.alias("fields")).select("fields.*").union(others)
+
+    return read
+
+
+def _inferred_schema(texts: DataFrame) -> StructType:
+    """The types that Spark would infer from a file with these fields."""
+    spark = texts.sparkSession
+    records = texts.select(F.to_csv(F.struct("*"), _FIELD_DIALECT))._jdf
+    # Only the JVM's reader takes a table of records; Python's would pass each through a worker.
+    strings = getattr(records, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    found = spark.read.options(inferSchema=True, **_FIELD_DIALECT)._jreader.csv(strings)
+    return DataFrame(found, spark).toDF(*texts.columns).schema

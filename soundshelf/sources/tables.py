@@ -3,6 +3,7 @@
 import hashlib
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,11 @@ def fingerprint(table: DataFrame, *settings: object) -> str:
 
 def row_position(table: DataFrame) -> Column:
     """A row's place in a table just read: stable across retries, and different even for copies."""
-    has_index = "row_index" in table.select("_metadata.*").columns
+    try:
+        has_index = "row_index" in table.select("_metadata.*").columns
+    except AnalysisException:
+        # A CSV file that is read in splits has no metadata column.
+        has_index = False
     return F.col("_metadata.row_index") if has_index else F.monotonically_increasing_id()
 
 
