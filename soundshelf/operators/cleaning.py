@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.functions.numeric import finite
-from soundshelf.operators.distributions import beyond_fences, cumulate, describe, value_counts
+from soundshelf.operators.distributions import beyond_fences
+from soundshelf.operators.selection import describe_columns
 from soundshelf.runtime import small_table
 from soundshelf.schema import present_columns, require_columns
 
@@ -64,10 +65,9 @@ class Cleaner:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], table: str = "input") -> "Cleaner":
-        """Take exact statistics from all rows of ``df`` in one scan."""
+        """Take exact statistics from all rows of ``df``."""
         require_columns(df, columns, table)
-        counts = cumulate(value_counts(df, columns), ["feature"])
-        return cls.from_figures(describe(counts, ["feature"]), columns)
+        return cls.from_figures(describe_columns(df, columns), columns)
 
     @classmethod
     def from_figures(cls, figures: DataFrame, columns: Sequence[str]) -> "Cleaner":
@@ -93,6 +93,18 @@ class Cleaner:
         """Scale the columns and then cap them. Nothing is rescaled afterwards."""
         return self._apply(df, Spread.prepare)
 
+    def count_outliers(self, df: DataFrame) -> DataFrame:
+        """For each ``feature``, the values below its lower fence and above its upper one."""
+
+        def entry(name: str) -> Column:
+            spread = self.spreads.get(name)
+            fences = (spread.lower_fence, spread.upper_fence) if spread else (0.0, 0.0)
+            low, high = map(F.count_if, beyond_fences(finite(name), *fences))
+            return F.struct(F.lit(name).alias("feature"), low.alias("n_low"), high.alias("n_high"))
+
+        entries = F.array(*map(entry, self.columns)).alias("entries")
+        return df.agg(entries).select(F.inline("entries"))
+
     def verify_unit_range(self, df: DataFrame) -> None:
         """Raise ``ValueError`` unless every non-constant column of ``df`` scales to span 0 to 1."""
         varying = [name for name, spread in self.spreads.items() if spread.span]

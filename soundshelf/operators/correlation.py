@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from soundshelf.functions.vectors import feature_vector
 from soundshelf.kernels.arrays import in_chunks, to_matrix
 from soundshelf.operators.ordering import top_n
-from soundshelf.runtime import small_table
+from soundshelf.runtime import lane_count, merge_lane, small_table
 
 _ROWS_AT_ONCE = 100_000
 _MOMENTS = (
@@ -26,7 +26,8 @@ def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]
     """Per group and pair: ``var1``, ``var2``, ``n_rows`` with two finite values, ``correlation``.
 
     The correlation is null if either side is constant over those rows. A few matrix products give
-    the moments of all pairs for a chunk of rows, and only those are shuffled.
+    the moments of all pairs for a chunk of rows, and only those are shuffled. Those of a large table
+    are merged in lanes first, so no task gets all of a pair's.
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
     places = np.array([[names.index(name) for name in pair] for pair in pairs]).T
@@ -41,18 +42,15 @@ def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]
 
     rows = df.select(*by, feature_vector(names).alias("_values"))
     schema = StructType([*rows.drop("_values").schema, *StructType.fromDDL(_MOMENTS)])
-    parts = rows.mapInArrow(summarize, schema)
+    parts, pair = rows.mapInArrow(summarize, schema), [*by, "var1", "var2"]
+    if lane_count(df) > 1:
+        parts = _merged(parts.select("*", merge_lane(df)), [*pair, "_lane"]).drop("_lane")
     if not by:
         # Every pair appears, even for an empty table.
         blank = small_table(df.sparkSession, pairs, "var1 string, var2 string")
         parts = parts.unionByName(blank.withColumn("n", F.lit(0)), allowMissingColumns=True)
 
-    pair = Window.partitionBy(*by, "var1", "var2")
-    for mean in ("mean1", "mean2"):
-        overall = F.try_divide(F.sum(F.col("n") * F.col(mean)).over(pair), F.sum("n").over(pair))
-        parts = parts.withColumn(mean, F.col(mean) - overall)
-    totals = F.sum("n").alias("n_rows"), _pearson().alias("correlation")
-    return parts.groupBy(*by, "var1", "var2").agg(*totals)
+    return _merged(parts, pair).select(*pair, F.col("n").alias("n_rows"), _pearson())
 
 
 def _groups(chunk: pa.Table, by: Sequence[str]) -> Iterator[tuple]:
@@ -94,17 +92,28 @@ def _moments(values: np.ndarray, first: np.ndarray, second: np.ndarray) -> dict[
     return moments
 
 
-def _pearson() -> Column:
-    """Combine moments whose means are taken from the overall ones."""
+def _merged(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of moments for all the parts that share ``keys``, about their common means."""
+    together, n = Window.partitionBy(*keys), F.col("n")
+    figures = {"n": "sum(n)", "products": "sum(products + n * (mean1 - all1) * (mean2 - all2))"}
+    for side in (1, 2):
+        total = F.sum(n * F.col(f"mean{side}")).over(together)
+        parts = parts.withColumn(f"all{side}", F.try_divide(total, F.sum(n).over(together)))
+        figures |= {
+            f"mean{side}": f"max(all{side})",
+            f"squares{side}": f"sum(squares{side} + n * pow(mean{side} - all{side}, 2))",
+            f"low{side}": f"min(low{side})",
+            f"high{side}": f"max(high{side})",
+        }
+    return parts.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
 
-    def total(own: str, a: int, b: int) -> Column:
-        return F.sum(F.expr(f"{own} + n * mean{a} * mean{b}"))
 
+def _pearson() -> Column:
     # The variance of a constant side need not come out as exactly 0.
-    varies = (F.min("low1") < F.max("high1")) & (F.min("low2") < F.max("high2"))
-    spread = F.sqrt(total("squares1", 1, 1) * total("squares2", 2, 2))
-    ratio = F.try_divide(total("products", 1, 2), spread)
-    return F.when(varies, F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
+    varies = F.expr("low1 < high1 AND low2 < high2")
+    ratio = F.expr("try_divide(products, sqrt(squares1 * squares2))")
+    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    return F.when(varies, bounded).alias("correlation")
 
 
 def correlation_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 Spark's ``percentile`` gathers all of a group's distinct values in one task's memory. Here the data
 is instead reduced to value counts, which combine on the map side and shuffle evenly whatever the
 skew, and quantiles are read off their distributed running totals. Everything else that depends
-only on a column's distribution is computed from the same counts, without another scan.
+only on a column's distribution is computed from the same counts, without another scan. Where
+only the quantiles of whole columns are wanted, :mod:`.selection` shuffles far less.
 """
 
 from collections.abc import Sequence
@@ -51,17 +52,21 @@ def describe(cumulated: DataFrame, by: Sequence[str]) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.expr("sum(value * n) / sum(n)").alias("mean"),
-        *(_quantile(share).alias(name) for name, share in QUANTILES.items()),
+        *(quantile(share).alias(name) for name, share in QUANTILES.items()),
     )
     return with_fences(figures)
 
 
-def _quantile(share: float) -> Column:
+def quantile(share: float) -> Column:
     """Aggregate: linear interpolation at the zero-based position ``(total - 1) * share``."""
-    position = f"(total - 1) * {share!r}D"
-    below = f"max(value) FILTER (WHERE before <= floor({position}))"
-    above = f"max(value) FILTER (WHERE before <= ceil({position}))"
-    return F.expr(f"{below} + max({position} % 1) * ({above} - {below})")
+    below, above = quantile_neighbours(share)
+    return below + F.expr(f"max((total - 1) * {share!r}D % 1)") * (above - below)
+
+
+def quantile_neighbours(share: float) -> list[Column]:
+    """Aggregates: the two values of cumulated counts that a :func:`quantile` lies between."""
+    at_most = (f"before <= {side}((total - 1) * {share!r}D)" for side in ("floor", "ceil"))
+    return [F.expr(f"max(value) FILTER (WHERE {condition})") for condition in at_most]
 
 
 def with_fences(quartiles: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Structure, missing values and six-number summaries of tables."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from soundshelf.functions.numeric import quoted
-from soundshelf.operators.distributions import cumulate, value_counts
+from soundshelf.operators.selection import describe_columns
+from soundshelf.runtime import concurrently
 
 SUMMARY_FIGURES = ("min_value", "q1", "median", "mean", "q3", "max_value")
 
@@ -44,14 +45,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def numeric_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Cumulated value counts of every numeric column, by ``source`` and ``feature``."""
-    counts = stack({name: value_counts(df, numeric_columns(df)) for name, df in tables.items()})
-    return cumulate(counts, ["source", "feature"])
+def numeric_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact quantiles and moments of every numeric column, by ``source`` and ``feature``."""
+    spark = next(iter(tables.values())).sparkSession
+    steps = (partial(describe_columns, df, numeric_columns(df)) for df in tables.values())
+    return stack(dict(zip(tables, concurrently(spark, *steps))))
 
 
 def summarize(tables: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
-    """The summary of every numeric column, given ``describe`` of their :func:`numeric_counts`.
+    """The summary of every numeric column, given their :func:`numeric_figures`.
 
     Null and non-finite values count as missing and are otherwise left out.
     """

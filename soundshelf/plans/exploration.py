@@ -13,12 +13,11 @@ from soundshelf.operators.correlation import correlate, correlation_table, stron
 from soundshelf.operators.density import density_curves
 from soundshelf.operators.distributions import (
     QUANTILES,
-    describe,
     describe_approximately,
     long_form,
     value_counts,
 )
-from soundshelf.operators.profiling import column_profile, numeric_counts, stack, summarize
+from soundshelf.operators.profiling import column_profile, numeric_figures, stack, summarize
 from soundshelf.plans.preparation import ITEM_COLUMNS
 from soundshelf.runtime import concurrently, materialize, output_folder
 from soundshelf.schema import (
@@ -37,21 +36,21 @@ def explore_catalog(
 ) -> DataFrame:
     """Write every exploration report, and rank the features by correlation with popularity.
 
-    One set of value counts serves the summaries, the cleaning of all three tables and the tempo
+    One set of quantiles serves the summaries, the cleaning of all three tables and the tempo
     charts. Each report is a table in ``output_dir``, named like the job that gives it alone.
     """
     output_dir = output_folder(spark, output_dir, "explore_catalog")
     tables = _sound_tables(spark, input_dir)
     for name, table in tables.items():
         require_columns(table, AUDIO_FEATURES, name)
-    counts = numeric_counts(tables)
-    figures = materialize(describe(counts, ["source", "feature"]))
+    figures = numeric_figures(tables)
     cleaners = {
         name: Cleaner.from_figures(figures.where(F.col("source") == name), AUDIO_FEATURES)
         for name in tables
     }
     years, genres = (cleaners[n].prepare(tables[n]) for n in ("year_profiles", "genre_profiles"))
-    tempo = reports.capping_counts(counts.where("source = 'songs'"), cleaners["songs"], "tempo")
+    counts = value_counts(tables["songs"], ["tempo"])
+    tempo = materialize(reports.capping_counts(counts, cleaners["songs"], "tempo"))
     builders = {
         "correlation_matrix": lambda: _correlations(tables["songs"], cleaners["songs"]),
         "capping_density": lambda: reports.capping_curves(tempo),
@@ -78,7 +77,7 @@ def table_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def summary_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the exact six-number summary of every numeric column of the three tables."""
     tables = _sound_tables(spark, input_dir)
-    return summarize(tables, describe(numeric_counts(tables), ["source", "feature"]))
+    return summarize(tables, numeric_figures(tables))
 
 
 def songs_missing_features(spark: SparkSession, input_dir: str) -> DataFrame:

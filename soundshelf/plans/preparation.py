@@ -11,7 +11,6 @@ from soundshelf.operators import reports
 from soundshelf.operators.cleaning import Cleaner, before_and_after, minmax_scale
 from soundshelf.operators.distributions import (
     beyond_fences,
-    box_plots,
     cumulate,
     describe,
     describe_approximately,
@@ -19,8 +18,9 @@ from soundshelf.operators.distributions import (
     value_counts,
 )
 from soundshelf.operators.profiling import stack
+from soundshelf.operators.selection import describe_columns
 from soundshelf.operators.standardize import Standardizer
-from soundshelf.runtime import concurrently, materialize, output_folder, small_table
+from soundshelf.runtime import concurrently, materialize, output_folder
 from soundshelf.schema import AUDIO_FEATURES, MODEL_FEATURES, present_columns, require_columns
 from soundshelf.sources.tables import read_table, write_table
 
@@ -76,13 +76,10 @@ def outlier_fences(
     """Report each feature's exact quantiles and fences, and how many values lie beyond them."""
     songs = read_table(spark, input_dir, "songs")
     require_columns(songs, columns, "songs")
-    features = small_table(spark, zip(columns), "feature string")
-    figures = ("p05", "q1", "q3", "p95", "iqr", "lower_fence", "upper_fence")
-    return (
-        features.join(box_plots(value_counts(songs, columns), ["feature"]), "feature", "left")
-        .select("feature", *figures, "n_low", "n_high")
-        .fillna(0, ["n_low", "n_high"])
-    )
+    figures = describe_columns(songs, columns)
+    outliers = Cleaner.from_figures(figures, columns).count_outliers(songs)
+    shown = ("p05", "q1", "q3", "p95", "iqr", "lower_fence", "upper_fence", "n_low", "n_high")
+    return outliers.join(figures, "feature", "left").select("feature", *shown)
 
 
 def tempo_before_after(spark: SparkSession, input_dir: str, *, feature: str = "tempo") -> DataFrame:
