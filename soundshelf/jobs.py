@@ -12,6 +12,7 @@ from soundshelf.plans import (
     evaluation,
     exploration,
     ingest,
+    listeners,
     lookup,
     preparation,
     recommendation,
@@ -33,6 +34,7 @@ JOB_MODULES = (
     cluster_reports,
     recommendation,
     similarity,
+    listeners,
     evaluation,
     arrivals,
     folders,
