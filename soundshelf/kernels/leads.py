@@ -1,6 +1,6 @@
 """Triangle-inequality bounds that spare most points their distances in a k-means round.
 
-A point's *lead* is how much farther away its second nearest centre is than its nearest. When centres
+A point's *lead* is how much farther its second nearest centre is than its nearest. When centres
 move, a lead shrinks by at most the move of the point's own centre plus the largest other move, and
 while it stays positive the label cannot change (Hamerly, "Making k-means even faster", 2010).
 """
@@ -66,11 +66,15 @@ class Measured(NamedTuple):
 
 
 class Tally(NamedTuple):
-    """A block's ``totals`` by nearest centre. All but its ``borderline`` have ``safe_lead``."""
+    """A block's ``totals`` by nearest centre. All but its ``borderline`` have ``safe_lead``.
+
+    ``affordable`` estimates the lead below which there are as many points as may be held back.
+    """
 
     totals: np.ndarray
     borderline: Measured
     safe_lead: float
+    affordable: float
     measured: int
 
 
@@ -101,24 +105,24 @@ class Bounds(NamedTuple):
         return b"".join(field.tobytes() for field in self)
 
     def tally(
-        self, points: np.ndarray, centres: np.ndarray, losses: np.ndarray, hold_back: int
+        self, points: np.ndarray, centres: np.ndarray, losses: np.ndarray, lead: float, most: int
     ) -> Tally:
         """Sum up the block for centres that have moved since, measuring only the points in doubt.
 
         Args:
             losses: The :func:`lead_losses` since these bounds were taken.
-            hold_back: Up to this many points with the smallest leads are returned as borderline.
+            lead: Points with a smaller one are returned as borderline, but ``most`` at most.
         """
-        edge = hold_back and 1 + np.searchsorted(np.bincount(self.leads).cumsum(), hold_back)
-        in_doubt = np.minimum(losses / self.unit + edge, 255).astype(np.uint8)
+        in_doubt = np.minimum((losses + lead) / self.unit, 255).astype(np.uint8)
         rows = np.flatnonzero(self.leads <= in_doubt.take(self.labels))
         now = Measured.against(points.T.take(rows, axis=1).T, centres)
-        safe_lead = edge * self.unit
-        if 0 < hold_back < len(rows):
-            safe_lead = min(safe_lead, np.partition(now.leads, hold_back)[hold_back])
-        held = np.flatnonzero(now.leads < safe_lead)
+        if np.count_nonzero(now.leads < lead) > most:
+            lead = np.partition(now.leads, most)[most]
+        held = np.flatnonzero(now.leads < lead)
         totals = self.totals + now.change_from(self.labels[rows], len(centres))
-        return Tally(totals, Measured(*(field[held] for field in now)), safe_lead, len(rows))
+        below = np.bincount(self.leads).cumsum()
+        affordable = self.unit * np.interp(most - 0.5, np.append(0, below), range(len(below) + 1))
+        return Tally(totals, Measured(*(field[held] for field in now)), lead, affordable, len(rows))
 
 
 def lead_losses(before: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -7,7 +7,8 @@ to 20 would take tens of thousands of scans. Three things bring that down:
 * A scan sums up the points that clearly belong to one centre, and passes on a bounded number of
   borderline ones. Until the centres have moved far enough to unsettle a summed point, further
   rounds on the borderline points alone are exactly the rounds on all points. The idea is that of
-  Jin, Goswami and Agrawal, "Fast and exact out-of-core and distributed k-means" (2006).
+  Jin, Goswami and Agrawal, "Fast and exact out-of-core and distributed k-means" (2006). A scan
+  is aimed a little ahead of the centres, and passes nothing on while they move too fast to gain.
 * Each point's label and a bound on its lead are stored beside it, and serve many scans. A scan
   measures only the points whose bound the centres' moves have used up. The bounds are taken anew
   once that has cost as much as measuring all points would.
@@ -33,16 +34,21 @@ from soundshelf.runtime import core_count, materialize, materialize_counted, mat
 DEFAULT_K = 10
 # The borderline points that one scan passes on: for one run, and for all runs together.
 BORDERLINE_PER_RUN = 100_000
-BORDERLINE_PER_SCAN = 500_000
+BORDERLINE_PER_SCAN = 1_500_000
 # Each task of a scan sends each run one row, so this bounds the rows that a run has to add up.
 MAX_SCAN_TASKS = 20_000
 # New bounds take a job of their own, which costs about as much as measuring this many points.
 JOB_POINTS = 5_000_000
 _BLOCK_ROWS = 16_384
+# At a run's present pace: the most rounds that one scan provides for, and that it is aimed ahead.
+_HORIZON, _AHEAD = 16, 6
+# The share of a lead that may be spent on aiming ahead, since the lead is only an estimate.
+_TRUSTED = 0.8
 
 PLACE_TYPE = "struct<label: int, distance: double>"
-_TALLY = "run int, totals binary, borderline binary, safe_lead double, measured long"
-_PROGRESS = "run int, anchors binary, totals binary, rounds int, finished boolean, measured long"
+_FIGURES = "run int, totals binary, affordable double, measured long"
+_TALLY = f"{_FIGURES}, borderline binary, safe_lead double"
+_PROGRESS = f"{_FIGURES}, anchors binary, rounds int, finished boolean"
 
 
 class KMeansSettings(NamedTuple):
@@ -111,9 +117,23 @@ def fit_kmeans(
 
 
 class _Run(NamedTuple):
+    """A run between two scans. Its last round moved it from ``previous`` to ``centres``."""
+
+    previous: np.ndarray
     centres: np.ndarray
     rounds: int = 0
     measured: int = 0
+    affordable: float = 0.0
+    aims_ahead: bool = True
+
+    def aim(self) -> tuple[np.ndarray, float]:
+        """The centres that the next scan sums for, and the lead below which it holds back."""
+        pace = lead_losses(self.previous, self.centres).max()
+        if not 0 < _TRUSTED * pace < self.affordable:
+            return self.centres, 0.0
+        lead = min(self.affordable, _HORIZON * pace)
+        rounds = self.aims_ahead * min(_AHEAD, _TRUSTED * lead / pace)
+        return self.centres + rounds * (self.centres - self.previous), lead
 
 
 class Points:
@@ -182,30 +202,36 @@ class Points:
         self, starts: Sequence[np.ndarray], settings: KMeansSettings
     ) -> Iterator[list[Clustering]]:
         """Scan until every run has ended, yielding after each scan the runs that just did."""
-        runs = {number: _Run(centres) for number, centres in enumerate(starts)}
+        runs = {number: _Run(centres, centres) for number, centres in enumerate(starts)}
         while runs:
             bounded_at = {number: run.centres for number, run in runs.items()}
             runs = {n: run._replace(measured=run.measured + self.count) for n, run in runs.items()}
             with materialized_meanwhile(_with_bounds(self.blocks, bounded_at)) as blocks:
                 remeasured = 0
                 while runs and remeasured < self.count * len(runs) + JOB_POINTS:
-                    held = min(BORDERLINE_PER_RUN, BORDERLINE_PER_SCAN // len(runs), self.count // 4)
+                    held = self._borderline_budget(len(runs))
                     tallies = _tallies(blocks, bounded_at, runs, held // self.n_blocks)
                     progress = sorted(_advanced(tallies, self.squares, runs, settings).collect())
                     remeasured += sum(max(0, row.measured - held) for row in progress)
                     yield [ended for row in progress if (ended := self._record(row, runs))]
 
+    def _borderline_budget(self, n_runs: int) -> int:
+        return min(BORDERLINE_PER_RUN, BORDERLINE_PER_SCAN // n_runs, self.count // 4)
+
     def _record(self, row: Row, runs: dict[int, _Run]) -> Clustering | None:
         """Note a run's progress in ``runs``. If it has ended, take it out and return its end."""
         run = runs.pop(row.run)
-        k, measured = len(run.centres), run.measured + row.measured
-        anchors, totals = _unpack(row.anchors, k), _unpack(row.totals, k)
+        run = run._replace(measured=run.measured + row.measured, affordable=row.affordable)
+        anchors, totals = (_unpack(data, len(run.centres)) for data in (row.anchors, row.totals))
         centres, sizes = lloyd.cluster_means(totals, anchors), totals[:, -1]
-        if not row.finished:
-            runs[row.run] = _Run(centres, row.rounds, measured)
-            return None
-        cost = lloyd.cost(self.squares, sizes, centres)
-        return Clustering(anchors, centres, sizes, cost, row.rounds, measured)
+        if row.finished:
+            cost = lloyd.cost(self.squares, sizes, centres)
+            return Clustering(anchors, centres, sizes, cost, row.rounds, run.measured)
+        if row.rounds > run.rounds:
+            runs[row.run] = run._replace(previous=anchors, centres=centres, rounds=row.rounds)
+        else:
+            runs[row.run] = run._replace(aims_ahead=False)
+        return None
 
 
 def _distinct_draws(
@@ -238,34 +264,35 @@ def _tallies(
 ) -> DataFrame:
     """One pass over the blocks, giving each run one row from each task."""
     width = next(iter(runs.values())).centres.shape[1]
-    moving = {
-        number: (slot, runs[number].centres, lead_losses(before, runs[number].centres))
-        for slot, (number, before) in enumerate(bounded_at.items())
-        if number in runs
-    }
+    aims = {number: run.aim() for number, run in runs.items()}
+    losses = {number: lead_losses(bounded_at[number], aims[number][0]) for number in runs}
+    slots = {number: slot for slot, number in enumerate(bounded_at)}
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {n: np.zeros((len(centres), width + 1)) for n, (_, centres, _) in moving.items()}
-        borderline = dict.fromkeys(moving, b"")
-        safe_lead, measured = dict.fromkeys(moving, np.inf), dict.fromkeys(moving, 0)
+        totals, borderline = dict.fromkeys(aims, 0.0), {number: [] for number in aims}
+        affordable, safe_lead = dict.fromkeys(aims, np.inf), dict.fromkeys(aims, np.inf)
+        measured, row = dict.fromkeys(aims, 0), None
         for row in (row for batch in batches for row in batch.to_struct_array()):
             points, stored = _unpack(row["block"].as_py(), width).T, row["bounds"].values
-            for number, (slot, centres, losses) in moving.items():
-                bounds = Bounds.from_bytes(stored[slot].as_py(), len(points), *centres.shape)
-                found = bounds.tally(points, centres, losses, quota)
+            for number, (aim, lead) in aims.items():
+                bounds = Bounds.from_bytes(stored[slots[number]].as_py(), len(points), *aim.shape)
+                found = bounds.tally(points, aim, losses[number], lead, quota)
                 totals[number] += found.totals
-                borderline[number] += found.borderline.to_bytes()
-                safe_lead[number] = min(safe_lead[number], found.safe_lead)
+                affordable[number] = min(affordable[number], found.affordable)
                 measured[number] += found.measured
-        yield pa.record_batch(
-            {
-                "run": pa.array(list(moving), pa.int32()),
-                "totals": [sums.tobytes() for sums in totals.values()],
-                "borderline": list(borderline.values()),
-                "safe_lead": list(safe_lead.values()),
-                "measured": list(measured.values()),
-            }
-        )
+                borderline[number].append(found.borderline.to_bytes())
+                safe_lead[number] = min(safe_lead[number], found.safe_lead)
+        if row is not None:
+            yield pa.record_batch(
+                {
+                    "run": pa.array(list(aims), pa.int32()),
+                    "totals": [sums.tobytes() for sums in totals.values()],
+                    "affordable": list(affordable.values()),
+                    "measured": list(measured.values()),
+                    "borderline": list(map(b"".join, borderline.values())),
+                    "safe_lead": list(safe_lead.values()),
+                }
+            )
 
     return blocks.mapInArrow(tally, _TALLY)
 
@@ -273,30 +300,32 @@ def _tallies(
 def _advanced(
     tallies: DataFrame, squares: float, runs: dict[int, _Run], settings: KMeansSettings
 ) -> DataFrame:
-    """Add up each run's tallies, and take as many further rounds as are safe on the borderline."""
+    """Add up each run's tallies, and take as many rounds as are safe on the borderline alone."""
 
     def advance(parts: pa.Table) -> pa.Table:
-        start, rounds, _ = runs[parts["run"][0].as_py()]
-        totals = sum(_unpack(part, len(start)) for part in parts["totals"].to_pylist())
-        borderline = Measured.from_bytes(b"".join(parts["borderline"].to_pylist()), start.shape[1])
-        safe_lead, measured = parts["safe_lead"].to_numpy().min(), parts["measured"].to_numpy().sum()
-        centres = start
-        while True:
+        run = runs[parts["run"][0].as_py()]
+        aim, safe_lead = run.aim()[0], parts["safe_lead"].to_numpy().min()
+        totals = sum(_unpack(part, len(aim)) for part in parts["totals"].to_pylist())
+        borderline = Measured.from_bytes(b"".join(parts["borderline"].to_pylist()), aim.shape[1])
+        anchors, centres, rounds, finished = aim, run.centres, run.rounds, False
+        measured = parts["measured"].to_numpy().sum()
+        while not finished and (
+            np.array_equal(aim, centres) or lead_losses(aim, centres).max() < safe_lead
+        ):
+            change, n_measured = borderline.follow(anchors, centres)
+            totals, measured = totals + change, measured + n_measured
             anchors, centres, rounds = centres, lloyd.cluster_means(totals, centres), rounds + 1
             at_rest = lloyd.at_rest(squares, totals[:, -1], anchors, centres)
             finished = at_rest or rounds >= settings.max_rounds
-            if finished or lead_losses(start, centres).max() >= safe_lead:
-                break
-            change, n_measured = borderline.follow(anchors, centres)
-            totals, measured = totals + change, measured + n_measured
         return pa.table(
             {
                 "run": parts["run"][:1],
-                "anchors": [anchors.tobytes()],
                 "totals": [totals.tobytes()],
+                "affordable": [parts["affordable"].to_numpy().min()],
+                "measured": [measured],
+                "anchors": [anchors.tobytes()],
                 "rounds": pa.array([rounds], pa.int32()),
                 "finished": [finished],
-                "measured": [measured],
             }
         )
 
