@@ -34,9 +34,16 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option | {"action": "store_true"}
     if get_origin(kind) is Sequence:
         option["nargs"] = "+"
+    if kind == int | None:
+        return option | {"type": number_or_none}
     return option | {"type": next((arg for arg in get_args(kind) if arg is not NoneType), kind)}
 
 
+def number_or_none(text: str) -> int | None:
+    """The value of an option that sets a limit, which ``none`` lifts."""
+    return None if text.lower() == "none" else int(text)
+
+
 def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and save its result or show the first rows of it."""
     options = vars(build_parser(jobs).parse_args(argv))

@@ -24,6 +24,8 @@ def test_options_get_the_types_of_their_arguments():
     assert (sweep.ks, sweep.output_dir, sweep.seed) == ([2, 5], "out", 42)
     assert parse(["approx_neighbours", "in", "--recall", "0.5"]).recall == 0.5
     assert parse(["cosine_distance_blocks", "in", "--every-pair"]).every_pair
+    limits = [parse(["stream_kmeans", "in", "--files-per-batch", text]) for text in ("3", "none")]
+    assert [options.files_per_batch for options in limits] == [3, None]
 
 
 def test_a_job_runs_and_saves_its_result(spark, small_dir, out):
