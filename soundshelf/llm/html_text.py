@@ -1,117 +1,26 @@
 """The main text of web pages, chosen by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The standard library's parser streams a page's events, and no tree is built. Each block of text
-becomes a *line*, whose ratio is its characters outside links over the tags met since the line
-before. The ratios are smoothed with a Gaussian kernel, and a threshold is found by clustering them
-in two. The lines above it are content. The container with the most content marks out the article,
-so that its headings and short paragraphs stay, and dense text elsewhere on the page does not.
+Each block of text is a *line*, whose ratio is its characters outside links over the tags met since
+the line before. The ratios are weighed by :mod:`.html_priors`, and smoothed with a Gaussian kernel
+within each region of the page. Clustering them in two gives a threshold. Every region that rises
+above it is content, however many there are. The article runs from its title to the last of them, so
+its headings, tables and short paragraphs stay although their own ratios are low.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
-from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from soundshelf.llm.texts import slices_by_size
+from soundshelf.llm.html_lines import HEADINGS, Page, read_page
+from soundshelf.llm.html_priors import DOUBTFUL, Layout
+from soundshelf.llm.texts import run_starts, slices_by_size
 
 SIGMA = 1.0
-LINK_SHARE = 0.8
-
-# HTML elements, by what they mean for the text in them.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | set(
-    "address blockquote caption dd details dl dt figcaption figure hgroup hr li ol p pre summary "
-    "table tbody tfoot th thead tr ul".split()
-)
-_CONTAINERS = set(
-    "article aside body center dialog div fieldset footer form header html main menu nav section "
-    "td".split()
-)
-_UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-_CLOSED_BY_NEXT = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# ARIA roles, and words in class names and ids, by which pages label what is not their article.
-_FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer discussion foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Labels that are also found on the wrapper of a whole page.
-_BOXES = {"form", "side", "sidebar", "widget"}
-# Words by which pages name their article, as in ``entry-header``.
-_ARTICLE_NAMES = {"article", "entry", "post", "story"}
-# A site's name and motto are shorter than this.
-_MASTHEAD_CHARS = 400
-_BY_TAG = -1
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{99,}")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
-
-class _Element(NamedTuple):
-    """An open element, with what it hands down to the text inside.
-
-    Attributes:
-        furniture: The number of the nearest element that is named like furniture, ``_BY_TAG``
-            inside one that is furniture whatever its name, or else 0.
-    """
-
-    tag: str = ""
-    unseen: bool = False
-    furniture: int = 0
-    in_article: bool = False
-    in_main: bool = False
-    box: int = 0
-    container: int = 0
-    outer: int = 0
-
-
-class Line(NamedTuple):
-    """A block of a page's text.
-
-    Attributes:
-        tag: The element that the text stands in.
-        container: The number of the article, or else of the nearest division or cell, around it.
-            Sibling sections share one, as do siblings of one class.
-        outer: The container one further out, if the text stands bare in a nameless division.
-    """
-
-    text: str
-    link_chars: int
-    tags: int
-    tag: str
-    furniture: bool
-    container: int
-    outer: int
-
-    @property
-    def prose_chars(self) -> int:
-        return 0 if self.furniture else max(0, len(self.text) - self.link_chars)
-
-    @property
-    def is_link(self) -> bool:
-        return self.link_chars > LINK_SHARE * (len(self.text) - self.text.count(" "))
+# What an unlikely region must reach even where nothing better is on the page.
+LEAST_DENSITY = 0.3
 
 
 def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
@@ -119,9 +28,9 @@ def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. A single line break is white space, and two in a row end a block.
-    Pages are read whole, however long or malformed. A null or empty page, or one with nothing but
-    furniture, gives the empty text. Each row is treated alone, so repeats and other columns do not
-    matter.
+    Pages are read whole, however long or malformed, and regions that tie are all kept. A null or
+    empty page, or one with nothing but furniture, gives the empty text. Each row is treated alone,
+    so repeats and other columns do not matter, and an empty table stays empty.
 
     Args:
         sigma: The width of the smoothing kernel, in lines.
@@ -139,33 +48,32 @@ def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
 
 def article_of(html: str, sigma: float = SIGMA) -> str:
     """The main text of one page."""
-    lines = lines_of(html)
-    ratios = np.array([line.prose_chars / max(1, line.tags) for line in lines])
-    if not ratios.any():
+    page = read_page(html)
+    if not page.lines:
         return ""
-    # On a log scale, one huge paragraph does not make ordinary ones look like furniture.
-    smoothed = smooth(np.log1p(ratios), sigma)
-    is_content = (smoothed >= content_threshold(smoothed[ratios > 0])) & (ratios > 0)
-    return "\n\n".join(line.text for line in _article_region(lines, is_content.tolist()))
+    layout = Layout(page)
+    places = _article_lines(page, layout, content_regions(page, layout, sigma))
+    return "\n\n".join(page.lines[place].text for place in places)
 
 
-def lines_of(html: str) -> list[Line]:
-    """A page's blocks of visible text, in order.
-
-    As in a browser, a tag or comment that never ends hides the rest. Closing the parser would show
-    it as text, in quadratic time, so the last text is flushed with a line end instead.
-    """
-    reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("&#0", html) + "\n")
-    return reader.finish()
+def content_regions(page: Page, layout: Layout, sigma: float = SIGMA) -> set[int]:
+    """The regions whose smoothed ratios reach the threshold."""
+    ratios = np.array([line.prose_chars / max(1, line.tags) for line in page.lines])
+    priors, regions = np.array(layout.priors), np.array(layout.regions)
+    # Under the root, one huge paragraph does not make ordinary ones look like furniture.
+    densities = smooth(priors * np.sqrt(ratios), regions, sigma) * (priors > 0)
+    is_dense = densities >= content_threshold(densities)
+    return set(regions[is_dense & (densities > LEAST_DENSITY * (priors < DOUBTFUL))].tolist())
 
 
-def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
-    """Gaussian-weighted means of the values around each place."""
+def smooth(values: np.ndarray, regions: np.ndarray, sigma: float) -> np.ndarray:
+    """Gaussian-weighted means of the values around each place. Other regions count as zeros."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    means = np.convolve(values, kernel) / np.convolve(np.ones(len(values)), kernel)
-    return means[radius:-radius]
+    # The regions are laid out one after another, out of each other's reach.
+    order, places = np.argsort(regions, kind="stable"), np.empty(len(values), np.int64)
+    places[order] = np.arange(len(values)) + radius * np.cumsum(run_starts(regions[order]))
+    return np.convolve(np.bincount(places, values), kernel / kernel.sum())[places + radius]
 
 
 def content_threshold(values: np.ndarray) -> float:
@@ -179,180 +87,23 @@ def content_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _article_region(lines: list[Line], is_content: list[bool]) -> list[Line]:
-    """The lines from the title to the end of the container that holds the most content."""
-    # A nameless division around a single line is only a paragraph.
-    sizes = Counter(line.container for line in lines)
-    homes = [line.outer if sizes[line.container] == 1 else line.container for line in lines]
-    weights = Counter()
-    for line, home, chosen in zip(lines, homes, is_content):
-        weights[home] += chosen * line.prose_chars
-    ((main, _),) = weights.most_common(1)
-    own = [place for place, home in enumerate(homes) if home == main and lines[place].prose_chars]
-    prose = [place for place in own if not lines[place].is_link] or own
-    first, last = prose[0], prose[-1]
-
-    def belongs(place: int) -> bool:
-        among_prose = homes[place] == main and place >= first
-        line = lines[place]
-        return not line.furniture and (among_prose or line.tag == "h1" or not line.is_link)
-
-    has_title = any(lines[place].tag == "h1" for place in prose)
-    start = first if has_title else _title_before(lines, first)
-    return [lines[place] for place in range(start, last + 1) if belongs(place)]
-
-
-def _title_before(lines: list[Line], first: int) -> int:
-    """Where a text's title is: a top heading with no menu between, or any heading just above."""
-    start = first
-    for place in reversed(range(first)):
-        line = lines[place]
-        is_title = line.tag == "h1" or line.tag in _HEADINGS and place == start - 1
-        if is_title and not line.furniture:
-            start = place
-        if line.tag == "h1" or line.is_link and not line.furniture:
-            break
-    return start
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines, and forgives end tags that are missing or stray."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self._blocks, self._numbers = [], count(1)
-        self._open, self._open_tags = [_Element()], Counter()
-        self._parts, self._link_chars, self._tags = [], 0, 0
-        self._in_link = self._after_break = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if (tag in _PARAGRAPHS or tag in _CONTAINERS) and not self._open[-1].unseen:
-            self._end_line()
-            while (top := self._open[-1].tag) == "p" or top in _CLOSED_BY_NEXT.get(tag, ()):
-                self._close(top)
-        self._tags += 1
-        if tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
-        if tag == "br":
-            self._break_line()
-        elif tag not in _VOID and (element := self._enter(tag, dict(attrs))):
-            self._open.append(element)
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        if self._open_tags[tag]:
-            self._close(tag)
-        self._tags += 1
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].unseen:
-            return
-        self._parts.append(data)
-        self._after_break &= data.isspace()
-        if self._in_link:
-            self._link_chars += len("".join(data.split()))
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do, where some Python versions raise on an unknown one."""
-        return self.parse_bogus_comment(start, report)
-
-    def finish(self) -> list[Line]:
-        """All lines, with what only the whole page shows to be furniture.
-
-        That is any form or side box that does not hold the title. If the title is in a declared
-        article or main part, it is also all that lies outside those.
-        """
-        self._end_line()
-        unlabelled = {0, self._misnamed_wrapper()}
-        elements = [element for *_, element in self._blocks if element.furniture in unlabelled]
-        wrappers = {0} | {e.box for e in elements if e.tag == "h1"}
-        declared = any(e.tag == "h1" and (e.in_article or e.in_main) for e in elements)
-
-        def is_furniture(e: _Element) -> bool:
-            outside = declared and not (e.in_article or e.in_main)
-            return e.furniture not in unlabelled or outside or e.box not in wrappers
-
-        return [
-            Line(*block, e.tag, is_furniture(e), e.container, e.outer) for *block, e in self._blocks
-        ]
-
-    def _misnamed_wrapper(self) -> int:
-        """The number of an element that holds the article under a name like ``menu-open``, or 0.
-
-        It has a title where the unlabelled part of the page has none, and more prose than that.
-        """
-        prose = Counter()
-        for text, link_chars, _, element in self._blocks:
-            prose[element.furniture] += len(text) - link_chars
-        titled = {e.furniture for *_, e in self._blocks if e.tag == "h1"} - {_BY_TAG}
-        longest = 0 if 0 in titled else max(sorted(titled), key=prose.get, default=0)
-        return longest if prose[longest] > max(prose[0], _MASTHEAD_CHARS) else 0
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self._blocks.append((text, self._link_chars, self._tags, self._open[-1]))
-            self._tags = 0
-        self._parts, self._link_chars, self._after_break = [], 0, False
-
-    def _break_line(self) -> None:
-        if self._after_break:
-            self._end_line()
-        self._parts.append(" ")
-        self._after_break = True
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed, unseen = self._open[-1][:2]
-            if (closed in _PARAGRAPHS or closed in _CONTAINERS) and not unseen:
-                self._end_line()
-                self._in_link &= closed in _HEADINGS
-            self._open.pop()
-            self._open_tags[closed] -= 1
-
-    def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Element | None:
-        """The element that a start tag opens, or None for inline markup that changes nothing."""
-        parent = self._open[-1]
-        is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
-        labels = _furniture_labels(tag, attrs, parent.in_article or parent.in_main)
-        hidden = tag in _UNSEEN or bool(attrs) and _is_hidden(attrs)
-        if hidden or labels and not is_block and not self._open_tags["pre"]:
-            return parent._replace(tag=tag, unseen=True)
-        if not is_block:
-            return parent._replace(tag=tag) if self._open_tags[tag] else None
-        number, container = next(self._numbers), parent.container
-        if tag in _CONTAINERS and not parent.in_article:
-            kin = tag == "section" or tag != "article" and attrs.get("class")
-            container = hash((container, tag, kin)) if kin else number
-        furniture = 0 if tag == "main" else parent.furniture
-        if furniture != _BY_TAG and (certain := labels - _BOXES):
-            furniture = _BY_TAG if tag in certain else number
-        return _Element(
-            tag=tag,
-            unseen=parent.unseen,
-            furniture=furniture,
-            in_article=parent.in_article or tag == "article",
-            in_main=parent.in_main or "main" in (tag, attrs.get("role")),
-            box=number if labels & _BOXES else parent.box,
-            container=container,
-            outer=parent.container if tag == "div" and not attrs else container,
-        )
-
-
-def _furniture_labels(tag: str, attrs: dict[str, str | None], in_article: bool) -> set[str]:
-    labels = {tag} & _FURNITURE
-    if attrs and tag not in ("html", "body", "main"):
-        keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-        names = _STATE_CLASS.sub("", " ".join(attrs.get(key) or "" for key in keys))
-        parts = {part.lower() for part in _NAME_PART.findall(names)}
-        labels |= parts & _FURNITURE_NAMES
-        in_article |= bool(parts & _ARTICLE_NAMES)
-    # An article's own header holds its title.
-    return labels - {"header"} if in_article else labels
-
-
-def _is_hidden(attrs: dict[str, str | None]) -> bool:
-    by_style = _HIDING_STYLE.search(attrs.get("style") or "")
-    return "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(by_style)
+def _article_lines(page: Page, layout: Layout, content: set[int]) -> list[int]:
+    """The lines of the content regions, and the unsuspected ones from the title to their end."""
+    priors, regions, tags = layout.priors, layout.regions, layout.tags
+    own = [place for place, region in enumerate(regions) if region in content and priors[place]]
+    if not own:
+        return []
+    start = min(own[0], layout.start) if tags[layout.start] == "h1" else own[0]
+    while start and tags[start - 1] in HEADINGS and priors[start - 1] == 1:
+        start -= 1
+    # A container is taken to its end, unless it is one around the whole page.
+    boxes = (page.blocks[region] for region in content)
+    ends = [box.end for box in boxes if box.first >= start and box.tag not in ("body", "html")]
+    kept = [
+        place
+        for place in range(start, max([own[-1] + 1, *ends]))
+        if priors[place] >= DOUBTFUL or priors[place] and regions[place] in content
+    ]
+    # Links at either end lead away from the text.
+    prose = [at for at in kept if not page.lines[at].is_link or tags[at] in HEADINGS] or kept
+    return [place for place in kept if prose[0] <= place <= prose[-1]]

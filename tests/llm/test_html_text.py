@@ -1,6 +1,7 @@
 """Article extraction. All pages here are made up for the tests."""
 
 import html
+import math
 import random
 import re
 
@@ -10,7 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from soundshelf.llm.html_text import article_of, content_threshold, lines_of, main_text, smooth
+from soundshelf.llm import html_text
+from soundshelf.llm.html_lines import read_page
+from soundshelf.llm.html_priors import Layout
+from soundshelf.llm.html_text import article_of, content_threshold, main_text, smooth
 from soundshelf.llm.queries import page_texts
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose
@@ -66,6 +70,37 @@ LAYOUTS = {
         <article class="post comments-open"><h1>Title</h1>{BODY}</article>""",
     "missing end tags": f"""<nav><ul><li><a href="/">Home<li><a href="/b">More</nav></div></p>
         <article><h1>Title</h1><p><b>{FIRST}<br><h2>Part two</h2><p>Yes.<p>{SECOND}<p>End.""",
+    "sections whose ids sound like furniture": f"""<article><h1>Title</h1>
+        <section id="social-history"><p>{FIRST}</p></section><section id="discussion">
+        <h2><span id="Binary_search">Part two</span></h2><p>Yes.</p><p>{SECOND}</p></section>
+        <section id="navigation"><p>End.</p></section></article>""",
+    "two parts of a main element": f"""<ul>{MENU}</ul><main><div class="part1"><h1>Title</h1>
+        <p>{FIRST}</p></div><div class="part2">{BODY[BODY.index("<h2>") :]}</div></main>""",
+    "two parts among scraps": f"""<ul>{MENU}</ul><div class="top"><p>Sale ends today</p></div>
+        <div class="part1"><h2>Title</h2><p>{FIRST}</p></div>
+        <div class="part2">{BODY[BODY.index("<h2>") :]}</div>
+        <div class="last"><p>Printed from Site</p><p>All rights kept</p></div>""",
+    "a table at the end of a post": f"""<ul>{MENU}</ul><div class="post"><h1>Title</h1>
+        {BODY.replace("<p>End.</p>", "<div class='wide'><table><tr><td>End.</table></div>")}
+        </div><div class="last">All rights kept</div>""",
+    "a lesser title in a wrapper": f"""<div class="content-sidebar-wrap">
+        <div><h2>Title</h2>{BODY}</div><div class="sidebar"><p>About us</p></div></div>Top""",
+    "a lesser title in a form": f"""<form><ul>{MENU}</ul><div><h2>Title</h2>{BODY}</div>
+        <div><p>All rights kept</p></div></form>""",
+    "bare links and remarks in an article": f"""<article><h1>Title</h1>
+        {BODY.replace("<h2>", f"<h3>Read also</h3><ul>{MENU}</ul><h2>")}
+        <p><a href="/1">Up</a> | <a href="/2">Down</a> | <a href="/3">Out</a></p>
+        {REMARK}</article>""",
+    "remarks under a heading in an article": f"""<article><h1>Title</h1>{BODY}
+        <div><h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div></article>""",
+    "facts in heavy markup beside the text": f"""<div><h1>Title</h1>{BODY}</div>
+        <div>{"<p><b>Rain</b> <i>12</i> <u>mm</u></p>" * 90}</div>""",
+}
+# Here nothing but a name tells a long paragraph from the article.
+NEED_NAMES = {
+    "adverts and hidden text inside",
+    "a wrapper named after its sidebar",
+    "a title in the header of a post",
 }
 FRAGMENTS = [*"<>/&# x", "<![", "<!--", *re.findall("<.*?>", "".join(LAYOUTS.values()))]
 
@@ -75,6 +110,72 @@ def test_only_the_article_is_kept(layout):
     assert article_of(LAYOUTS[layout]) == ARTICLE
 
 
+def scrambled(page: str) -> str:
+    """The page with every class name and id written backwards, and so without a meaning."""
+    return re.sub('(class|id)="(.*?)"', lambda found: f'{found[1]}="q{found[2][::-1]}q"', page)
+
+
+def plain_content_regions(page, layout) -> set[int]:
+    """The method in plain loops, with the clustering run from its definition."""
+    kernel = {step: math.exp(-step * step / 2) for step in range(-3, 4)}
+    lines, densities = list(zip(page.lines, layout.priors, layout.regions)), []
+    for region in set(layout.regions):
+        own = [(line, prior) for line, prior, home in lines if home == region]
+        values = [prior * math.sqrt(line.prose_chars / max(line.tags, 1)) for line, prior in own]
+        for at, (_, prior) in enumerate(own):
+            near = sum(kernel.get(other - at, 0) * value for other, value in enumerate(values))
+            densities.append((near / sum(kernel.values()) * (prior > 0), prior, region))
+    upper, before = [max(densities)], None
+    while upper != before:
+        centre = sum(density for density, *_ in upper) / len(upper)
+        before, upper = upper, [row for row in densities if abs(row[0] - centre) <= row[0]]
+    return {region for density, prior, region in upper if density > (0.3 if prior < 0.5 else 0)}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_names_are_only_a_prior(layout):
+    blocks = article_of(scrambled(LAYOUTS[layout])).split("\n\n")
+    if layout in NEED_NAMES:
+        blocks = [block for block in blocks if OTHER not in block]
+    assert "\n\n".join(blocks) == ARTICLE
+
+
+def test_the_threshold_is_what_selects(monkeypatch):
+    monkeypatch.setattr(html_text, "content_threshold", lambda values: 0.0)
+    assert sum(article_of(page) != ARTICLE for page in LAYOUTS.values()) >= 8
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, FIRST, OTHER, "Yes.", *LAYOUTS.values()]), min_size=1))
+def test_a_plain_version_of_the_method_selects_the_same_regions(parts):
+    for source in ("".join(parts), scrambled("".join(parts))):
+        if (page := read_page(source)).lines:
+            layout = Layout(page)
+            assert html_text.content_regions(page, layout) == plain_content_regions(page, layout)
+
+
+def test_any_number_of_regions_are_kept_and_ties_too():
+    parts = "".join(f'<div id="p{n}"><p>{FIRST}</p></div>' for n in range(7))
+    page = f'<hr><div id="a"><p>Hi</p></div>{parts}<div id="z"><p>Bye</p></div>'
+    assert article_of(page) == "\n\n".join([FIRST] * 7)
+
+
+@pytest.mark.parametrize("wrapper", ["post comments-open", "page sidebar-left", "fixed-header"])
+@pytest.mark.parametrize("text", ["Brief.", FIRST * 3])
+def test_an_article_of_any_length_outweighs_the_name_of_its_wrapper(wrapper, text):
+    page = f'<div class="{wrapper}"><h1>Title</h1><p>{text}</p></div>'
+    assert article_of(page) == f"Title\n\n{text}"
+
+
+def test_inline_names_bylines_and_notes_cost_no_text():
+    cited = 'See <a class="related" href="/r">the 2019 report</a> for details.'
+    signed = f'<div><p>By <a href="/a">Ann</a>, 2021</p><p>{FIRST}</p><p>{cited}</p></div>'
+    note = f"<div><p><b>Note</b></p><p>{OTHER}</p></div>"
+    blocks = ["Title", "In brief.", "By Ann, 2021", FIRST, "See the 2019 report for details."]
+    page = f"<article><h1>Title</h1><p>In brief.</p>{signed}{note * 2}</article>"
+    assert article_of(page) == "\n\n".join([*blocks, *["Note", OTHER] * 2])
+
+
 @pytest.mark.parametrize("article", ["", "Short."])
 def test_a_masthead_does_not_stand_in_for_a_missing_title(article):
     named = f'<div class="masthead"><h1>Site</h1><p>{OTHER[:300]}</p></div>'
@@ -89,7 +190,7 @@ def test_references_are_decoded_and_white_space_is_tidied():
 
 
 def test_lines_count_their_tags_and_links():
-    lines = lines_of('<div><p>plain</p><p><a href="/">two words</a> <i>more</i></p>')
+    lines = read_page('<div><p>plain</p><p><a href="/">two words</a> <i>more</i></p>').lines
     assert [line[:3] for line in lines] == [("plain", 0, 2), ("two words more", 8, 6)]
 
 
@@ -99,8 +200,9 @@ def test_dense_text_wins_over_more_text_in_heavy_markup():
 
 
 def test_smoothing_and_clustering_of_a_worked_example():
-    assert smooth(np.full(5, 3.0), 2.0) == approx(3)
-    assert smooth(np.eye(15)[7], 1.0)[6:9] == approx([0.242, 0.399, 0.242], abs=1e-3)
+    assert smooth(np.full(30, 3.0), np.zeros(30), 2.0)[6:-6] == approx(3)
+    assert smooth(np.eye(3)[0], np.array([5, 2, 5]), 1.0) == approx([0.399, 0, 0.242], abs=1e-3)
+    assert smooth(np.eye(15)[7], np.zeros(15), 1.0)[6:9] == approx([0.242, 0.399, 0.242], abs=1e-3)
     assert content_threshold(np.array([0.2, 0.4, 4, 5, 6, 0.3])) == 2.5
 
 
