@@ -8,6 +8,9 @@ A group too heavy for one task is dealt into *cells* twice, in different ways, w
 connect a mass of copies. If the group still spans several components after that, the members
 outside its largest one meet all others in tiles of bounded size. No link is lost, however large a
 group is, and only a large group of mutually unlike members costs quadratic work.
+
+A membership may be *deferred*. It is then left out of the first cells, and its payload is sent only
+if those leave its group unconnected. So copies, which share many groups, travel only once.
 """
 
 import math
@@ -40,7 +43,7 @@ def linked_components(
 
     Args:
         members: Rows of ``group``, ``doc_id`` and ``weight``, which is 1 or more and says for how
-            many rows of a cell the member counts.
+            many rows of a cell the member counts. A boolean column ``deferred`` is optional.
         payloads: Each ``doc_id`` with the columns that the judge needs.
     """
     spark = members.sparkSession
@@ -52,15 +55,19 @@ def linked_components(
         in_order = rows.repartition(tasks, "cell").sortWithinPartitions("cell", F.desc("leads"))
         return in_order.mapInArrow(lambda b: _forests(b, judge, cell_rows), "src long, dst long")
 
+    if "deferred" not in members.columns:
+        members = members.withColumn("deferred", F.lit(False))
     members = materialize(members)
-    weights = members.groupBy("group").agg(F.ceil(F.sum("weight") / cell_rows).alias("n_cells"))
-    heavy, n_heavy = materialize_counted(weights.where("n_cells > 1"))
-    sized = join_figures(members, heavy, "group", spread_by="doc_id", how="left")
-    components = _components(links_in(_dealt_twice(sized)))
-    if n_heavy == 0:
+    n_cells = F.ceil(F.expr("sum(if(deferred, 0, weight))") / cell_rows).alias("n_cells")
+    groups = members.groupBy("group").agg(n_cells, F.bool_or("deferred").alias("partial"))
+    unsure, n_unsure = materialize_counted(groups.where("n_cells > 1 OR partial").drop("partial"))
+    sized = join_figures(members, unsure, "group", spread_by="doc_id", how="left")
+    components = _components(links_in(_dealt_twice(sized.where("NOT deferred"))))
+    if n_unsure == 0:
         return components
 
-    tiles, n_rows = materialize_counted(_tiles(sized.where("n_cells > 1"), components, cell_rows))
+    still_open = sized.where("n_cells IS NOT NULL")
+    tiles, n_rows = materialize_counted(_tiles(still_open, components, cell_rows))
     return _components(links_in(tiles).union(components)) if n_rows else components
 
 
@@ -138,7 +145,8 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
     """Cells in which each member outside its group's largest component meets all of the group.
 
     Those members fill the blocks from 0, and the largest component the blocks after them. A tile
-    is two blocks, of which the lower one leads and is not of the largest component.
+    is two blocks, of which the lower one leads and is not of the largest component. A light group
+    is a single tile, in which those members lead.
     """
     named = members.join(components, "doc_id", "left")
     named = materialize(named.withColumn("component", F.coalesce("component", "doc_id")))
@@ -147,6 +155,7 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         F.ceil(F.max("weight") / cell_rows).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / cell_rows).alias("outer"),
+        (F.sum("weight") <= cell_rows).alias("is_light"),
     )
     placed = join_figures(named, layouts.where("outer > 0"), "group", spread_by="doc_id")
 
@@ -154,9 +163,12 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
     is_outside = F.col("component") != F.col("largest")
     own = F.when(is_outside, _dealt(F.lit(0), outer)).otherwise(outer + _dealt(F.lit(0), inner))
     partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
-    paired = placed.withColumn("block", own).withColumn("partner", F.explode(partners))
+    is_light = F.col("is_light")
+    paired = placed.withColumn("block", F.when(is_light, 0).otherwise(own)).withColumn(
+        "partner", F.explode(F.when(is_light, F.array(block)).otherwise(partners))
+    )
     lower, upper = F.least(block, "partner"), F.greatest(block, "partner")
-    return _cell_rows(paired, [lower, upper], block == lower, block == upper)
+    return _cell_rows(paired, [lower, upper], is_outside & (block == lower), block == upper)
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 1. Each document's set of word shingles is sketched. Documents with identical sets become one.
 2. The registers are cut into bands. Documents that agree in a whole band share a bucket.
 3. Within buckets, documents are joined if their likelihood estimate could belong to a true link.
-4. Only the documents so joined are read again. Within each of their clusters, links are decided by
-   the exact overlap of the full sets, and the components of those links are the result.
+4. Only the documents so joined are read again, and links are decided by the exact overlap of their
+   full sets. A small cluster is compared as a whole. In a larger one, which may be a long chain of
+   revisions, documents meet only in their buckets. The components of those links are the result.
 
 No false link survives step 4. A true one is missed only by chance: with the defaults, less than
 once in a million pairs at a similarity of exactly 0.8, and far more rarely above it. No bucket is
@@ -18,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundshelf.llm.linking import CELL_ROWS, PairTest, linked_components
@@ -31,12 +32,14 @@ from soundshelf.llm.texts import (
     slices_by_size,
 )
 from soundshelf.operators.joins import join_figures
-from soundshelf.runtime import materialize
+from soundshelf.runtime import materialize, materialize_counted
 
 # A set of this many shingles weighs as much as one more row of a cell.
 _SHINGLES_PER_ROW = 1024
 # How many standard errors an estimate may fall short of the threshold.
 _MARGIN = 6
+# A cluster of up to this many documents costs less to compare at once than bucket by bucket.
+_SMALL_CLUSTER = 32
 
 
 @dataclass(frozen=True)
@@ -74,15 +77,11 @@ class NearDuplicates:
             .agg(F.min("doc_id").alias("doc_id"))
         )
         registers = distinct.drop("digest")
-        buckets = self._buckets(registers)
+        buckets = materialize(self._buckets(registers))
         suspects = linked_components(buckets, registers, self._may_be_linked, self.cell_rows)
         sets = materialize(self._sets(join_figures(texts, suspects, "doc_id", spread_by="doc_id")))
-        clusters = sets.select(
-            F.col("component").alias("group"),
-            "doc_id",
-            F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight"),
-        )
-        confirmed = linked_components(clusters, sets, self._are_linked, self.cell_rows)
+        meetings = _meetings(sets, buckets)
+        confirmed = linked_components(meetings, sets, self._are_linked, self.cell_rows)
 
         of_sets = distinct.join(confirmed, "doc_id", "left").select(
             "digest", F.coalesce("component", "doc_id").alias("component")
@@ -203,3 +202,23 @@ class NearDuplicates:
         """Compare in whole numbers, so that a pair exactly at the threshold is linked."""
         ratio = Fraction(self.threshold).limit_denominator(10_000)
         return shared * ratio.denominator >= union * ratio.numerator
+
+
+def _meetings(suspects: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The groups in which suspects are confirmed. All but a document's first are deferred."""
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
+    members = suspects.select("component", "doc_id", weight)
+    sizes = members.groupBy("component").count().where(F.col("count") > _SMALL_CLUSTER)
+    large, n_large = materialize_counted(sizes.select("component"))
+
+    def of_clusters(how: str) -> DataFrame:
+        return join_figures(members, large, "component", "doc_id", how) if n_large else members
+
+    whole = of_clusters("left_anti").selectExpr("component AS group", "doc_id", "weight")
+    if n_large == 0:
+        return whole
+    is_later = F.col("group") > F.min("group").over(Window.partitionBy("doc_id"))
+    in_buckets = of_clusters("left_semi").join(buckets.drop("weight"), "doc_id")
+    return whole.withColumn("deferred", F.lit(False)).union(
+        in_buckets.select(F.xxhash64("component", "group"), "doc_id", "weight", is_later)
+    )
