@@ -23,10 +23,10 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from soundshelf.kernels.arrays import in_chunks, positions_by_value
-from soundshelf.llm.scratch import open_store
+from soundshelf.llm.scratch import open_store, scratch_folder
 from soundshelf.llm.texts import Ragged, one_array, run_starts, sha256_digests, slices_by_size
 from soundshelf.operators.joins import skew_join
-from soundshelf.runtime import input_bytes, materialize, output_folder, shuffle_tasks, task_count
+from soundshelf.runtime import input_bytes, materialize, shuffle_tasks, task_count
 
 TABLE_BYTES = 32 * 2**20
 FAN_OUT = 16
@@ -166,7 +166,7 @@ def content_hashes(content: pa.Array, seed: int) -> np.ndarray:
 def _merge_copies(records: DataFrame, table_bytes: int) -> DataFrame:
     """The record that stays of each text, with its ``digest`` and the ``copies`` it stands for."""
     spark = records.sparkSession
-    spill_dir = output_folder(spark, None, "spill")
+    spill_dir = scratch_folder(spark, "spill")
     tasks = task_count(spark, input_bytes(records) or 0, _INPUT_BYTES_PER_TASK)
 
     def merge_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

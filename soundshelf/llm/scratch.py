@@ -3,11 +3,14 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from soundshelf.runtime import output_folder
+from soundshelf.sources import files
 
 _PARQUET = {
     "compression": "zstd",
@@ -15,23 +18,41 @@ _PARQUET = {
     "parquet.enable.dictionary": False,
 }
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """The full location of a new folder, the same for Spark and for :func:`open_store`."""
+    return files.qualified(spark, output_folder(spark, None, name))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a new table. Unlike a checkpoint, it is compressed and prunable."""
-    return _written(df, output_folder(df.sparkSession, None, name))
+    path = scratch_folder(df.sparkSession, name)
+    df.write.options(**_PARQUET).parquet(path)
+    if (made := _tables_made.get()) is not None:
+        made.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like :func:`stored`, but the new table is removed again on leaving the block."""
-    path = output_folder(df.sparkSession, None, name)
-    table = _written(df, path)
+def tidying_up() -> Iterator[None]:
+    """On leaving the block, remove the tables that :func:`stored` has made within it."""
+    made = []
+    outer = _tables_made.set(made)
     try:
-        yield table
+        yield
     finally:
-        store, folder = open_store(path)
-        store.delete_dir(folder)
+        _tables_made.reset(outer)
+        for store, folder in map(open_store, made):
+            store.delete_dir(folder)
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the new table is removed again on leaving the block."""
+    with tidying_up():
+        yield stored(df, name)
 
 
 @contextmanager
@@ -46,12 +67,10 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location written as Spark writes it, for use inside tasks."""
-    if location.startswith("file:") or "://" not in location:
+    """The file system and path of a location, for use inside tasks.
+
+    Pass it through ``files.qualified`` on the driver first: here, a bare path is a local one.
+    """
+    if urlparse(location).scheme in ("", "file"):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", location)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.options(**_PARQUET).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

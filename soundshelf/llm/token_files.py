@@ -32,6 +32,7 @@ from soundshelf.llm.texts import Ragged, offsets_of, places_within, slices_by_si
 from soundshelf.llm.tokenizing import ID
 from soundshelf.operators.ordering import running_totals
 from soundshelf.runtime import collect_bounded, shuffle_tasks, small_table, task_count
+from soundshelf.sources import files
 from soundshelf.sources.tables import write_table
 
 MAGIC = b"SVB1"
@@ -71,7 +72,7 @@ def _write_ranked(tokens: DataFrame, output_dir: str, shard_bytes: int) -> None:
         .repartitionById(len(tops), "part")
         .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
     )
-    shards = _write_shards(in_order, f"{output_dir}/shards", shard_bytes)
+    shards = _write_shards(in_order, files.qualified(spark, f"{output_dir}/shards"), shard_bytes)
     placed = running_totals(shards, [], ["part", "number"], F.col("n_tokens"))
     ranks = [(rank, *pair) for rank, pair in enumerate(counts)]
     write_table(small_table(spark, ranks, "rank long, id long, count long"), output_dir, "ranks")
@@ -82,9 +83,10 @@ def read_token_files(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``ids``, and ``start``: the number of ids before it."""
     ranks = spark.read.parquet(f"{output_dir}/ranks").select("rank", "id")
     id_of = np.array([row.id for row in sorted(collect_bounded(ranks, MAX_VOCABULARY, "ids"))], ID)
+    shard_dir = files.qualified(spark, f"{output_dir}/shards")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = open_store(f"{output_dir}/shards")
+        store, folder = open_store(shard_dir)
         for shard in (row for batch in batches for row in batch.to_pylist()):
             with store.open_input_stream(f"{folder}/{shard['file']}") as source:
                 content = source.read()

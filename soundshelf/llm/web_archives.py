@@ -41,6 +41,7 @@ SPLIT_BYTES = 16 * 2**20
 # A package also ends once its index, which is sorted in memory, has grown to this size.
 _INDEX_BYTES = 32 * 2**20
 _BATCH_BYTES, _BATCH_ROWS = 8 * 2**20, 4096
+_PACKAGES_PER_TASK = 16
 _GZIP_LEVEL = 3
 _WARC_NAME = "data.warc.gz"
 
@@ -83,12 +84,13 @@ def write_archives(
             records = _write_package(package, chain([first], rows), date, package_bytes)
             yield pa.record_batch({"package": [package], "records": [records]})
 
-    written = _with_originals(pages, revisit_bytes).mapInArrow(write, "package string, records long")
+    marked = _with_originals(pages, revisit_bytes)
+    written = marked.mapInArrow(write, "package string, records long")
     return write_table(written, folder, "packages")
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``package`` that :func:`write_archives` left in a folder, or else each ``.wacz`` there."""
+    """Each ``package`` that :func:`write_archives` left in a folder, or else each ``.wacz``."""
     if files.exists(spark, f"{folder}/packages"):
         return spark.read.parquet(f"{folder}/packages").select("package")
     found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
@@ -96,9 +98,9 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_index(packages: DataFrame) -> DataFrame:
-    """Every indexed record's ``url``, ``timestamp``, ``mime`` and ``payload_digest``, and its place.
+    """Every indexed record's ``url``, ``timestamp``, ``mime``, ``payload_digest`` and place.
 
-    The place is a ``package``, the ``member`` in it, and an ``offset`` and ``length`` counted in the
+    The place is a ``package``, the ``member`` in it, and an ``offset`` and ``length`` in the
     package's own bytes. A WARC member that no index mentions is one entry without a URL, so that
     its records are still read. A package that is listed twice counts once, and a null one not at
     all. A damaged package, or one whose WARC members are ZIP-compressed, fails the job by name.
@@ -109,8 +111,16 @@ def archive_index(packages: DataFrame) -> DataFrame:
         entries = (entry for row in _rows(batches) for entry in _entries_of(row["package"]))
         return _batches(entries, schema)
 
-    listed, count = materialize_counted(packages.select("package").dropna().distinct())
-    return listed.repartition(task_count(packages.sparkSession, count, 16)).mapInArrow(scan, _INDEX)
+    spark, path = packages.sparkSession, F.col("package")
+    root, here = (F.lit(files.qualified(spark, start).rstrip("/")) for start in "/.")
+    located = (
+        F.when(path.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), path)
+        .when(path.startswith("/"), F.concat(root, path))
+        .otherwise(F.concat(here, F.lit("/"), path))
+    )
+    named = packages.select(located.alias("package")).dropna()
+    listed, count = materialize_counted(named.distinct())
+    return listed.repartition(task_count(spark, count, _PACKAGES_PER_TASK)).mapInArrow(scan, _INDEX)
 
 
 def read_records(
