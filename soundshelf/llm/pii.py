@@ -1,12 +1,15 @@
-"""Finding and masking personal data.
+"""Finding and masking personal data and secrets.
 
 A regular expression proposes a span and a validator, where the format has one, confirms or drops
 it. The span starts with its kind's score, which words nearby raise or lower. Email addresses, IPv4
 addresses, long card numbers, international phone numbers and IBANs score so high that no context
-takes them below the default threshold. Looser formats reach it only with a supporting word.
+takes them below the default threshold. Looser formats reach it only with a supporting word. So does
+a random-looking string, which is a secret beside ``token`` and a mere checksum elsewhere.
 """
 
 import ipaddress
+import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,6 +24,8 @@ from soundshelf.llm.texts import slices_by_size
 THRESHOLD = 0.5
 CONTEXT_CHARS = 48
 CONTEXT_WEIGHT = 0.3
+# The entropy, in bits a character, that random hexadecimal strings of 32 digits nearly always have.
+SECRET_BITS = 2.8
 
 # Words that suggest a number is a mere label.
 CONTRARY_WORDS = frozenset("build invoice isbn model order serial sku tracking version".split())
@@ -48,6 +53,7 @@ _IBAN = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 _WORD = regex.compile(r"\p{L}+")
+_DIGIT_RUN = regex.compile("[0-9]+")
 _NOT_DIGIT = regex.compile("[^0-9]+")
 
 Validator = Callable[[str], bool]
@@ -118,6 +124,16 @@ def _is_ssn(match: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def _looks_random(match: str) -> bool:
+    """Letters and digits are mixed throughout, and no few characters make up most of it."""
+    shares = (count / len(match) for count in Counter(match).values())
+    is_mixed = len(_DIGIT_RUN.findall(match)) >= 2 and any(map(str.isalpha, match))
+    return is_mixed and -sum(share * math.log2(share) for share in shares) >= SECRET_BITS
+
+
+_SECRET_WORDS = frozenset(
+    "apikey auth authorization bearer credentials key passwd password secret token".split()
+)
 _CARD_WORDS = frozenset("amex card carte credit debit karte mastercard tarjeta visa".split())
 _PHONE_WORDS = frozenset(
     "call cell fax mobile phone tel telefon telephone teléfono téléphone".split()
@@ -175,6 +191,23 @@ RECOGNIZERS = (
         0.6,
         _HOST_WORDS,
     ),
+    Recognizer(
+        "access_key",
+        "A[KS]IA|gh[oprsu]_|xox[abprs]-|eyJ",
+        r"(?<![\w-])(?:A[KS]IA[A-Z2-7]{16}\b|gh[oprsu]_\w{36,}+|xox[abprs]-[\w-]{20,}+"
+        r"|eyJ[\w-]{10,}+\.eyJ[\w-]{10,}+\.[\w-]{10,}+)",
+        bool,
+        0.9,
+        _SECRET_WORDS,
+    ),
+    Recognizer(
+        "secret",
+        "[A-Za-z0-9+/_-]{24}",
+        "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+={0,2}",
+        _looks_random,
+        0.3,
+        _SECRET_WORDS,
+    ),
     Recognizer(
         "short_card",
         "(?:[0-9][ -]?){13}",
@@ -200,6 +233,8 @@ RECOGNIZERS = (
         frozenset("security social ssn taxpayer".split()),
     ),
 )
+# The kinds that can do without a digit.
+_WORDY = ("email", "access_key")
 
 
 def personal_spans(text: Column | str, threshold: float = THRESHOLD) -> Column:
@@ -207,7 +242,8 @@ def personal_spans(text: Column | str, threshold: float = THRESHOLD) -> Column:
 
     They come by kind, in the order of ``RECOGNIZERS``, and then by start. Findings of different
     kinds may overlap. Texts are searched whole, in linear time, and a null or empty one gives an
-    empty array. Each row is treated alone, so repeats and other columns do not matter.
+    empty array. Each row is treated alone, so repeats and other columns do not matter, and an
+    empty table stays empty.
     """
     fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
 
@@ -240,7 +276,8 @@ def redacted(text: Column | str, threshold: float = THRESHOLD) -> Column:
 def find_spans(texts: pa.Array, threshold: float = THRESHOLD) -> list[list[Span]]:
     """The findings of each text."""
     found = [[] for _ in range(len(texts))]
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]"))
+    any_hint = "|".join(recognizer.hint for recognizer in RECOGNIZERS if recognizer.kind in _WORDY)
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, f"[0-9]|{any_hint}"))
     suspects = texts.take(rows)
     for recognizer in RECOGNIZERS:
         hinted = pc.match_substring_regex(suspects, recognizer.hint)

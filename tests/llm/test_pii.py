@@ -1,4 +1,4 @@
-"""Finding personal data. Every address and number here is made up or a published test value."""
+"""Finding personal data. Every address, number and key is made up or a published test value."""
 
 import hashlib
 import re
@@ -23,6 +23,9 @@ PLAIN_PATTERNS = {
 }
 PARTS = [*"a_@.+-() 019é\U0001f3bb٣", "b@c.d", "1.2", "255.", "256", "0007."]
 PARTS += ["4111 1111", "version", "4111111111111111", "+44 20 7946"]
+# Made up for the tests; neither opens anything.
+RANDOM_HEX = hashlib.sha1(b"made up").hexdigest()
+FAKE_KEY = "AKIA" + "MADEUP" * 2 + "TEST"
 
 
 def is_valid(kind: str, match: str) -> bool:
@@ -64,6 +67,10 @@ def test_the_sure_kinds_are_the_plain_patterns_valid_matches(text):
         ("Phone: (555) 555-0100", "Phone: [LOCAL_PHONE]"),
         ("078-05-1120 is the SSN, not 000-05-1120", "[SSN] is the SSN, not 000-05-1120"),
         ("root@10.0.0.1 logs in", "[EMAIL] logs in"),
+        (f'token = "{RANDOM_HEX}"', 'token = "[SECRET]"'),
+        ("API_KEY: made/Up+For7The3Test9Only0x==", "API_KEY: [SECRET]"),
+        (f"use {FAKE_KEY}.", "use [ACCESS_KEY]."),
+        (f"token ghp_{RANDOM_HEX}", "token [ACCESS_KEY]"),
     ],
 )
 def test_validators_and_context_decide(text, masked):
@@ -77,6 +84,8 @@ def test_validators_and_context_decide(text, masked):
         "call about order 555-555-0100",
         f"phone {'far ' * 20}555-555-0100",
         "In 2019, 3.5% of 1,200 people read version 3.1.4 at 10:30.",
+        f"fixed in commit {RANDOM_HEX}",
+        f"the key is a-long-name-with-many-parts-2021, or token {'01ab' * 10}",
     ],
 )
 def test_numbers_without_support_are_left_alone(text):
@@ -91,7 +100,7 @@ def test_nearby_words_move_the_score():
 
 def test_long_runs_take_linear_time():
     began = time.process_time()
-    for unit in ("a", "1", "1 ", "1.1x", "a.", "+1", "(", "a@", "2001:", "0"):
+    for unit in ("a", "1", "1 ", "1.1x", "a.", "+1", "(", "a@", "2001:", "0", "eyJ", "xoxb-"):
         assert spans_of(f"+1{unit * 200_000}x.1 1.1 @ a@b.c")[0].kind == "email"
     assert spans_of(f"{'0' * 9000}1.2.3.4")[0][:3] == ("ip", 0, 9007)
     assert time.process_time() - began < 20
@@ -113,5 +122,9 @@ def test_the_sample_documents(spark, medium_dir):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append((doc["doc_id"], *counts, digest, listed))
+        planted = re.finditer('(?<=token = ")[0-9a-f]+', doc["text"])
+        secrets = (f"secret:{match.start()}:{match.end()}" for match in planted)
+        every_span = ",".join(filter(None, [listed, *secrets]))
+        expected.append((doc["doc_id"], *counts, digest, every_span))
+    assert sum("secret" in row[-1] for row in expected) > 5
     assert_same_rows(personal_data(spark, medium_dir), expected)
