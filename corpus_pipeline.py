@@ -4,26 +4,34 @@ Every stage takes the session, the documents that its predecessor kept, and the
 result is stored as Parquet and read again, so a lost executor costs no earlier stage's work.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.cli import main
+from soundshelf.llm.bin_completion import SPARE_STEPS
 from soundshelf.llm.exact_dedup import drop_exact_copies
 from soundshelf.llm.near_dedup import NearDuplicates
-from soundshelf.llm.packing import cut_into_pieces, pack_pieces
+from soundshelf.llm.packing import POOL_PIECES, cut_into_pieces, pack_pieces, packing_gap
 from soundshelf.llm.pii import redacted
 from soundshelf.llm.quality import QualityModel
 from soundshelf.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
+from soundshelf.llm.scratch import tidying_up
 from soundshelf.llm.tokenizing import tokenizer_path
 from soundshelf.runtime import output_folder
 from soundshelf.sources.tables import on_all_cores, read_table, write_table
 
+log = logging.getLogger("soundshelf.corpus_pipeline")
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, co-trained on them and ``labels``, finds good.
 
     Null and blank texts go. All others stay if the labels lack either class. Repeated rows share
-    their fate, and all columns are carried along.
+    their fate, and all columns are carried along. A text of any length is scored whole, and an
+    empty table stays empty.
     """
     docs = on_all_cores(docs)
     return QualityModel.fit(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
@@ -33,6 +41,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Of the rows whose texts differ at most in the case of A-Z, keep one with the largest id.
 
     Null texts equal empty ones, a null id loses against any other, and all columns are carried.
+    Of repeated rows one stays. Texts of any length are compared whole. An empty table stays empty.
     """
     return drop_exact_copies(docs)
 
@@ -41,26 +50,37 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Of the documents linked by sharing 80% of their five-word shingles, keep the smallest id.
 
     Rows without words or without an id stay, as do repeats of a kept row, with all their columns.
+    A text of any length is shingled whole, and an empty table stays empty.
     """
     return NearDuplicates(shingle_words=5, threshold=0.8).drop_copies(on_all_cores(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and set ``n_chars`` to the length of the new text.
+    """Replace personal data and secrets by their kind, and set ``n_chars`` to the new length.
 
-    Every row stays, a null text stays null, and all other columns are carried along.
+    Every row stays, a null text stays null, and all other columns are carried along. Repeated rows
+    are masked alike, a text of any length is searched whole, and an empty table stays empty.
     """
     masked = on_all_cores(docs).withColumn("text", redacted("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    pool_pieces: int | None = POOL_PIECES,
+    spare_steps: int | None = SPARE_STEPS,
+) -> DataFrame:
     """Tokenize every row, and give each piece's ids with their place in a training sequence.
 
-    A null or empty text is one piece that holds the end id. Other columns are left behind.
+    A null or empty text is one piece that holds the end id, and a long one is cut into as many as
+    it needs. A repeated row is packed again. Other columns are left behind, and an empty table
+    gives no pieces. The two limits are those of ``pack_pieces``; None lifts either.
     """
-    tokenizer_file = tokenizer_path(PACKING_TOKENIZER)
-    return pack_pieces(cut_into_pieces(on_all_cores(docs), tokenizer_file, PACKING_END_ID))
+    pieces = cut_into_pieces(on_all_cores(docs), tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
+    return pack_pieces(pieces, pool_pieces=pool_pieces, spare_steps=spare_steps)
 
 
 STAGES = [
@@ -72,12 +92,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each leaves a table of its name in the output folder."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    pool_pieces: int | None = POOL_PIECES,
+    spare_steps: int | None = SPARE_STEPS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Apply all stages to ``documents``. Each leaves a table of its name in the output folder.
+
+    ``pool_pieces`` and ``spare_steps`` limit the packing search, whose gap to the best conceivable
+    packing is logged. None lifts either limit.
+    """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        if stage is pack_sequences:
+            stage = partial(stage, pool_pieces=pool_pieces, spare_steps=spare_steps)
+        with tidying_up():
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
+    log.info("packed into %d sequences; no packing has fewer than %d", *packing_gap(docs))
     return docs
 
 

@@ -26,7 +26,7 @@ class _Level:
 
 
 def pack_items(
-    sizes: np.ndarray, capacity: int, spare_steps: int = SPARE_STEPS
+    sizes: np.ndarray, capacity: int, spare_steps: int | None = SPARE_STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each item of a size from 1 to ``capacity``: the first item of its bin, and its offset."""
     bins = fewest_bins(np.bincount(sizes, minlength=capacity + 1), spare_steps)
@@ -40,16 +40,18 @@ def pack_items(
     return items[first_slots][slot_of], (before - before[first_slots])[slot_of]
 
 
-def fewest_bins(counts: np.ndarray, spare_steps: int = SPARE_STEPS) -> list[list[int]]:
+def fewest_bins(counts: np.ndarray, spare_steps: int | None = SPARE_STEPS) -> list[list[int]]:
     """Bins, as lists of sizes, for ``counts[size]`` items of each size up to the capacity.
 
     All items are always packed, in no more bins than best fit needs. A step is opening a bin or
     examining a filling. The search takes at most ``spare_steps`` more than one descent needs, and
-    stops sooner if no better packing is left.
+    stops sooner if no better packing is left. With None it runs until then, so its result is a best
+    one; that can take exponential time.
     """
     counts, capacity = counts.copy(), len(counts) - 1
     best, branch = best_fit(counts), []
-    steps, next_completion = repeat(True, 2 * len(best) + spare_steps), len(best) // 2
+    steps = repeat(True) if spare_steps is None else repeat(True, 2 * len(best) + spare_steps)
+    next_completion = len(best) // 2
 
     def fillings() -> Iterator[list[int]]:
         room = (len(best) - 1 - len(branch)) * capacity

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import in_chunks
-from soundshelf.llm.bin_completion import SPARE_STEPS, pack_items
+from soundshelf.llm.bin_completion import SPARE_STEPS, lower_bound, pack_items
 from soundshelf.llm.scratch import stored
 from soundshelf.llm.texts import Ragged, offsets_of, places_within
 from soundshelf.llm.tokenizing import Encoder, TokenizerSpec, for_encoding, text_slices, with_end_id
+from soundshelf.runtime import collect_bounded
 
 SEQUENCE_TOKENS = 1024
 POOL_PIECES = 2**15
 
 
+class PackingGap(NamedTuple):
+    """The sequences that a packing uses, and a number that no packing of its pieces can beat."""
+
+    n_sequences: int
+    lower_bound: int
+
+
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -55,8 +64,8 @@ def cut_into_pieces(
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
-    pool_pieces: int = POOL_PIECES,
-    spare_steps: int = SPARE_STEPS,
+    pool_pieces: int | None = POOL_PIECES,
+    spare_steps: int | None = SPARE_STEPS,
 ) -> DataFrame:
     """Add to every piece its ``sequence_id``, and its ``offset`` there, gapless from 0.
 
@@ -65,6 +74,10 @@ def pack_pieces(
     sources are. Each pool is packed by :mod:`.bin_completion`. Of pieces of equal length, any may
     take a given place. All columns are carried along, but earlier ones of the two new names are
     replaced. A ``length`` outside 1 to ``capacity`` is an error, and an empty table stays empty.
+
+    With ``spare_steps`` None, every pool is searched to its end. With ``pool_pieces`` None as well,
+    all short pieces meet in one task, and no packing has fewer sequences. That suits only small
+    inputs; for large ones, :func:`packing_gap` tells how little there is left to gain.
     """
     carried = pieces.drop("sequence_id", "offset")
     # Each piece starts as a sequence of its own. Stored, these numbers survive any retry.
@@ -72,7 +85,7 @@ def pack_pieces(
     numbered = stored(carried.withColumns(alone), "pieces")
     is_full = F.col("length").eqNullSafe(capacity)
     short = numbered.where(~is_full)
-    n_pools = max(1, math.ceil(short.count() / pool_pieces))
+    n_pools = 1 if pool_pieces is None else max(1, math.ceil(short.count() / pool_pieces))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in in_chunks(batches, rows=math.inf):
@@ -88,6 +101,15 @@ def pack_pieces(
     return numbered.where(is_full).union(pools.mapInArrow(pack, numbered.schema))
 
 
+def packing_gap(packed: DataFrame, capacity: int = SEQUENCE_TOKENS) -> PackingGap:
+    """Hold a result of :func:`pack_pieces` against the bound for all its pieces as one pool."""
+    by_length = packed.groupBy("length").agg(F.count("*"), F.count_if(F.col("offset") == 0))
+    counts, n_sequences = np.zeros(capacity + 1, np.int64), 0
+    for length, n_pieces, n_firsts in collect_bounded(by_length, capacity, "lengths"):
+        counts[length], n_sequences = n_pieces, n_sequences + n_firsts
+    return PackingGap(n_sequences, lower_bound(counts))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundshelf.llm.bin_completion import SPARE_STEPS
 from soundshelf.llm.exact_dedup import copy_groups
 from soundshelf.llm.html_text import main_text
 from soundshelf.llm.language_model import InterpolatedModel
 from soundshelf.llm.merkle import Manifest
 from soundshelf.llm.near_dedup import NearDuplicates
-from soundshelf.llm.packing import cut_into_pieces, pack_pieces
+from soundshelf.llm.packing import POOL_PIECES, cut_into_pieces, pack_pieces, packing_gap
 from soundshelf.llm.pii import personal_spans
 from soundshelf.llm.quality import THRESHOLD, QualityModel
+from soundshelf.llm.scratch import tidying_up
 from soundshelf.llm.sentence_pieces import encode_pieces
 from soundshelf.llm.spelling import letter_runs, spelling_variants, word_counts
 from soundshelf.llm.token_files import read_token_files, write_token_files
 from soundshelf.llm.tokenizing import ID, tokenize, tokenizer_path
 from soundshelf.llm.web_archives import archive_index, read_records, write_archives
-from soundshelf.runtime import output_folder
+from soundshelf.runtime import materialize, output_folder
 from soundshelf.sources.tables import on_all_cores, read_table, write_table
 
 # The tokenizer files that the jobs use, and the id that ends a document.
@@ -83,12 +85,26 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    pool_pieces: int | None = POOL_PIECES,
+    spare_steps: int | None = SPARE_STEPS,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Plan how all documents fill training sequences of 1,024 tokens."""
+    """Plan how all documents fill training sequences of 1,024 tokens.
+
+    Every row also tells the ``n_sequences`` used, and a ``lower_bound`` that no packing can beat.
+    Larger pools and more steps may narrow that gap; None lifts either limit.
+    """
     tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(_documents(spark, input_dir), tokenizer_file, PACKING_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    with tidying_up():
+        placed = pack_pieces(digested, pool_pieces=pool_pieces, spare_steps=spare_steps)
+        packed = materialize(placed)
+    gap = packing_gap(packed)._asdict()
+    return packed.withColumns({name: F.lit(count).cast("long") for name, count in gap.items()})
 
 
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from soundshelf.llm.bin_completion import best_fit, fewest_bins, lower_bound, undominated_bins
-from soundshelf.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from soundshelf.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, packing_gap
 from soundshelf.llm.queries import PACKING_TOKENIZER, packed_pieces
 from soundshelf.runtime import small_table
 from tests.compare import assert_same_rows, rows_of
@@ -99,6 +99,19 @@ def test_countless_dominated_fillings_end_with_the_steps():
     assert 0 < len(list(undominated_bins(counts, 400, steps))) < 500 and not any(steps)
 
 
+def test_an_unbounded_search_beats_a_starved_one_and_the_gap_shows_it(spark):
+    def perfect_triples(rng: random.Random) -> list[int]:
+        pairs = [(rng.randrange(260, 450), rng.randrange(260, 370)) for _ in range(14)]
+        return [size for a, b in pairs for size in (a, b, 1024 - a - b)]
+
+    problems = (perfect_triples(random.Random(seed)) for seed in range(50))
+    sizes = next(sizes for sizes in problems if len(fewest_bins(counts_of(sizes, 1024), 0)) > 14)
+    pieces = small_table(spark, zip([*sizes, 1024]), "length long")
+    assert packing_gap(pack_pieces(pieces, spare_steps=0)).n_sequences > 15
+    assert packing_gap(pack_pieces(pieces, pool_pieces=10, spare_steps=None)).n_sequences > 15
+    assert packing_gap(pack_pieces(pieces, pool_pieces=None, spare_steps=None)) == (15, 15)
+
+
 def test_sequences_hold_every_piece_of_odd_documents(spark):
     rows = odd_rows(200) + [(6000 + n, " a" * (126 + n)) for n in range(3)]
     rows += [rows[40], (None, "no id")]
@@ -126,6 +139,8 @@ def test_the_sample_documents_need_no_more_than_best_fit(spark, medium_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in read_rows(medium_dir, "documents")]
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(rows, 1024)]
     packed = packed_pieces(spark, medium_dir)
-    assert_same_rows(packed.drop("sequence_id", "offset"), expected)
-    counts = counts_of([piece[3] for piece in expected], 1024)
-    assert len(sequence_lengths(packed, 1024)) <= len(best_fit(counts))
+    assert_same_rows(packed.drop("sequence_id", "offset", "n_sequences", "lower_bound"), expected)
+    counts, used = counts_of([piece[3] for piece in expected], 1024), sequence_lengths(packed, 1024)
+    assert len(used) <= len(best_fit(counts))
+    reported = packed.select("n_sequences", "lower_bound").distinct()
+    assert rows_of(reported) == [(len(used), lower_bound(counts))]

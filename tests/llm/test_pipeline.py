@@ -1,6 +1,8 @@
 """The corpus pipeline, on a made-up corpus with something for each stage to do."""
 
 import random
+from hashlib import sha1
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from soundshelf.llm.queries import PACKING_TOKENIZER
+from soundshelf.runtime import shared_folder
 from soundshelf.sources.tables import read_table
 from tests.compare import rows_of
 from tests.llm.corpus import CLASHING, edited, ids_of, prose, tokenizer_file
@@ -20,11 +23,13 @@ LABELS = {"doc_id": pa.int64(), "quality": pa.int32()}
 _RNG = random.Random(0)
 CLEAN = {n: prose(_RNG, _RNG.randrange(150, 400)) for n in range(40)} | {40: prose(_RNG, 20_000)}
 JUNK = {100 + n: prose(_RNG, 80).replace(" ", "$$$ ") for n in range(20)}
+# The token is made up for the test.
+TOKEN = sha1(b"made up").hexdigest()
 PLANTED = {
     200: CLEAN[1].capitalize(),
     201: edited(_RNG, CLEAN[2], 1),
     # The address is made up for the test.
-    202: f"{prose(_RNG, 200)} ann@example.org {prose(_RNG, 50)}",
+    202: f"{prose(_RNG, 200)} ann@example.org {prose(_RNG, 50)} token = '{TOKEN}'",
     203: None,
     204: "",
 }
@@ -45,7 +50,9 @@ def corpus_dir(tmp_path_factory) -> str:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, out):
+    earlier = set(Path(shared_folder(spark)).glob("*/pieces-*"))
     packed = corpus_pipeline.run(spark, corpus_dir, output_dir=out)
+    assert set(Path(shared_folder(spark)).glob("*/pieces-*")) == earlier
     kept = {name: spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]}
     ids = {name: sorted(row[0] or 0 for row in rows_of(df)) for name, df in kept.items()}
     assert all(df.columns == list(COLUMNS) for df in kept.values())
@@ -54,6 +61,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, out):
     assert ids["near_dedup"] == ids["pii"] == sorted({*CLEAN, 200, 202} - {1})
 
     expected = {n: (CLEAN | PLANTED)[n].replace("ann@example.org", "[EMAIL]") for n in ids["pii"]}
+    expected[202] = expected[202].replace(TOKEN, "[SECRET]")
     masked = rows_of(kept["pii"].select("doc_id", "text", "n_chars"))
     assert sorted(masked) == [(n, text, len(text)) for n, text in expected.items()]
     library, tokens = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), {}
