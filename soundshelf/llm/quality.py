@@ -1,9 +1,10 @@
 """A document quality classifier, co-trained on two views (Blum and Mitchell, 1998).
 
-One classifier sees only a document's text, and the other only its metadata. Both start from the
-labelled documents. In each round both score all unlabelled documents, and each hands some that it
-is confident about to the other as new examples. Confidence is calibrated on the true labels, so a
-view that knows little teaches nothing. At the end, the calibrated views are weighed into one score.
+One classifier sees only a document's text, and the other only its metadata and layout. Both start
+from the labelled documents. In each round both score all unlabelled documents, and each hands some
+that it is confident about to the other as new examples. Confidence is calibrated on true labels,
+so a view that knows little teaches nothing. At the end, the calibrated views are weighed into one
+score.
 """
 
 from collections.abc import Sequence
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 
 from soundshelf.llm.logistic import Linear, fit_calibration, fit_logistic, sigmoid
 from soundshelf.llm.quality_views import (
-    METADATA_BUCKETS,
+    LAYOUT,
+    LAYOUT_WIDTH,
+    METADATA_WIDTH,
     TEXT_WIDTH,
+    layout_features,
     metadata_buckets,
     metadata_features,
     text_features,
@@ -26,7 +30,7 @@ from soundshelf.llm.quality_views import (
 from soundshelf.llm.texts import Ragged, rows_to_binary
 from soundshelf.runtime import materialize_counted
 
-METADATA = ("source", "lang", "n_chars")
+METADATA = ("source", "lang", "n_chars", LAYOUT)
 MAX_LABELLED = 20_000
 ROUNDS = 3
 PSEUDO_LABELS = 1_000
@@ -67,7 +71,7 @@ class QualityModel:
         empty table, nothing is learned and every text scores one half.
 
         Args:
-            metadata: The columns of ``docs`` that form the second view.
+            metadata: The columns of ``docs`` that form the second view, and ``LAYOUT`` if wanted.
             max_labelled: The most labelled documents to fit on. Beyond it they are drawn by hash.
             pseudo_labels: How many more examples a view may hand over with each round. They are
                 drawn anew each time, in the classes' labelled proportions, so mistakes can heal.
@@ -78,7 +82,7 @@ class QualityModel:
         labelled = _draw(table.where("label IS NOT NULL"), share, max_labelled)
         truth = labelled["label"].to_numpy()
         if len(np.unique(truth)) < 2:
-            blank = [Linear(np.zeros(width), 0.0) for width in (TEXT_WIDTH, METADATA_BUCKETS, 2)]
+            blank = [Linear(np.zeros(width), 0.0) for width in (TEXT_WIDTH, METADATA_WIDTH, 2)]
             return cls(metadata, dict(zip(VIEWS, blank)), blank[-1], [])
 
         fits, taught = {view: _fit_view(view, labelled) for view in VIEWS}, []
@@ -104,7 +108,8 @@ class QualityModel:
         @F.arrow_udf("struct<text_score: double, metadata_score: double, score: double>")
         def score(texts: pa.Array, buckets: pa.Array) -> pa.Array:
             by_text = self.views["text"].log_odds(text_features(texts))
-            by_metadata = self.views["metadata"].log_odds(metadata_features(buckets))
+            page = metadata_features(buckets, _layout(texts, self.metadata))
+            by_metadata = self.views["metadata"].log_odds(page)
             by_both = self.combined.log_odds(np.column_stack([by_text, by_metadata]))
             has_words = pc.match_substring_regex(texts, r"[^ \t-\r]").fill_null(False)
             scores = {
@@ -126,25 +131,36 @@ def _described(
 ) -> tuple[DataFrame, int]:
     """Both views of every document with its label, stored, and the number of labelled rows."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<text: binary, layout: binary>")
     def describe(texts: pa.Array) -> pa.Array:
-        return rows_to_binary(text_features(texts))
+        both = text_features(texts), _layout(texts, metadata)
+        return pa.StructArray.from_arrays(list(map(rows_to_binary, both)), ["text", "layout"])
 
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label"))
     unanimous = verdicts.where("label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
     views = docs.select(
         "doc_id",
-        describe(F.col("text").cast("string")).alias("text"),
-        metadata_buckets(docs, metadata).alias("metadata"),
-    )
+        describe(F.col("text").cast("string")).alias("own"),
+        metadata_buckets(docs, metadata).alias("buckets"),
+    ).select("doc_id", "own.text", F.struct("buckets", "own.layout").alias("metadata"))
     table = views.join(unanimous, "doc_id", "left")
     return materialize_counted(table, F.col("label").isNotNull().cast("long"))
 
 
+def _layout(texts: pa.Array, metadata: Sequence[str]) -> np.ndarray:
+    if LAYOUT in metadata:
+        return layout_features(texts)
+    return np.zeros((len(texts), LAYOUT_WIDTH), np.float16)
+
+
 def _features(view: str, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    if view == "metadata":
-        return metadata_features(column)
-    return Ragged.from_binary(column, np.float16).values.reshape(-1, TEXT_WIDTH)
+    def unpacked(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+        return Ragged.from_binary(rows, np.float16).values.reshape(-1, width)
+
+    if view == "text":
+        return unpacked(column, TEXT_WIDTH)
+    buckets, layout = column.flatten()
+    return metadata_features(buckets, unpacked(layout, LAYOUT_WIDTH))
 
 
 def _draw(rows: DataFrame, share: Column, most: int) -> pa.Table:

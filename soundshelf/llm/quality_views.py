@@ -1,10 +1,15 @@
-"""The two views that the quality classifier takes of a document: its text, and its metadata."""
+"""The two views that the quality classifier takes of a document: its text, and its metadata.
+
+The metadata includes the page's layout: how long its lines and words are. That is read from the
+white space alone, which the text view in turn does not count.
+"""
 
 import string
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -13,6 +18,8 @@ from soundshelf.kernels.arrays import to_matrix
 from soundshelf.llm.texts import (
     Ragged,
     distinct_values,
+    is_space,
+    run_starts,
     shingle_hashes,
     slices_by_size,
     word_hashes,
@@ -20,24 +27,28 @@ from soundshelf.llm.texts import (
 
 WORD_BUCKETS = 128
 METADATA_BUCKETS = 128
+# Among the names of metadata columns, this one stands for the layout of the text.
+LAYOUT = "<layout>"
 
-# Kinds of characters whose shares are features. All other bytes form one more kind.
+# Kinds of characters whose shares are features, and then white space. Other bytes are a kind too.
 _CHARACTER_KINDS = (
     string.ascii_lowercase,
     string.ascii_uppercase,
     string.digits,
-    " \t",
-    "\n\r",
     ".,;:'\"()-",
     "!?",
     "|/\\_=<>[]{}",
     "#$%&*+@^`~",
+    string.whitespace,
 )
 _KIND_OF = np.array(
     [sum(n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(c) in kind) for c in range(256)]
 )
 _REPEAT_WIDTHS = (1, 2, 5)
-TEXT_WIDTH = len(_CHARACTER_KINDS) + len(_REPEAT_WIDTHS) + 3 + WORD_BUCKETS
+TEXT_WIDTH = len(_CHARACTER_KINDS) + len(_REPEAT_WIDTHS) + WORD_BUCKETS
+_WORD_LENGTHS = 12
+LAYOUT_WIDTH = _WORD_LENGTHS + 3
+METADATA_WIDTH = METADATA_BUCKETS + LAYOUT_WIDTH
 # Added to every denominator, so that a text of a few words shows no extreme shares.
 _PRIOR_BYTES, _PRIOR_WORDS = 16, 3
 _STYLE_SCALE = 4.0
@@ -48,7 +59,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """For each whole text, ``TEXT_WIDTH`` numbers on its style and its vocabulary.
 
     They are the shares of each kind of character, of repeated words and phrases and of the words in
-    each hash bucket, and the mean length of words and of lines.
+    each hash bucket.
     """
     features = np.zeros((len(texts), TEXT_WIDTH), np.float16)
     for part in slices_by_size(texts, most_rows=_TEXTS_AT_ONCE):
@@ -57,16 +68,43 @@ def text_features(texts: pa.Array) -> np.ndarray:
         buckets = _histograms(words, (words.values % WORD_BUCKETS).view(np.int64), WORD_BUCKETS)
         shingles = (shingle_hashes(words, width) for width in _REPEAT_WIDTHS)
         repeats = np.column_stack([s.sizes - distinct_values(s).sizes for s in shingles])
-        n_bytes = content.sizes[:, None] + _PRIOR_BYTES
+        n_bytes = kinds[:, :-1].sum(axis=1, keepdims=True) + _PRIOR_BYTES
         n_words = words.sizes[:, None] + _PRIOR_WORDS
-        n_lines = kinds[:, [_KIND_OF[ord("\n")]]] + 1
         features[part] = np.hstack(
             [
-                _STYLE_SCALE * np.sqrt(kinds / n_bytes),
+                _STYLE_SCALE * np.sqrt(kinds[:, :-1] / n_bytes),
                 _STYLE_SCALE * repeats / n_words,
+                np.sqrt(buckets / n_words),
+            ]
+        )
+    return features
+
+
+def layout_features(texts: pa.Array) -> np.ndarray:
+    """For each whole text, ``LAYOUT_WIDTH`` numbers on where its white space lies.
+
+    They are the shares of words by their bytes, the share of words as long as the one before,
+    and the mean length of words and of lines.
+    """
+    features = np.zeros((len(texts), LAYOUT_WIDTH), np.float16)
+    for part in slices_by_size(texts, most_rows=_TEXTS_AT_ONCE):
+        # With a line end after each text, every word ends at white space.
+        ended = pc.binary_join_element_wise(texts[part].cast(pa.string()), "", "\n")
+        codes, bounds = content = Ragged.from_binary(ended)
+        gaps = np.flatnonzero(is_space(codes))
+        runs = Ragged(np.diff(gaps, prepend=-1) - 1, np.searchsorted(gaps, bounds))
+        by_length = _histograms(runs, runs.values.clip(max=_WORD_LENGTHS), _WORD_LENGTHS + 1)[:, 1:]
+        n_lines = _histograms(runs, codes[gaps] == ord("\n"), 2)[:, 1:].clip(min=1)
+        n_words = by_length.sum(axis=1, keepdims=True) + _PRIOR_WORDS
+        n_bytes = content.sizes[:, None] + _PRIOR_BYTES
+        is_even = (runs.values > 0) & ~run_starts(runs.values) & ~run_starts(runs.owners)
+        n_even = _histograms(runs, is_even, 2)[:, 1:]
+        features[part] = np.column_stack(
+            [
+                _STYLE_SCALE * np.sqrt(by_length / n_words),
+                _STYLE_SCALE**2 * n_even / n_words,
                 np.log(n_bytes / n_words),
                 np.log10(n_bytes / n_lines),
-                np.sqrt(buckets / n_words),
             ]
         )
     return features
@@ -80,15 +118,15 @@ def metadata_buckets(docs: DataFrame, columns: Sequence[str]) -> Column:
             return F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1))
         return F.col(name)
 
-    hashes = (F.hash(F.lit(name), category(name)) for name in columns)
-    return F.array(*(F.pmod(hashed, F.lit(METADATA_BUCKETS)) for hashed in hashes))
+    hashes = (F.hash(F.lit(name), category(name)) for name in columns if name != LAYOUT)
+    return F.array(*(F.pmod(h, F.lit(METADATA_BUCKETS)) for h in hashes)).cast("array<int>")
 
 
-def metadata_features(buckets: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Rows of :func:`metadata_buckets` as indicators."""
+def metadata_features(buckets: pa.Array | pa.ChunkedArray, layout: np.ndarray) -> np.ndarray:
+    """Rows of :func:`metadata_buckets` as indicators, followed by their :func:`layout_features`."""
     features = np.zeros((len(buckets), METADATA_BUCKETS), np.float16)
     np.put_along_axis(features, to_matrix(buckets).astype(np.int64), 1, axis=1)
-    return features
+    return np.hstack([features, layout])
 
 
 def _histograms(lists: Ragged, bins: np.ndarray, n_bins: int) -> np.ndarray:

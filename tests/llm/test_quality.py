@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from soundshelf.llm import quality
+from soundshelf.llm import quality, quality_views
 from soundshelf.llm.logistic import fit_calibration, fit_logistic, sigmoid
 from soundshelf.llm.quality import QualityModel
 from soundshelf.llm.queries import quality_scores
@@ -67,6 +68,49 @@ def test_each_view_teaches_the_other_what_the_labels_lack(spark):
     assert together["blog"][2] < 0.5 and together["library"][2] > 0.95
 
 
+def plain_co_training(views: list[np.ndarray], labels: np.ndarray, rounds: int) -> np.ndarray:
+    """All rows' scores, where every confident row is handed over. NaN stands for no label."""
+    known = ~np.isnan(labels)
+
+    def train(view: int, lessons: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        targets = np.where(known, labels, lessons)
+        rows = ~np.isnan(targets)
+        model, held_out = fit_logistic(views[view][rows], targets[rows], ridge=[1.0, 4.0][view])
+        calibration = fit_calibration(held_out[known[rows], None], labels[known])
+        both = model.log_odds(views[view]), held_out[known[rows]]
+        return tuple(calibration.log_odds(odds[:, None]) for odds in both)
+
+    fits = [train(view, labels) for view in (0, 1)]
+    for _ in range(rounds):
+        chances = [sigmoid(odds) for odds, _ in fits]
+        sure = [np.where(np.abs(p - 0.5) >= 0.45, p.round(), np.nan) for p in chances]
+        fits = [train(0, sure[1]), train(1, sure[0])]
+    everywhere, held_out = (np.column_stack(odds) for odds in zip(*fits))
+    return sigmoid(fit_calibration(held_out, labels[known]).log_odds(everywhere))
+
+
+def test_scores_equal_a_plain_co_training_in_which_both_views_count(spark, medium_dir):
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    model = QualityModel.fit(docs, labels, pseudo_labels=10_000)
+    buckets = quality_views.metadata_buckets(docs, quality.METADATA)
+    scored = docs.select("doc_id", "text", buckets, model.scores(docs)["score"])
+    _, texts, buckets, scores, truth, _ = scored.join(labels, "doc_id", "left").toArrow().columns
+    page = quality_views.metadata_features(buckets, quality_views.layout_features(texts))
+    views, truth = [quality_views.text_features(texts), page], truth.to_numpy()
+    assert scores.to_numpy() == approx(plain_co_training(views, truth, rounds=3), abs=1e-6)
+    assert np.abs(scores.to_numpy() - plain_co_training(views, truth, rounds=0)).max() > 0.01
+    assert all(min(counts.values()) > 100 for counts in model.taught)
+    assert (model.combined.weights > 0.1).all()
+
+
+def test_the_views_see_different_things():
+    texts = pa.array(["ab cde\nf", "#1 $$$\nZ", "ab \n\t cde f", None, "x" * 5000])
+    text, layout = quality_views.text_features(texts), quality_views.layout_features(texts)
+    assert (layout[0] == layout[1]).all() and (text[0] != text[1]).any()
+    assert (text[0] == text[2]).all() and (layout[0] != layout[2]).any()
+    assert [np.flatnonzero(row[:12]).tolist() for row in layout[2:]] == [[0, 1, 2], [], [11]]
+
+
 def test_held_out_sample_labels_are_predicted_and_calibrated(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     model = QualityModel.fit(docs, labels.where("doc_id % 2 = 0"))
