@@ -48,7 +48,7 @@ class Fingerprinter:
             raise ValueError("bits must be 1, 2, 4 or 8, and bins * bits a multiple of 32")
 
     def fingerprint(self, text: Column | str) -> Column:
-        """The binary fingerprint of a text column."""
+        """The binary fingerprint of a text column, row by row; an empty table stays empty."""
 
         @F.arrow_udf("binary")
         def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -61,6 +61,11 @@ class Fingerprinter:
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """Two fingerprints' estimate of their texts' Jaccard similarity; null if either is null."""
+        # Both are worked out first, since a fingerprint cannot be computed inside a SQL lambda.
+        both = F.array(F.array(left, right))
+        return F.transform(both, lambda pair: self._estimate(pair[0], pair[1]))[0]
+
+    def _estimate(self, left: Column, right: Column) -> Column:
         lowest_bits = sum(1 << shift for shift in range(0, 32, self.bits))
 
         def add_differing_bins(total: Column, start: Column) -> Column:

@@ -2,12 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundshelf.runtime import input_bytes, shuffle_tasks, task_count
+
 # Beyond this many ranges, ranges grow instead.
 MAX_RANGES = 100_000
 _SAMPLES_PER_RANGE = 32
+_INPUT_BYTES_PER_RANGE = 64 * 2**20
 _SMALLEST = np.iinfo(np.int64).min
 
 
@@ -26,3 +30,38 @@ def range_tops(docs: DataFrame, ranges: int) -> np.ndarray:
 def range_of(ids: pa.Array, tops: np.ndarray) -> np.ndarray:
     """The number of each id's range. Null ids go to the first."""
     return np.searchsorted(tops, ids.fill_null(_SMALLEST).to_numpy()).astype(np.int32)
+
+
+def overlapping_ranges(docs: DataFrame) -> DataFrame:
+    """Shuffle ``doc_id`` and ``text`` once, so that :func:`following` finds each row's next nearby.
+
+    Each range of ids also has the top of the one below, marked as ``borrowed``, and the lowest has
+    the top of all. Drop those rows at the end, and carry ``part`` and ``tie`` along until then. A
+    null text is empty, and other columns are left behind.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    places = texts.select(F.coalesce("doc_id", F.lit(_SMALLEST)).alias("doc_id"))
+    by_size = task_count(spark, input_bytes(texts) or 0, _INPUT_BYTES_PER_RANGE)
+    tops = range_tops(places, max(by_size, shuffle_tasks(spark)))
+
+    @F.arrow_udf("struct<part: int, is_top: boolean>")
+    def locate(ids: pa.Array) -> pa.Array:
+        columns = range_of(ids, tops), pc.is_in(ids.fill_null(_SMALLEST), pa.array(tops))
+        return pa.StructArray.from_arrays(columns, ["part", "is_top"])
+
+    located = texts.select("*", F.xxhash64("text").alias("tie"), locate("doc_id").alias("place"))
+    roles = F.explode(F.sequence(F.lit(0), F.col("place.is_top").cast("int")))
+    part = (F.col("place.part") + F.col("borrowed")) % len(tops)
+    placed = located.withColumn("borrowed", roles).withColumn("part", part).drop("place")
+    return placed.repartitionById(len(tops), "part")
+
+
+def following(column: Column | str) -> Column:
+    """A column's value in the next row by falling id, for rows of :func:`overlapping_ranges`.
+
+    After the last row comes the first. Null ids come last, and rows that share an id follow each
+    other in the order of a hash of their texts.
+    """
+    falling = Window.partitionBy("part").orderBy("borrowed", F.desc("doc_id"), "tie")
+    return F.lead(column).over(falling)
