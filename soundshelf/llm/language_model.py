@@ -43,7 +43,8 @@ class InterpolatedModel:
 
         A null text is empty, and so has only its end token. A repeated row counts as often as it
         occurs, a null ``doc_id`` is carried along, and other columns are ignored. Without any
-        training document every token is the one unknown word, and all scores are 0.
+        training document every token is the one unknown word, and all scores are 0. An empty table
+        has no scores.
 
         Args:
             order: The longest n-grams. Each order costs a shuffle of up to seven bytes a token.

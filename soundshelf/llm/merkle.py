@@ -8,7 +8,7 @@ leaf ranks that it covers, so nothing has to follow parent pointers:
   ranks can hold such a node, which turns the containment join into an equi-join.
 * Its siblings under an ancestor are the children that cover the rest of that ancestor's interval.
 
-Levels are handled in bands of at most 64 nodes under one. A leaf joins only the ancestors in its own
+Levels are handled in bands of at most 64 nodes under one. A leaf joins only the ancestors in its
 band, and inherits the rest of its path from the band above. So no key of any join or group has more
 rows than that, however large a language is. Everything is built-in SQL; only the root is collected.
 """
@@ -46,7 +46,8 @@ def folded(leaf: Column | str, path: Column | str) -> Column:
 
 def proof_digest(path: Column | str) -> Column:
     """The hash of all siblings of a path, from the leaf upwards and from left to right."""
-    return _hash(F.array_join(F.transform(path, lambda step: F.concat(step.before, step.after)), ""))
+    siblings = F.transform(path, lambda step: F.concat(step.before, step.after))
+    return _hash(F.array_join(siblings, ""))
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class Manifest:
     def nodes(self) -> DataFrame:
         """Every node's ``tree``, ``level``, ``lo``, ``hi`` and ``digest``; leaves are level 0.
 
-        A group's tree is named ``=<group>``, that of nulls has an empty name, and the top one ``*``.
+        A group's tree is named ``=<group>``, and the top one ``*``. That of nulls has no name.
         """
         return self.documents.nodes().union(self.groups.nodes()).drop("size")
 
@@ -215,7 +216,7 @@ class _Forest:
         )
 
     def _next_band(self) -> DataFrame:
-        """The next ``depth`` levels, from one shuffle: each run of nodes is hashed up in one row."""
+        """The next ``depth`` levels, from one shuffle: a run of nodes is hashed up in one row."""
         foot = (len(self.bands) - 1) * self.depth
         tiles = (
             self._feet(len(self.bands) - 1)

@@ -45,7 +45,8 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     if(page_id < original, 'revisit', 'response') AS record_type,
     if(page_id < original, original, NULL) AS refers_to
 FROM (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL) AS original
+    SELECT *,
+        if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL) AS original
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 """

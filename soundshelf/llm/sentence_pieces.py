@@ -24,7 +24,8 @@ def encode_pieces(
     """Each row's ``doc_id`` and the ``ids`` of its whole text, as little-endian 32-bit numbers.
 
     A null or empty text has no ids, and names of control pieces in a text are ordinary text. Every
-    row gives one row, also if it repeats or lacks an id. Other columns are ignored.
+    row gives one row, also if it repeats or lacks an id. An empty table gives none. Other columns
+    are ignored.
 
     Args:
         verify: Add ``parity``, whether the sentencepiece library gives the same ids for the whole

@@ -152,7 +152,8 @@ def _lists(grams: Grams, lengths: np.ndarray, shorter: bool, pad: int) -> tuple[
 
     # The last rare gram of the tail stands for them all, unless the head has a rare one.
     rare = np.concatenate([[-1], np.flatnonzero(grams.rare), [len(grams.rare)]])
-    last_rare, first_rare = rare[np.searchsorted(rare, last) - 1], rare[np.searchsorted(rare, first)]
+    first_rare = rare[np.searchsorted(rare, first)]
+    last_rare = rare[np.searchsorted(rare, last) - 1]
     key = np.where(last_rare >= tail, from_end[last_rare], key)
     key = np.where(first_rare < head_end, from_start.take(first_rare, mode="clip"), key)
     key = mix(key + places[owner].view(np.uint64))
@@ -231,7 +232,7 @@ def _edit_place(words: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndar
 def _agreement(
     letters: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray, step: int
 ) -> np.ndarray:
-    """How many letters in a row agree, going from two places in steps of 1 or -1, up to ``most``."""
+    """How many letters in a row agree, from two places in steps of 1 or -1, up to ``most``."""
     agreed, going = np.zeros(len(left), np.int64), np.flatnonzero(most > 0)
     while len(going):
         # The fewer pairs are left, the further each looks ahead, so long words take few turns.

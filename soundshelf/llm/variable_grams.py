@@ -46,7 +46,7 @@ class Grams(NamedTuple):
         """For each word, the most grams that one edit can destroy: those that span one letter."""
         bounds = offsets_of(lengths + 1)
         first, last = (bounds[self.owner] + at.clip(0, lengths[self.owner]) for at in self[1:3])
-        spanning = np.bincount(first, minlength=bounds[-1]) - np.bincount(last, minlength=bounds[-1])
+        spanning = np.subtract(*(np.bincount(at, minlength=bounds[-1]) for at in (first, last)))
         return np.maximum.reduceat(spanning.cumsum(), bounds[:-1])
 
 

@@ -41,7 +41,7 @@ class Capture(NamedTuple):
 def encode_record(
     page: Capture, payload: bytes, date: str, original: Capture | None
 ) -> tuple[bytes, dict]:
-    """A response, or a revisit of ``original`` without the payload, and its fields for the index."""
+    """A response, or a revisit of ``original`` without the payload, and its fields to index."""
     digest = f"sha1:{b32encode(sha1(payload).digest()).decode()}"
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)

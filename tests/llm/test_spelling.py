@@ -92,7 +92,8 @@ def test_every_pair_is_counted_once_whichever_grams_are_frequent(stems, filler,
     grams = np.unique(_gram_hashes(code_points(pa.array(words)), sizes[1])[2])
     dictionary = GramDictionary(grams[: round(share * len(grams))], *sizes)
     found = Counter()
-    for word, n_near, *_ in rows_of(spelling._summed_neighbours(sorted_postings(words, dictionary))):
+    lists = sorted_postings(words, dictionary)
+    for word, n_near, *_ in rows_of(spelling._summed_neighbours(lists)):
         found[word] += n_near
     assert found == {word: len(near) for word, near in plain_neighbours(words).items() if near}
 
@@ -106,7 +107,8 @@ def test_frequent_letter_sequences_give_longer_grams_and_higher_bounds(spark):
 
 
 def test_lists_stay_short_and_the_bounds_prune_them_when_a_third_share_a_stem(spark):
-    words = [*vocabulary(8000), *("international" + "".join(e) for e in product("abcdefghi", repeat=4))]
+    endings = map("".join, product("abcdefghi", repeat=4))
+    words = [*vocabulary(8000), *(f"international{ending}" for ending in endings)]
     lists = sorted_postings(words, GramDictionary.fit(table(spark, [(w, 1) for w in words])))
     sizes = np.unique(lists["list"].to_numpy(), return_counts=True)[1]
     assert sizes.max() <= 128 and len(lists) < 20 * len(words)

@@ -61,13 +61,15 @@ def zipped(members: dict[str, bytes], comment: bytes = b"") -> bytes:
         archive.comment = comment
         for name, content in members.items():
             is_stored = name.startswith("archive/")
-            archive.writestr(name, content, zipfile.ZIP_STORED if is_stored else zipfile.ZIP_DEFLATED)
+            method = zipfile.ZIP_STORED if is_stored else zipfile.ZIP_DEFLATED
+            archive.writestr(name, content, method)
     return file.getvalue()
 
 
 @pytest.fixture(scope="module")
 def packages(spark, tmp_path_factory):
-    return write_archives(pages(spark, PAGES), str(tmp_path_factory.mktemp("a b")), package_bytes=9000)
+    folder = str(tmp_path_factory.mktemp("a b"))
+    return write_archives(pages(spark, PAGES), folder, package_bytes=9000)
 
 
 def test_every_page_reads_back_whole(packages):
@@ -141,7 +143,7 @@ def test_a_foreign_package_with_a_gzipped_index_and_an_unindexed_member(spark, t
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 40, 0])
 def test_directories_with_and_without_zip64_fields(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
-    contents = {"archive/a": b"", "archive/b": b"short", "c": b"packed " * 99, "archive/d": b"x" * 50}
+    contents = {"archive/a": b"", "archive/b": b"short", "c": b"text " * 99, "archive/d": b"x" * 50}
     data = zipped(contents, comment=b"PK\x05\x06 looks like the end, but is a comment")
     assert (b"PK\x06\x06" in data) == (limit < 100)
     file = pa.BufferReader(data)
