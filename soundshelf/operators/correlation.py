@@ -26,7 +26,7 @@ def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]
     """Per group and pair: ``var1``, ``var2``, ``n_rows`` with two finite values, ``correlation``.
 
     The correlation is null if either side is constant over those rows. A few matrix products give
-    the moments of all pairs for a chunk of rows, and only those are shuffled. Those of a large table
+    the moments of all pairs for a chunk of rows, and only those are shuffled. A large table's
     are merged in lanes first, so no task gets all of a pair's.
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))

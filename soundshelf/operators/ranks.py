@@ -1,7 +1,7 @@
 """Where a given item stands among all of a seed's neighbours, however far down that is.
 
 A rank is the number of points within a radius. Space is cut into cells, and every cell and union of
-cells carries its count and bounding box. A seed adds up the boxes that lie wholly inside its radius,
+cells carries its count and bounding box. A seed adds up the boxes wholly inside its radius,
 passes over those outside, and is sent only to the cells that the radius cuts.
 
 No cut can divide the copies of one vector. A *heap* of more copies than fill a cell counts as one
@@ -70,10 +70,10 @@ def neighbour_ranks(
 
 
 def route(pairs: DataFrame, boxes: Boxes) -> DataFrame:
-    """A row for each ``_cell`` that a pair's radius cuts, and one for all it has ``ahead`` besides."""
+    """A row for each ``_cell`` that a pair's radius cuts, and one for all else it has ``ahead``."""
     shared = pairs.sparkSession.sparkContext.broadcast(tuple(boxes))
     kept = pairs.drop("target_vector").schema
-    schema = StructType(list(kept)).add("radius", "double").add(CELL, "integer").add("ahead", "long")
+    schema = StructType([*kept, *StructType.fromDDL(f"radius double, {CELL} int, ahead long")])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = Boxes(*shared.value)
@@ -142,7 +142,8 @@ def _count_in_cell(visitors: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
                 ahead[asking[gaps < 0]] += copies[heap]
                 tied = asking[gaps == 0]
                 ties.append(answer(tied, np.zeros_like(tied), block["id"][heap]))
-    return pa.concat_tables([answer(np.arange(len(ahead)), ahead, pa.scalar(None, ids.type)), *ties])
+    everyone = answer(np.arange(len(ahead)), ahead, pa.scalar(None, ids.type))
+    return pa.concat_tables([everyone, *ties])
 
 
 def _ahead_in_heaps(ties: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Least squares in one scan, and every row's prediction by the fit that leaves it out.
 
-Each task reduces its rows to their means and a small triangular factor. Those merge exactly, and are
+Each task reduces its rows to their means and a small triangular factor. Those merge exactly and are
 solved without forming the normal equations, so neither units nor collinear features cost precision.
 
 Leaving a row out needs no refit: its residual grows by 1 / (1 - leverage). Only rows of high
@@ -30,7 +30,7 @@ _COLLINEAR, _OFF_SPAN = 1e-10, 1e-7
 
 
 class Scatter(NamedTuple):
-    """The ``rows`` of a matrix, summed up: ``factor`` is the R of their centred QR decomposition."""
+    """The ``rows`` of a matrix, summed up: ``factor`` is the R of their centred QR factors."""
 
     rows: int
     mean: np.ndarray
@@ -127,7 +127,8 @@ def held_out_predictions(
     """
     columns, known = [*features, target], F.col(target).isNotNull()
     fit = LinearFit(Scatter.scan(df.where(known), columns))
-    fitted = materialize(df.select("id", *columns, fit.apply(feature_vector(features)).alias("_fit")))
+    applied = fit.apply(feature_vector(features)).alias("_fit")
+    fitted = materialize(df.select("id", *columns, applied))
     own, value, leverage = F.col(target), F.col("_fit.value"), F.col("_fit.leverage")
     is_high = known & (leverage > HIGH_LEVERAGE)
     predicted = F.when(~known, value).when(~is_high, own - (own - value) / (1 - leverage))

@@ -31,7 +31,7 @@ _EVERYTHING = [(-math.inf, math.inf)] * len(QUANTILES)
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact figures of ``distributions.describe``, one row per ``feature`` with finite values."""
+    """The exact figures of ``distributions.describe``, for each ``feature`` with finite values."""
     sketches = _sketches(df, columns) if columns else {}
     # The margin of a bracket must be a few rows wide for interpolating.
     brackets = {
@@ -42,11 +42,12 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     found |= _quantiles_within(df, dict.fromkeys(sketches.keys() - found.keys(), _EVERYTHING))
     rows = [(name, *(row[m] for m in _MOMENTS), *found[name]) for name, row in sketches.items()]
     figures = ", ".join(f"{name} double" for name in (*_MOMENTS[1:], *QUANTILES))
-    return with_fences(small_table(df.sparkSession, rows, f"feature string, n_values long, {figures}"))
+    schema = f"feature string, n_values long, {figures}"
+    return with_fences(small_table(df.sparkSession, rows, schema))
 
 
 def bracketed_counts(df: DataFrame, brackets: Mapping[str, Brackets]) -> DataFrame:
-    """How often (``n``) each ``value`` occurs in the column at ``place``, with one value to a gap."""
+    """How often (``n``) each ``value`` occurs in the column at ``place``; a gap is one value."""
 
     def per_column(step: int, end: int, towards: float | None = None) -> str:
         ends = (own[step][end] for own in brackets.values())

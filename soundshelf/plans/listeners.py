@@ -42,7 +42,7 @@ def predict_popularity(
     """Fit popularity linearly on sound, track details and year, and store ``popularity_model``.
 
     Each song is predicted by the fit on all other songs, so ``rmse`` is an honest test error, and
-    songs without a popularity get an estimate. Year 0 stands for an unknown year. The stored weights
+    songs without a popularity get an estimate. Year 0 is an unknown year. The stored weights
     are in the features' own units, and null if there was nothing to learn from.
     """
     songs = read_table(spark, input_dir, "songs")

@@ -100,7 +100,7 @@ def _split_reader(
 
     lines = spark.read.text(path, lineSep=line_end).where(is_large)
     if csv_splits.has_a_record_per_line(lines):
-        return lambda schema: parsed(schema, is_large, by_line=True).union(parsed(schema, ~is_large))
+        return lambda schema: parsed(schema, is_large, True).union(parsed(schema, ~is_large))
     if line_end not in (None, LINE_END) or lines.columns != ["value"]:
         return lambda schema: parsed(schema, F.lit(True))
 

@@ -6,7 +6,7 @@ of each split whether it holds an odd number of quotes, which tells where every
 The second pass joins each split's lines into records, and only the few lines that finish a record
 of the split before change hands. Nothing is shuffled.
 
-Counting quotes is right only if they stand where RFC 4180 puts them. The first pass checks that too,
+Counting quotes is right only if they stand where RFC 4180 puts them. The first pass checks that,
 and leaves any other file to a parser that reads it from its start.
 """
 
@@ -93,7 +93,7 @@ def whole_records(lines: DataFrame, drop_cr: bool) -> tuple[DataFrame, list[int]
 
 
 def _with_fixed_splits(df: DataFrame) -> DataFrame:
-    """The same rows from a scan that is planned once. Spark may size splits anew for each action."""
+    """The same rows from a scan that is planned once. Spark may size splits anew at each action."""
     spark = df.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
 

@@ -11,7 +11,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark resolves it: absolute, and with the default file system if it names none."""
+    """``path`` as Spark resolves it: absolute, and on the default file system if it names none."""
     store, location = _locate(spark, path)
     return store.makeQualified(location).toString()
 

@@ -38,7 +38,8 @@ def indexed(spark, tmp_path_factory):
             with pytest.MonkeyPatch.context() as patch:
                 patch.setattr(keyed_tables, "ROW_GROUP_ROWS", 100)
                 patch.setattr(keyed_tables, "FILE_ROWS", 1000)
-                storage.index_catalog(spark, input_dir, cell_rows=cell_rows, output_dir=built[input_dir])
+                options = {"cell_rows": cell_rows, "output_dir": built[input_dir]}
+                storage.index_catalog(spark, input_dir, **options)
         return built[input_dir]
 
     return index_of
@@ -79,7 +80,7 @@ def test_a_few_titles_read_a_few_cells(spark, medium_dir, indexed, cells_read):
     titles = [row["name"] for row in brute_force.Catalog.read(medium_dir).rows]
     unique = [title for title in titles[:50] if title and titles.count(title) == 1][:2]
     index_dir = indexed(medium_dir)
-    found = recommendation.recommend_by_name(spark, "unused", song_names=unique, index_dir=index_dir)
+    found = recommendation.recommend_by_name(spark, "", song_names=unique, index_dir=index_dir)
     scanned = rows_of(recommendation.recommend_by_name(spark, medium_dir, song_names=unique))
     assert_same_rows(found, scanned)
     assert len(scanned) == 10 and 1 <= len(cells_read) <= 4
@@ -88,7 +89,8 @@ def test_a_few_titles_read_a_few_cells(spark, medium_dir, indexed, cells_read):
 @pytest.mark.parametrize(("within", "top_n"), [("shelf", 5), (None, 250)])
 def test_stored_cells_are_exact_with_copies_ties_and_tiny_groups(spark, out, within, top_n):
     rows = [(id_, shelf if within else 1, vector) for id_, shelf, vector in lumpy_points(1500)]
-    seeds = [*rows[::90], *rows[-6:-2], (-1, 1, [-5e4, 3.0, 9e9]), (-2, 55 if within else 1, [0.0] * 3)]
+    strangers = [(-1, 1, [-5e4, 3.0, 9e9]), (-2, 55 if within else 1, [0.0] * 3)]
+    seeds = [*rows[::90], *rows[-6:-2], *strangers]
     cells = StoredCells(spark, out, within)
     cells.write(small_table(spark, rows, POINTS), cell_rows=100)
     lists = cells.nearest(small_table(spark, seeds, POINTS), Nearness(top_n))
@@ -116,7 +118,7 @@ def test_a_key_filter_reaches_the_scan_of_any_sorted_table(spark, out):
 def test_a_stopped_build_leaves_the_old_index_and_an_empty_one_works(spark, tmp_path, out, stop_at):
     def build(*ids: str) -> str:
         requests = [request(1, song_id="a", song_name="a")]
-        input_dir = write_tables(tmp_path / "in", songs=list(map(song, ids)), song_requests=requests)
+        input_dir = write_tables(tmp_path / "in", songs=[*map(song, ids)], song_requests=requests)
         assert storage.index_catalog(spark, input_dir, output_dir=out).count() == len(ids)
         return input_dir
 

@@ -22,7 +22,8 @@ MANY_LINES = ["two\nlines", "\n", '"\n"', "lone\rreturn", "\n\n,", '1,"a",2.5\n2
 
 @pytest.fixture(autouse=True)
 def tiny_splits(spark_settings, monkeypatch):
-    spark_settings({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1})
+    spark_settings({"spark.sql.files.maxPartitionBytes": 3000})
+    spark_settings({"spark.sql.files.openCostInBytes": 1})
     monkeypatch.setattr(csv_files, "SPLIT_FILE_BYTES", (3000, 3000))
 
 

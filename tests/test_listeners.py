@@ -34,7 +34,7 @@ def plain_companions(lists: list[set]) -> list[tuple]:
 
 
 def plain_predictions(points: np.ndarray, targets: list) -> list[float | None]:
-    design = np.column_stack([np.ones(len(points)), points / np.abs(points).max(axis=0).clip(1e-300)])
+    design = np.column_stack([np.ones(len(points)), points / np.abs(points).max(axis=0)])
     predictions = []
     for row, point in enumerate(design):
         others = [n for n, target in enumerate(targets) if target is not None and n != row]
@@ -60,7 +60,8 @@ def test_long_lists_count_in_full_without_being_paired_in_full(spark, monkeypatc
 
 def test_popularity_equals_a_refit_for_every_song(spark, little_dir, out):
     songs = {row["id"]: row for row in read_rows(little_dir, "songs") if row["year"]}
-    used = [s for _, s in sorted(songs.items()) if all(is_finite(s[f]) for f in CORRELATED_FEATURES)]
+    songs = [row for _, row in sorted(songs.items())]
+    used = [row for row in songs if all(is_finite(row[f]) for f in CORRELATED_FEATURES)]
     points = np.array([[s[f] for f in CORRELATED_FEATURES] for s in used], float)
     targets = [s["popularity"] for s in used]
     found = sorted(rows_of(listeners.predict_popularity(spark, little_dir, output_dir=out)))
@@ -88,7 +89,7 @@ def test_collinear_constant_and_lonely_features_in_any_units(spark):
     expected = plain_predictions(points, targets)
     assert [n for n, value in enumerate(expected) if value is None] == [0, 38, 39]
     for units in (1, np.array([1e-9, 1e12, 1, 1e-20, 7])):
-        rows = [(n, *point, t) for n, (point, t) in enumerate(zip((points * units).tolist(), targets))]
+        rows = [(n, *point, targets[n]) for n, point in enumerate((points * units).tolist())]
         table = small_table(spark, rows, "id int, " + ", ".join(f"{c} double" for c in "abcdey"))
         found = held_out_predictions(table, list("abcde"), "y")[0]
         close = [value and approx(value, rel=1e-6) for value in expected]

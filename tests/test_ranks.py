@@ -1,4 +1,4 @@
-"""Ranks counted by cells equal those of a full sort, and visit only the cells that a radius cuts."""
+"""Ranks counted by cells equal those of a full sort, and visit only the cells a radius cuts."""
 
 import numpy as np
 import pytest
@@ -16,7 +16,10 @@ from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.test_neighbours import POINTS, lumpy_points
 
-PAIRS = "seed_id long, shelf int, seed_vector array<double>, target_id long, target_vector array<double>"
+PAIRS = (
+    "seed_id long, shelf int, seed_vector array<double>, "
+    "target_id long, target_vector array<double>"
+)
 
 
 def assert_ranks(spark, rows: list[tuple], places: list[tuple], **sizes) -> None:

@@ -39,7 +39,12 @@ def numbers(spark, tmp_path_factory):
 def shuffled(monkeypatch) -> list[int]:
     """The number of counts that each selection had to sort."""
     sizes, cumulate = [], selection.cumulate
-    monkeypatch.setattr(selection, "cumulate", lambda c, by: sizes.append(c.count()) or cumulate(c, by))
+
+    def recording(counts, by):
+        sizes.append(counts.count())
+        return cumulate(counts, by)
+
+    monkeypatch.setattr(selection, "cumulate", recording)
     return sizes
 
 
@@ -48,7 +53,7 @@ def assert_exact(numbers) -> None:
     assert found.keys() == COLUMNS.keys() - {"none"}
     for name, row in found.items():
         values = COLUMNS[name][np.isfinite(COLUMNS[name])]
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row[1:4] == (len(values), values.min(), values.max())
         assert row.mean == approx(values.mean())
         expected = np.quantile(values, list(QUANTILES.values()))
         assert [row[figure] for figure in QUANTILES] == approx(expected, rel=1e-12, abs=0)
