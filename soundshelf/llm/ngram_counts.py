@@ -8,11 +8,15 @@ counts travel as packed lists, one length of n-gram after another, so that only
 on disk at a time.
 
 The larger the corpus, the more shards there are, and the shorter the list that a block sends to
-each. So all lists of a block or shard are coded together, and nothing is done list by list.
+each. So all lists of a block or shard are coded together, and nothing is done list by list. Beyond
+a few thousand shards, a block sends its lists to *relays* instead. A relay merges what many blocks
+ask of one region of keys, asks that region's shards as if it were a block, and hands the answers
+back. That keeps lists long, and a frequent n-gram then costs its shard one entry per relay.
 
 A document's tokens are its words and then one end token.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
@@ -43,9 +47,14 @@ from soundshelf.runtime import materialize_counted, shuffle_tasks, task_count
 
 BLOCK_BYTES = 8 * 2**20
 TOKENS_PER_SHARD = 1_500_000
+# The most lists that a block sends.
+MAX_FAN_OUT = 4096
+_SHARDS_PER_TASK = 32
 _TOKENS_PER_TASK = 30_000_000
 _TOKENS_AT_ONCE = 2**17
 _END = 0
+_REQUESTS = "block long, role int, shard int, gaps binary, lows binary, counts binary"
+_REPLIES = "block long, role int, shard int, total binary, retained binary, n_distinct long"
 
 
 class Role(IntEnum):
@@ -205,11 +214,46 @@ def _exchange(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
         for whole_shard in in_chunks(batches, rows=np.inf):
             yield from _reply(whole_shard).to_batches()
 
-    requests = _requests(blocks, n, shards).repartitionById(shards, "shard")
-    schema = "block long, role int, shard int, total binary, retained binary, n_distinct long"
-    replies = requests.mapInArrow(reply, schema).withColumn("n", F.lit(n))
+    requests = _requests(blocks, n, min(shards, MAX_FAN_OUT))
+    if shards <= MAX_FAN_OUT:
+        replies = requests.repartitionById(shards, "shard").mapInArrow(reply, _REPLIES)
+    else:
+        replies = _relayed(requests, MAX_FAN_OUT, math.ceil(shards / MAX_FAN_OUT))
     with freeing_shuffles(blocks.sparkSession):
-        return materialize_counted(replies, F.col("n_distinct"))
+        return materialize_counted(replies.withColumn("n", F.lit(n)), F.col("n_distinct"))
+
+
+def _relayed(requests: DataFrame, regions: int, per_region: int) -> DataFrame:
+    """The replies to requests for whole regions, each of which has so many relays and shards."""
+    shards = regions * per_region
+    tasks = task_count(requests.sparkSession, shards, _SHARDS_PER_TASK)
+
+    def forward(asked: pa.Table) -> pa.Table:
+        every_key = from_gaps(asked["gaps"], asked["lows"]).values
+        keys, places = np.unique(every_key, return_inverse=True)
+        counts = np.bincount(places, from_varints(asked["counts"]).values)
+        return pa.table(_by_shard(asked["relay"][0], asked["role"][0], keys, counts, shards))
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, offsets = from_gaps(asked["gaps"], asked["lows"])
+        places, answers = _sorted_places(keys), answers.sort_by("shard")
+        replies = {name: asked[name] for name in ("block", "role", "shard")}
+        for name in ("total", "retained"):
+            known = from_varints(answers[name]).values
+            lists = Ragged(known[places], offsets) if len(known) else Ragged(known, 0 * offsets)
+            replies[name] = to_varints(lists)
+        n_distinct = np.zeros(len(asked), np.int64)
+        n_distinct[0] = answers["n_distinct"].to_numpy().sum()
+        return pa.table(replies | {"n_distinct": n_distinct})
+
+    def one_by_one(rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(tasks, *keys).groupBy(*keys)
+
+    relay = F.col("shard") * per_region + F.pmod(F.xxhash64("block"), F.lit(per_region))
+    relays = one_by_one(requests.withColumn("relay", relay), "relay", "role")
+    forwarded = one_by_one(relays.applyInArrow(forward, _REQUESTS), "shard")
+    answered = forwarded.applyInArrow(_reply, _REPLIES).withColumnRenamed("block", "relay")
+    return relays.cogroup(one_by_one(answered, "relay", "role")).applyInArrow(hand_back, _REPLIES)
 
 
 def _requests(blocks: DataFrame, n: int, shards: int) -> DataFrame:
@@ -220,23 +264,29 @@ def _requests(blocks: DataFrame, n: int, shards: int) -> DataFrame:
             (occurring,) = islice(_ngram_keys(block), n - 1, n)
             keys, counts = np.unique(occurring, return_counts=True)
             counts *= block["role"].as_py() != Role.UNSEEN
-            owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-            firsts = np.flatnonzero(run_starts(owners))
-            bounds = np.append(firsts, len(keys))
-            gaps, lows = to_gaps(Ragged(keys, bounds))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"], len(firsts)),
-                    "role": pa.repeat(block["role"], len(firsts)),
-                    "shard": owners[firsts],
-                    "gaps": gaps,
-                    "lows": lows,
-                    "counts": to_varints(Ragged(counts, bounds)),
-                }
-            )
-
-    schema = "block long, role int, shard int, gaps binary, lows binary, counts binary"
-    return blocks.mapInArrow(request, schema)
+            yield _by_shard(block["block"], block["role"], keys, counts, shards)
+
+    return blocks.mapInArrow(request, _REQUESTS)
+
+
+def _by_shard(
+    block: pa.Scalar, role: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    """Sorted keys and their counts, as one request to each shard that owns any."""
+    owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+    firsts = np.flatnonzero(run_starts(owners))
+    bounds = np.append(firsts, len(keys))
+    gaps, lows = to_gaps(Ragged(keys, bounds))
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(firsts)),
+            "role": pa.repeat(role, len(firsts)),
+            "shard": owners[firsts],
+            "gaps": gaps,
+            "lows": lows,
+            "counts": to_varints(Ragged(counts, bounds)),
+        }
+    )
 
 
 def _reply(requests: pa.Table) -> pa.Table:

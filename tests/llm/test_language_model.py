@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from soundshelf.llm import ngram_counts
 from soundshelf.llm.language_model import DELETED_ONE_IN, ORDER, InterpolatedModel, learn_weights
 from soundshelf.llm.queries import language_model_scores
 from tests.compare import assert_same_rows, rows_of
@@ -76,6 +77,31 @@ def test_scores_equal_the_plain_models(spark, order):
     assert_same_rows(model.scores(), expected)
 
 
+def test_relays_change_no_count_and_bound_what_blocks_send_and_shards_get(spark, monkeypatch):
+    rng, reply = random.Random(1), ngram_counts._reply
+    docs = documents(spark, odd_rows() + [(9000 + n, chain_text(rng)) for n in range(600)])
+
+    def fitted() -> InterpolatedModel:
+        return InterpolatedModel.fit(docs, F.col("doc_id") % 4 != 0, order=2, block_bytes=4000)
+
+    def checked_reply(requests):
+        # Five relays for each of three roles, although every block has the end token.
+        assert len(requests) <= 15
+        return reply(requests)
+
+    direct = fitted()
+    monkeypatch.setattr(ngram_counts, "_reply", checked_reply)
+    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(ngram_counts, "shuffle_tasks", lambda spark: 14)
+    monkeypatch.setattr(ngram_counts, "task_count", lambda *sizes: 4)
+    relayed = fitted()
+    lists = relayed.ngrams.replies.groupBy("block", "role", "n").count()
+    assert lists.count() > 100 and lists.agg(F.max("count")).first()[0] == 3
+    assert relayed.ngrams.n_words == direct.ngrams.n_words
+    assert relayed.weights == approx(direct.weights)
+    assert_same_rows(relayed.scores(), rows_of(direct.scores()))
+
+
 def test_weights_are_those_of_exact_em_and_beat_the_base_on_unseen_text(spark):
     rng = random.Random(0)
     texts = [chain_text(rng) for _ in range(1200)]
