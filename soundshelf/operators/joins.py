@@ -111,17 +111,20 @@ def matching_rows(
     """
     (key,) = keys.columns
     keys, size = materialize_counted(keys.distinct(), _BYTES_PER_KEY + F.octet_length(key))
+    texts = few_keys(keys) if size <= PUSHED_KEYS * _BYTES_PER_KEY else None
     if size > broadcast_bytes:
         matching = skew_join(materialize(rows.distinct()), keys, key, "id", "left_semi")
-    elif size > PUSHED_KEYS * _BYTES_PER_KEY:
+    elif texts is None:
         matching = rows.join(F.broadcast(keys), key, "left_semi").distinct()
     else:
-        matching = rows.where(is_among(key, few_keys(keys))).distinct()
+        matching = rows.where(is_among(key, texts)).distinct()
     return materialize(matching.select(key, *map(quoted, rows.drop(key).columns)))
 
 
 def few_keys(keys: DataFrame) -> list[str] | None:
-    """The non-null values of a table of one column, or None if they exceed ``PUSHED_KEYS``."""
+    """The non-null values of a table of one column, if they are at most ``PUSHED_KEYS`` texts."""
+    if keys.dtypes[0][1] != "string":
+        return None
     values = [value for (value,) in keys.dropna().take(PUSHED_KEYS + 1)]
     return values if len(values) <= PUSHED_KEYS else None
 

@@ -23,7 +23,7 @@ from soundshelf.kernels.search import count_nearer, row_distances
 from soundshelf.operators.grid import on_grid
 from soundshelf.operators.joins import join_figures
 from soundshelf.operators.ordering import running_totals
-from soundshelf.operators.space import CELL, GROUP, into_boxed_cells
+from soundshelf.operators.space import CELL, GROUP, BoxedCells, into_boxed_cells
 from soundshelf.runtime import materialize
 
 CELL_ROWS = 8192
@@ -52,9 +52,10 @@ def neighbour_ranks(
     """
     group = F.col(within).cast("long").alias(GROUP)
     grouped = points.select("id", "vector", group).dropna(subset=[GROUP])
-    placed, boxes = into_boxed_cells(grouped, cell_rows)
-    routes = materialize(route(pairs.select(*_PAIR, group, "seed_vector", "target_vector"), boxes))
-    stock, heaped = _with_heaps_merged(placed, boxes, cell_rows)
+    cells = into_boxed_cells(grouped, cell_rows)
+    asked = pairs.select(*_PAIR, group, "seed_vector", "target_vector")
+    routes = materialize(_routes(asked, cells.boxes))
+    stock, heaped = _with_heaps_merged(cells)
 
     def by_cell(rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed(GROUP, "group").withColumn(GROUP, F.col(CELL).cast("long"))
@@ -69,7 +70,7 @@ def neighbour_ranks(
     return parts.groupBy(*_PAIR).agg((F.sum("ahead") + 1).alias("rank"))
 
 
-def route(pairs: DataFrame, boxes: Boxes) -> DataFrame:
+def _routes(pairs: DataFrame, boxes: Boxes) -> DataFrame:
     """A row for each ``_cell`` that a pair's radius cuts, and one for all else it has ``ahead``."""
     shared = pairs.sparkSession.sparkContext.broadcast(tuple(boxes))
     kept = pairs.drop("target_vector").schema
@@ -95,21 +96,18 @@ def route(pairs: DataFrame, boxes: Boxes) -> DataFrame:
     return pairs.mapInArrow(walk, schema)
 
 
-def _with_heaps_merged(
-    placed: DataFrame, boxes: Boxes, cell_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
+def _with_heaps_merged(cells: BoxedCells) -> tuple[DataFrame, DataFrame | None]:
     """The points with their ``copies``, one row to a heap, and each ``heap``'s ids if any exist."""
+    placed, boxes, cell_rows = cells
     single = placed.withColumn("copies", F.lit(1).cast("long"))
-    sizes = np.where(boxes.child == 0, boxes.rows, 0)
-    full = max(cell_rows, int(np.percentile(sizes[boxes.child == 0], 50, method="lower")))
-    overfull = np.flatnonzero(sizes > 2 * full)
+    overfull = np.flatnonzero((boxes.child == 0) & (boxes.rows > 2 * cell_rows))
     if len(overfull) == 0:
         return single, None
-    cells = F.broadcast(placed.sparkSession.createDataFrame(pa.table({CELL: overfull})))
+    crowded = F.broadcast(placed.sparkSession.createDataFrame(pa.table({CELL: overfull})))
     spot = [CELL, GROUP, "vector"]
-    counted = placed.join(cells, CELL, "left_semi").groupBy(*spot)
+    counted = placed.join(crowded, CELL, "left_semi").groupBy(*spot)
     heaps = counted.agg(F.min("id").alias("heap"), F.count("*").alias("copies"))
-    heaps = materialize(heaps.where(F.col("copies") > full))
+    heaps = materialize(heaps.where(F.col("copies") > cell_rows))
     marked = join_figures(single, heaps.drop("copies"), spot, spread_by="id", how="left")
     apart = marked.where("heap IS NULL").drop("heap")
     members = marked.dropna(subset=["heap"]).select("heap", "id")

@@ -122,8 +122,16 @@ def load_per_cell(df: DataFrame, *figures: Column) -> pa.Table:
     return df.groupBy(CELL).agg(F.count("*").alias("rows"), *figures).toArrow()
 
 
-def into_boxed_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, Boxes]:
-    """The points, materialized with their ``_cell``, and the counts and boxes of those cells."""
+class BoxedCells(NamedTuple):
+    """Materialized points with their ``_cell``, the cells' boxes, and the size aimed at."""
+
+    points: DataFrame
+    boxes: Boxes
+    cell_rows: int
+
+
+def into_boxed_cells(points: DataFrame, cell_rows: int) -> BoxedCells:
+    """Cut the points into cells of ``cell_rows``, or larger ones if the boxes would be too many."""
     n_rows, width = points.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     # Cells may be half full, and each has an inner node to match.
     box_bytes = 4 * (16 * width + 28)
@@ -137,7 +145,7 @@ def into_boxed_cells(points: DataFrame, cell_rows: int) -> tuple[DataFrame, Boxe
 
     load = load_per_cell(placed, F.min(GROUP), F.max(GROUP), corner("min"), corner("max")).columns
     figures = [column.to_numpy() for column in load[:4]] + [to_matrix(c, width) for c in load[4:]]
-    return placed, Boxes.over(Cells(*space.cuts.value).low, *figures)
+    return BoxedCells(placed, Boxes.over(Cells(*space.cuts.value).low, *figures), space.cell_rows)
 
 
 class CellShards:

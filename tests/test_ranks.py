@@ -88,6 +88,12 @@ def test_a_third_of_all_points_in_one_spot_are_sent_as_one(spark, met):
     assert met["stock"].count() <= 1600 and met["stock"].where("copies >= 800").count() == 1
 
 
+def test_points_that_are_all_copies_of_two_are_ranked_by_id(spark, met):
+    rows = [(n, 1, [float(n % 3 == 0), 0.0]) for n in range(900)]
+    assert_ranks(spark, rows, brute_force.neighbours(rows[::100], rows, 900)[::29], cell_rows=100)
+    assert met["stock"].count() == 2
+
+
 def test_cells_grow_and_are_read_in_blocks_when_their_boxes_would_be_too_many(
     spark, met, monkeypatch
 ):

@@ -84,6 +84,10 @@ def test_matching_rows_come_once_with_or_without_a_broadcast(spark, broadcast_by
     assert_same_rows(matching_rows(rows, keys, broadcast_bytes).select("id"), zip("abc"))
 
 
+def test_keys_that_are_not_text_are_matched_too(spark):
+    assert_same_rows(matching_rows(spark.range(9), spark.range(7, 20)), [(7,), (8,)])
+
+
 def test_a_salted_join_spreads_hot_keys_over_tasks(lopsided, spark_settings):
     spark_settings({"spark.sql.adaptive.enabled": False})
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
