@@ -11,6 +11,7 @@ It groups the lines into regions, and gives each line a prior by which its ratio
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from enum import Enum
 from itertools import accumulate, groupby
 
@@ -80,11 +81,9 @@ class Layout:
     def _find_labels(self) -> dict[int, _Label]:
         labels, in_article = {}, [False] * len(self._blocks)
         for number, block in enumerate(self._blocks):
-            names = _names_of(block)
-            is_article = block.tag in ("article", "section") or _is_main(block)
-            is_article |= any(_ARTICLE_WORDS.intersection(name) for name in names)
-            in_article[number] = in_article[block.parent] or is_article or self._opens_text(block)
-            if label := _label_of(block, names, in_article[number]):
+            is_inside = in_article[block.parent] or is_for_text(block) or self._opens_text(block)
+            in_article[number] = is_inside
+            if label := _label_of(block, is_inside):
                 labels[number] = label
         return labels
 
@@ -128,7 +127,9 @@ class Layout:
 
     def _drop_menus(self) -> None:
         def is_entry(place: int) -> bool:
-            return self._lines[place].is_link and self.tags[place] != "h1"
+            line, tag = self._lines[place], self.tags[place]
+            is_datum = tag in ("td", "th") and line.inline.count("a") == 1
+            return line.is_link and tag != "h1" and not is_datum
 
         for are_entries, run in groupby(range(len(self._lines)), is_entry):
             run = list(run)
@@ -136,33 +137,41 @@ class Layout:
                 self._drop(run[0], run[-1] + 1)
 
     def _drop_remarks(self) -> None:
-        """Drop the boxes after the text that open with a byline or are headed as comments."""
+        """Drop the boxes after the text that are headed as comments or open with a byline."""
         before, signed = self._prose_before(), {}
-        is_loose = [tag not in HEADINGS and p == 1 for tag, p in zip(self.tags, self.priors)]
-        first_text = is_loose.index(True) if any(is_loose) else len(is_loose)
-        last_paragraph = {
-            self._blocks[line.block].parent: place
-            for place, line in enumerate(self._lines)
-            if is_loose[place] and self.tags[place] == "p"
-        }
-        for block in self._blocks:
-            is_box = block.tag in _REMARK_TAGS and block.end > block.first + 1
-            if is_box and block.first > max(first_text, last_paragraph.get(block.parent, 0)):
-                opening = self._lines[block.first]
-                ends_parent = before[self._blocks[block.parent].end] == before[block.end]
-                if _REMARKS_HEADING.fullmatch(opening.text) and (ends_parent or block.tag == "div"):
-                    self._drop(block.first, block.end)
-                elif self._is_byline(block.first):
-                    signed.setdefault((block.parent, block.tag), []).append(block)
+        for box in self._boxes_after_text():
+            outer_end = self._blocks[box.parent].end
+            is_headed = _REMARKS_HEADING.fullmatch(self._lines[box.first].text)
+            if is_headed and box.tag in HEADINGS and self._blocks[box.parent].first < box.first:
+                self._drop(box.first, outer_end)
+            elif box.tag not in _REMARK_TAGS or box.end == box.first + 1:
+                continue
+            elif is_headed and (before[outer_end] == before[box.end] or box.tag == "div"):
+                self._drop(box.first, box.end)
+            elif self._is_byline(box.first):
+                signed.setdefault((box.parent, box.tag), []).append(box)
         titles = list(accumulate((tag == "h1" for tag in self.tags), initial=0))
-        for boxes in signed.values():
+        for (parent, _), boxes in signed.items():
             first, end = boxes[0].first, boxes[-1].end
+            own, later = before[end] - before[first], before[self._blocks[parent].end] - before[end]
             # A single signed box may be the article itself, under its author's name.
-            is_minor = before[end] - before[first] < before[first]
-            if (len(boxes) > 1 or is_minor) and titles[first] == titles[end]:
+            is_remark = len(boxes) > 1 or own < before[first] and later < own
+            if is_remark and titles[first] == titles[end]:
                 for box in boxes:
                     self._drop(box.first, box.end, headed=True)
 
+    def _boxes_after_text(self) -> Iterator[Block]:
+        """The elements that come after all paragraphs of the text around them."""
+        pairs = enumerate(zip(self.tags, self.priors))
+        text = [place for place, (tag, prior) in pairs if tag not in HEADINGS and prior == 1]
+        paragraphs = (place for place in text if self.tags[place] == "p")
+        last = {self._blocks[self._lines[place].block].parent: place for place in paragraphs}
+        last.setdefault(0, text[0] if text else len(self.tags))
+        for number, block in enumerate(self._blocks):
+            last.setdefault(number, last[block.parent])
+            if last[block.parent] < block.first < block.end:
+                yield block
+
     def _is_byline(self, place: int) -> bool:
         """Whether a line is a few words, and no sentence, that mark up a name or a time."""
         line = self._lines[place]
@@ -256,6 +265,12 @@ class Layout:
         return list(accumulate(sizes, initial=0))
 
 
+def is_for_text(block: Block) -> bool:
+    """Whether an element's tag or name says that it holds an article, or a part of one."""
+    is_named = any(_ARTICLE_WORDS.intersection(name) for name in _names_of(block))
+    return is_named or block.tag in ("article", "section") or _is_main(block)
+
+
 def _is_main(block: Block) -> bool:
     return "main" in (block.tag, block.attrs.get("role"))
 
@@ -271,13 +286,13 @@ def _names_of(block: Block) -> list[list[str]]:
     return [parts for name in names if (parts := [p.lower() for p in _NAME_PART.findall(name)])]
 
 
-def _label_of(block: Block, names: list[list[str]], in_article: bool) -> _Label | None:
+def _label_of(block: Block, in_article: bool) -> _Label | None:
     # An article's own header holds its title.
     own = {"header"} if in_article else set()
     if block.tag in _FURNITURE_TAGS - own or block.attrs.get("role") in _FURNITURE_ROLES:
         return _Label.BY_DEFINITION
     # A name counts by its last telling word: a comment-list is comments, a social-history history.
-    telling = [[part for part in name if part not in _BOX_WORDS] for name in names]
+    telling = [[part for part in name if part not in _BOX_WORDS] for name in _names_of(block)]
     if any(name and name[-1] in _FURNITURE_WORDS and name[-1] not in own for name in telling):
         is_plain = all(part in _FURNITURE_WORDS for name in telling for part in name)
         return _Label.BY_NAME if is_plain else _Label.BY_PART_OF_NAME

@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from soundshelf.llm.html_lines import HEADINGS, Page, read_page
-from soundshelf.llm.html_priors import DOUBTFUL, Layout
+from soundshelf.llm.html_lines import HEADINGS, Block, Page, read_page
+from soundshelf.llm.html_priors import DOUBTFUL, Layout, is_for_text
 from soundshelf.llm.texts import run_starts, slices_by_size
 
 SIGMA = 1.0
 # What an unlikely region must reach even where nothing better is on the page.
 LEAST_DENSITY = 0.3
+_WHOLE_PAGE = ("body", "html")
 
 
 def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
@@ -96,9 +97,11 @@ def _article_lines(page: Page, layout: Layout, content: set[int]) -> list[int]:
     start = min(own[0], layout.start) if tags[layout.start] == "h1" else own[0]
     while start and tags[start - 1] in HEADINGS and priors[start - 1] == 1:
         start -= 1
+    story = _story_around(page, layout, own[0])
+    start = min([start, *(box.first for box in story)])
     # A container is taken to its end, unless it is one around the whole page.
-    boxes = (page.blocks[region] for region in content)
-    ends = [box.end for box in boxes if box.first >= start and box.tag not in ("body", "html")]
+    boxes = [*story, *(page.blocks[region] for region in content)]
+    ends = [box.end for box in boxes if box.first >= start and box.tag not in _WHOLE_PAGE]
     kept = [
         place
         for place in range(start, max([own[-1] + 1, *ends]))
@@ -107,3 +110,17 @@ def _article_lines(page: Page, layout: Layout, content: set[int]) -> list[int]:
     # Links at either end lead away from the text.
     prose = [at for at in kept if not page.lines[at].is_link or tags[at] in HEADINGS] or kept
     return [place for place in kept if prose[0] <= place <= prose[-1]]
+
+
+def _story_around(page: Page, layout: Layout, place: int) -> list[Block]:
+    """The nearest box around a line that opens with a heading, and further such ones for text.
+
+    None of them may hold anything suspect.
+    """
+    suspects = np.cumsum([0, *(prior < 1 for prior in layout.priors)])
+    found, box = [], page.blocks[page.lines[place].block]
+    while box.tag not in _WHOLE_PAGE and suspects[box.first] == suspects[box.end]:
+        if layout.tags[box.first] in HEADINGS and (not found or is_for_text(box)):
+            found.append(box)
+        box = page.blocks[box.parent]
+    return found

@@ -93,6 +93,11 @@ LAYOUTS = {
         {REMARK}</article>""",
     "remarks under a heading in an article": f"""<article><h1>Title</h1>{BODY}
         <div><h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div></article>""",
+    "remarks after a bare heading": f"""<article><h1>Title</h1>{BODY}<h3>Comments (2)</h3>
+        <div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></article>""",
+    "sparse parts around a dense one": f"""<ul>{MENU}</ul><div><div class="a"><h2>Title</h2></div>
+        <div class="b">{BODY.replace("<p>End.", '</div><div class="c"><p>End.')}</div></div>
+        <div>All rights kept</div>""",
     "facts in heavy markup beside the text": f"""<div><h1>Title</h1>{BODY}</div>
         <div>{"<p><b>Rain</b> <i>12</i> <u>mm</u></p>" * 90}</div>""",
 }
@@ -176,6 +181,14 @@ def test_inline_names_bylines_and_notes_cost_no_text():
     assert article_of(page) == "\n\n".join([*blocks, *["Note", OTHER] * 2])
 
 
+def test_linked_cells_and_dated_entries_within_the_text_stay():
+    cells = "".join(f'<td><a href="/{town}">{town}</a>' for town in ("Aa", "Bb", "Cc"))
+    entry = f'<li><p><a href="/w">A work</a> (2019)</p><p>{OTHER}</p></li>'
+    page = f"<div><h1>Title</h1><p>{FIRST}</p><table>{cells}</table><ul>{entry * 2}</ul><p>End."
+    blocks = ["Title", FIRST, "Aa", "Bb", "Cc", *["A work (2019)", OTHER] * 2, "End."]
+    assert article_of(page) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize("article", ["", "Short."])
 def test_a_masthead_does_not_stand_in_for_a_missing_title(article):
     named = f'<div class="masthead"><h1>Site</h1><p>{OTHER[:300]}</p></div>'
