@@ -27,6 +27,7 @@ from soundshelf.runtime import materialize, materialize_counted
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 BAND_NODES = 64
 PATH_TYPE = "array<struct<before: string, after: string>>"
+_COPIES_AT_ONCE = 100_000
 _IS_ROOT = "hi - lo = size"
 
 
@@ -72,6 +73,8 @@ class Manifest:
         """
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2")
+        if not {"doc_id", group} <= set(fields):
+            raise ValueError(f"fields must include doc_id and {group}, which place a leaf")
         tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
         leaves = docs.select(tree.alias("tree"), "doc_id", leaf_digest(fields).alias("digest"))
         documents = _Forest.grow(materialize(leaves), ["doc_id", "digest"], fan_out)
@@ -100,21 +103,11 @@ class Manifest:
         """Check rows that claim to be of the corpus: their :meth:`proofs`, and what those give.
 
         ``folded_root`` is computed from the row as it is now and the siblings as they were, and the
-        row is ``verified`` if that is the root. There is one result for each distinct row. Where
-        leaves share an id, it is held against one that it equals, or else the first. An unknown id
-        has no proof and is not verified.
+        row is ``verified`` if that is the root. Where leaves share an id, a row is held against one
+        that it equals, or else the first. Repeats of a row take the repeats of that leaf in turn,
+        and any beyond those share the last. An unknown id has no proof and is not verified.
         """
-        key = F.struct("doc_id").alias("key")
-        claims = materialize(docs.select(key, leaf_digest(self.fields).alias("claimed")).distinct())
-        leaves, first = self.documents.bands[0], F.min(F.struct("tree", "lo", "digest"))
-        equals = leaves.groupBy(F.col("digest").alias("claimed")).agg(first.alias("equal"))
-        namesakes = leaves.groupBy(key).agg(first.alias("namesake"))
-        placed = materialize(
-            skew_join(claims, namesakes, "key", spread_by="claimed", how="left")
-            .join(equals, "claimed", "left")
-            .select("key.doc_id", "claimed", F.coalesce("equal", "namesake").alias("place"))
-            .selectExpr("doc_id", "claimed", "place.tree", "place.lo", "place.digest AS leaf")
-        )
+        placed = materialize(self._placed(docs))
         unknown = placed.where("tree IS NULL").withColumn("root", F.lit(self.root).cast("string"))
         proven = self._with_paths(placed.where("tree IS NOT NULL"))
         return (
@@ -124,6 +117,26 @@ class Manifest:
             .withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
         )
 
+    def _placed(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``claimed`` digest, with the ``tree``, ``lo`` and digest of its ``leaf``."""
+        key, claimed = F.struct("doc_id").alias("key"), leaf_digest(self.fields).alias("claimed")
+        claims = docs.groupBy(key, claimed).agg(F.count("*").alias("copies"))
+        claims, n_hot = materialize_counted(claims, (F.col("copies") > _COPIES_AT_ONCE).cast("int"))
+        run = F.struct("tree", F.min("lo").alias("lo"), F.max("lo").alias("last"), "digest")
+        runs = self.documents.bands[0].groupBy("doc_id", "tree", "digest").agg(run.alias("run"))
+        namesakes = runs.groupBy(key).agg(F.min("run").alias("namesake"))
+        matched = (
+            skew_join(claims, namesakes, "key", spread_by="claimed", how="left")
+            .join(runs.selectExpr("digest AS claimed", "run"), "claimed", "left")
+            .select("key.doc_id", "claimed", "copies", F.coalesce("run", "namesake").alias("run"))
+            .selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE})) AS first")
+        )
+        numbered = (matched.repartition("claimed", "first") if n_hot else matched).selectExpr(
+            "*", f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, copies) - 1)) AS copy"
+        )
+        place = "run.tree", "least(run.lo + copy, run.last) AS lo", "run.digest AS leaf"
+        return numbered.selectExpr("doc_id", "claimed", *place)
+
     def _with_paths(self, leaves: DataFrame) -> DataFrame:
         top = self.groups.roots().select("tree", "level", F.array().cast(PATH_TYPE).alias("path"))
         subroots = self.groups.bands[0].select("tree", "lo", "below")

@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from soundshelf.llm import merkle
 from soundshelf.llm.merkle import Manifest, folded, proof_digest
 from soundshelf.runtime import small_table
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -106,15 +107,23 @@ def test_intervals_nest_and_cover_each_level(manifest):
         assert intervals == [(lo, min(lo + 2**level, size)) for lo in range(0, size, 2**level)]
 
 
-def test_changed_and_unknown_rows_are_not_verified(spark, manifest):
-    paths = {row: path for row, _, _, path in reversed(plain_proofs(ROWS))}
-    changed = {(*row[:4], "forged"): row for row in ROWS[:4200:300]}
-    changed[(*ROWS[1][:2], "de", *ROWS[1][3:])] = ROWS[1]
-    honest = ROWS[-20:]
-    checked = manifest.verify(table(spark, [*changed, *honest, (-999, "web", "en", 1, "new")]))
-    expected = [(row[0], manifest.root, True) for row in set(honest)] + [(-999, None, False)]
-    expected += [(r[0], plain_fold(leaf_of(r), paths[was]), False) for r, was in changed.items()]
-    assert_same_rows(checked.select("doc_id", "folded_root", "verified"), expected)
+def test_changed_and_unknown_rows_are_not_verified(spark, manifest, monkeypatch):
+    monkeypatch.setattr(merkle, "_COPIES_AT_ONCE", 2)
+    paths = {}
+    for row, _, _, path in plain_proofs(ROWS):
+        paths.setdefault(row, []).append(path)
+    claims = [((*row[:4], "forged"), paths[row][0]) for row in ROWS[:4200:300]]
+    claims.append(((*ROWS[1][:2], "de", *ROWS[1][3:]), paths[ROWS[1]][0]))
+    claims += [(row, path) for row in set(ROWS[-20:]) for path in paths[row]]
+    claims.append((ROWS[-4], paths[ROWS[-4]][2]))
+    unknown = (-999, "web", "en", 1, "new")
+    checked = manifest.verify(table(spark, [unknown, *(row for row, _ in claims)]))
+    expected = [
+        (row[0], digest(*map("".join, path)), plain_fold(leaf_of(row), path), row in paths)
+        for row, path in claims
+    ]
+    found = checked.select("doc_id", proof_digest("path"), "folded_root", "verified")
+    assert_same_rows(found, [*expected, (-999, None, None, False)])
 
 
 def test_a_wider_fan_out(spark):
