@@ -46,7 +46,10 @@ def letter_runs(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LE
     """
     pattern = f"(?<![{letters}])[{letters}]{{{max(min_length, 1)},}}+"
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)))
-    return runs.select("doc_id", F.translate("col", ascii_uppercase, ascii_lowercase).alias("word"))
+    # Translating is slow, and lowering does the same to a run that is all ASCII.
+    lowered = F.when(F.octet_length("col") == F.length("col"), F.lower("col"))
+    word = lowered.otherwise(F.translate("col", ascii_uppercase, ascii_lowercase))
+    return runs.select("doc_id", word.alias("word"))
 
 
 def word_counts(
