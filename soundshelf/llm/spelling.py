@@ -32,7 +32,7 @@ LETTERS = r"A-Za-zÀ-ÿ"
 MIN_LENGTH, MIN_COUNT, FORM_RATIO = 7, 2, 10
 # The places of a longer word are taken together in this many zones, which bounds its postings.
 ZONES = 32
-_WORDS_PER_TASK = 100_000
+_WORDS_PER_TASK = 40_000
 _CHUNK_POSTINGS, _CHUNK_BYTES, _PAIRS_AT_ONCE = 2**17, 2**24, 2**20
 _POSTINGS = (
     "list long, word string, n long, grams long, bound short, shorter boolean, lo int, hi int"
