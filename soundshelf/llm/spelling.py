@@ -12,6 +12,9 @@ list of every other gram, so the lists are merged from the short end:
 
 A pair counts only in the list for the place where the words first differ. So it is found exactly
 once, tasks sum up their pairs by word, and no pair is ever shuffled.
+
+A long word is filed by zones of places. Should many words differ only within one zone, their list
+is cut into lists for narrower zones, so that it is never merged as a whole.
 """
 
 from collections.abc import Iterator
@@ -26,12 +29,15 @@ from pyspark.sql import functions as F
 from soundshelf.kernels.arrays import in_chunks
 from soundshelf.llm.texts import GOLDEN, Ragged, mix, places_within, run_starts, slices_by_weight
 from soundshelf.llm.variable_grams import GramDictionary, Grams, code_points, word_slices
+from soundshelf.operators.joins import join_figures
 from soundshelf.runtime import materialize, materialize_counted, task_count
 
 LETTERS = r"A-Za-zÀ-ÿ"
 MIN_LENGTH, MIN_COUNT, FORM_RATIO = 7, 2, 10
 # The places of a longer word are taken together in this many zones, which bounds its postings.
 ZONES = 32
+# A zone whose list has more postings than this is cut into as many zones again.
+CROWD = 256
 _WORDS_PER_TASK = 40_000
 _CHUNK_POSTINGS, _CHUNK_BYTES, _PAIRS_AT_ONCE = 2**17, 2**24, 2**20
 _POSTINGS = (
@@ -117,6 +123,34 @@ def postings(words: pa.Table, dictionary: GramDictionary) -> pa.Table:
     return pa.concat_tables(parts)
 
 
+def split_crowded(filed: DataFrame) -> DataFrame:
+    """Cut each list of over ``CROWD`` postings into lists for narrower zones, down to one place.
+
+    Words stay together only if they agree in all letters outside the narrower zone, as any two do
+    that are one edit apart there. ``filed`` must hold the postings of all words of ``ZONES``
+    letters or more.
+    """
+    filed = materialize(filed)
+    zoned = filed.where(f"length(word) + int(shorter) > {ZONES}")
+    sizes = zoned.groupBy("list").agg(F.expr("count(*) AS size"), F.expr("max(hi - lo) AS widest"))
+    crowded = sizes.where(f"size > {CROWD} AND widest > 1")
+    widths = crowded.selectExpr("list", f"int(ceil(widest / {ZONES})) AS width")
+    widths, n_crowded = materialize_counted(widths)
+    if not n_crowded:
+        return filed
+    marked = join_figures(filed, widths, "list", spread_by="word", how="left")
+    starts = F.expr("explode(sequence(lo - lo % width, hi - 1, width))")
+    outside = "left(word, start), substring(word, start + width - int(shorter) + 1)"
+    narrower = {
+        "list": F.expr(f"xxhash64(list, start, {outside})"),
+        "lo": F.expr("greatest(lo, start)"),
+        "hi": F.expr("least(hi, start + width)"),
+    }
+    cut = marked.where("width IS NOT NULL").withColumn("start", starts).withColumns(narrower)
+    whole = marked.where("width IS NULL").select(filed.columns)
+    return whole.union(split_crowded(cut.select(filed.columns)))
+
+
 def candidates(lists: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of postings that share a list and are within both words' bounds, some at a time.
 
@@ -177,10 +211,15 @@ def _near_words(words: DataFrame, dictionary: GramDictionary, tasks: int) -> Dat
         for lists in _whole_lists(batches):
             yield from _summed_neighbours(lists).to_batches()
 
+    is_long = F.length("word") >= ZONES
+    if words.where(is_long).count() > CROWD:
+        long, short = (words.where(c).mapInArrow(post, _POSTINGS) for c in (is_long, ~is_long))
+        filed = short.union(split_crowded(long))
+    else:
+        filed = words.mapInArrow(post, _POSTINGS)
     best = F.min(F.struct((-F.col("best_n")).alias("rarity"), "best"))
     return (
-        words.mapInArrow(post, _POSTINGS)
-        .repartition(tasks, "list")
+        filed.repartition(tasks, "list")
         .sortWithinPartitions("list", "shorter")
         .mapInArrow(merge, "word string, n_near long, best string, best_n long")
         .groupBy("word")

@@ -117,6 +117,27 @@ def test_lists_stay_short_and_the_bounds_prune_them_when_a_third_share_a_stem(sp
     assert kept < 0.8 * met and kept < 40 * len(words)
 
 
+@pytest.mark.parametrize(("head", "tail"), [(64, 60), (0, 200), (700, 597), (1300, 0)])
+def test_long_words_that_differ_within_one_zone_share_no_long_list(spark, monkeypatch, head, tail):
+    rng, split, longest = random.Random(head), spelling.split_crowded, []
+
+    def recording(filed):
+        longest.append(filed.groupBy("list").count().agg(F.max("count")).first()[0])
+        return split(filed)
+
+    def stretched(value):
+        return value.translate(affixes) if isinstance(value, str) else value
+
+    monkeypatch.setattr(spelling, "split_crowded", recording)
+    affixes = str.maketrans({"x": "x" * head, "y": "y" * tail})
+    cores = ("".join(core) for size in (3, 4) for core in product("abcde", repeat=size))
+    counts = {f"x{core}{'y' * bool(tail)}": 10 ** rng.randrange(4) for core in cores}
+    words = table(spark, [(stretched(word), n) for word, n in counts.items()])
+    found = spelling_variants(words, dictionary=GramDictionary.fit(words, rare=0))
+    assert_same_rows(found, [tuple(map(stretched, row)) for row in plain_variants(counts)])
+    assert longest[0] >= 5**4 and longest[-1] <= spelling.CROWD
+
+
 def test_chains_ties_and_odd_rows(spark):
     chain = {"a" * n + "chained": 10**n for n in range(7)}
     ties = {"tie\U0001f3bb": 50, "tieＺ": 50, "tie": 5, "tiex": 6, "z": 1}
