@@ -4,7 +4,7 @@ Spark's ``percentile`` gathers all of a group's distinct values in one task's me
 is instead reduced to value counts, which combine on the map side and shuffle evenly whatever the
 skew, and quantiles are read off their distributed running totals. Everything else that depends
 only on a column's distribution is computed from the same counts, without another scan. Where
-only the quantiles of whole columns are wanted, :mod:`.selection` shuffles far less.
+only quantiles or box plots are wanted, :mod:`.selection` shuffles far less.
 """
 
 from collections.abc import Sequence
@@ -94,12 +94,16 @@ def box_plots(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     Whiskers are the most extreme values inside the fences. ``n_outliers`` is ``n_low + n_high``.
     """
     cumulated = cumulate(counts, by)
-    figures = describe(cumulated, by)
+    return with_whiskers(describe(cumulated, by), cumulated, by)
+
+
+def with_whiskers(figures: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Hold each ``value``, which occurs ``n`` times, against its group's fences in ``figures``."""
     value, n = F.col("value"), F.col("n")
     low, high = beyond_fences(value, F.col("lower_fence"), F.col("upper_fence"))
     inside = F.when(~low & ~high, value)
     return (
-        join_figures(cumulated.select(*by, "value", "n"), figures, by, spread_by="value")
+        join_figures(counts.select(*by, "value", "n"), figures, by, spread_by="value")
         .groupBy(*by)
         .agg(
             *(F.first(name).alias(name) for name in figures.columns if name not in by),

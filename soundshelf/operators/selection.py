@@ -1,4 +1,4 @@
-"""Exact quantiles of whole columns, shuffling about one value in a hundred.
+"""Exact quantiles of whole columns or by group, shuffling about one value in a hundred.
 
 A first scan sketches each column, which puts a narrow *bracket* around every wanted quantile. A
 second scan counts the values inside the brackets one by one, and those of each gap between them
@@ -9,18 +9,20 @@ saves work: if a quantile turned out to lie in a gap, its column would be counte
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from soundshelf.functions.numeric import finite
+from soundshelf.functions.numeric import finite, quoted
 from soundshelf.operators.distributions import (
     QUANTILES,
     cumulate,
     quantile,
     quantile_neighbours,
     with_fences,
+    with_whiskers,
 )
-from soundshelf.runtime import merge_lane, small_table
+from soundshelf.operators.joins import join_figures
+from soundshelf.runtime import materialize, materialize_counted, merge_lane, small_table
 
 RANK_ERROR = 0.0005
 _MOMENTS = ("n_values", "min_value", "max_value", "mean")
@@ -64,27 +66,63 @@ def bracketed_counts(df: DataFrame, brackets: Mapping[str, Brackets]) -> DataFra
     return _finite_values(df, brackets).groupBy("place", merged).agg(F.count("*").alias("n"))
 
 
-def _finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = df.select(F.posexplode(F.array(*map(finite, columns))).alias("place", "value"))
+def group_box_plots(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The exact figures of ``distributions.box_plots``, for each group ``by`` and ``feature``.
+
+    Values that are not finite, and rows with a null in ``by``, are left out. ``df`` is computed
+    once. The groups may be of any number and size, since their brackets are joined, not collected.
+    """
+    keys = [*by, "place"]
+    rows = materialize(df.select(*map(quoted, [*by, *columns])).dropna(subset=by))
+    values = _finite_values(rows, columns, by)
+    sketches = materialize(_group_sketches(rows, columns, by, merge_lane(df)))
+    is_large = F.col("n_values") * RANK_ERROR > 2
+    selected = _select_by_group(values, sketches, keys, narrow=is_large)
+    selected, n_missed = materialize_counted(selected, F.col("missed").cast("int"))
+    if n_missed:
+        missed = sketches.join(selected.where("missed"), keys, "left_semi")
+        again = _select_by_group(values, missed, keys, narrow=F.lit(False))
+        selected = selected.where("NOT missed").unionByName(again)
+    figures = with_fences(sketches.join(selected, keys).select(*keys, *_MOMENTS, *QUANTILES))
+    boxes = with_whiskers(figures, values.withColumn("n", F.lit(1)), keys)
+    feature = F.get(F.lit(list(columns)), "place").alias("feature")
+    return boxes.select(*by, feature, *boxes.drop(*keys).columns)
+
+
+def _finite_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    values = df.select(*by, F.posexplode(F.array(*map(finite, columns))).alias("place", "value"))
     return values.where(F.col("value").isNotNull())
 
 
 def _sketches(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
-    """The ``_MOMENTS`` of each column that has values, and its brackets' ``lows`` and ``highs``.
+    """The ``_MOMENTS`` of each column that has values, and its brackets' ``lows`` and ``highs``."""
+    lanes = _finite_values(df, columns).groupBy("place", merge_lane(df))
+    whole = _across_lanes(lanes.agg(*_sketch(F.col("value"))), ["place"])
+    return {columns[row.place]: row for row in sorted(whole.collect())}
 
-    A quantile of the whole lies between those of its parts, so lanes combine by their extremes.
-    """
+
+def _group_sketches(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], lane: Column
+) -> DataFrame:
+    """Like :func:`_sketches`, as a table with a row for each group and column ``place``."""
+    # Spark sorts a task's rows once it holds sketches for over 128 keys, so columns are no keys.
+    side_by_side = F.array(*(F.struct(*_sketch(finite(name))) for name in columns))
+    lanes = rows.groupBy(*by, lane).agg(side_by_side.alias("sketches"))
+    lanes = lanes.select(*by, F.posexplode("sketches").alias("place", "sketch"))
+    return _across_lanes(lanes.select(*by, "place", "sketch.*").where("count > 0"), [*by, "place"])
+
+
+def _sketch(value: Column) -> list[Column]:
+    """Aggregates: four moments, and the ``ends`` of the brackets, all lower ones first."""
     shares = [share + side * 2 * RANK_ERROR for side in (-1, 1) for share in QUANTILES.values()]
-    lanes = (
-        _finite_values(df, columns)
-        .groupBy("place", merge_lane(df))
-        .agg(
-            *(F.expr(f"{name}(value) AS {name}") for name in ("count", "min", "max", "sum")),
-            F.percentile_approx("value", shares, round(1 / RANK_ERROR)).alias("ends"),
-        )
-    )
-    ends = [F.col("ends")[step] for step in range(len(shares))]
-    whole = lanes.groupBy("place").agg(
+    moments = [moment(value).alias(moment.__name__) for moment in (F.count, F.min, F.max, F.sum)]
+    return [*moments, F.percentile_approx(value, shares, round(1 / RANK_ERROR)).alias("ends")]
+
+
+def _across_lanes(lanes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A quantile of the whole lies between those of its parts, so lanes combine by extremes."""
+    ends = [F.col("ends")[step] for step in range(2 * len(QUANTILES))]
+    return lanes.groupBy(*keys).agg(
         F.sum("count").alias("n_values"),
         F.min("min").alias("min_value"),
         F.max("max").alias("max_value"),
@@ -92,7 +130,33 @@ def _sketches(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
         F.array(*map(F.min, ends[: len(QUANTILES)])).alias("lows"),
         F.array(*map(F.max, ends[len(QUANTILES) :])).alias("highs"),
     )
-    return {columns[row.place]: row for row in sorted(whole.collect())}
+
+
+def _select_by_group(
+    values: DataFrame, sketches: DataFrame, keys: Sequence[str], narrow: Column
+) -> DataFrame:
+    """Each sketched group's ``QUANTILES``, which are void if its brackets ``missed`` one.
+
+    Where ``narrow`` is false, a group has no gaps.
+    """
+    cases = "".join(
+        f" WHEN value < lows[{step}] THEN {step} WHEN value <= highs[{step}] THEN NULL"
+        for step in range(len(QUANTILES))
+    )
+    gap = F.expr(f"CASE WHEN NOT narrow THEN NULL {cases} ELSE {len(QUANTILES)} END")
+    brackets = sketches.select(*keys, "lows", "highs", narrow.alias("narrow"))
+    # A gap goes by its largest value.
+    counts = (
+        join_figures(values, brackets, keys, spread_by="value")
+        .withColumn("gap", gap)
+        .groupBy(*keys, "gap", F.expr("IF(gap IS NULL, value, NULL) AS bracketed"))
+        .agg(F.max("value").alias("value"), F.count("*").alias("n"))
+    )
+    positions = (f"(total - 1) * {share!r}D" for share in QUANTILES.values())
+    is_used = " OR ".join(f"before <= ceil({at}) AND floor({at}) < before + n" for at in positions)
+    quantiles = (quantile(share).alias(name) for name, share in QUANTILES.items())
+    missed = F.expr(f"bool_or(gap IS NOT NULL AND ({is_used})) AS missed")
+    return cumulate(counts.drop("bracketed"), keys).groupBy(*keys).agg(*quantiles, missed)
 
 
 def _quantiles_within(df: DataFrame, brackets: Mapping[str, Brackets]) -> dict[str, list[float]]:

@@ -10,13 +10,13 @@ from soundshelf.operators.clusters import (
     with_centre_distance,
     worst_overlaps,
 )
-from soundshelf.operators.distributions import box_plots, value_counts
 from soundshelf.operators.model_selection import METRIC_SAMPLE
 from soundshelf.operators.ordering import top_n_per_group
 from soundshelf.operators.pca import PrincipalComponents
 from soundshelf.operators.recommend import TIE_DECIMALS
 from soundshelf.operators.reports import BOX_COLUMNS
 from soundshelf.operators.sampling import DEFAULT_SEED, sample_rows
+from soundshelf.operators.selection import group_box_plots
 from soundshelf.operators.silhouette import STAND_INS, estimated_widths, sample_widths
 from soundshelf.operators.standardize import Standardizer
 from soundshelf.plans.inputs import model_songs
@@ -99,9 +99,8 @@ def cluster_feature_boxplots(
     """Describe each cluster by the mean and exact box plot figures of every model feature."""
     label = label_column(cluster_type)
     songs = once_per_id(read_table(spark, input_dir, "songs"), label, *MODEL_FEATURES)
-    counts = value_counts(songs.where(F.col(label).isNotNull()), MODEL_FEATURES, [label])
-    by = [label, "feature"]
-    return box_plots(counts, by).select(*by, "n_values", "mean", *BOX_COLUMNS)
+    boxes = group_box_plots(songs, MODEL_FEATURES, [label])
+    return boxes.select(label, "feature", "n_values", "mean", *BOX_COLUMNS)
 
 
 def cluster_projection(

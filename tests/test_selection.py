@@ -1,17 +1,20 @@
 """Quantiles selected within brackets equal those of a full sort, whatever the sketch says."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 from pytest import approx
 
 from soundshelf import runtime
-from soundshelf.operators import selection
+from soundshelf.operators import joins, selection
 from soundshelf.operators.correlation import correlate
 from soundshelf.operators.distributions import QUANTILES
-from soundshelf.operators.selection import describe_columns
+from soundshelf.operators.selection import describe_columns, group_box_plots
 
 N = 60_002
 _RNG = np.random.default_rng(0)
@@ -25,13 +28,16 @@ COLUMNS = {
     "few": np.where(np.arange(N) < 4, np.arange(N), np.nan),
     "none": np.full(N, np.nan),
 }
+# Two large groups, one of three rows and one of a single row. Group 0 is stored as null.
+GROUPS = np.concatenate([[3, 3, 3, 4], _RNG.choice(3, N - 4, p=[0.05, 0.35, 0.6])])
 
 
 @pytest.fixture(scope="module")
 def numbers(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("numbers")
+    table = pa.table(COLUMNS | {"group": pa.array(GROUPS, mask=GROUPS == 0)})
     for part, rows in enumerate(np.array_split(np.arange(N), 6)):
-        pq.write_table(pa.table(COLUMNS).take(rows), folder / f"{part}.parquet")
+        pq.write_table(table.take(rows), folder / f"{part}.parquet")
     return spark.read.parquet(str(folder))
 
 
@@ -89,6 +95,48 @@ def test_summaries_merged_in_lanes_give_the_same_figures(numbers, shuffled, monk
     assert [found[pair] for pair in pairs] == [(N, approx(expected)), (N, None), (0, None)]
 
 
+def assert_exact_boxes(numbers) -> None:
+    expected = {}
+    for group in (1, 2, 3, 4):
+        for name, column in COLUMNS.items():
+            if len(values := column[np.isfinite(column) & (GROUPS == group)]):
+                _, q1, _, q3, _ = quantiles = np.quantile(values, list(QUANTILES.values()))
+                reach = 1.5 * (q3 - q1) + 1e-9
+                inside = values[(values >= q1 - reach) & (values <= q3 + reach)]
+                whiskers = inside.min(), inside.max(), len(values) - len(inside)
+                figures = len(values), values.mean(), *quantiles, *whiskers
+                expected[group, name] = approx(figures, rel=1e-9, abs=0)
+    shown = "n_values", "mean", *QUANTILES, "lower_whisker", "upper_whisker", "n_outliers"
+    boxes = group_box_plots(numbers, list(COLUMNS), ["group"]).select("group", "feature", *shown)
+    assert {row[:2]: row[2:] for row in boxes.collect()} == expected
+
+
+def test_box_plots_by_group_sort_about_a_hundredth_of_the_values(numbers, shuffled):
+    assert_exact_boxes(numbers)
+    assert len(shuffled) == 1
+    assert shuffled[0] < 0.015 * sum(len(np.unique(values)) for values in COLUMNS.values())
+
+
+def test_only_the_groups_whose_brackets_miss_are_counted_again(numbers, shuffled, monkeypatch):
+    sketches = selection._group_sketches
+
+    def misleading(*args):
+        is_off = "group = 1 AND place = 0"
+        shifted = f"IF({is_off}, transform({{0}}, x -> x + 0.1), {{0}})"
+        ends = {name: F.expr(shifted.format(name)) for name in ("lows", "highs")}
+        return sketches(*args).withColumns(ends)
+
+    monkeypatch.setattr(selection, "_group_sketches", misleading)
+    assert_exact_boxes(numbers)
+    assert shuffled[1] == (GROUPS == 1).sum()
+
+
+def test_brackets_too_many_to_broadcast_are_joined(numbers, monkeypatch):
+    monkeypatch.setattr(selection, "join_figures", partial(joins.join_figures, broadcast_rows=0))
+    assert_exact_boxes(numbers)
+
+
 def test_no_rows_and_no_columns(numbers):
+    assert group_box_plots(numbers.limit(0), ["smooth"], ["group"]).isEmpty()
     assert describe_columns(numbers.limit(0), ["smooth"]).isEmpty()
     assert describe_columns(numbers, []).isEmpty()
