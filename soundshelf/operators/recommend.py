@@ -97,16 +97,16 @@ def indexed_by_id(
     ids: DataFrame, index: CatalogIndex, label: str, top_n: int = TOP_N
 ) -> tuple[DataFrame, DataFrame]:
     """Like :func:`by_id`, but reading only the seeds' row groups and the cells around them."""
-    asked = index.by_id.matching(ids)
+    asked = index.with_ids(ids)
     seeds = as_points(complete_rows(asked, label), label)
-    lists = index.by_sound(label).nearest(seeds, Nearness(top_n))
+    lists = index.nearest(seeds, Nearness(top_n), label)
     return lists, _statuses(ids, asked, _status(label))
 
 
 def indexed_by_title(names: DataFrame, index: CatalogIndex, top_n: int = TOP_N) -> DataFrame:
     """Like :func:`by_title`, but reading only the seeds' row groups and the cells around them."""
-    seeds = as_points(index.by_name.matching(names), "name")
-    return index.by_sound().nearest(seeds, Nearness(top_n))
+    seeds = as_points(index.with_names(names), "name")
+    return index.nearest(seeds, Nearness(top_n))
 
 
 def from_stored_clusters(

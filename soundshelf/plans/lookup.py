@@ -31,8 +31,8 @@ def lookup_requested_songs(
         require_columns(songs, ["id", *details], "songs")
         asked = matching_rows(songs.select("id", *details), requested_ids(requests))
     else:
-        stored = CatalogIndex.open(spark, index_dir).by_id
-        asked = stored.matching(requested_ids(requests)).select("id", *details)
+        index = CatalogIndex.open(spark, index_dir)
+        asked = index.with_ids(requested_ids(requests)).select("id", *details)
     by_id = requests.where(F.col("song_id").isNotNull()).distinct()
     resolved = measured_join(
         by_id, asked.withColumn("song_id", F.col("id")), "song_id", "request_id", "left"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundshelf.operators.catalog import last_updates, once_per_id
-from soundshelf.operators.catalog_index import CatalogIndex
+from soundshelf.operators.catalog_index import MERGE_SHARE, CatalogIndex
 from soundshelf.operators.profiling import stack
 from soundshelf.operators.stored_cells import CELL_ROWS
 from soundshelf.runtime import materialize, output_folder
@@ -86,14 +86,32 @@ def index_catalog(
     label = label_column(cluster_type)
     output_dir = output_folder(spark, output_dir, "index_catalog")
     index = CatalogIndex.build(read_table(spark, input_dir, "songs"), output_dir, label, cell_rows)
-    layouts = {
-        "by_id": index.by_id,
-        "by_name": index.by_name,
-        "by_sound": index.by_sound(),
-        "by_sound_in_cluster": index.by_sound(label),
-    }
-    stored = stack({name: layout.read().select("id") for name, layout in layouts.items()})
-    return stored.groupBy("id").agg(*(F.bool_or(F.col("source") == n).alias(n) for n in layouts))
+    return _ways_found(index, label)
+
+
+def update_catalog_index(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    cluster_type: str = "shelf",
+    cell_rows: int = CELL_ROWS,
+    merge_share: float = MERGE_SHARE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Apply ``song_updates`` to the index, so that no request finds a withdrawn or outdated song.
+
+    If the output folder has no index yet, ``songs`` is indexed first. Only changed songs are
+    written, until they exceed ``merge_share`` of the catalog and the index is built anew. Feeds may
+    come twice or out of order. Returns, as read back, the ways in which each song is now found.
+    """
+    label = label_column(cluster_type)
+    output_dir = output_folder(spark, output_dir, "update_catalog_index")
+    feed = read_table(spark, input_dir, "song_updates")
+    try:
+        CatalogIndex.open(spark, output_dir)
+    except FileNotFoundError:
+        CatalogIndex.build(read_table(spark, input_dir, "songs"), output_dir, label, cell_rows)
+    return _ways_found(CatalogIndex.update(feed, output_dir, label, cell_rows, merge_share), label)
 
 
 def merge_song_updates(
@@ -116,3 +134,9 @@ def merge_song_updates(
     winners = last_updates(touched.unionByName(feed, allowMissingColumns=True))
     merged = catalog.publish(winners.unionByName(untouched, allowMissingColumns=True))
     return merged.where("withdrawn IS NOT TRUE").select(*songs.columns)
+
+
+def _ways_found(index: CatalogIndex, label: str) -> DataFrame:
+    layouts = index.contents(label)
+    ways = (F.bool_or(F.col("source") == name).alias(name) for name in layouts)
+    return stack(layouts).groupBy("id").agg(*ways)

@@ -16,9 +16,13 @@ FROM songs WHERE cluster_shelf IS NOT NULL GROUP BY cluster_shelf"""
 
 READ_ONE_CLUSTER = "SELECT * FROM songs WHERE cluster_shelf IN (3, 99)"
 
-INDEX_CATALOG = f"""
+_WAYS_FOUND = f"""
 SELECT DISTINCT id, true AS by_id, {IS_COMPLETE} AND name IS NOT NULL AS by_name,
     {IS_COMPLETE} AS by_sound, {IS_COMPLETE} AND cluster_shelf IS NOT NULL AS by_sound_in_cluster
-FROM songs"""
+"""
+
+INDEX_CATALOG = f"{_WAYS_FOUND} FROM songs"
+
+UPDATE_CATALOG_INDEX = f"WITH {UPDATED} {_WAYS_FOUND} FROM updated"
 
 MERGE_SONG_UPDATES = f"WITH {UPDATED} SELECT {SONG_COLUMNS} FROM updated"
