@@ -18,6 +18,8 @@ from soundshelf.runtime import collect_bounded
 
 SEQUENCE_TOKENS = 1024
 POOL_PIECES = 2**15
+# Packing usually comes last, when executors are fullest, so it encodes in small portions.
+_TEXT_AT_ONCE = 4 * 2**20
 
 
 class PackingGap(NamedTuple):
@@ -41,7 +43,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(spec)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _TEXT_AT_ONCE):
             ids = with_end_id(encoder.encode(rows["text"]), end_id)
             n_pieces = -(-ids.sizes // capacity)
             owners, numbers = np.repeat(np.arange(len(rows)), n_pieces), places_within(n_pieces)
@@ -56,6 +58,8 @@ def cut_into_pieces(
                     "ids": Ragged(ids.values, offsets_of(lengths)).to_binary(),
                 }
             )
+            # Arrow would keep freed buffers for itself, where NumPy cannot reuse them.
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return for_encoding(docs).mapInArrow(cut, schema)

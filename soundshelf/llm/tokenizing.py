@@ -170,10 +170,12 @@ def for_encoding(docs: DataFrame) -> DataFrame:
     return in_larger_tasks(docs.select(*columns), BYTES_PER_TASK)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's rows in portions that an encoder can take at once."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = _TEXT_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in portions of about ``size`` bytes, which an encoder can take at once."""
     for batch in batches:
-        for part in slices_by_size(batch["text"], _TEXT_AT_ONCE):
+        for part in slices_by_size(batch["text"], size):
             yield batch[part]
 
 
