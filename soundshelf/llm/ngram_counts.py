@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.arrays import in_chunks
-from soundshelf.llm.scratch import freeing_shuffles
 from soundshelf.llm.texts import (
     GOLDEN,
     Ragged,
@@ -43,7 +42,7 @@ from soundshelf.llm.texts import (
     word_hashes,
 )
 from soundshelf.llm.varints import from_gaps, from_varints, to_gaps, to_varints
-from soundshelf.runtime import materialize_counted, shuffle_tasks, task_count
+from soundshelf.runtime import freeing_shuffles, materialize_counted, shuffle_tasks, task_count
 
 BLOCK_BYTES = 8 * 2**20
 TOKENS_PER_SHARD = 1_500_000

@@ -17,7 +17,6 @@ _PARQUET = {
     "parquet.block.size": 16 * 2**20,
     "parquet.enable.dictionary": False,
 }
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
 
 
@@ -55,17 +54,6 @@ def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
         yield stored(df, name)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files as it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a location, for use inside tasks.
 

@@ -10,7 +10,7 @@ from soundshelf.kernels.search import Nearness
 from soundshelf.operators.joins import skew_join
 from soundshelf.operators.neighbours import SearchLimits, nearest_neighbours
 from soundshelf.operators.sampling import sample_rows
-from soundshelf.runtime import concurrently, materialize
+from soundshelf.runtime import concurrently, freeing_disk, freeing_shuffles, materialize
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +77,13 @@ def approximate_lists(points: DataFrame, top_n: int, recall: float) -> DataFrame
     shortest that meets the recall with three standard errors to spare. All points are then searched
     once. Reported distances are always true.
     """
+    with freeing_disk(points.sparkSession):
+        reach = _shortest_reach(points, top_n, recall)
+    with freeing_shuffles(points.sparkSession):
+        return nearest_neighbours(points, points, Nearness(top_n, reach=reach))
+
+
+def _shortest_reach(points: DataFrame, top_n: int, recall: float) -> float:
     audited = materialize(sample_rows(points, AUDIT_SEEDS))
     farthest = F.array_max("neighbours.distance").alias("farthest")
     exact = nearest_neighbours(audited, points, Nearness(top_n), keep_vector=True)
@@ -87,10 +94,10 @@ def approximate_lists(points: DataFrame, top_n: int, recall: float) -> DataFrame
     limits = SearchLimits(broadcast_seeds=0)
 
     def suffices(reach: float) -> bool:
-        lists = nearest_neighbours(audited, points, Nearness(top_n, reach=reach), limits=limits)
-        count, mean, sd = lists.agg(F.count("*"), F.avg(share), F.stddev_pop(share)).first()
+        with freeing_disk(points.sparkSession):
+            lists = nearest_neighbours(audited, points, Nearness(top_n, reach=reach), limits=limits)
+            count, mean, sd = lists.agg(F.count("*"), F.avg(share), F.stddev_pop(share)).first()
         log.info("reach %s finds a share of %s of the true neighbours", reach, mean)
         return count == 0 or mean - 3 * sd / math.sqrt(count) >= recall
 
-    reach = next(filter(suffices, REACHES), 1.0)
-    return nearest_neighbours(points, points, Nearness(top_n, reach=reach))
+    return next(filter(suffices, REACHES), 1.0)
