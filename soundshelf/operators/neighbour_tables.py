@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundshelf.kernels.search import Nearness
-from soundshelf.operators.joins import skew_join
+from soundshelf.operators.joins import anti_join, semi_join, sieved, skew_join
 from soundshelf.operators.neighbours import SearchLimits, nearest_neighbours
 from soundshelf.operators.sampling import sample_rows
-from soundshelf.runtime import concurrently, freeing_disk, freeing_shuffles, materialize
+from soundshelf.runtime import freeing_disk, freeing_shuffles, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,27 +34,22 @@ def refresh_lists(stored: DataFrame, changes: DataFrame, top_n: int) -> DataFram
     Args:
         changes: A unique ``id`` with its new ``vector``, or null if the point is gone.
     """
-    before = stored.select("id", F.col("vector").alias("old_vector"))
+    changes = materialize(changes)
+    before, _ = sieved(stored.selectExpr("id", "vector AS old_vector"), changes.select("id"))
     changed = materialize(
         changes.join(before, "id", "left")
         .where(~F.col("vector").eqNullSafe(F.col("old_vector")))
         .select("id", "vector")
     )
-    arrivals = changed.where(F.col("vector").isNotNull())
-    listed = stored.select(F.col("id").alias("owner"), F.explode("neighbours.id").alias("member"))
-    gone = changed.select(F.col("id").alias("member"))
-    bereft = skew_join(listed, gone, "member", spread_by="owner", how="left_semi")
-    bereft = bereft.select(F.col("owner").alias("id"), F.lit(True).alias("bereft")).distinct()
-    staying = materialize(stored.join(changed, "id", "left_anti").join(bereft, "id", "left"))
-
-    everyone = staying.select("id", "vector").union(arrivals)
-    searching = staying.where("bereft").select("id", "vector").union(arrivals)
-    intact = staying.where("bereft IS NULL").selectExpr("id", "vector", "neighbours AS had")
-    rebuilt, challenged = concurrently(
-        stored.sparkSession,
-        lambda: _search(searching, everyone, top_n),
-        lambda: _search(intact, arrivals, top_n),
-    )
+    arrivals, gone = changed.where(F.col("vector").isNotNull()), changed.select("id")
+    listed = stored.select(F.col("id").alias("owner"), F.explode("neighbours.id").alias("id"))
+    bereft = skew_join(sieved(listed, gone)[0], gone, "id", spread_by="owner", how="left_semi")
+    outdated = materialize(gone.union(bereft.select("owner")).distinct())
+
+    everyone = materialize(anti_join(stored.select("id", "vector"), gone).union(arrivals))
+    rebuilt = _search(materialize(semi_join(everyone, outdated)), everyone, top_n)
+    intact = anti_join(stored.selectExpr("id", "vector", "neighbours AS had"), outdated)
+    challenged = _search(intact, arrivals, top_n)
     merged = F.slice(F.sort_array(F.concat("had", "neighbours")), 1, top_n)
     return rebuilt.unionByName(challenged.select("id", "vector", merged.alias("neighbours")))
 
