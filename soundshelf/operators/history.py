@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from soundshelf.functions.numeric import all_finite
 from soundshelf.functions.vectors import feature_vector
 from soundshelf.kernels.search import Nearness
-from soundshelf.operators.joins import join_figures, matching_rows, skew_join
+from soundshelf.operators.joins import join_figures, matching_rows, sieved, skew_join
 from soundshelf.operators.neighbours import nearest_neighbours
 from soundshelf.operators.ordering import running_totals, top_n_per_group
 from soundshelf.runtime import materialize
@@ -103,7 +103,9 @@ def _lives(songs: DataFrame, changes: DataFrame, never: int) -> DataFrame:
     changed = changed.withColumn("until", F.coalesce(within_slice, "after_slice"))
 
     first_changes = firsts.groupBy("id").agg(F.min("first").alias("until"))
-    exported = join_figures(songs.distinct(), first_changes, "id", spread_by="id", how="left")
+    changing, constant = (part.distinct() for part in sieved(songs, seen.select("id")))
+    exported = join_figures(changing, first_changes, "id", spread_by="id", how="left")
+    exported = exported.unionByName(constant, allowMissingColumns=True)
     exported = exported.withColumns({"tick": F.lit(0), "until": F.coalesce("until", F.lit(never))})
     return exported.unionByName(changed.where(~F.col("withdrawn")).select(exported.columns))
 
@@ -152,6 +154,6 @@ def _lists_within_periods(
     seeds = materialize(searches.select("id", scope, "vector").distinct())
     usable = states.where(F.col("vector").isNotNull() & F.col(label).between(lowest, highest))
     offered = usable.select("id", scope, "vector")
-    wanted = join_figures(offered, seeds.select("scope").distinct(), "scope", "id", "left_semi")
+    wanted, _ = sieved(offered, seeds.select("scope"))
     nearness = Nearness(top_n, exclude_self=False)
     return nearest_neighbours(seeds, materialize(wanted), nearness, within="scope").drop("scope")
