@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundshelf.functions.numeric import band_ends, within_band
-from soundshelf.operators.joins import skew_join
+from soundshelf.operators.joins import sieved, skew_join
 from soundshelf.operators.ordering import running_totals
 
 BAND_PERCENT = 10
@@ -69,7 +69,8 @@ def score_by_name(lists: DataFrame, songs: DataFrame, percent: float = BAND_PERC
     """
     kept = [name for name in lists.columns if name not in ("popularity", "names")]
     titles = lists.select(*kept, "popularity", F.explode_outer(F.array_distinct("names")))
-    bearers = songs.groupBy("name", F.col("popularity").alias("other")).count()
+    named, _ = sieved(songs, titles.select(F.col("col").alias("name")))
+    bearers = named.groupBy("name", F.col("popularity").alias("other")).count()
     joined = skew_join(titles.withColumnRenamed("col", "name"), bearers, "name", kept[0], "left")
 
     relevant = within_band(F.col("other"), F.col("popularity"), percent)
