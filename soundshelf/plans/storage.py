@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from soundshelf.operators.catalog import last_updates, once_per_id
 from soundshelf.operators.catalog_index import MERGE_SHARE, CatalogIndex
+from soundshelf.operators.joins import anti_join, semi_join
 from soundshelf.operators.profiling import stack
 from soundshelf.operators.stored_cells import CELL_ROWS
 from soundshelf.runtime import materialize, output_folder
@@ -129,7 +130,7 @@ def merge_song_updates(
     stored = catalog.current_or(lambda: once_per_id(songs, *songs.columns))
     # Only the songs that the feed names are ranked against it; the rest are copied as they are.
     changed = materialize(feed.select("id").distinct())
-    touched, untouched = (stored.join(changed, "id", how) for how in ("left_semi", "left_anti"))
+    touched, untouched = semi_join(stored, changed), anti_join(stored, changed)
     # A song from the export has no change time, so any update to it wins.
     winners = last_updates(touched.unionByName(feed, allowMissingColumns=True))
     merged = catalog.publish(winners.unionByName(untouched, allowMissingColumns=True))
