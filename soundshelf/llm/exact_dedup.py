@@ -26,7 +26,13 @@ from soundshelf.kernels.arrays import in_chunks, positions_by_value
 from soundshelf.llm.scratch import open_store, scratch_folder
 from soundshelf.llm.texts import Ragged, one_array, run_starts, sha256_digests, slices_by_size
 from soundshelf.operators.joins import skew_join
-from soundshelf.runtime import input_bytes, materialize, shuffle_tasks, task_count
+from soundshelf.runtime import (
+    input_bytes,
+    materialize,
+    release_freed_memory,
+    shuffle_tasks,
+    task_count,
+)
 
 TABLE_BYTES = 32 * 2**20
 FAN_OUT = 16
@@ -173,10 +179,12 @@ def _merge_copies(records: DataFrame, table_bytes: int) -> DataFrame:
         for merged in merge_in_passing(batches, table_bytes):
             routes = content_hashes(_content(merged["text"]), seed=0).view(np.int64)
             yield from merged.append_column("route", pa.array(routes)).to_batches()
+        release_freed_memory()
 
     def merge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for merged in grace_merge(batches, spill_dir, table_bytes):
             yield merged.append_column("digest", _digests(merged["text"]))
+        release_freed_memory()
 
     counted = records.withColumn("copies", F.lit(1).cast("long"))
     routed = counted.mapInArrow(merge_nearby, StructType([*counted.schema]).add("route", "long"))

@@ -144,3 +144,20 @@ def test_the_sample_documents_need_no_more_than_best_fit(spark, medium_dir):
     assert len(used) <= len(best_fit(counts))
     reported = packed.select("n_sequences", "lower_bound").distinct()
     assert rows_of(reported) == [(len(used), lower_bound(counts))]
+
+
+def test_text_reaches_the_encoder_in_small_batches(spark, monkeypatch):
+    largest, setting = 3 * 2**20, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def refusing_large(batches, size):
+        for batch in batches:
+            if batch.nbytes > largest:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    monkeypatch.setattr("soundshelf.llm.packing.text_slices", refusing_large)
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat(' the', 1000) AS text")
+    usual = spark.conf.get(setting)
+    packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 2))
+    assert rows_of(packed.groupBy("length").count()) == [(1001, 2000)]
+    assert spark.conf.get(setting) == usual
