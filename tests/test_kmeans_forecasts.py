@@ -82,3 +82,18 @@ def test_a_large_sweep_stores_no_bounds_and_gives_plain_rounds(spark, monkeypatc
         labels, centres = min(ends, key=lambda end: np.square(points - end[1][end[0]]).sum())
         assert fits[k].centres == approx(np.array(sorted(centres.tolist())), abs=1e-11)
         assert sorted(fits[k].sizes) == sorted(np.bincount(labels))
+
+
+def test_a_scan_serves_several_rounds_though_few_points_may_be_passed_on(spark, monkeypatch):
+    """One point in a hundred, as in a catalog of many millions."""
+    monkeypatch.setattr(kmeans, "BORDERLINE_PER_RUN", 1_000)
+    monkeypatch.setattr(kmeans, "HELD_PER_RUN", 1_000)
+    monkeypatch.setattr(kmeans, "FORECAST_FROM", 100_000)
+    points = np.random.default_rng(8).normal(size=(100_000, 4))
+    table = Points(as_table(spark, points).coalesce(2))
+    scans = list(table._iterate([points[:6]], KMeansSettings(max_rounds=80)))
+    labels, centres = brute_force.lloyd(points, points[:6], 80)
+    fit = scans[-1][0]
+    assert fit.centres == approx(centres, abs=1e-11) and fit.rounds == 80
+    assert fit.sizes.tolist() == np.bincount(labels).tolist()
+    assert len(scans) < 0.6 * fit.rounds
